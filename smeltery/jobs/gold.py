@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.errors import TableError
 from smeltery.jobs.silver import change_batches_since, finish_merge
 from smeltery.operators.aggregates import add_totals
 from smeltery.operators.changes import gains_and_losses
@@ -61,10 +62,10 @@ def rebuild_gold(lake: Lake) -> GoldReport:
 
 def can_update_gold(lake: Lake) -> bool:
     """Whether the change table holds all that has happened to silver since gold was written."""
-    counted = _counted_silver_version(lake)
+    counted = lake[GOLD].note("silver_version")
     if counted is None or not lake[NET_CHANGES].exists():
         return False
-    return all(batch.notes.get("rebuilt_after", -1) < counted for batch in lake[SILVER].batches())
+    return lake[SILVER].note("rebuilt_after", -1) < counted
 
 
 def update_gold(lake: Lake) -> DataFrame:
@@ -76,7 +77,7 @@ def update_gold(lake: Lake) -> DataFrame:
         raise TableError("gold cannot be derived from the change table; rebuild it")
     finish_merge(lake)
     gold, movements = lake[GOLD], lake[MOVEMENTS]
-    unseen = change_batches_since(lake, _counted_silver_version(lake))
+    unseen = change_batches_since(lake, gold.note("silver_version"))
     moves = gains_and_losses(lake[NET_CHANGES].read_batches(unseen), "country")
     before = gold.read().withColumnRenamed("customers", "customers_before")
     after = F.col("customers_before") + F.col("gained") - F.col("lost")
@@ -87,6 +88,16 @@ def update_gold(lake: Lake) -> DataFrame:
     return movements.read()
 
 
+def follow_silver(lake: Lake) -> None:
+    """Make the summary match silver in the cheapest way: not at all, by update or by rebuild."""
+    if lake[GOLD].note("silver_version") == lake[SILVER].version():
+        return
+    if can_update_gold(lake):
+        update_gold(lake)
+    else:
+        rebuild_gold(lake)
+
+
 def publish_marts(lake: Lake, names: Sequence[str] = tuple(MARTS)) -> dict[str, int]:
     """Replace ``gold/<name>`` for each of the named ``MARTS``, and return their row counts."""
 
@@ -109,8 +120,3 @@ def add_activity_sketches(lake: Lake, events: DataFrame) -> DataFrame:
         sketches = both.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
     table.replace(sketches)
     return table.read()
-
-
-def _counted_silver_version(lake: Lake) -> int | None:
-    batches = lake[GOLD].batches()
-    return batches[0].notes.get("silver_version") if batches else None

@@ -11,15 +11,26 @@ from pyspark.sql.types import StructType
 from smeltery import customers
 from smeltery.errors import LayerError
 from smeltery.jobs.bronze import IngestReport, ingest
-from smeltery.jobs.gold import GoldReport, can_update_gold, rebuild_gold, update_gold
+from smeltery.jobs.gold import GoldReport, follow_silver, rebuild_gold
 from smeltery.jobs.silver import SilverReport, merge, rebuild_silver
+from smeltery.operators.aggregates import greatest_value
 from smeltery.operators.changes import DELETED
 from smeltery.operators.quality import Rule, fails_any
 from smeltery.retry import LAYER_RETRY, Result, RetryPolicy
 from smeltery.sources.files import literal_rows
-from smeltery.sources.lake import BAD_RECORDS, BRONZE, GOLD, SILVER, Lake, audit_log_of
+from smeltery.sources.lake import (
+    BAD_RECORDS,
+    BRONZE,
+    GOLD,
+    SILVER,
+    SILVER_PROGRESS,
+    Lake,
+    audit_log_of,
+)
 from smeltery.sources.operational import SourceTable
 
+_PROGRESS_SCHEMA = StructType().add("bronze_version", "long")
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -49,6 +60,37 @@ def refresh(
     )
 
 
+def refresh_incrementally(
+    lake: Lake,
+    source: SourceTable,
+    *,
+    clock: datetime | None = None,
+    retry: RetryPolicy = LAYER_RETRY,
+) -> IngestReport:
+    """Give the same silver, gold and quarantine as ``refresh``, from the new bronze rows alone."""
+    ingested = _run_layer("bronze", lambda: ingest(lake, source, clock=clock), retry)
+    _run_layer("silver", lambda: catch_up(lake), retry)
+    return ingested
+
+
+def catch_up(lake: Lake) -> None:
+    """Propagate the bronze batches that silver has not seen.
+
+    If that is all of bronze, as on a first run or after a compaction, the layers are rebuilt.
+    """
+    bronze, progress = lake[BRONZE], lake[SILVER_PROGRESS]
+    propagated = greatest_value(progress.read_or_empty(_PROGRESS_SCHEMA), "bronze_version", 0)
+    seen = max(lake[SILVER].note("bronze_version", 0), propagated)
+    unseen = [batch for batch in bronze.batches() if batch.version > seen]
+    if len(unseen) == len(bronze.batches()):
+        rebuild_silver(lake)
+        unseen = []
+    for batch in unseen:
+        propagate(lake, bronze.read_batches([batch]), f"bronze-{batch.version}")
+        progress.replace(literal_rows(lake.spark, [(batch.version,)], _PROGRESS_SCHEMA))
+    follow_silver(lake)
+
+
 def propagate(
     lake: Lake, versions: DataFrame, name: str, rules: Sequence[Rule] = customers.EMAIL_REQUIRED
 ) -> None:
@@ -62,10 +104,7 @@ def propagate(
         merge(lake, incoming.withColumn(DELETED, F.lit(False)), customers.VERSION_ORDER)
     else:
         lake[SILVER].replace(incoming)
-    if can_update_gold(lake):
-        update_gold(lake)
-    else:
-        rebuild_gold(lake)
+    follow_silver(lake)
 
 
 def row_counts(lake: Lake) -> DataFrame:

@@ -33,8 +33,8 @@ def rebuild_silver(lake: Lake, rules: Sequence[Rule] = customers.EMAIL_REQUIRED)
     Failing rows are copied to the quarantine but still compete, so no customer goes missing
     because of a bad field. Values are not changed.
     """
-    bronze = lake[BRONZE].read()
-    return _replace_silver(lake, bronze, quarantine(lake, bronze, rules))
+    version, bronze = lake[BRONZE].version(), lake[BRONZE].read()
+    return _replace_silver(lake, bronze, version, quarantine(lake, bronze, rules))
 
 
 def rebuild_cleansed_silver(
@@ -45,11 +45,11 @@ def rebuild_cleansed_silver(
     An older valid version therefore beats a newer invalid one. Rules see the normalized values,
     while the quarantine gets the rows as they came.
     """
-    bronze = lake[BRONZE].read()
+    version, bronze = lake[BRONZE].version(), lake[BRONZE].read()
     require_schema(bronze.schema, customers.CUSTOMER_SCHEMA)
     rows = customers.normalized(bronze.withColumn("_raw", F.struct("*")))
     violations = quarantine(lake, rows, rules, stored="_raw.*")
-    return _replace_silver(lake, rows.where(~fails_any(rules)).drop("_raw"), violations)
+    return _replace_silver(lake, rows.where(~fails_any(rules)).drop("_raw"), version, violations)
 
 
 def apply_changes(lake: Lake, feed: DataFrame) -> DataFrame:
@@ -93,10 +93,12 @@ def change_batches_since(lake: Lake, silver_version: int) -> list[Batch]:
     return [batch for batch in batches if batch.notes.get("silver_version", -1) >= silver_version]
 
 
-def _replace_silver(lake: Lake, versions: DataFrame, violations: dict[str, int]) -> SilverReport:
+def _replace_silver(
+    lake: Lake, rows: DataFrame, bronze_version: int, violations: dict[str, int]
+) -> SilverReport:
     silver = lake[SILVER]
-    notes = {"rebuilt_after": silver.version()}
-    written = silver.replace(customers.current_customers(versions), notes=notes)
+    notes = {"rebuilt_after": silver.version(), "bronze_version": bronze_version}
+    written = silver.replace(customers.current_customers(rows), notes=notes)
     report = SilverReport(lake[BRONZE].count(), written.rows, violations)
     log.info("rebuilt silver: %s", report)
     return report

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.jobs import bronze
-from smeltery.jobs.refresh import refresh, row_counts
+from smeltery.jobs.refresh import catch_up, refresh, refresh_incrementally, row_counts
 from smeltery.operators.ranges import next_chunk
 from smeltery.plans import inputs
 from smeltery.plans.inputs import LATEST_PER_ID, MARK_SQL
@@ -149,6 +149,14 @@ _REFRESHED_LAYERS = f"""
 REFRESHED_GOLD_SQL = f"{_REFRESHED_LAYERS} SELECT * FROM gold"
 
 
+def layer_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the new source rows alone were carried into a lake whose layers were current."""
+    lake = inputs.ingested_lake(spark, data_dir)
+    catch_up(lake)
+    refresh_incrementally(lake, inputs.customer_source(spark, data_dir))
+    return lake[GOLD].read()
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each layer's tables after a refresh."""
     lake = inputs.ingested_lake(spark, data_dir)

@@ -1,7 +1,6 @@
 """Queries that fill the operational side: sign-ups, and tables of a relational database.
 
-The database is the one that the settings ``spark.smeltery.jdbc.url``, ``.driver``, ``.user`` and
-``.password`` name. Without them, a local session uses the in-memory Derby that ships with Spark.
+Each run of a database query makes a table with a new name in the ``trial_database``.
 """
 
 from uuid import uuid4
@@ -18,7 +17,7 @@ from smeltery.plans import inputs
 from smeltery.plans.steps import NUMBERED_REQUESTS_SQL, SOURCE_SQL
 from smeltery.sources.files import dataset_uri, read_dataset
 from smeltery.sources.generator import generate_signups
-from smeltery.sources.jdbc import session_database
+from smeltery.sources.jdbc import trial_database
 
 
 def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ CONFORMED_CUSTOMERS_SQL = """
 
 def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new database table after the sign-ups that fit its column limits were loaded into it."""
-    database, table = session_database(spark), f"signups_{uuid4().hex}"
+    database, table = trial_database(spark), f"signups_{uuid4().hex}"
     load_into_database(_requests(spark, data_dir), database, table, "request_no", TEXT_LIMITS)
     return database.read(f"SELECT * FROM {table}", "request_no")
 
@@ -86,7 +85,7 @@ FITTING_SIGNUPS_SQL = """
 
 def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers above the stored mark, read in parallel from a database copy of the source."""
-    database, table = session_database(spark), f"customers_{uuid4().hex}"
+    database, table = trial_database(spark), f"customers_{uuid4().hex}"
     load_into_database(inputs.source_rows(spark, data_dir), database, table, "id")
     return database.source(table, "id", "customers").read(inputs.exported_mark(spark, data_dir))
 

@@ -39,6 +39,8 @@ VIOLATIONS = "logs/dq_violations"
 LOAD_VERDICTS = "logs/load_verdicts"
 FEED_QUALITY = "logs/feed_quality"
 
+SILVER_PROGRESS = "control/silver_progress"
+
 # The tables that are changed row by row, with the columns that identify a row.
 TABLE_KEYS = {
     SILVER: ["id"],

@@ -39,6 +39,7 @@ class Batch:
     job's own, such as how far it had read, and are published together with the rows.
     """
 
+    version: int
     name: str
     location: str
     rows: int | None = None
@@ -54,7 +55,7 @@ class _Manifest:
     batches: tuple[Batch, ...] = ()
 
     def find(self, name: str | None) -> Batch | None:
-        return next((batch for batch in self.batches if batch.name == name), None)
+        return next((batch for batch in self.batches if name and batch.name == name), None)
 
 
 class Table:
@@ -85,6 +86,11 @@ class Table:
         """The finished write of that name, if there is one."""
         return self._manifest().find(name)
 
+    def note(self, name: str, default=None):
+        """A note of the table's oldest batch, which after a replace is that replace."""
+        batches = self.batches()
+        return batches[0].notes.get(name, default) if batches else default
+
     def read(self) -> DataFrame:
         """All rows, as of this call."""
         manifest = self._existing_manifest()
@@ -124,7 +130,7 @@ class Table:
         if manifest.version:
             raise TableError(f"{self.uri} exists already and cannot adopt {uri}")
         schema = self.spark.read.format(self.file_format).load(uri).schema
-        self._publish(_Manifest(1, manifest.side, schema, (Batch("adopted", uri, adopted=True),)))
+        self._publish(_Manifest(1, manifest.side, schema, (Batch(1, "", uri, adopted=True),)))
 
     def append(
         self,
@@ -160,14 +166,13 @@ class Table:
         It has the notes of the first, and the name of the last so that this stays safe to replay.
         """
         manifest = self._existing_manifest()
-        earlier = manifest.batches or [Batch("", "")]
+        earlier = manifest.batches or [Batch(0, "", "")]
         return self._switch(manifest, rows, earlier[-1].name, earlier[0].notes)
 
     def clear_previous(self) -> None:
         """Empty the copy that the last replace left behind for running readers."""
         manifest = self._existing_manifest()
-        standby = files.child(self.uri, _OTHER_SIDE[manifest.side])
-        files.write_counted(self._load((), manifest.schema), standby, self.file_format)
+        self._write(self._load((), manifest.schema), _OTHER_SIDE[manifest.side])
 
     def _add(
         self,
@@ -178,19 +183,19 @@ class Table:
         notes: dict,
     ) -> Batch:
         version = manifest.version + 1
-        batch = self._write(rows, f"{manifest.side}/batch-{version:08d}", name, notes)
+        location = f"{manifest.side}/batch-{version:08d}"
+        batch = Batch(version, name or "", location, self._write(rows, location), notes=notes)
         self._publish(_Manifest(version, manifest.side, schema, (*manifest.batches, batch)))
         return batch
 
     def _switch(self, manifest: _Manifest, rows: DataFrame, name: str | None, notes: dict) -> Batch:
         side = _OTHER_SIDE[manifest.side] if manifest.version else manifest.side
-        batch = self._write(rows, side, name, notes)
-        self._publish(_Manifest(manifest.version + 1, side, rows.schema, (batch,)))
+        batch = Batch(manifest.version + 1, name or "", side, self._write(rows, side), notes=notes)
+        self._publish(_Manifest(batch.version, side, rows.schema, (batch,)))
         return batch
 
-    def _write(self, rows: DataFrame, location: str, name: str | None, notes: dict) -> Batch:
-        count = files.write_counted(rows, files.child(self.uri, location), self.file_format)
-        return Batch(name or "", location, count, notes=notes)
+    def _write(self, rows: DataFrame, location: str) -> int:
+        return files.write_counted(rows, files.child(self.uri, location), self.file_format)
 
     def _load(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
         uris = [b.location if b.adopted else files.child(self.uri, b.location) for b in batches]

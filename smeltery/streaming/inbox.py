@@ -23,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,9 @@ def evaluated_once(handle: BatchHandler) -> BatchHandler:
     """
 
     def handle_cached(batch: DataFrame, name: str) -> None:
-        batch.persist().count()
+        # Coalescing hides the sort order of an aggregating stream, which the cache cannot keep.
+        batch = batch.coalesce(_ANY_NUMBER_OF_PARTITIONS).persist()
+        batch.count()
         try:
             with overridden_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 handle(batch, name)

@@ -27,6 +27,7 @@ STATEMENTS = {
     ingest.multi_table_ingest: ingest.INGESTED_SOURCES_SQL,
     ingest.append_schema_evolution: ingest.LEGACY_AND_SOURCE_SQL,
     ingest.layer_refresh: ingest.REFRESHED_GOLD_SQL,
+    ingest.layer_refresh_incremental: ingest.REFRESHED_GOLD_SQL,
     ingest.layer_row_counts: ingest.REFRESHED_ROW_COUNTS_SQL,
     loading.insert_if_absent: loading.INSERT_OUTCOMES_SQL,
     loading.source_load: loading.LOADED_SOURCE_SQL,
