@@ -65,16 +65,18 @@ def repair_missing_emails(lake: Lake, source: DataFrame) -> int:
         _known_emails(source, "source"), allowMissingColumns=True
     )
     lacking = quarantined.where(F.col("email").isNull()).drop("email")
+    if repaired.exists():
+        # A rebuild of silver quarantines rows again that an earlier run has repaired.
+        lacking = join_null_safe(lacking.distinct(), repaired.read(), lacking.columns, "left_anti")
     found = as_of_join(
         lacking, known, KEYS, "updated_at", "updated_at", ["email"], ["email", "repaired_from"]
     )
-    recovered = found.where(F.col("email").isNotNull()).select(*quarantined.columns, "repaired_from")
+    recovered = found.dropna(subset="email").select(*quarantined.columns, "repaired_from")
     batch = repaired.append(recovered, f"quarantine-{bad_records.version()}")
 
-    settled = repaired.read_batches([batch]).withColumn("email", F.lit(None).cast("string"))
-    bad_records.rewrite(
-        join_null_safe(quarantined.distinct(), settled, quarantined.columns, "left_anti")
-    )
+    settled = repaired.read().withColumn("email", F.lit(None).cast("string"))
+    remaining = join_null_safe(quarantined.distinct(), settled, quarantined.columns, "left_anti")
+    bad_records.rewrite(remaining)
     return batch.rows
 
 

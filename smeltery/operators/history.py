@@ -83,5 +83,5 @@ def month_end_counts(
 def _version_timeline(
     rows: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str]
 ) -> Timeline:
-    dated = rows.dropna(subset=[*keys, time])
-    return Timeline.of(latest_per_key(dated, [*keys, time], tie_break), keys, [time], like=dated)
+    timeline = Timeline.of(rows.dropna(subset=[*keys, time]), keys, [time])
+    return timeline.collapse(lambda tied, columns: latest_per_key(tied, columns, tie_break))

@@ -26,10 +26,11 @@ def chunk_ranges(rows: DataFrame, key: str, offset: int, chunk_rows: int) -> Dat
     parallel job. Rows that share a key stay together, so a ``row_count`` can then be larger.
     """
     keys = rows_above(rows, key, offset).select(F.col(key).cast("long").alias("key"))
-    timeline = Timeline.of(keys.groupBy("key").count(), [], ["key"], like=keys)
-    placed = timeline.scan(earlier=sum_before(F.col("count")), previous=max_before(F.col("key")))
     return (
-        placed.rows()
+        Timeline.of(keys, [], ["key"])
+        .aggregate_ties(F.count("*").alias("count"))
+        .scan(earlier=sum_before(F.col("count")), previous=max_before(F.col("key")))
+        .rows()
         .groupBy(F.expr(f"earlier div {chunk_rows:d}").alias("chunk"))
         .agg(
             F.min(F.coalesce("previous", F.lit(offset))).alias("start_offset"),
@@ -47,22 +48,19 @@ def count_in_ranges(ranges: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     difference between the running counts at its two ends.
     """
     keys = rows.select(F.col(key).cast("long").alias("at")).dropna()
-
-    def ends(spans: DataFrame) -> DataFrame:
-        # Keys get a null spread, which sorts them before the range ends at the same place.
-        spread = F.xxhash64("*").alias("spread")
-        return spans.select(F.struct("*").alias("range"), spread, _signed_ends(-1))
-
-    points = keys.groupBy("at").count().unionByName(ends(ranges.distinct()), True)
-    timeline = Timeline.of(points, [], ["at", "spread"], like=keys.unionByName(ends(ranges), True))
+    # Keys get a null spread, which sorts them before the range ends at the same place.
+    ends = ranges.select(F.struct("*").alias("range"), F.xxhash64("*").alias("spread"), _ends(-1))
+    is_key = F.col("spread").isNull()
     totals = {
-        "range_rows": sum_before(F.col("count")),
-        "range_keys": sum_before(F.col("count").isNotNull().cast("long")),
+        "range_rows": sum_before(F.when(is_key, F.col("count"))),
+        "range_keys": sum_before(is_key.cast("long")),
     }
     return (
-        timeline.scan(**totals)
+        Timeline.of(keys.unionByName(ends, allowMissingColumns=True), [], ["at", "spread"])
+        .collapse(lambda tied, columns: tied.groupBy(*columns, "range", "sign").count())
+        .scan(**totals)
         .rows()
-        .where(F.col("range").isNotNull())
+        .where(~is_key)
         .groupBy("range")
         .agg(*(F.greatest(F.sum(F.col("sign") * F.col(n)), F.lit(0)).alias(n) for n in totals))
         .select("range.*", *totals)
@@ -81,8 +79,7 @@ def coverage_faults(ranges: DataFrame, start: int, end: int) -> DataFrame:
     bounds = ranges.sparkSession.range(1 if start < end else 0, numPartitions=1).select(
         F.explode(F.lit([start, end]).cast("array<long>")).alias("at"), F.lit(0).alias("sign")
     )
-    ends = clipped.select(_signed_ends(1)).unionByName(bounds)
-    steps = ends.groupBy("at").agg(F.sum("sign").alias("step"))
+    ends = clipped.select(_ends(1)).unionByName(bounds)
     depth = F.col("depth_before") + F.col("step")
     finding = (
         F.when(F.col("at") == end, "end")
@@ -91,7 +88,8 @@ def coverage_faults(ranges: DataFrame, start: int, end: int) -> DataFrame:
         .otherwise("covered")
     )
     return (
-        Timeline.of(steps, [], ["at"], like=ends)
+        Timeline.of(ends, [], ["at"])
+        .aggregate_ties(F.sum("sign").alias("step"))
         .scan(depth_before=sum_before(F.col("step")))
         .scan(previous=last_before(finding))
         .where(~F.col("previous").eqNullSafe(finding))
@@ -102,7 +100,7 @@ def coverage_faults(ranges: DataFrame, start: int, end: int) -> DataFrame:
     )
 
 
-def _signed_ends(start_sign: int) -> Column:
+def _ends(start_sign: int) -> Column:
     """Two rows per range: its start with ``start_sign`` and its end with the opposite sign."""
     signs = {"start_offset": start_sign, "end_offset": -start_sign}
     ends = [F.struct(F.col(end).alias("at"), F.lit(s).alias("sign")) for end, s in signs.items()]

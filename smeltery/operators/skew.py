@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from smeltery.session import task_count
 
-SLICES_PER_TASK = 4
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 32
-# A key is hot once it fills two slices, which is half the fair share of a task.
-HOT_SAMPLES = 2 * SAMPLES_PER_SLICE
+# Slices are hashed to tasks, so it takes many of them to load the tasks evenly.
+SLICES_PER_TASK = 16
+MAX_SLICES = 32_000
+SAMPLES_PER_SLICE = 12
+# A key is hot once it fills a quarter of the fair share of a task.
+HOT_SLICES = SLICES_PER_TASK // 4
+HOT_SAMPLES = HOT_SLICES * SAMPLES_PER_SLICE
 
 
 def key_hash(keys: Sequence[str]) -> Column:

@@ -6,6 +6,7 @@ slice needs from its neighbours, such as their sum or their last value, comes fr
 one row per slice. The number of slices is fixed in advance, so that summary is safe to broadcast.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from smeltery.operators.joins import join_null_safe
-from smeltery.operators.skew import HOT_SAMPLES, SAMPLES_PER_SLICE, key_hash, planning_sample
+from smeltery.operators.skew import (
+    HOT_SAMPLES,
+    HOT_SLICES,
+    SAMPLES_PER_SLICE,
+    key_hash,
+    planning_sample,
+)
 
 _SLICE = "_slice"
 _EXACT_TIMES = {
@@ -88,37 +95,44 @@ def sum_after(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ascending order, nulls first. Chained steps share one shuffle."""
+    """The rows of each key in ascending order, nulls first. Chained steps share one shuffle.
+
+    Rows that tie on the keys and the order cannot be cut apart. Unless the order is unique,
+    ``collapse`` them before the first scan.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_hot: Column | None
+    is_hot: Column | None = None
+    has_heavy_ties: bool = False
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        like: DataFrame | None = None,
-    ) -> "Timeline":
-        """Order ``rows`` within ``keys``.
-
-        Rows that tie on ``order`` stay in one slice, so it should be close to unique. ``like``
-        is sampled instead of ``rows`` when given: pass the input of an aggregation to avoid
-        running it for the sample. It needs the same key and order columns.
-        """
-        position = F.struct(key_hash(keys).alias("_key"), *order)
-        positions = (rows if like is None else like).select(position.alias("position"))
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Order ``rows`` within ``keys``. They are sampled now, so they should be cheap to read."""
+        position = {"_key": key_hash(keys), **{name: F.col(name) for name in order}}
+        positions = rows.select(*(value.alias(name) for name, value in position.items()))
         hot_keys, cuts = _choose_cuts(positions)
         if not cuts:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, None)
+            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order)
         is_hot = key_hash(keys).isin(hot_keys)
-        cut_type = ArrayType(positions.schema["position"].dataType)
-        cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES)
-        slice_no = F.when(is_hot, _cuts_passed(position, cut_array, len(cuts))).otherwise(0)
-        return cls(rows.withColumn(_SLICE, slice_no), keys, order, is_hot)
+        slice_no = _cuts_passed(position, cuts, ArrayType(positions.schema))
+        sliced = rows.withColumn(_SLICE, F.when(is_hot, slice_no).otherwise(0))
+        has_heavy_ties = max(Counter(cuts).values()) >= HOT_SLICES
+        return cls(sliced, keys, order, is_hot, has_heavy_ties)
+
+    def collapse(self, reduce: Callable[[DataFrame, list[str]], DataFrame]) -> "Timeline":
+        """Turn tied rows into one with ``reduce(rows, columns)``, which groups by those columns.
+
+        If some tie fills a slice, this gets a shuffle of its own so that every task reduces its
+        share of the tie first. Otherwise it rides on the shuffle that the scans need anyway.
+        """
+        rows = self.sliced if self.has_heavy_ties else self.sliced.repartition(*self.keys, _SLICE)
+        return replace(self, sliced=reduce(rows, [*self.keys, _SLICE, *self.order]))
+
+    def aggregate_ties(self, *measures: Column) -> "Timeline":
+        """``collapse`` tied rows to their keys, their order and the given aggregates."""
+        return self.collapse(lambda rows, columns: rows.groupBy(*columns).agg(*measures))
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add one column per keyword, holding the result of that scan for each row."""
@@ -157,9 +171,8 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 def _choose_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
     """The hashes of the hot keys, and ascending positions within them as JSON."""
-    sample = planning_sample(positions).select(
-        F.col("position._key").alias("key"), F.to_json("position", _EXACT_TIMES).alias("text")
-    )
+    text = F.to_json(F.struct("*"), _EXACT_TIMES)
+    sample = planning_sample(positions).select(F.col("_key").alias("key"), text.alias("text"))
     hot_keys, cuts = [], []
     for key, group in groupby(sample.collect(), key=lambda row: row.key):
         texts = [row.text for row in group]
@@ -169,12 +182,17 @@ def _choose_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
     return hot_keys, cuts
 
 
-def _cuts_passed(position: Column, cuts: Column, count: int) -> Column:
-    """How many of the ascending ``cuts`` lie at or before ``position``, by binary search."""
-    strides = [2**power for power in reversed(range(count.bit_length()))]
+def _cuts_passed(position: dict[str, Column], cuts: list[str], cuts_type: ArrayType) -> Column:
+    """How many of the ascending ``cuts`` lie at or before a row's position, by binary search."""
+    table = F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _EXACT_TIMES)
+    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
     def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.get(cuts, ahead - 1) <= position, ahead).otherwise(passed)
+        # Comparing field by field is several times faster than comparing structs.
+        is_past = F.lit(True)
+        for name, value in reversed(position.items()):
+            cut = F.get(table[name], passed + stride - 1)
+            is_past = F.when(cut.eqNullSafe(value), is_past).otherwise((cut < value) | cut.isNull())
+        return F.when((passed + stride <= len(cuts)) & is_past, passed + stride).otherwise(passed)
 
     return F.aggregate(F.lit(strides), F.lit(0), advance)

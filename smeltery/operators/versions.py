@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.skew import hot_key_filter
 from smeltery.operators.timeline import Timeline, last_before, sum_after
+from smeltery.session import task_count
 
 # Identical rows are numbered in blocks of this size, so that no task expands too many.
 COPIES_PER_BLOCK = 10_000
@@ -32,13 +32,25 @@ def rank_versions(
 
     Null times come last, and rows with equal times are numbered in no particular order.
     """
-    blocks = _blocks_of_copies(rows, keys).withColumn("_spread", F.xxhash64("*"))
-    # Each block falls at a random place among its ties, so the sampled rows have to as well.
-    like = rows.withColumn("_spread", F.xxhash64(F.rand(seed=1)))
-    timeline = Timeline.of(blocks, keys, [time, "_spread"], like)
-    counted = timeline.scan(_newer=sum_after(F.col("_copies"))).rows()
-    numbers = F.sequence(F.col("_newer") + 1, F.col("_newer") + F.col("_copies"))
-    return counted.select(*rows.columns, F.explode(numbers).alias(name))
+    timeline = Timeline.of(rows.withColumn("_spread", F.xxhash64("*")), keys, [time, "_spread"])
+    if not timeline.has_heavy_ties:
+        counted = timeline.scan(_newer=sum_after(F.lit(1))).rows()
+        return counted.select(*rows.columns, (F.col("_newer") + 1).alias(name))
+
+    # A row with very many copies is placed once, and expanded again by many tasks.
+    def count_copies(tied: DataFrame, columns: list[str]) -> DataFrame:
+        return tied.groupBy(*dict.fromkeys(columns + rows.columns)).agg(F.count("*").alias("_copies"))
+
+    first, last = F.col("_newer") + 1, F.col("_newer") + F.col("_copies")
+    block_end = F.least(F.col("_block") + (COPIES_PER_BLOCK - 1), last)
+    return (
+        timeline.collapse(count_copies)
+        .scan(_newer=sum_after(F.col("_copies")))
+        .rows()
+        .withColumn("_block", F.explode(F.sequence(first, last, F.lit(COPIES_PER_BLOCK))))
+        .repartition(task_count(rows.sparkSession), "_spread", "_block")
+        .select(*rows.columns, F.explode(F.sequence("_block", block_end)).alias(name))
+    )
 
 
 def as_of_join(
@@ -56,34 +68,25 @@ def as_of_join(
     is a fallback that holds for every row of its key. Null keys match nothing. Rows and versions
     are merged into one timeline, so the work does not grow with rows times versions.
     """
-    keyed = versions.dropna(subset=list(keys))
-
-    def merged(left: DataFrame, right: DataFrame) -> DataFrame:
-        asking = left.withColumns({"_time": F.col(row_time), "_spread": F.xxhash64("*")})
-        answering = right.select(
-            *keys, F.col(version_time).alias("_time"), F.struct(*values).alias("_version")
-        )
-        # Versions get a null _spread, which sorts them before the rows of the same time.
-        return asking.unionByName(answering, allowMissingColumns=True)
-
-    reduced = merged(rows.distinct(), latest_per_key(keyed, [*keys, version_time], tie_break))
-    timeline = Timeline.of(reduced, keys, ["_time", "_spread"], like=merged(rows, keyed))
-    matched = timeline.scan(_match=last_before(F.col("_version"))).rows()
-    return matched.where(F.col("_spread").isNotNull()).select(*rows.columns, "_match.*")
-
-
-def _blocks_of_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` with the identical rows of hot keys folded into numbered blocks of ``_copies``."""
-    single = {"_block": F.lit(0).cast("long"), "_copies": F.lit(1).cast("long")}
-    is_hot = hot_key_filter(rows, keys)
-    if is_hot is None:
-        return rows.withColumns(single)
-    copies = F.col("_copies")
-    blocks = (
-        rows.where(is_hot)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_block", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_BLOCK))))
-        .withColumn("_copies", F.least(copies - F.col("_block"), F.lit(COPIES_PER_BLOCK)))
+    asking = rows.withColumns({"_time": F.col(row_time), "_spread": F.xxhash64("*")})
+    # Versions get a null _spread, which sorts them before the rows of the same time.
+    answering = versions.dropna(subset=list(keys)).select(
+        *keys,
+        F.col(version_time).alias("_time"),
+        F.struct(*dict.fromkeys([*tie_break, *values])).alias("_version"),
+    )
+
+    def one_of_each(tied: DataFrame, columns: list[str]) -> DataFrame:
+        version = F.max("_version")
+        kept = F.when(version.isNotNull(), F.struct(*(version[n].alias(n) for n in values)))
+        return tied.groupBy(*dict.fromkeys(columns + rows.columns)).agg(kept.alias("_version"))
+
+    merged = asking.unionByName(answering, allowMissingColumns=True)
+    return (
+        Timeline.of(merged, keys, ["_time", "_spread"])
+        .collapse(one_of_each)
+        .scan(_match=last_before(F.col("_version")))
+        .rows()
+        .where(F.col("_spread").isNotNull())
+        .select(*rows.columns, "_match.*")
     )
-    return rows.where(~is_hot).withColumns(single).unionByName(blocks)

@@ -63,10 +63,10 @@ def feed_lateness(feed: DataFrame, tolerance: timedelta = timedelta(hours=1)) ->
     """
     # Among simultaneous arrivals the older change comes first, so they never overtake each other.
     arrival_order = ["arrived_at", "updated_at", "change_id"]
-    changes = feed.groupBy(*KEYS, *arrival_order).count()
     updated_at, arrived_at = F.col("updated_at"), F.col("arrived_at")
     return (
-        Timeline.of(changes, KEYS, arrival_order, like=feed)
+        Timeline.of(feed, KEYS, arrival_order)
+        .aggregate_ties(F.count("*").alias("count"))
         .scan(newest=max_before(updated_at))
         .rows()
         .groupBy(arrived_at.cast("date").alias("arrival_date"))

@@ -1,9 +1,11 @@
 """Helpers for building small frames and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from smeltery.sources import files
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -61,3 +65,27 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Outage(OSError):
+    """A failure that a test causes on purpose."""
+
+
+@contextmanager
+def outage(uri_ending: str, times: int = 1) -> Iterator[None]:
+    """Fail the next writes to a table after their files are written and before they count."""
+    create_text = files.create_text
+    failures = iter(range(times))
+
+    def create_or_fail(spark, uri, text):
+        is_write = f"{uri_ending}/" in uri and '"rows"' in text
+        if is_write and next(failures, None) is not None:
+            raise Outage(uri)
+        create_text(spark, uri, text)
+
+    with mock.patch.object(files, "create_text", create_or_fail):
+        yield
+
+
+def file_listing(root: str) -> list[Path]:
+    return sorted(Path(root).rglob("*"))
