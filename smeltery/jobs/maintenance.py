@@ -100,7 +100,8 @@ def erase_deleted_customers(lake: Lake, feed: DataFrame) -> dict[str, Erasure]:
 
     names = [name for name in CUSTOMER_COLUMNS if lake[name].exists()]
     others = [name for name in names if name != tables.CHANGE_FEED]
-    erasures = dict(zip(others, run_concurrently(lake.spark, lambda n: _erase(lake, n, ids), others)))
+    results = run_concurrently(lake.spark, lambda name: _erase(lake, name, ids), others)
+    erasures = dict(zip(others, results))
     if tables.SILVER in names:
         rebuild_gold(lake)
     # The stored feed goes last: a rerun may need it to know whom to erase.
@@ -116,9 +117,9 @@ def _erase(lake: Lake, name: str, ids: DataFrame) -> Erasure:
             log.warning("%s no longer reads %s; its owner has to purge it", name, batch.location)
     rows, rows_before = table.read(), table.count()
     kept = join_dimension(rows, ids.toDF(column), [column], "left_anti").select(*rows.columns)
-    rows_after = table.rewrite(kept).rows
+    rows_erased = rows_before - table.rewrite(kept).rows
     table.clear_previous()
-    return Erasure(rows_before, rows_before - rows_after, rows_after)
+    return Erasure(rows_before, rows_erased, table.read().count())
 
 
 def _require_finished_ingest(lake: Lake, source_name: str) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,9 +117,13 @@ def row_counts(lake: Lake) -> DataFrame:
         "silver": SILVER,
         "gold": GOLD,
     }
-    counts = [(label, lake[name].count()) for label, name in tables.items()]
-    schema = StructType().add("table_name", "string").add("row_count", "long")
-    return literal_rows(lake.spark, counts, schema)
+    counts = [
+        lake[name]
+        .read_or_empty(StructType())
+        .agg(F.lit(label).alias("table_name"), F.count("*").alias("row_count"))
+        for label, name in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _run_layer(layer: str, job: Callable[[], Result], retry: RetryPolicy) -> Result:

@@ -32,7 +32,8 @@ def load_anomalies(
     )
     deviations = F.transform("nearby.level", lambda level: F.abs(level - F.col("normal")))
     sigma = F.greatest(_MAD_TO_SIGMA * _median(deviations), "noise")
-    score = F.when(F.size("nearby") >= _MIN_BASELINE_DAYS, (F.col("level") - F.col("normal")) / sigma)
+    has_baseline = F.size("nearby") >= _MIN_BASELINE_DAYS
+    score = F.when(has_baseline, (F.col("level") - F.col("normal")) / sigma)
     return (
         _log_metrics(audit_log)
         .unionByName(_content_metrics(bronze))

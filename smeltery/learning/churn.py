@@ -26,12 +26,13 @@ def churn_scores(
     """
     start, occurred_at = time_literal(cutoff), F.col("occurred_at")
     is_past = occurred_at < start
+    days_ago = micros_between(occurred_at, start) / _MICROS_PER_DAY
     days = (
         distinct_events(events, "customer_id", "occurred_at", "event_type", "amount_cents")
         .where(F.col("customer_id").isNotNull() & (occurred_at < start + F.lit(horizon)))
         .groupBy("customer_id", F.when(is_past, occurred_at.cast("date")).alias("day"))
         .agg(
-            F.min(F.when(is_past, micros_between(occurred_at, start) / _MICROS_PER_DAY)).alias("age"),
+            F.min(F.when(is_past, days_ago)).alias("age"),
             F.count_if(is_past).alias("events"),
             F.count_if(is_past & F.col("event_type").isin("error", "refund")).alias("troubles"),
             F.sum(F.when(is_past, billed_cents())).alias("cents"),

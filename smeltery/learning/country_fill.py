@@ -57,7 +57,7 @@ def _clues() -> Column:
 
 
 def _clue_weights(training: DataFrame) -> DataFrame:
-    """The log ``weight`` that each clue adds to each country it was seen in.
+    """For each clue, the log ``weights`` that it adds to the listed countries it was seen in.
 
     With smoothing towards the overall shares, a clue adds nothing to the other countries, so the
     table is sparse. The empty clue carries those shares.
@@ -71,17 +71,16 @@ def _clue_weights(training: DataFrame) -> DataFrame:
     shares = counts.where("clue = ''").select("country", share.alias("share"))
     evidence = F.log1p(F.col("count") / (_PRIOR_WEIGHT * F.col("share")))
     weight = F.when(F.col("clue") == "", F.log("share")).otherwise(evidence)
-    return join_dimension(counts, shares, ["country"]).select(
-        "clue", "country", weight.alias("weight")
-    )
+    weights = F.collect_list(F.struct("country", weight.alias("weight"))).alias("weights")
+    return materialize(join_dimension(counts, shares, ["country"]).groupBy("clue").agg(weights))
 
 
 def _best_countries(clue_sets: DataFrame, weights: DataFrame) -> DataFrame:
     # Decimals add up the same in any order, so a rerun breaks ties in the same way.
     odds = F.exp(F.sum(F.col("weight").cast("decimal(8, 5)")))
     return (
-        clue_sets.withColumn("clue", F.explode("clues"))
-        .join(weights, "clue")
+        join_dimension(clue_sets.withColumn("clue", F.explode("clues")), weights, ["clue"], "inner")
+        .select("clues", F.inline("weights"))
         .groupBy("clues", "country")
         .agg(odds.alias("odds"))
         .groupBy("clues")

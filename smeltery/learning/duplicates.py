@@ -28,9 +28,10 @@ def duplicate_scores(reviews: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(F.col("same_person").isNull(), "unreviewed")
         .when(is_held_out("pair_id"), "test")
         .otherwise("train")
+        .alias("pair_set")
     )
     numbers = [F.coalesce(v.cast("double"), F.lit(0.0)).alias(n) for n, v in features.items()]
-    pairs = materialize(pairs.select("pair_id", "same_person", pair_set.alias("pair_set"), *numbers))
+    pairs = materialize(pairs.select("pair_id", "same_person", pair_set, *numbers))
     score = fit_probability(pairs.where("pair_set = 'train'"), list(features), "same_person")
     return pairs.select("pair_id", "pair_set", score.alias("score"))
 

@@ -5,13 +5,13 @@ evidence of how it behaves on rows that it has not seen.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from smeltery.functions.text import PADDING
 from smeltery.operators.quality import Rule, max_length, not_null
 from smeltery.operators.sketches import frequent_values
 from smeltery.sources.files import literal_rows
@@ -27,10 +27,14 @@ CANDIDATE_SCHEMA = (
     .add("holds", "boolean")
 )
 
-# The symbols that a shape is written in, and the runs of characters that they stand for.
-_RUNS = {"A": r"\p{Lu}+", "9": r"[0-9]+", "w": r"[\p{L}\p{M}\p{N}]+"}
-# Values and shapes become part of a rule if they hold this share of the rows.
-_COMMON_SHARE = 0.0005
+# The share of the rows that makes a shape a usual format, and a value a member of a value set.
+_FORMAT_SHARE = 0.02
+_VALUE_SHARE = 0.0005
+
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+# The symbols that a shape is written in, and the words that they stand for.
+_WORDS = {"A": r"\p{Lu}+", "9": "[0-9]+", "w": f"{_LETTER}+"}
+_BLANK_OR_PADDED = r"^$|^\s|\s$"
 
 
 def propose_rules(rows: DataFrame, max_failure_rate: float = 0.1) -> DataFrame:
@@ -43,21 +47,19 @@ def propose_rules(rows: DataFrame, max_failure_rate: float = 0.1) -> DataFrame:
     # Copies of a row have the same hash, so they cannot vouch for each other across the split.
     is_holdout = F.pmod(F.xxhash64(*rows.columns), F.lit(5)) == 0
     candidates = list(_candidates(rows.where(~is_holdout)))
-    failures = F.array(F.count("*"), *(F.count_if(rule.fails()) for _, rule in candidates))
-    counts = dict(rows.groupBy(is_holdout).agg(failures).collect())
-    absent = [0] * (len(candidates) + 1)
-    (learned, *learning_failures), (held, *holdout_failures) = (
-        counts.get(side, absent) for side in (False, True)
-    )
+    rates = F.array(*(F.avg(rule.fails().cast("int")) for _, rule in candidates))
+    sides = rows.groupBy(is_holdout).agg(F.count("*").alias("size"), rates.alias("rates"))
+    trials = {side[0]: side for side in sides.collect()}
+    learning, holdout = trials.get(False), trials.get(True)
 
     proposals = []
-    for (column, rule), failed, failed_later in zip(candidates, learning_failures, holdout_failures):
-        rate = failed / learned
+    for number, (column, rule) in enumerate(candidates):
+        rate = learning.rates[number]
         if rate <= max_failure_rate:
-            limit = _alarm_level(rate, held or learned)
-            later = failed_later / held if held else None
-            holds = later <= limit if held else None
-            proposals.append((column, rule.name, rule.violation, rate, limit, later, holds))
+            limit = _alarm_level(rate, (holdout or learning).size)
+            unseen_rate = holdout.rates[number] if holdout else None
+            holds = unseen_rate <= limit if holdout else None
+            proposals.append((column, rule.name, rule.violation, rate, limit, unseen_rate, holds))
     return literal_rows(rows.sparkSession, proposals, CANDIDATE_SCHEMA)
 
 
@@ -67,19 +69,12 @@ def _alarm_level(rate: float, rows: int) -> float:
 
 
 def _candidates(rows: DataFrame) -> Iterator[tuple[str, Rule]]:
-    summary = rows.agg(*(_statistics(field) for field in rows.schema)).collect()[0]
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    common = _common_values_and_shapes(rows, texts)
-    for field, statistics in zip(rows.schema, summary):
-        if not statistics.filled:
-            continue
-        name = field.name
-        yield name, not_null(name)
-        if name in texts:
-            rules = _text_rules(name, statistics, common[name], common[f"{name} shape"])
-        else:
-            rules = _bound_rules(field, statistics)
-        yield from ((name, rule) for rule in rules)
+    size, *summary = rows.agg(F.count("*"), *map(_statistics, rows.schema)).collect()[0]
+    for name, statistics in zip(rows.columns, summary):
+        if statistics.filled:
+            yield from ((name, rule) for rule in _limit_rules(name, statistics))
+    if texts := [field.name for field in rows.schema if isinstance(field.dataType, StringType)]:
+        yield from _vocabulary_rules(rows.select(*texts), size)
 
 
 def _statistics(field: StructField) -> Column:
@@ -93,46 +88,51 @@ def _statistics(field: StructField) -> Column:
     return F.struct(*(value.alias(name) for name, value in statistics.items()))
 
 
-def _bound_rules(field: StructField, statistics: Row) -> Iterator[Rule]:
-    """Only lower bounds: keys and times keep growing."""
-    name = field.name
+def _limit_rules(name: str, statistics: Row) -> Iterator[Rule]:
+    """Numbers and times get only lower bounds, because keys and times keep growing."""
+    yield not_null(name)
+    if "usual_length" in statistics:
+        yield max_length(name, 2 * math.ceil(statistics.usual_length))
+        yield Rule(f"padded_{name}", f"`{name}` RLIKE {_sql_text(_BLANK_OR_PADDED)}")
     if "least" in statistics and statistics.least >= 0:
         yield Rule(f"negative_{name}", f"`{name}` < 0")
     if "first_year" in statistics:
         yield Rule(f"early_{name}", f"year(`{name}`) < {statistics.first_year}")
 
 
-def _text_rules(name: str, statistics: Row, values: list[str], shapes: list[str]) -> Iterator[Rule]:
-    column = f"`{name}`"
-    yield max_length(name, 2 * math.ceil(statistics.usual_length))
-    yield Rule(f"padded_{name}", f"{column} = '' OR {column} RLIKE {_sql_text(r'^\s|\s$')}")
-    if values:
-        yield Rule(f"unusual_{name}", f"{column} NOT IN ({', '.join(map(_sql_text, values))})")
-    if patterns := [_pattern(shape) for shape in shapes if shape and shape == shape.strip(PADDING)]:
-        formats = _sql_text(rf"\A(?:{'|'.join(patterns)})\z")
-        yield Rule(f"misshapen_{name}", f"{column} NOT RLIKE {formats}")
-
+def _vocabulary_rules(texts: DataFrame, size: int) -> Iterator[tuple[str, Rule]]:
+    """The usual formats of each column, and the frequent values that have one of them.
 
-def _common_values_and_shapes(rows: DataFrame, texts: list[str]) -> dict[str, list[str]]:
-    """Each list has at most ``1 / _COMMON_SHARE`` entries."""
-    shaped = rows.select(*texts, *(_shape(F.col(name)).alias(f"{name} shape") for name in texts))
-    common = {name: [] for name in shaped.columns}
-    if texts:
-        for row in sorted(frequent_values(shaped, shaped.columns, _COMMON_SHARE).collect()):
-            common[row.column_name].append(row.value)
-    return common
+    The minimum shares bound how many of either there can be.
+    """
+    shape = _shape(F.col("value")).alias("shape")
+    cells = texts.unpivot([], texts.columns, "column_name", "value").dropna()
+    shapes = cells.groupBy("column_name", shape).count()
+    formats, value_sets = defaultdict(list), defaultdict(list)
+    for row in sorted(shapes.where(F.col("count") >= _FORMAT_SHARE * size).collect()):
+        formats[row.column_name].append(row.shape)
+    frequent = frequent_values(texts, texts.columns, _VALUE_SHARE)
+    for row in sorted(frequent.select("*", shape).collect()):
+        if row.shape in formats.get(row.column_name, ()):
+            value_sets[row.column_name].append(row.value)
+
+    for name, usual in formats.items():
+        pattern = _sql_text(rf"\A(?:{'|'.join(map(_pattern, usual))})\z")
+        yield name, Rule(f"misshapen_{name}", f"`{name}` NOT RLIKE {pattern}")
+    for name, values in value_sets.items():
+        listing = ", ".join(map(_sql_text, values))
+        yield name, Rule(f"unusual_{name}", f"`{name}` NOT IN ({listing})")
 
 
 def _shape(text: Column) -> Column:
     """A text with each word replaced by its symbol: 'AB-12 x7' has the shape 'A-9 w'."""
-    letter = _RUNS["w"].removesuffix("+")
-    pure = f"(?:{_RUNS['A']}|{_RUNS['9']})(?!{letter})"
-    text = F.regexp_replace(text, f"(?<!{letter})(?!{pure}){_RUNS['w']}", "w")
-    return F.regexp_replace(F.regexp_replace(text, _RUNS["A"], "A"), _RUNS["9"], "9")
+    capitals_or_digits = f"(?:{_WORDS['A']}|{_WORDS['9']})(?!{_LETTER})"
+    text = F.regexp_replace(text, f"(?<!{_LETTER})(?!{capitals_or_digits}){_WORDS['w']}", "w")
+    return F.regexp_replace(F.regexp_replace(text, _WORDS["A"], "A"), _WORDS["9"], "9")
 
 
 def _pattern(shape: str) -> str:
-    return "".join(_RUNS.get(symbol) or _escaped(symbol) for symbol in shape)
+    return "".join(_WORDS.get(symbol) or _escaped(symbol) for symbol in shape)
 
 
 def _escaped(character: str) -> str:
@@ -140,5 +140,6 @@ def _escaped(character: str) -> str:
 
 
 def _sql_text(text: str) -> str:
+    """A SQL string literal, in which Spark will not take ``${...}`` for a variable."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B")
     return f"'{escaped}'"

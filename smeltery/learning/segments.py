@@ -1,12 +1,14 @@
 """Groups of customers with similar usage, by k-means."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.customers import billed_cents, distinct_events
-from smeltery.sources.scratch import materialize_counted
+from smeltery.sources.scratch import materialize
 
 _MEASURES = ("events", "active_days", "total_cents")
 
@@ -17,7 +19,7 @@ def usage_segments(events: DataFrame, segments: int = 5, seed: int = 42) -> Data
     The measures are compared on a log scale, so a few very busy accounts do not claim all the
     segments. Segments are numbered from the lightest usage to the heaviest.
     """
-    usage, customers = materialize_counted(
+    usage = materialize(
         distinct_events(events, "customer_id", "occurred_at", "amount_cents")
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -27,12 +29,8 @@ def usage_segments(events: DataFrame, segments: int = 5, seed: int = 42) -> Data
             F.sum(billed_cents()).alias("total_cents"),
         )
     )
-    if not customers:
-        return usage.withColumn("segment", F.lit(0))
-
     point = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
-    points = usage.select(array_to_vector(F.array(*point)).alias("features"))
-    centres = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2).fit(points).clusterCenters()
+    centres = _centres(usage.select(F.array(*point).alias("point")), segments, seed)
     distances = F.array(
         *(
             sum((x - float(c)) * (x - float(c)) for x, c in zip(point, centre))
@@ -41,3 +39,12 @@ def usage_segments(events: DataFrame, segments: int = 5, seed: int = 42) -> Data
     )
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return usage.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(points: DataFrame, count: int, seed: int) -> list[Sequence[float]]:
+    """The centres that k-means finds, or the distinct points themselves if they are that few."""
+    few = [row.point for row in points.distinct().take(count + 1)]
+    if len(few) <= count:
+        return few or [[0.0] * len(_MEASURES)]
+    features = points.select(array_to_vector("point").alias("features"))
+    return KMeans(k=count, seed=seed, maxIter=40, tol=1e-2).fit(features).clusterCenters()

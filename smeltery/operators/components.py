@@ -7,6 +7,8 @@ component analysis", 2020). Here a node sees not only its neighbours but all tha
 within a partition, which saves most of the steps and spreads a hub over many leaders.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIEC
         leaders = memberships.where("is_first").select("node", "leader")
         steps.append(leaders)
         crossings = memberships.select("piece", "leader").distinct()
-        contracted = crossings.join(leaders.toDF("piece", "piece_leader"), "piece")
-        links, remaining = materialize_counted(_distinct_links(contracted, "leader", "piece_leader"))
+        contracted = crossings.join(leaders.toDF("piece", "other"), "piece")
+        links, remaining = materialize_counted(_distinct_links(contracted, "leader", "other"))
 
     if steps:
         labels = steps.pop()
@@ -77,9 +79,6 @@ def _piece_finder(links_per_piece: int):
     """
 
     def label(batches):
-        import numpy as np
-        import pyarrow as pa
-
         a, b, rank_a, rank_b = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_rank = np.argsort(np.r_[rank_a, rank_b][first])

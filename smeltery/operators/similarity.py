@@ -123,7 +123,7 @@ def _matches(placed: DataFrame) -> DataFrame:
     )
     once = F.when(F.col("anchored"), F.col("anchor_id") < F.col("id"))
     return (
-        placed.join(anchors.hint("shuffle_hash"), "bucket")
+        placed.join(anchors.hint("merge"), "bucket")
         .where(once.otherwise(F.col("anchor_id") != F.col("id")))
         .where(F.levenshtein("anchor_rest", "rest", MAX_EDITS) >= 0)
         .select(F.least("id", "anchor_id").alias("x"), F.greatest("id", "anchor_id").alias("y"))

@@ -35,21 +35,19 @@ def balanced_ranges(rows: DataFrame, key: str, offset: int, parts: int) -> DataF
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The non-null values that hold at least ``share`` of the rows, column by column.
 
-    One pass keeps a bounded set of candidates per column and a second counts only those, so the
-    long tail of rare values is never shuffled. Values are returned as text.
+    One pass keeps at most ``2 / share`` candidates per column and a second counts only those, so
+    the long tail of rare values is never shuffled. Values are returned as text.
     """
     texts = rows.select(*(F.col(name).cast("string") for name in columns))
-    candidates = texts.freqItems(list(columns), share / 2).collect()[0]
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(F.col(name).isin(values), F.col(name)).alias("value"),
-        )
-        for name, values in zip(columns, candidates)
-    ]
+    candidates = (
+        texts.freqItems(list(columns), share / 2)
+        .toDF(*columns)
+        .unpivot([], list(columns), "column_name", "values")
+        .select("column_name", F.explode("values").alias("value"))
+    )
     return (
-        texts.select(F.inline(F.array(*cells)))
-        .dropna()
+        texts.unpivot([], list(columns), "column_name", "value")
+        .join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
         .groupBy("column_name", "value")
         .count()
         .where(F.col("count") / rows.agg(F.count("*")).scalar() >= share)

@@ -39,7 +39,8 @@ def rank_versions(
 
     # A row with very many copies is placed once, and expanded again by many tasks.
     def count_copies(tied: DataFrame, columns: list[str]) -> DataFrame:
-        return tied.groupBy(*dict.fromkeys(columns + rows.columns)).agg(F.count("*").alias("_copies"))
+        identical = tied.groupBy(*dict.fromkeys(columns + rows.columns))
+        return identical.agg(F.count("*").alias("_copies"))
 
     first, last = F.col("_newer") + 1, F.col("_newer") + F.col("_copies")
     block_end = F.least(F.col("_block") + (COPIES_PER_BLOCK - 1), last)

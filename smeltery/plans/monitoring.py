@@ -114,7 +114,8 @@ def feed_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_LATENESS_SQL = """
     SELECT arrived_at::DATE AS arrival_date, count(*) AS deliveries,
         count(DISTINCT change_id) AS changes,
-        count(DISTINCT change_id) FILTER (arrived_at > updated_at + INTERVAL 1 HOUR) AS late_changes,
+        count(DISTINCT change_id) FILTER (arrived_at > updated_at + INTERVAL 1 HOUR)
+            AS late_changes,
         count(DISTINCT change_id) FILTER (newest_before > updated_at) AS out_of_order
     FROM (SELECT *, max(updated_at) OVER (PARTITION BY id ORDER BY arrived_at
               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS newest_before

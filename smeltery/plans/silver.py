@@ -65,7 +65,7 @@ def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NET_CHANGES_SQL = f"""
     WITH earlier AS ({SILVER_SQL}), later AS ({CHANGED_SILVER_SQL})
-    SELECT CASE WHEN id IN (SELECT id FROM earlier) THEN 'update' ELSE 'insert' END AS change_type, *
+    SELECT if(id IN (SELECT id FROM earlier), 'update', 'insert') AS change_type, *
     FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
     UNION ALL SELECT 'delete', * FROM earlier ANTI JOIN later USING (id) WHERE id IS NOT NULL"""
 

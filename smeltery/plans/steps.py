@@ -60,7 +60,8 @@ BACKLOG_SQL = f"""
 
 def filter_above_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that the next ingest would copy."""
-    return rows_above(inputs.source_rows(spark, data_dir), "id", inputs.exported_mark(spark, data_dir))
+    mark = inputs.exported_mark(spark, data_dir)
+    return rows_above(inputs.source_rows(spark, data_dir), "id", mark)
 
 
 PENDING_ROWS_SQL = f"{SOURCE_SQL} WHERE id > {MARK_SQL}"

@@ -16,7 +16,7 @@ def customers_by_country(silver: DataFrame) -> DataFrame:
 
 
 def enriched_customers(silver: DataFrame, countries: DataFrame) -> DataFrame:
-    """Every customer with the name and region of their country, which are null if it is unlisted."""
+    """Every customer with the name and region of their country; both null if it is unlisted."""
     joined = join_dimension(silver, countries, ["country"])
     return joined.select(*silver.columns, "country_name", "region_name")
 

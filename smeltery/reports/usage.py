@@ -45,7 +45,7 @@ def top_customers(events: DataFrame, silver: DataFrame, places: int = 10) -> Dat
 
 
 def attributed_events(events: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Each event with the ``country`` its customer had when it occurred, and that version's time."""
+    """Each event with the ``country`` that its customer had then, and that version's time."""
     return as_of_join(
         events.select("event_id", "customer_id", "occurred_at", "amount_cents"),
         bronze.withColumnsRenamed({"id": "customer_id", "updated_at": "version_at"}).dropna(

@@ -16,6 +16,7 @@ from smeltery.functions.time import period_start
 from smeltery.operators.aggregates import add_totals
 from smeltery.operators.joins import rows_touched_by
 from smeltery.operators.sessions import bursts, session_changes
+from smeltery.operators.skew import thin_out_copies
 from smeltery.sources.lake import (
     DAILY_USAGE,
     EVENTS,
@@ -114,7 +115,8 @@ def keep_sessions(
 
 
 def _first_deliveries(lake: Lake, inbox: Inbox) -> DataFrame:
-    return inbox.read(lake.spark, EVENT_SCHEMA).dropDuplicates(["event_id"])
+    deliveries = inbox.read(lake.spark, EVENT_SCHEMA)
+    return thin_out_copies(deliveries, "event_id").dropDuplicates(["event_id"])
 
 
 def _usage_date() -> Column:

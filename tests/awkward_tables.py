@@ -33,10 +33,10 @@ SCHEMAS = {
 }
 
 IDS = [-(2**63), -1, 0, *range(1, 60), 2**31, 2**53 + 1, 2**63 - 1000]
-NAMES = [None, "", " \t", "Ann Lee", " ann  lee\r\n", "Zoë", "Zoë", 'O"Neil, \\']
-NAMES += ["\U0001f600" * 100, "￦", "x" * 101, "x" * 99 + "  ", "Иван Иванов"]
+NAMES = [None, "", " \t", "Ann Lee", " ann\u00a0 lee\r\n", "Zoë", "Zoe\u0308", 'O"Neil, \\']
+NAMES += ["\U0001f600" * 100, "\uffe6", "x" * 101, "x" * 99 + "  ", "Иван Иванов"]
 EMAILS = [None, None, "", " ", "É@X.example", "İ@x.example", "no-at", "y" * 101]
-EMAILS += [" Ann@X.example\n", "ann@x.example", " ann@x.example"]
+EMAILS += [" Ann@X.example\n", "ann@x.example", "\u00a0ann@x.example"]
 COUNTRIES = [None, "", "DE", "de", " DE", "NA", "FR", "ZZ", "straße", "Far Away Land"]
 TIMES = [
     None,
@@ -64,7 +64,7 @@ LOG_TIMES += ["2025-03-09T02:30:00", "2025-02-30T00:00:00", "2025-01-02 00:00:00
 LOG_TIMES += ["2025-01-03T24:00:00", "2025-01-03T00:00:00\n", "2025-01-03T00:00:00.1234567"]
 CSV_LINES = [
     "id,name,email,country,updated_at",
-    "﻿id,name,email,country,updated_at",
+    "\ufeffid,name,email,country,updated_at",
     "1,Ann,a@x.example,DE,2025-03-09 02:30:00",
     '"-007","Lee, ""Ann""","","\\",2025-01-01T00:00:00.1',
     "2, padded ,,,",
@@ -155,7 +155,9 @@ def build(seed: int) -> dict[str, list[tuple]]:
             for name, lines in landing.items()
             for number, line in enumerate(lines, start=1)
         ],
-        "match_reviews": [(n, some_id(99), pick(IDS), pick([True, False, None])) for n in range(99)],
+        "match_reviews": [
+            (n, some_id(99), pick(IDS), pick([True, False, None])) for n in range(99)
+        ],
         "countries": [("DE", "D-land", "West"), ("NA", "N-land", None), ("FR", "F-land", "West")],
         "customer": [(-1, 1), (0, None), (5, 3)],
         "orders": [(-7, 1.5)],

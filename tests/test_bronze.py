@@ -140,7 +140,8 @@ def test_later_loads_never_change_an_earlier_state(lake):
 
 
 def test_each_source_has_its_own_table_mark_and_log(lake):
-    orders = SourceTable(frame([(0, [1.5]), (0, None)], "n int, v array<double>"), "n", "orders", -1)
+    rows = frame([(0, [1.5]), (0, None)], "n int, v array<double>")
+    orders = SourceTable(rows, "n", "orders", initial_mark=-1)
     sources = [source(4), orders]
     assert [report.rows for report in bronze.ingest_all(lake, sources)] == [1, 2]
     assert [report.rows for report in bronze.ingest_all(lake, sources)] == [0, 0]

@@ -27,7 +27,8 @@ def test_an_existing_lake_is_adopted_and_refreshed(lake, small_tables, capsys):
 
 
 def test_every_lake_command_runs(lake, small_tables, tmp_path):
-    source, feed = f"{small_tables}/source_customers.parquet", f"{small_tables}/customer_feed.parquet"
+    source = f"{small_tables}/source_customers.parquet"
+    feed = f"{small_tables}/customer_feed.parquet"
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "feed.parquet").write_bytes(Path(feed).read_bytes())
     (tmp_path / "export.jsonl").write_text('{"id": 1}\n')

@@ -33,7 +33,8 @@ def damaged(samples, alphabet, count):
         text = chance.choice(samples)
         for _ in range(chance.randrange(3)):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(["", *alphabet]) + text[place + chance.randrange(2) :]
+            change = chance.choice(["", *alphabet])
+            text = text[:place] + change + text[place + chance.randrange(2) :]
         yield text
 
 
@@ -55,9 +56,9 @@ def test_a_clock_with_a_zone_is_taken_as_utc(spark):
 
 
 def test_normalizing_touches_only_ascii_and_is_idempotent():
-    rows = [(1, "  Ann \t\r\nLee ", " İÉA@X.example", " straße", None), (2, " ", "", None, None)]
+    rows = [(1, "\u00a0Ann \t\nLee ", " İÉA@X.example", " straße", None), (2, " ", "", None, None)]
     once = normalized(frame(rows, CUSTOMER_SCHEMA))
-    assert_rows(once, [(1, "Ann Lee", "İÉa@x.example", "STRAßE", None), (2, None, None, None, None)])
+    assert_rows(once, [(1, "Ann Lee", "İÉa@x.example", "STRAßE", None), (2, *[None] * 4)])
     assert_rows(normalized(once), once)
 
 

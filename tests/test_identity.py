@@ -29,7 +29,8 @@ def edit_distance(one, other):
     for done, letter in enumerate(one, start=1):
         above, row = row, [done]
         for place, other_letter in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other_letter)))
+            replaced = above[place] + (letter != other_letter)
+            row.append(min(row[-1] + 1, above[place + 1] + 1, replaced))
     return row[-1]
 
 
@@ -57,7 +58,7 @@ def test_near_pairs_are_exact_however_buckets_are_split(crowd_size):
     chance = random.Random(4)
     texts = {"".join(letters) for size in (1, 2, 3) for letters in product("ab", repeat=size)}
     texts |= {f"user{n:03d}@x.example" for n in range(0, 400, 7)}
-    for stem in ["ann.lee@mail.example", "é\U0001f600ß@ü.example", "fwd." * 12 + "bo@x", "aaaaaaaa"]:
+    for stem in ["ann.lee@mail.example", "é\U0001f600ß@ü.example", "fwd." * 12 + "bo@x", "a" * 8]:
         for _ in range(45):
             text = stem
             for _ in range(chance.randrange(4)):

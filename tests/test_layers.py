@@ -111,10 +111,14 @@ def test_a_compacted_bronze_is_not_taken_for_new_rows(lake):
 def test_changes_win_by_time_and_gold_follows_without_a_rebuild(lake):
     catch_up(lake)
     changes = feed(
-        ("U", 1, "XX", 1), ("D", 2, None, 3), ("D", 7, None, 3), ("D", 8, None, 3), ("I", 8, "FR", 3)
+        ("U", 1, "XX", 1),
+        ("D", 2, None, 3),
+        ("D", 7, None, 3),
+        ("D", 8, None, 3),
+        ("I", 8, "FR", 3),
     )
-    net = as_change_rows(silver.apply_changes(lake, changes))
-    assert_rows(net.select("change_type", "id", "country"), [("delete", 2, "US"), ("insert", 8, "FR")])
+    net = as_change_rows(silver.apply_changes(lake, changes)).select("change_type", "id", "country")
+    assert_rows(net, [("delete", 2, "US"), ("insert", 8, "FR")])
     assert_rows(silver.apply_changes(lake, changes), [])
     movements = [("DE", 2, 0, 0, 2), ("US", 1, 0, 1, 0), ("FR", 0, 1, 0, 1), (None, 1, 0, 0, 1)]
     assert_rows(gold.update_gold(lake), movements)
@@ -135,7 +139,8 @@ def test_a_failed_merge_leaves_silver_readable_and_is_finished_by_the_next(lake)
 
 
 def test_a_late_change_splits_an_interval_at_a_version_that_repeated_its_values(lake):
-    lake[BRONZE].replace(frame([(1, "n", "1@x.example", "DE", at(d)) for d in (1, 5)], CUSTOMER_SCHEMA))
+    repeated = [(1, "n", "1@x.example", "DE", at(day)) for day in (1, 5)]
+    lake[BRONZE].replace(frame(repeated, CUSTOMER_SCHEMA))
     assert history.rebuild_history(lake) == 1
     history.merge_feed_into_history(lake, feed(("D", 1, None, 8)))
     history.merge_feed_into_history(lake, feed(("U", 1, "FR", 3)))
@@ -162,7 +167,9 @@ def test_a_repair_moves_rows_out_of_the_quarantine_once(lake):
     assert_rows(lake[BAD_RECORDS].read(), [NEWCOMER])
 
 
-@pytest.mark.parametrize("broken", [tables.LOAD_VERDICTS, tables.PUBLISHED_LOADS, tables.HELD_LOADS])
+@pytest.mark.parametrize(
+    "broken", [tables.LOAD_VERDICTS, tables.PUBLISHED_LOADS, tables.HELD_LOADS]
+)
 def test_loads_are_published_or_held_whole_and_once(lake, broken):
     def load(day, rows):
         emails = [None, *[""] * (rows - 1)]
@@ -170,8 +177,9 @@ def test_loads_are_published_or_held_whole_and_once(lake, broken):
 
     with outage(broken), pytest.raises(Outage):
         quality.publish_gated(lake, frame(load(1, 10) + load(2, 9), CHANGE_SCHEMA))
+    offered = frame(load(1, 10) + load(2, 9) + load(3, 11) * 2, CHANGE_SCHEMA)
     for _ in range(2):
-        quality.publish_gated(lake, frame(load(1, 10) + load(2, 9) + load(3, 11) * 2, CHANGE_SCHEMA))
+        quality.publish_gated(lake, offered)
     assert_rows(lake[tables.PUBLISHED_LOADS].read().drop("load_date"), load(1, 10) + load(3, 11))
     assert_rows(lake[tables.HELD_LOADS].read().drop("load_date"), load(2, 9))
     assert lake[tables.LOAD_VERDICTS].count() == 3

@@ -17,7 +17,7 @@ from smeltery.learning.segments import usage_segments
 from smeltery.operators.quality import Rule
 from smeltery.plans import estimates, inputs
 from smeltery.sources.files import read_dataset
-from tests.support import assert_matches_sql, assert_rows, at, frame, run_sql
+from tests.support import assert_matches_sql, assert_rows, at, frame
 
 
 def area_under_curve(scored):
@@ -95,7 +95,8 @@ def test_predicted_countries_beat_guessing_and_ignore_test_countries(spark, samp
 
 def test_every_customer_gets_exact_usage_and_a_segment(spark, any_tables):
     segmented = estimates.learned_usage_segments(spark, any_tables)
-    sql = """SELECT customer_id, count(*) AS events, count(DISTINCT occurred_at::DATE) AS active_days,
+    sql = """SELECT customer_id, count(*) AS events,
+            count(DISTINCT occurred_at::DATE) AS active_days,
             coalesce(sum(amount_cents), 0)::BIGINT AS total_cents
         FROM (SELECT DISTINCT * FROM usage_events) WHERE customer_id IS NOT NULL GROUP BY 1"""
     assert_matches_sql(segmented.where("segment BETWEEN 0 AND 4").drop("segment"), sql, any_tables)
@@ -111,9 +112,10 @@ def test_segments_are_tight(spark, sample_tables):
     assert np.mean(distances.argmin(axis=1) == segments) > 0.9
 
 
-def test_identical_customers_make_one_segment(spark):
-    events = spark.range(20).selectExpr(
-        "id AS event_id", "id AS customer_id", "1 AS amount_cents", "localtimestamp() AS occurred_at"
+@pytest.mark.parametrize("customers", [1, 20])
+def test_identical_customers_make_one_segment(spark, customers):
+    events = spark.range(customers).selectExpr(
+        "id AS event_id", "id AS customer_id", "1 AS amount_cents", "NULL AS occurred_at"
     )
     assert_rows(usage_segments(events).select("segment").distinct(), [(0,)])
 
@@ -146,14 +148,15 @@ def test_learned_rules_pass_usual_rows_and_catch_unusual_ones(spark, lake):
     # The addresses and the damaged row are made up for the test.
     usual = spark.range(20_000).selectExpr(
         "id",
-        "concat('user.', conv(id, 10, 10), 'x@mail.example') AS email",
+        "concat('user.', id, 'x@mail.example') AS email",
         "elt(int(id % 3) + 1, 'DE', 'FR', \"O'\\\\${x}\") AS country",
     )
     proposals = propose_rules(usual).collect()
     assert all(row.holds and row.failure_rate == 0 for row in proposals)
     rules = [Rule(row.rule_name, row.violation) for row in proposals]
     assert log_violations(lake, usual, rules) == {}
-    caught = log_violations(lake, frame([(-1, "no-at-sign ", None), (1, None, "ZZ")], usual.schema), rules)
+    unusual = frame([(-1, "no-at-sign ", None), (1, None, "ZZ")], usual.schema)
+    caught = log_violations(lake, unusual, rules)
     expected = "negative_id misshapen_email padded_email null_email null_country unusual_country"
     assert set(caught) == set(expected.split())
 

@@ -86,7 +86,7 @@ def test_skipped_signups_use_up_their_ids(lake):
 
 def test_an_export_with_any_line_ends_is_loaded_once(lake, tmp_path):
     export = tmp_path / "customers.csv"
-    export.write_bytes("﻿id,name,email,country,updated_at\r\n1,a,,,\r2,b\n\nx,,,,".encode())
+    export.write_bytes("\ufeffid,name,email,country,updated_at\r\n1,a,,,\r2,b\n\nx,,,,".encode())
     for _ in range(2):
         assert loading.load_exports(lake, str(export), "csv", "monday") == LoadReport(3, 1)
     assert_rows(lake[LANDED].read(), [(1, "a", None, None, None)])

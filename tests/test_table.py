@@ -27,7 +27,7 @@ def keyed(spark, tmp_path):
 
 
 def failing(rows):
-    return rows.withColumn("name", F.when(F.col("id") > 0, F.raise_error("disk full")).otherwise(""))
+    return rows.withColumn("name", F.expr("if(id > 0, raise_error('disk full'), name)"))
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])

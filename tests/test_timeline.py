@@ -128,7 +128,8 @@ def test_an_as_of_join_equals_a_search_through_all_versions(rows, versions):
         return -1 if value is None else value
 
     def search(key, time):
-        valid = [v for v in versions if key is not None and v[0] == key and rank(v[1]) <= rank(time)]
+        own = [v for v in versions if key is not None and v[0] == key]
+        valid = [v for v in own if rank(v[1]) <= rank(time)]
         return max(valid, key=lambda v: (rank(v[1]), rank(v[2])), default=(None,) * 3)[1:]
 
     asking = frame(rows, "key int, time int")
