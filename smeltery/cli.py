@@ -151,6 +151,11 @@ def _compact(lake: Lake, args: Namespace):
     return maintenance.compact_bronze(lake, args.name, args.key)
 
 
+def _compact_files(lake: Lake, args: Namespace):
+    """Rewrite a silver, gold or log table into few files."""
+    return maintenance.compact_files(lake, args.table)
+
+
 def _erase(lake: Lake, args: Namespace):
     """Purge the customers whom a change feed deletes from every table."""
     return maintenance.erase_deleted_customers(lake, _read(lake, args, args.feed))
@@ -247,6 +252,7 @@ def _parser() -> ArgumentParser:
         _history: "lake --feed --format",
         _gold: "lake --marts",
         _compact: "lake --name --key",
+        _compact_files: "lake table",
         _erase: "lake feed --format",
         _stream: "lake job inbox --format --files-per-batch --interval",
         _sql: "lake statement --output",

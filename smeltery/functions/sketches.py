@@ -24,11 +24,14 @@ def approx_distinct(value: Column) -> Column:
     return F.hll_sketch_estimate(distinct_sketch(value))
 
 
-def approx_quantiles(value: Column, ranks: Sequence[float]) -> Column:
-    """Aggregate 64-bit integers to an array of quantiles; null without any value.
+def quantile_sketch(value: Column) -> Column:
+    """Aggregate 64-bit integers into a KLL sketch, whose quantiles are values that occur.
 
-    Each quantile is a value that occurs. ``percentile_approx`` works on doubles and would
-    alter values above 2**53.
+    ``percentile_approx`` works on doubles and would alter values above 2**53.
     """
-    sketch = F.kll_sketch_agg_bigint(value, QUANTILE_PRECISION)
-    return F.when(F.count(value) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(ranks))))
+    return F.kll_sketch_agg_bigint(value, QUANTILE_PRECISION)
+
+
+def quantiles(sketch: Column, ranks: Sequence[float]) -> Column:
+    """The values at the given ranks, between 0 and 1, of a sketch that is not empty."""
+    return F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(ranks)))

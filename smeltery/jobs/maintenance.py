@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from smeltery.customers import is_deletion
 from smeltery.errors import TableError
 from smeltery.jobs.bronze import unfinished_load
-from smeltery.jobs.gold import rebuild_gold
+from smeltery.jobs.gold import follow_silver, rebuild_gold
 from smeltery.jobs.silver import finish_merge
 from smeltery.operators.joins import join_dimension
 from smeltery.session import run_concurrently, task_count
 from smeltery.sources import lake as tables
 from smeltery.sources.lake import Lake
 from smeltery.sources.scratch import materialize
+from smeltery.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -65,33 +67,32 @@ class Erasure:
     rows_after: int
 
 
-def compact_bronze(
-    lake: Lake,
-    source_name: str = "customers",
-    key: str = "id",
-    target_file_bytes: int = TARGET_FILE_BYTES,
-) -> CompactionReport:
+def compact_bronze(lake: Lake, source_name: str = "customers", key: str = "id") -> CompactionReport:
     """Rewrite a bronze table into few files, sorted by key, with each distinct row once.
 
     The old files stay readable until the new ones are complete.
     """
     _require_finished_ingest(lake, source_name)
     bronze = lake[tables.bronze_of(source_name)]
-    rows, rows_before = bronze.read(), bronze.count()
-    files_before = len(rows.inputFiles())
-    full_files = math.ceil(bronze.stored_bytes() / target_file_bytes)
-    # A small table is still written by several tasks, as long as that halves its files.
-    file_count = max(full_files, min(task_count(lake.spark), files_before // 2), 1)
-    written = bronze.rewrite(rows.distinct().coalesce(file_count).sortWithinPartitions(key))
-    files_after = len(bronze.read().inputFiles())
-    return CompactionReport(files_before, files_after, rows_before, written.rows)
+    return _compact(bronze, lambda rows, n: rows.distinct().coalesce(n).sortWithinPartitions(key))
+
+
+def compact_files(lake: Lake, name: str) -> CompactionReport:
+    """Rewrite a table outside bronze and control into few files, keeping every row."""
+    if name.startswith(("bronze/", "control/")):
+        raise TableError(f"{name} records the ingest's progress; see compact_bronze")
+    if name == tables.NET_CHANGES:
+        # Afterwards the changes that silver and gold have yet to see cannot be told apart.
+        finish_merge(lake)
+        follow_silver(lake)
+    return _compact(lake[name], lambda rows, n: rows.coalesce(n))
 
 
 def erase_deleted_customers(lake: Lake, feed: DataFrame) -> dict[str, Erasure]:
     """Remove every row of the ids whose last published change is a delete, and rebuild gold.
 
-    All ``CUSTOMER_COLUMNS`` tables are rewritten and their previous copies emptied. Files outside
-    the lake's tables are not touched: adopted files, and the checkpoints of streams.
+    All ``CUSTOMER_COLUMNS`` tables are rewritten and their previous copies emptied. Adopted files,
+    the checkpoints of streams and quarantined export lines, which have no id, are not touched.
     """
     _require_finished_ingest(lake, "customers")
     finish_merge(lake)
@@ -110,6 +111,17 @@ def erase_deleted_customers(lake: Lake, feed: DataFrame) -> dict[str, Erasure]:
     return erasures
 
 
+def _compact(table: Table, arrange: Callable[[DataFrame, int], DataFrame]) -> CompactionReport:
+    """Rewrite a table as ``arrange(rows, file_count)``."""
+    rows, rows_before = table.read(), table.count()
+    files_before = len(rows.inputFiles())
+    full_files = math.ceil(table.stored_bytes() / TARGET_FILE_BYTES)
+    # A small table is still written by several tasks, as long as that halves its files.
+    file_count = max(full_files, min(task_count(table.spark), files_before // 2), 1)
+    written = table.rewrite(arrange(rows, file_count))
+    return CompactionReport(files_before, len(table.read().inputFiles()), rows_before, written.rows)
+
+
 def _erase(lake: Lake, name: str, ids: DataFrame) -> Erasure:
     table, column = lake[name], CUSTOMER_COLUMNS[name]
     for batch in table.batches():

@@ -23,6 +23,7 @@ from smeltery.sources.lake import (
     VIOLATIONS,
     Lake,
 )
+from smeltery.sources.scratch import materialize
 
 VIOLATION_SCHEMA = StructType().add("check", "string").add("count", "long")
 
@@ -68,6 +69,7 @@ def repair_missing_emails(lake: Lake, source: DataFrame) -> int:
     if repaired.exists():
         # A rebuild of silver quarantines rows again that an earlier run has repaired.
         lacking = join_null_safe(lacking.distinct(), repaired.read(), lacking.columns, "left_anti")
+    known = join_dimension(known, materialize(lacking.select(*KEYS).distinct()), KEYS, "left_semi")
     found = as_of_join(
         lacking, known, KEYS, "updated_at", "updated_at", ["email"], ["email", "repaired_from"]
     )

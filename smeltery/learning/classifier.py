@@ -26,4 +26,5 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     )
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits of the weights depend on the order in which tasks finished.
+    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)

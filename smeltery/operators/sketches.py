@@ -1,11 +1,15 @@
 """Estimates from summaries of fixed size, which tasks build locally and the shuffle merges."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.sketches import approx_quantiles
+from smeltery.functions.sketches import QUANTILE_PRECISION, quantile_sketch, quantiles
+
+# The sketches of a scan's tasks are merged by up to this many tasks before they meet in one.
+_SKETCH_MERGERS = 512
 
 
 def balanced_ranges(rows: DataFrame, key: str, offset: int, parts: int) -> DataFrame:
@@ -14,11 +18,17 @@ def balanced_ranges(rows: DataFrame, key: str, offset: int, parts: int) -> DataF
     The borders are keys that exist, taken from a quantile sketch, so gaps in the keys do not
     unbalance them. A second pass gives each range its exact ``row_count``.
     """
-    value = F.col("key")
-    keys = rows.select(F.col(key).cast("long").alias("key")).where(value > offset)
+    keys = rows.select(F.col(key).cast("long").alias("key")).where(F.col("key") > offset)
     ranks = [part / parts for part in range(1, parts + 1)]
-    quantiles, greatest = keys.agg(approx_quantiles(value, ranks), F.max(value)).collect()[0]
-    borders = [offset, *quantiles[:-1], greatest] if quantiles else [offset, offset]
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_PRECISION)
+    summary = (
+        keys.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS)))
+        .groupBy("merger")
+        .agg(quantile_sketch(F.col("key")).alias("sketch"), F.max("key").alias("greatest"))
+        .agg(F.when(F.count("*") > 0, quantiles(merged, ranks)), F.max("greatest"))
+    )
+    ends, greatest = summary.collect()[0]
+    borders = [offset, *ends[:-1], greatest] if ends else [offset, offset]
     ranges = [
         F.struct(
             F.lit(number).alias("range_no"),
@@ -26,10 +36,10 @@ def balanced_ranges(rows: DataFrame, key: str, offset: int, parts: int) -> DataF
             F.lit(end).cast("long").alias("end_offset"),
             F.expr(f"count_if(key > {start:d} AND key <= {end:d})").alias("row_count"),
         )
-        for number, (start, end) in enumerate(zip(borders, borders[1:]), start=1)
+        for number, (start, end) in enumerate(pairwise(borders), start=1)
     ]
     counted = keys.agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
-    return counted if quantiles else counted.limit(0)
+    return counted if ends else counted.limit(0)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.sketches import approx_distinct, approx_quantiles, distinct_sketch
+from smeltery.functions.sketches import approx_distinct, distinct_sketch, quantile_sketch, quantiles
 from smeltery.functions.time import micros_between, month_start
 
 LAG_PERCENTILES = (50, 95, 99)
@@ -45,6 +45,7 @@ def active_customer_estimates(sketches: DataFrame) -> DataFrame:
 def arrival_lag(events: DataFrame) -> DataFrame:
     """Per day of arrival, percentiles and the maximum of the delivery delay in microseconds."""
     lag = micros_between(F.col("occurred_at"), F.col("arrived_at"))
+    ranks = [percentile / 100 for percentile in LAG_PERCENTILES]
     percentiles = [F.col("lags")[n].alias(f"p{p}_lag") for n, p in enumerate(LAG_PERCENTILES)]
     return (
         events.where(F.col("occurred_at").isNotNull())
@@ -52,7 +53,7 @@ def arrival_lag(events: DataFrame) -> DataFrame:
         .groupBy("arrival_date")
         .agg(
             F.count("*").alias("row_count"),
-            approx_quantiles(F.col("lag"), [p / 100 for p in LAG_PERCENTILES]).alias("lags"),
+            quantiles(quantile_sketch(F.col("lag")), ranks).alias("lags"),
             F.max("lag").alias("max_lag"),
         )
         .select("arrival_date", "row_count", *percentiles, "max_lag")

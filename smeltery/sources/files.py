@@ -41,6 +41,12 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
     return spark.range(1 if rows else 0, numPartitions=1).select(F.inline(F.array(*typed)))
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """``uri`` with its scheme and full path, so that it means the same to a later application."""
+    file_system, path = _locate(spark, uri)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, in name order."""
     return [status.getPath().toString() for status in _glob(spark, pattern)]

@@ -130,7 +130,8 @@ class Table:
         if manifest.version:
             raise TableError(f"{self.uri} exists already and cannot adopt {uri}")
         schema = self.spark.read.format(self.file_format).load(uri).schema
-        self._publish(_Manifest(1, manifest.side, schema, (Batch(1, "", uri, adopted=True),)))
+        batch = Batch(1, "", files.qualified(self.spark, uri), adopted=True)
+        self._publish(_Manifest(1, manifest.side, schema, (batch,)))
 
     def append(
         self,

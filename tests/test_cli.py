@@ -48,6 +48,7 @@ def test_every_lake_command_runs(lake, small_tables, tmp_path):
         ["gold", "--marts", "country_moves"],
         ["stream", "ingest", str(tmp_path / "inbox")],
         ["compact"],
+        ["compact-files", SILVER],
         ["erase", feed],
     ]:
         main([command, lake.root, *arguments])

@@ -9,7 +9,12 @@ import pytest
 from smeltery.customers import CHANGE_SCHEMA, CUSTOMER_SCHEMA, EVENT_SCHEMA
 from smeltery.errors import LayerError, SchemaDriftError, TableError
 from smeltery.jobs import gold, history, quality, silver
-from smeltery.jobs.maintenance import Erasure, compact_bronze, erase_deleted_customers
+from smeltery.jobs.maintenance import (
+    Erasure,
+    compact_bronze,
+    compact_files,
+    erase_deleted_customers,
+)
 from smeltery.jobs.refresh import catch_up, refresh, refresh_incrementally, row_counts
 from smeltery.operators.changes import as_change_rows
 from smeltery.operators.quality import Rule
@@ -129,6 +134,16 @@ def test_changes_win_by_time_and_gold_follows_without_a_rebuild(lake):
         gold.update_gold(lake)
 
 
+def test_gold_misses_no_change_when_the_change_table_is_compacted(lake):
+    catch_up(lake)
+    for key in (1, 2):
+        silver.upsert(lake, feed(("U", key, "NL", 9)))
+    assert compact_files(lake, NET_CHANGES).files_after == 1
+    silver.upsert(lake, feed(("U", 3, "NL", 9)))
+    gold.follow_silver(lake)
+    assert_rows(lake[GOLD].read(), [("NL", 3), (None, 1)])
+
+
 def test_a_failed_merge_leaves_silver_readable_and_is_finished_by_the_next(lake):
     silver.rebuild_silver(lake)
     with outage(SILVER), pytest.raises(Outage):

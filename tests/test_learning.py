@@ -155,8 +155,8 @@ def test_learned_rules_pass_usual_rows_and_catch_unusual_ones(spark, lake):
     assert all(row.holds and row.failure_rate == 0 for row in proposals)
     rules = [Rule(row.rule_name, row.violation) for row in proposals]
     assert log_violations(lake, usual, rules) == {}
-    unusual = frame([(-1, "no-at-sign ", None), (1, None, "ZZ")], usual.schema)
-    caught = log_violations(lake, unusual, rules)
+    unusual = [(-1, "no-at-sign ", None), (1, None, "ZZ")]
+    caught = log_violations(lake, frame(unusual, "id long, email string, country string"), rules)
     expected = "negative_id misshapen_email padded_email null_email null_country unusual_country"
     assert set(caught) == set(expected.split())
 
