@@ -74,7 +74,10 @@ def merge(lake: Lake, incoming: DataFrame, order_by: Sequence[str]) -> DataFrame
     """
     finish_merge(lake)
     silver, change_table = lake[SILVER], lake[NET_CHANGES]
-    changes = net_changes(silver.read(), incoming, customers.KEYS, order_by)
+    # Newly ingested ids lie above all others, so this lets their merge skip silver's row groups.
+    lowest, highest = incoming.agg(F.min("id"), F.max("id")).collect()[0]
+    nearby = silver.read().where(F.col("id").between(lowest, highest) | F.col("id").isNull())
+    changes = net_changes(nearby, incoming, customers.KEYS, order_by)
     batch = change_table.append(changes, notes={"silver_version": silver.version()})
     finish_merge(lake)
     return change_table.read_batches([batch])

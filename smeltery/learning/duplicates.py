@@ -19,9 +19,11 @@ def duplicate_scores(reviews: DataFrame, accounts: DataFrame) -> DataFrame:
     the others. All features treat the two accounts alike, and allow either to be missing.
     """
     ends = reviews.select("pair_id", "same_person", F.posexplode(F.array("id_a", "id_b")))
-    described = join_skewed(ends.withColumnRenamed("col", "id"), _profiles(accounts), ["id"])
-    pairs = described.groupBy("pair_id", "same_person").agg(
-        F.min_by("profile", "pos").alias("a"), F.max_by("profile", "pos").alias("b")
+    pairs = (
+        join_skewed(ends.withColumnRenamed("col", "id"), accounts, ["id"])
+        .withColumn("profile", _profile())
+        .groupBy("pair_id", "same_person")
+        .agg(F.min_by("profile", "pos").alias("a"), F.max_by("profile", "pos").alias("b"))
     )
     features = _features(F.col("a"), F.col("b"))
     pair_set = (
@@ -36,18 +38,17 @@ def duplicate_scores(reviews: DataFrame, accounts: DataFrame) -> DataFrame:
     return pairs.select("pair_id", "pair_set", score.alias("score"))
 
 
-def _profiles(accounts: DataFrame) -> DataFrame:
+def _profile() -> Column:
     email = F.lower(trimmed(F.col("email")))
     mailbox = F.substring_index(F.substring_index(email, "@", 1), "+", 1)
     words = F.split(F.lower(trimmed(single_spaced(F.col("name")))), " ")
-    profile = F.struct(
+    return F.struct(
         F.sort_array(words).alias("words"),
         F.translate(mailbox, "._-", "").alias("mailbox"),
         F.substring_index(email, "@", -1).alias("domain"),
         F.upper(trimmed(F.col("country"))).alias("country"),
         F.col("id").cast("double").alias("serial"),
     )
-    return accounts.select("id", profile.alias("profile"))
 
 
 def _features(a: Column, b: Column) -> dict[str, Column]:

@@ -37,7 +37,7 @@ def session_changes(sessions: DataFrame, new: DataFrame, key: str, gap: timedelt
     starts earlier is returned with ``DELETED`` set.
     """
     measures = [name for name in new.columns if name not in (key, "first_at", "last_at")]
-    stored = sessions.join(new.select(key), key, "left_semi")
+    stored = sessions.join(new.select(key).distinct(), key, "left_semi")
     pieces = new.unionByName(stored.withColumn("_stored_at", F.col("first_at")), True)
 
     in_order = Window.partitionBy(key).orderBy("first_at")

@@ -124,7 +124,7 @@ class Timeline:
     def collapse(self, reduce: Callable[[DataFrame, list[str]], DataFrame]) -> "Timeline":
         """Turn tied rows into one with ``reduce(rows, columns)``, which groups by those columns.
 
-        If some tie fills a slice, this gets a shuffle of its own so that every task reduces its
+        If some tie is itself hot, this gets a shuffle of its own so that every task reduces its
         share of the tie first. Otherwise it rides on the shuffle that the scans need anyway.
         """
         rows = self.sliced if self.has_heavy_ties else self.sliced.repartition(*self.keys, _SLICE)

@@ -10,20 +10,21 @@ from pyspark.sql.types import StructType
 
 from smeltery.session import overridden_settings
 from smeltery.sources import files
+from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.table import Table
 
 # Takes a micro-batch and a name that is the same whenever that micro-batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
 
-# State is kept on the executors' disks rather than their heaps, and only its changes are uploaded.
-_STATE_SETTINGS = {
+# Unless the session says otherwise, state is kept on the executors' disks rather than their heaps,
+# and only its changes are uploaded.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class Inbox:
         spark = stream.sparkSession
         identity = _stream_identity(spark, checkpoint)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = dict(_STATE_SETTINGS)
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
 
@@ -67,37 +68,32 @@ class Inbox:
             return writer.trigger(**trigger).foreachBatch(handle_named).start()
 
 
-def appending_to(table: Table) -> BatchHandler:
-    """A handler that appends each micro-batch to a table exactly once."""
+def written_once(table: Table, write: BatchHandler) -> BatchHandler:
+    """A handler for one named write per micro-batch, such as ``table.append``."""
 
-    def append(batch: DataFrame, name: str) -> None:
+    def write_unless_replayed(batch: DataFrame, name: str) -> None:
         if table.find_batch(name):
             # A replayed batch must still be consumed, or the stream's state would not advance.
             batch.count()
         else:
-            table.append(batch, name)
+            write(batch, name)
 
-    return append
+    return write_unless_replayed
 
 
-def evaluated_once(handle: BatchHandler) -> BatchHandler:
-    """Let a handler treat its micro-batch as an ordinary frame.
+def staged(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
+    """Give ``handle`` a stored copy of each micro-batch of a stateful stream.
 
-    The batch is cached, so it can be used any number of times and its size is known to the
-    planner. Adaptive execution, which a stateful stream turns off, is on for the handler's jobs.
+    Every use of the batch itself would run the stateful operators again, and without adaptive
+    execution. The copy is an ordinary frame of ``spark``, with a size that the planner knows.
     """
+    folder = scratch_folder(spark, "batch")
 
-    def handle_cached(batch: DataFrame, name: str) -> None:
-        # Coalescing hides the sort order of an aggregating stream, which the cache cannot keep.
-        batch = batch.coalesce(_ANY_NUMBER_OF_PARTITIONS).persist()
-        batch.count()
-        try:
-            with overridden_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                handle(batch, name)
-        finally:
-            batch.unpersist()
-
-    return handle_cached
+    def handle_copy(batch: DataFrame, name: str) -> None:
+        batch.write.mode("overwrite").parquet(folder)
+        handle(spark.read.schema(batch.schema).parquet(folder), name)
+
+    return handle_copy
 
 
 def _stream_identity(spark: SparkSession, checkpoint: str) -> str:

@@ -12,7 +12,7 @@ from smeltery.jobs import silver
 from smeltery.jobs.refresh import propagate
 from smeltery.operators.quality import Rule
 from smeltery.sources.lake import CHANGE_FEED, FEED_QUALITY, SILVER, Lake
-from smeltery.streaming.inbox import Inbox, appending_to, evaluated_once
+from smeltery.streaming.inbox import Inbox, staged, written_once
 
 _NULL_COUNTS = {"null_names": "name", "null_emails": "email", "null_countries": "country"}
 
@@ -24,9 +24,10 @@ def ingest_files(
     schema: StructType = customers.CHANGE_SCHEMA,
 ) -> StreamingQuery:
     """Append every row of every arriving file to a bronze table, unchanged and exactly once."""
+    bronze, rows = lake[table], inbox.read(lake.spark, schema)
+    bronze.declare(schema)
     checkpoint = lake.checkpoint_uri(f"ingest_{table.replace('/', '_')}")
-    lake[table].declare(schema)
-    return inbox.start(inbox.read(lake.spark, schema), checkpoint, appending_to(lake[table]))
+    return inbox.start(rows, checkpoint, written_once(bronze, bronze.append))
 
 
 def keep_silver_current(lake: Lake, inbox: Inbox) -> StreamingQuery:
@@ -38,11 +39,10 @@ def keep_silver_current(lake: Lake, inbox: Inbox) -> StreamingQuery:
     lake[SILVER].declare(customers.CUSTOMER_SCHEMA)
     winners = customers.winning_changes(inbox.read(lake.spark, customers.CHANGE_SCHEMA))
 
-    @evaluated_once
     def merge(batch: DataFrame, _name: str) -> None:
         silver.merge(lake, batch, ["updated_at"])
 
-    return inbox.start(winners, lake.checkpoint_uri("silver"), merge, mode="update")
+    return inbox.start(winners, lake.checkpoint_uri("silver"), staged(lake.spark, merge), "update")
 
 
 def keep_layers_current(
@@ -50,7 +50,6 @@ def keep_layers_current(
 ) -> StreamingQuery:
     """Carry a stream of bronze rows into the quarantine, silver and gold, batch by batch."""
 
-    @evaluated_once
     def carry(batch: DataFrame, name: str) -> None:
         propagate(lake, batch, name, rules)
 
@@ -72,5 +71,5 @@ def monitor_feed_quality(lake: Lake, inbox: Inbox, window: str = "1 hour") -> St
             *(F.count_if(F.isnull(column)).alias(name) for name, column in _NULL_COUNTS.items()),
         )
     )
-    store = evaluated_once(lake[FEED_QUALITY].patch)
-    return inbox.start(counts, lake.checkpoint_uri("feed_quality"), store, mode="update")
+    store = written_once(lake[FEED_QUALITY], lake[FEED_QUALITY].patch)
+    return inbox.start(counts, lake.checkpoint_uri("feed_quality"), store, "update")

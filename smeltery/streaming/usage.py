@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.customers import EVENT_SCHEMA, KEYS, billed_cents
+from smeltery.customers import EVENT_SCHEMA, billed_cents
 from smeltery.functions.time import period_start
 from smeltery.operators.aggregates import add_totals
-from smeltery.operators.joins import rows_touched_by
 from smeltery.operators.sessions import bursts, session_changes
 from smeltery.operators.skew import thin_out_copies
 from smeltery.sources.lake import (
@@ -27,14 +26,14 @@ from smeltery.sources.lake import (
     Lake,
 )
 from smeltery.sources.table import Table
-from smeltery.streaming.inbox import Inbox, appending_to, evaluated_once
+from smeltery.streaming.inbox import BatchHandler, Inbox, staged, written_once
 
 
 def store_distinct_events(lake: Lake, inbox: Inbox) -> StreamingQuery:
     """Append each event to the silver events table once, whenever its copies arrive."""
-    lake[EVENTS].declare(EVENT_SCHEMA)
-    store = appending_to(lake[EVENTS])
-    return inbox.start(_first_deliveries(lake, inbox), lake.checkpoint_uri("events"), store)
+    events = lake[EVENTS]
+    events.declare(EVENT_SCHEMA)
+    return _for_new_events(lake, inbox, "events", written_once(events, events.append))
 
 
 def keep_rolling_usage(
@@ -48,10 +47,10 @@ def keep_rolling_usage(
     sums = [F.sum(name).alias(name) for name in ("events", "total_cents")]
     slides_back = F.explode(F.sequence(F.lit(0), F.lit(slides_per_window - 1)))
 
-    @evaluated_once
     def add(events: DataFrame, name: str) -> None:
         timed = events.dropna(subset=["occurred_at"]).withColumnRenamed("customer_id", "id")
-        homes = rows_touched_by(lake[SILVER].read().select("id", "country"), timed, KEYS)
+        active = timed.select("id").distinct()
+        homes = lake[SILVER].read().select("id", "country").join(active, "id", "left_semi")
         increments = (
             timed.groupBy("id", period_start(F.col("occurred_at"), slide).alias("slide"))
             .agg(*_usage_totals("events", "total_cents"))
@@ -64,7 +63,7 @@ def keep_rolling_usage(
         )
         _accumulate(lake[ROLLING_USAGE], increments, ["window_start", "country"], name)
 
-    return inbox.start(_first_deliveries(lake, inbox), lake.checkpoint_uri("rolling_usage"), add)
+    return _for_new_events(lake, inbox, "rolling_usage", staged(lake.spark, add))
 
 
 def keep_daily_usage(
@@ -78,14 +77,13 @@ def keep_daily_usage(
     closes_at = F.date_add(_usage_date(), 1).cast("timestamp_ntz") + F.lit(grace)
     is_on_time = (F.col("arrived_at") < closes_at).eqNullSafe(True)
 
-    @evaluated_once
     def route(events: DataFrame, name: str) -> None:
         lake[LATE_EVENTS].append(events.where(~is_on_time), name)
         days = events.where(is_on_time).groupBy(_usage_date().alias("usage_date"))
         increments = days.agg(*_usage_totals("events", "total_cents"))
         _accumulate(lake[DAILY_USAGE], increments, ["usage_date"], name)
 
-    return inbox.start(_first_deliveries(lake, inbox), lake.checkpoint_uri("daily_usage"), route)
+    return _for_new_events(lake, inbox, "daily_usage", staged(lake.spark, route))
 
 
 def daily_usage_with_diverted(lake: Lake) -> DataFrame:
@@ -104,19 +102,18 @@ def keep_sessions(
     """
     measures = {"events": F.lit(1), "total_cents": billed_cents()}
 
-    @evaluated_once
     def extend(events: DataFrame, name: str) -> None:
         sessions = lake[SESSIONS]
         new = bursts(events, "customer_id", "occurred_at", gap, measures)
         stored = sessions.read_or_empty(new.schema)
         sessions.patch(session_changes(stored, new, "customer_id", gap), name)
 
-    return inbox.start(_first_deliveries(lake, inbox), lake.checkpoint_uri("sessions"), extend)
+    return _for_new_events(lake, inbox, "sessions", staged(lake.spark, extend))
 
 
-def _first_deliveries(lake: Lake, inbox: Inbox) -> DataFrame:
-    deliveries = inbox.read(lake.spark, EVENT_SCHEMA)
-    return thin_out_copies(deliveries, "event_id").dropDuplicates(["event_id"])
+def _for_new_events(lake: Lake, inbox: Inbox, job: str, handle: BatchHandler) -> StreamingQuery:
+    deliveries = thin_out_copies(inbox.read(lake.spark, EVENT_SCHEMA), "event_id")
+    return inbox.start(deliveries.dropDuplicates(["event_id"]), lake.checkpoint_uri(job), handle)
 
 
 def _usage_date() -> Column:

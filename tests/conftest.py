@@ -63,6 +63,6 @@ def empty_tables(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_tables", "odd_tables", "empty_tables"])
+@pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
 def any_tables(request):
     return request.getfixturevalue(request.param)

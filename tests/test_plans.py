@@ -1,5 +1,7 @@
 """Every named query against the SQL that states its result, on ordinary and awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from smeltery.plans import (
@@ -107,6 +109,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, any_tables, request):
+    """The selected queries, running side by side because each is too small to use all cores."""
+
+    def compare(query):
+        assert_matches_sql(query(spark.newSession(), any_tables), STATEMENTS[query], any_tables)
+
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in own_tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, any_tables, query):
-    assert_matches_sql(query(spark, any_tables), STATEMENTS[query], any_tables)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
