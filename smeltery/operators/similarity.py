@@ -9,21 +9,26 @@ not compared but split: its members differ only in the left-out segments, so the
 applied to those shorter remainders, until buckets are small or nothing is left to cut.
 """
 
+import json
 from functools import reduce
-from itertools import combinations, count
+from itertools import chain, combinations, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import join_dimension
 from smeltery.session import task_count
-from smeltery.sources.scratch import materialize, materialize_counted
+from smeltery.sources.scratch import materialize_counted
 
 MAX_EDITS = 2
 # Buckets of about this many members are split instead of compared.
-CROWD_SIZE = 64
+CROWD_SIZE = 128
 # Crowds are recognised by this many members in a sample of the texts.
 _CROWD_WITNESSES = 8
+# Few segments give few buckets per text, while many shorten a remainder in fewer steps.
+_FIRST_SEGMENTS = (3, 3, 4)
+_LATER_SEGMENTS = 6
+_MEMBERS_PER_TASK = 1_000_000
 
 
 def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -32,7 +37,8 @@ def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     ``texts`` has the columns ``text`` and ``id``, both unique. The result has ``text_a`` less
     than ``text_b``, their ``id_a`` and ``id_b``, and the number of ``edits``.
     """
-    texts = materialize(texts.repartition(task_count(texts.sparkSession), "id"))
+    tasks = task_count(texts.sparkSession)
+    texts, text_count = materialize_counted(texts.repartition(tasks, "id"))
     # A text takes part once for each number of code points by which a partner can be shorter.
     entries = texts.select(
         "id",
@@ -40,20 +46,24 @@ def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
         F.lit(0).cast("long").alias("bucket"),
         F.explode(F.sequence(F.lit(0), F.least(F.lit(MAX_EDITS), F.length("text")))).alias("extra"),
     ).withColumn("anchored", F.col("extra") == 0)
+    entry_count = text_count * (MAX_EDITS + 1)
 
-    uncrowded = []
-    for depth in count():
-        segments = 3 if depth < 2 else 6
-        crowds, crowd_count = materialize_counted(_crowded_buckets(entries, segments, crowd_size))
+    uncrowded, members = [], 0
+    for segments in chain(_FIRST_SEGMENTS, repeat(_LATER_SEGMENTS)):
         placed = _place(entries, segments)
+        members += entry_count * len(_layouts(segments, extra=1))
+        crowds, crowd_count = materialize_counted(_crowded_buckets(entries, segments, crowd_size))
         if not crowd_count:
             uncrowded.append(placed)
             break
         marked = join_dimension(placed, crowds.withColumn("crowded", F.lit(True)), ["bucket"])
         uncrowded.append(marked.where("crowded IS NULL").drop("crowded"))
-        entries = materialize(marked.where("crowded").drop("crowded"))
+        entries, entry_count = materialize_counted(marked.where("crowded").drop("crowded"))
 
-    return _verified(_matches(reduce(DataFrame.unionByName, uncrowded)), texts)
+    # There are dozens of members per text, more than the session's partitions are sized for.
+    partitions = max(tasks, members // _MEMBERS_PER_TASK)
+    buckets = reduce(DataFrame.unionByName, uncrowded).repartition(partitions, "bucket")
+    return _verified(_matches(buckets), texts)
 
 
 def _place(entries: DataFrame, segments: int) -> DataFrame:
@@ -64,7 +74,8 @@ def _place(entries: DataFrame, segments: int) -> DataFrame:
     ``anchored`` while it can itself be the shorter partner.
     """
     rest, extra, shift = F.col("rest"), F.col("extra"), F.col("shift")
-    layouts = F.array(*(_layouts(segments, n) for n in range(MAX_EDITS + 1)))
+    by_extra = json.dumps([_layouts(segments, n) for n in range(MAX_EDITS + 1)])
+    layouts = F.from_json(F.lit(by_extra), "array<array<struct<one: int, two: int, shift: int>>>")
 
     def border(segment: str) -> Column:
         return F.expr(f"int(size * ({segment}) div {segments})")
@@ -89,18 +100,17 @@ def _place(entries: DataFrame, segments: int) -> DataFrame:
     )
 
 
-def _layouts(segments: int, extra: int) -> Column:
+def _layouts(segments: int, extra: int) -> list[dict[str, int]]:
     """The ways in which two edits that add ``extra`` code points can fall into two segments.
 
     Neighbouring segments act as one, which also covers two edits within a single segment.
     Separate segments take one edit each, so each grows or shrinks by at most one.
     """
-    layouts = [
-        f"named_struct('one', {one}, 'two', {two}, 'shift', {shift})"
+    return [
+        {"one": one, "two": two, "shift": shift}
         for one, two in combinations(range(segments), 2)
         for shift in ([0] if two == one + 1 else range(extra - 1, 2))
     ]
-    return F.expr(f"array({', '.join(layouts)})")
 
 
 def _crowded_buckets(entries: DataFrame, segments: int, crowd_size: int) -> DataFrame:
@@ -123,7 +133,7 @@ def _matches(placed: DataFrame) -> DataFrame:
     )
     once = F.when(F.col("anchored"), F.col("anchor_id") < F.col("id"))
     return (
-        placed.join(anchors.hint("merge"), "bucket")
+        placed.join(anchors.hint("shuffle_hash"), "bucket")
         .where(once.otherwise(F.col("anchor_id") != F.col("id")))
         .where(F.levenshtein("anchor_rest", "rest", MAX_EDITS) >= 0)
         .select(F.least("id", "anchor_id").alias("x"), F.greatest("id", "anchor_id").alias("y"))
