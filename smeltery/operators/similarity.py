@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import join_dimension
 from smeltery.session import task_count
-from smeltery.sources.scratch import materialize_counted
+from smeltery.sources.scratch import materialize, materialize_counted
 
 MAX_EDITS = 2
 # Buckets of about this many members are split instead of compared.
@@ -58,7 +58,9 @@ def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
             break
         marked = join_dimension(placed, crowds.withColumn("crowded", F.lit(True)), ["bucket"])
         uncrowded.append(marked.where("crowded IS NULL").drop("crowded"))
-        entries, entry_count = materialize_counted(marked.where("crowded").drop("crowded"))
+        crowded, entry_count = materialize_counted(marked.where("crowded").drop("crowded"))
+        # Most texts are in some crowd after the first step, where narrowing does not pay yet.
+        entries = _narrowed(crowded) if len(uncrowded) > 1 else crowded
 
     # There are dozens of members per text, more than the session's partitions are sized for.
     partitions = max(tasks, members // _MEMBERS_PER_TASK)
@@ -126,6 +128,31 @@ def _crowded_buckets(entries: DataFrame, segments: int, crowd_size: int) -> Data
     )
 
 
+def _narrowed(crowded: DataFrame) -> DataFrame:
+    """Drop the buckets that have no anchor, and the ends that all rests in a bucket share.
+
+    Neither can affect a pair. Left in, a long shared part would crowd several buckets at every
+    step, and multiply the entries.
+    """
+    rest, head, tail = F.col("rest"), F.col("head"), F.col("tail")
+
+    def shared_start(text: Column) -> Column:
+        same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), F.equal_null)
+        return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+    size = F.min(F.length(rest) - F.col("extra"))
+    shared_head = F.least(shared_start(rest), size)
+    shared_tail = F.least(shared_start(F.reverse(rest)), size - shared_head)
+    buckets = crowded.groupBy("bucket").agg(
+        F.bool_or("anchored").alias("usable"), shared_head.alias("head"), shared_tail.alias("tail")
+    )
+    return (
+        join_dimension(crowded, materialize(buckets.where("usable")), ["bucket"], "inner")
+        .withColumn("rest", F.substring(rest, head + 1, F.length(rest) - head - tail))
+        .select(*crowded.columns)
+    )
+
+
 def _matches(placed: DataFrame) -> DataFrame:
     """The pairs of ids that share a bucket and whose remainders are close enough."""
     anchors = placed.where("anchored").select(

@@ -85,3 +85,11 @@ def test_similar_emails_equal_a_comparison_of_all_pairs(spark, any_tables):
         .where("edits > 0")
     )
     assert_rows(identity.similar_email_pairs(spark, any_tables), expected)
+
+
+def test_texts_with_a_long_shared_part_are_paired_as_they_are_without_it(spark):
+    def pairs(template):
+        text = F.format_string(template, F.col("id") * 331)
+        return near_pairs(spark.range(3000).withColumn("text", text)).drop("text_a", "text_b")
+
+    assert_rows(pairs("fwd." * 60 + "%d@x.example"), pairs("%d@"))
