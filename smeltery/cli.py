@@ -73,9 +73,11 @@ def _refresh(lake: Lake, args: Namespace):
 def _ingest(lake: Lake, args: Namespace):
     """Append a source's new rows to bronze."""
     source = _source(lake, args, args.source, args.key, args.name)
+    if args.changed_by and args.until is not None:
+        raise SystemExit("--until cannot be combined with --changed-by")
     if args.changed_by:
         return f"{bronze.ingest_changes(lake, source, args.changed_by).rows} rows ingested"
-    return f"{bronze.ingest(lake, source).rows} rows ingested"
+    return f"{bronze.ingest(lake, source, until=args.until).rows} rows ingested"
 
 
 def _ingest_all(lake: Lake, args: Namespace):
@@ -216,6 +218,7 @@ def _parser() -> ArgumentParser:
         "--key": {"default": "id", "help": "integer column that grows with new rows"},
         "--name": {"default": "customers", "help": "name of the bronze table"},
         "--initial-mark": {"type": int, "default": 0, "help": "a first ingest starts above it"},
+        "--until": {"type": int, "metavar": "KEY", "help": "leave greater keys to a later run"},
         "--changed-by": {"metavar": "COLUMN", "help": "also fetch rows updated by this time"},
         "--table": {
             "nargs": 3,
@@ -238,7 +241,7 @@ def _parser() -> ArgumentParser:
     reading = "--format --initial-mark"
     usages = {
         _refresh: f"lake source --incremental {reading}",
-        _ingest: f"lake source --key --name --changed-by {reading}",
+        _ingest: f"lake source --key --name --until --changed-by {reading}",
         _ingest_all: f"lake --table {reading}",
         _backfill: f"lake source --key --name {reading}",
         _adopt: "lake table files",

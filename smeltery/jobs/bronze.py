@@ -87,6 +87,7 @@ def ingest(
     lake: Lake,
     source: SourceTable,
     *,
+    until: int | None = None,
     clock: datetime | None = None,
     chunk_rows: int = CHUNK_ROWS,
     retry: RetryPolicy = IO_RETRY,
@@ -94,10 +95,11 @@ def ingest(
     """Append the source rows above the stored mark to bronze, unchanged, and advance the mark.
 
     Updates, deletes and late commits at or below the mark are not seen; ``ingest_changes`` and
-    ``backfill`` fetch those. A source whose schema differs from bronze is refused.
+    ``backfill`` fetch those. A source whose schema differs from bronze is refused. Stopping at the
+    key ``until`` lets a very large backlog be copied in instalments that each store their mark.
     """
     run = _IngestRun(lake, source, clock or utc_now(), chunk_rows)
-    return run.execute(run.copy_new_rows, retry)
+    return run.execute(lambda: run.copy_new_rows(until), retry)
 
 
 def ingest_changes(
@@ -180,9 +182,12 @@ class _IngestRun:
         log.info("ingested %d rows of %s", report.rows, self.source.name)
         return report
 
-    def copy_new_rows(self) -> None:
+    def copy_new_rows(self, until: int | None) -> None:
         mark = stored_mark(self.lake, self.source)
-        self._copy(self.source.read(mark), {"start_mark": mark})
+        rows = self.source.read(mark)
+        if until is not None:
+            rows = rows.where(F.col(self.source.key) <= until)
+        self._copy(rows, {"start_mark": mark})
 
     def copy_changed_rows(self, time: str) -> None:
         rows = self.source.read()

@@ -45,6 +45,12 @@ def test_runs_resume_from_the_mark_and_miss_what_lies_behind_it(lake):
     assert {row.ts for row in lake[AUDIT_LOG].read().collect()} == {"2025-01-09T00:00:00.000000"}
 
 
+def test_a_backlog_can_be_taken_in_instalments(lake):
+    backlog = source(1, 2, 5, 9)
+    assert [bronze.ingest(lake, backlog, until=key).rows for key in (4, 5, None)] == [2, 1, 1]
+    assert audit(lake) == [(0, 2, 2), (2, 5, 1), (5, 9, 1)]
+
+
 def test_a_rerun_writes_no_file(lake):
     ingest(lake, source(1, 2, 3))
     before = file_listing(lake.root)
