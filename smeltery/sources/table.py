@@ -199,8 +199,13 @@ class Table:
         return files.write_counted(rows, files.child(self.uri, location), self.file_format)
 
     def _load(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
-        uris = [b.location if b.adopted else files.child(self.uri, b.location) for b in batches]
-        return self.spark.read.schema(schema).format(self.file_format).load(uris)
+        def scan(uris: list[str]) -> DataFrame:
+            return self.spark.read.schema(schema).format(self.file_format).load(uris)
+
+        own = [files.child(self.uri, batch.location) for batch in batches if not batch.adopted]
+        adopted = [batch.location for batch in batches if batch.adopted]
+        # Adopted files may lie in partition folders, which cannot share a scan with plain ones.
+        return scan(own).unionByName(scan(adopted)) if own and adopted else scan(own + adopted)
 
     def _publish(self, manifest: _Manifest) -> None:
         content = {

@@ -109,6 +109,13 @@ def test_adopted_files_are_read_in_place_and_never_changed(table, tmp_path):
         table.adopt(str(outside))
 
 
+def test_partitioned_files_can_be_adopted_and_appended_to(table, tmp_path):
+    frame([(1, "a"), (2, "b")], SCHEMA).write.partitionBy("name").parquet(str(tmp_path / "outside"))
+    table.adopt(str(tmp_path / "outside"))
+    table.append(frame([(3, "c")], SCHEMA))
+    assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
+
+
 def test_a_missing_table_is_an_error_unless_a_schema_is_offered(table):
     with pytest.raises(TableError):
         table.read()
