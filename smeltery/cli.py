@@ -35,6 +35,7 @@ STREAMS = {
     "daily-usage": usage.keep_daily_usage,
     "sessions": usage.keep_sessions,
 }
+_COMMANDS: dict[Callable, list[str]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,12 +65,24 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _command(arguments: str) -> Callable[[Callable], Callable]:
+    """Make a function the command of its name, taking the listed ``_ARGUMENTS``."""
+
+    def register(run: Callable) -> Callable:
+        _COMMANDS[run] = arguments.split()
+        return run
+
+    return register
+
+
+@_command("lake source --incremental --format --initial-mark")
 def _refresh(lake: Lake, args: Namespace):
     """Carry new source rows through bronze and silver to gold."""
     job = refresh.refresh_incrementally if args.incremental else refresh.refresh
     return job(lake, _source(lake, args, args.source))
 
 
+@_command("lake source --key --name --until --changed-by --format --initial-mark")
 def _ingest(lake: Lake, args: Namespace):
     """Append a source's new rows to bronze."""
     source = _source(lake, args, args.source, args.key, args.name)
@@ -80,62 +93,73 @@ def _ingest(lake: Lake, args: Namespace):
     return f"{bronze.ingest(lake, source, until=args.until).rows} rows ingested"
 
 
+@_command("lake --table --format --initial-mark")
 def _ingest_all(lake: Lake, args: Namespace):
     """Ingest several sources at once."""
     sources = [_source(lake, args, address, key, name) for name, address, key in args.table]
     return {report.source_name: report.rows for report in bronze.ingest_all(lake, sources)}
 
 
+@_command("lake source --key --name --format --initial-mark")
 def _backfill(lake: Lake, args: Namespace):
     """Append the source rows behind the mark that bronze lacks."""
     source = _source(lake, args, args.source, args.key, args.name)
     return f"{bronze.backfill(lake, source).rows} rows backfilled"
 
 
+@_command("lake table files")
 def _adopt(lake: Lake, args: Namespace):
     """Start a lake table from existing files, without copying them."""
     lake[args.table].adopt(args.files)
 
 
+@_command("lake table files --format")
 def _import(lake: Lake, args: Namespace):
     """Append files of any format that Spark can read to a lake table."""
     return f"{lake[args.table].append(_read(lake, args, args.files)).rows} rows imported"
 
 
+@_command("lake files line_format --delivery")
 def _load_exports(lake: Lake, args: Namespace):
     """Load CSV or JSON-lines exports, and quarantine the lines that do not fit."""
     return loading.load_exports(lake, args.files, args.line_format, args.delivery)
 
 
+@_command("lake --cleansed --rule")
 def _silver(lake: Lake, args: Namespace):
     """Check bronze and rebuild silver."""
     job = silver.rebuild_cleansed_silver if args.cleansed else silver.rebuild_silver
     return job(lake, [Rule(*rule) for rule in args.rule]) if args.rule else job(lake)
 
 
+@_command("lake --rule")
 def _check(lake: Lake, args: Namespace):
     """Log how many bronze rows break each rule; by default the source's constraints."""
     rules = [Rule(*rule) for rule in args.rule] if args.rule else customers.SOURCE_CONSTRAINTS
     return quality.log_violations(lake, lake[BRONZE].read(), rules)
 
 
+@_command("lake source --format --initial-mark")
 def _repair(lake: Lake, args: Namespace):
     """Recover the missing emails of quarantined rows."""
     source = _source(lake, args, args.source).read()
     return f"{quality.repair_missing_emails(lake, source)} rows repaired"
 
 
+@_command("lake feed --format")
 def _apply_changes(lake: Lake, args: Namespace):
     """Apply a change feed to silver, and let gold follow."""
     silver.apply_changes(lake, _read(lake, args, args.feed))
     gold.follow_silver(lake)
 
 
+@_command("lake feed --format --output")
 def _publish_loads(lake: Lake, args: Namespace):
     """Publish or hold back each daily load of a change feed."""
     return quality.publish_gated(lake, _read(lake, args, args.feed))
 
 
+@_command("lake --feed --format")
 def _history(lake: Lake, args: Namespace):
     """Rebuild the customer history, or merge a change feed into it."""
     if args.feed:
@@ -143,43 +167,51 @@ def _history(lake: Lake, args: Namespace):
     return f"{history.rebuild_history(lake)} intervals"
 
 
+@_command("lake --marts")
 def _gold(lake: Lake, args: Namespace):
     """Rebuild the country summary, or the named marts."""
     return gold.publish_marts(lake, args.marts) if args.marts else gold.rebuild_gold(lake)
 
 
+@_command("lake --name --key")
 def _compact(lake: Lake, args: Namespace):
     """Rewrite a bronze table into few files without copies."""
     return maintenance.compact_bronze(lake, args.name, args.key)
 
 
+@_command("lake table")
 def _compact_files(lake: Lake, args: Namespace):
     """Rewrite a silver, gold or log table into few files."""
     return maintenance.compact_files(lake, args.table)
 
 
+@_command("lake feed --format")
 def _erase(lake: Lake, args: Namespace):
     """Purge the customers whom a change feed deletes from every table."""
     return maintenance.erase_deleted_customers(lake, _read(lake, args, args.feed))
 
 
+@_command("lake job inbox --format --files-per-batch --interval")
 def _stream(lake: Lake, args: Namespace):
     """Run a streaming job over a folder of arriving files."""
     inbox = Inbox(args.inbox, args.format, args.files_per_batch, args.interval)
     STREAMS[args.job](lake, inbox).awaitTermination()
 
 
+@_command("lake statement --output")
 def _sql(lake: Lake, args: Namespace):
     """Run a SQL statement over the lake's tables."""
     return lake.sql(args.statement)
 
 
+@_command("table --rows --seed")
 def _seed(spark: SparkSession, args: Namespace):
     """Insert invented customers into a database table."""
     database = configured_database(spark)
     return loading.seed_database(database, args.table, args.rows, args.seed, utc_now())
 
 
+@_command("name data_dir --output")
 def _query(spark: SparkSession, args: Namespace):
     """Run a named query over a folder of exported tables."""
     return named_queries()[args.name](spark, args.data_dir)
@@ -198,74 +230,53 @@ def _read(lake: Lake, args: Namespace, uri: str) -> DataFrame:
     return lake.spark.read.format(args.format).load(uri)
 
 
+_ARGUMENTS = {
+    "lake": {"help": "root of the lake"},
+    "source": {"help": "address of files, or jdbc:<table>"},
+    "files": {"help": "address of the files"},
+    "feed": {"help": "address of the change feed's files"},
+    "inbox": {"help": "folder in which files arrive"},
+    "table": {"help": "name of the table"},
+    "statement": {"help": "SQL over views such as silver_customers"},
+    "data_dir": {"help": "folder that holds <table>.parquet"},
+    "job": {"choices": STREAMS},
+    "line_format": {"choices": LINE_PARSERS},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
+    "--format": {"default": "parquet", "help": "format of the input files"},
+    "--key": {"default": "id", "help": "integer column that grows with new rows"},
+    "--name": {"default": "customers", "help": "name of the bronze table"},
+    "--initial-mark": {"type": int, "default": 0, "help": "a first ingest starts above it"},
+    "--until": {"type": int, "metavar": "KEY", "help": "leave greater keys to a later run"},
+    "--changed-by": {"metavar": "COLUMN", "help": "also fetch rows updated by this time"},
+    "--table": {
+        "nargs": 3,
+        "action": "append",
+        "required": True,
+        "metavar": ("NAME", "SOURCE", "KEY"),
+    },
+    "--rule": {"nargs": 2, "action": "append", "metavar": ("NAME", "VIOLATION")},
+    "--incremental": {"action": "store_true", "help": "process only the new bronze rows"},
+    "--cleansed": {"action": "store_true", "help": "normalize text and drop failing rows"},
+    "--delivery": {"help": "name under which these files are loaded only once"},
+    "--feed": {"help": "address of a change feed to merge"},
+    "--marts": {"nargs": "+", "choices": gold.MARTS},
+    "--files-per-batch": {"type": int},
+    "--interval": {"help": "keep running, with a micro-batch this often"},
+    "--rows": {"type": int, "default": 1000},
+    "--seed": {"type": int, "default": 42},
+    "--output": {"help": "new folder for the result, which is otherwise shown"},
+}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="smeltery", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    arguments = {
-        "lake": {"help": "root of the lake"},
-        "source": {"help": "address of files, or jdbc:<table>"},
-        "files": {"help": "address of the files"},
-        "feed": {"help": "address of the change feed's files"},
-        "inbox": {"help": "folder in which files arrive"},
-        "table": {"help": "name of the table"},
-        "statement": {"help": "SQL over views such as silver_customers"},
-        "data_dir": {"help": "folder that holds <table>.parquet"},
-        "job": {"choices": STREAMS},
-        "line_format": {"choices": LINE_PARSERS},
-        "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
-        "--lake-format": {"default": "parquet", "choices": ["parquet", "orc"]},
-        "--format": {"default": "parquet", "help": "format of the input files"},
-        "--key": {"default": "id", "help": "integer column that grows with new rows"},
-        "--name": {"default": "customers", "help": "name of the bronze table"},
-        "--initial-mark": {"type": int, "default": 0, "help": "a first ingest starts above it"},
-        "--until": {"type": int, "metavar": "KEY", "help": "leave greater keys to a later run"},
-        "--changed-by": {"metavar": "COLUMN", "help": "also fetch rows updated by this time"},
-        "--table": {
-            "nargs": 3,
-            "action": "append",
-            "required": True,
-            "metavar": ("NAME", "SOURCE", "KEY"),
-        },
-        "--rule": {"nargs": 2, "action": "append", "metavar": ("NAME", "VIOLATION")},
-        "--incremental": {"action": "store_true", "help": "process only the new bronze rows"},
-        "--cleansed": {"action": "store_true", "help": "normalize text and drop failing rows"},
-        "--delivery": {"help": "name under which these files are loaded only once"},
-        "--feed": {"help": "address of a change feed to merge"},
-        "--marts": {"nargs": "+", "choices": gold.MARTS},
-        "--files-per-batch": {"type": int},
-        "--interval": {"help": "keep running, with a micro-batch this often"},
-        "--rows": {"type": int, "default": 1000},
-        "--seed": {"type": int, "default": 42},
-        "--output": {"help": "new folder for the result, which is otherwise shown"},
-    }
-    reading = "--format --initial-mark"
-    usages = {
-        _refresh: f"lake source --incremental {reading}",
-        _ingest: f"lake source --key --name --until --changed-by {reading}",
-        _ingest_all: f"lake --table {reading}",
-        _backfill: f"lake source --key --name {reading}",
-        _adopt: "lake table files",
-        _import: "lake table files --format",
-        _load_exports: "lake files line_format --delivery",
-        _silver: "lake --cleansed --rule",
-        _check: "lake --rule",
-        _repair: f"lake source {reading}",
-        _apply_changes: "lake feed --format",
-        _publish_loads: "lake feed --format --output",
-        _history: "lake --feed --format",
-        _gold: "lake --marts",
-        _compact: "lake --name --key",
-        _compact_files: "lake table",
-        _erase: "lake feed --format",
-        _stream: "lake job inbox --format --files-per-batch --interval",
-        _sql: "lake statement --output",
-        _seed: "table --rows --seed",
-        _query: "name data_dir --output",
-    }
-    for run, names in usages.items():
+    for run, arguments in _COMMANDS.items():
         name = run.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in names.replace("lake", "lake --lake-format").split():
-            command.add_argument(argument, **arguments[argument])
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+        if "lake" in arguments:
+            command.add_argument("--lake-format", default="parquet", choices=["parquet", "orc"])
     return parser
