@@ -187,7 +187,7 @@ def _compact_files(lake: Lake, args: Namespace):
 
 @_command("lake feed --format")
 def _erase(lake: Lake, args: Namespace):
-    """Purge the customers whom a change feed deletes from every table."""
+    """Purge the customers whom a change feed deletes from the lake."""
     return maintenance.erase_deleted_customers(lake, _read(lake, args, args.feed))
 
 

@@ -1,6 +1,6 @@
 """Quarantining, logging, gating and repairing bad rows. Bad data never fails these jobs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Observation
@@ -28,9 +28,14 @@ from smeltery.sources.scratch import materialize
 VIOLATION_SCHEMA = StructType().add("check", "string").add("count", "long")
 
 
-def log_violations(lake: Lake, rows: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
-    """Count the rows that fail each rule, in one pass, and log the rules that have failures."""
-    return _append_to_log(lake, rows.agg(*failure_counts(rules)).collect()[0].asDict())
+def log_violations(
+    lake: Lake, rows: DataFrame, rules: Sequence[Rule], name: str | None = None
+) -> dict[str, int]:
+    """Count the rows that fail each rule, in one pass, and log the rules that have failures.
+
+    A check that is given a ``name`` is logged only once.
+    """
+    return _append_to_log(lake, rows.agg(*failure_counts(rules)).collect()[0].asDict(), name)
 
 
 def quarantine(
@@ -47,6 +52,13 @@ def quarantine(
     return _append_to_log(lake, {rule.name: counts.get[rule.name] for rule in rules})
 
 
+def extend_quarantine(lake: Lake, rows: DataFrame, rules: Sequence[Rule], name: str) -> None:
+    """Add the failing ones among new rows to the bad-records table and the log, once per name."""
+    added = lake[BAD_RECORDS].append(rows.where(fails_any(rules)), name)
+    if added.rows:
+        log_violations(lake, lake[BAD_RECORDS].read_batches([added]), rules, name)
+
+
 def quarantine_with_reasons(lake: Lake, rows: DataFrame, rules: Sequence[Rule]) -> int:
     """Store the failing rows with the rules that each one fails, and return their number."""
     return lake[CONSTRAINT_FAILURES].replace(failures_with_reasons(rows, rules)).rows
@@ -120,8 +132,9 @@ def _known_emails(rows: DataFrame, origin: str, *columns: str) -> DataFrame:
     return with_email.select(*KEYS, "email", F.lit(origin).alias("repaired_from"), *columns)
 
 
-def _append_to_log(lake: Lake, counts: Mapping[str, int]) -> dict[str, int]:
+def _append_to_log(lake: Lake, counts: dict[str, int], name: str | None = None) -> dict[str, int]:
     failed = {check: count for check, count in counts.items() if count}
     if failed:
-        lake[VIOLATIONS].append(literal_rows(lake.spark, list(failed.items()), VIOLATION_SCHEMA))
+        entries = literal_rows(lake.spark, list(failed.items()), VIOLATION_SCHEMA)
+        lake[VIOLATIONS].append(entries, name)
     return failed

@@ -13,10 +13,11 @@ from smeltery import customers
 from smeltery.errors import LayerError
 from smeltery.jobs.bronze import IngestReport, ingest
 from smeltery.jobs.gold import GoldReport, follow_silver, rebuild_gold
+from smeltery.jobs.quality import extend_quarantine
 from smeltery.jobs.silver import SilverReport, merge, rebuild_silver
 from smeltery.operators.aggregates import greatest_value
 from smeltery.operators.changes import DELETED
-from smeltery.operators.quality import Rule, fails_any
+from smeltery.operators.quality import Rule
 from smeltery.retry import LAYER_RETRY, Result, RetryPolicy
 from smeltery.sources.files import literal_rows
 from smeltery.sources.lake import (
@@ -99,7 +100,7 @@ def propagate(
 
     The result equals a rebuild from all rows so far. Repeating a ``name`` changes nothing.
     """
-    lake[BAD_RECORDS].append(versions.where(fails_any(rules)), name)
+    extend_quarantine(lake, versions, rules, name)
     incoming = customers.current_customers(versions)
     if lake[SILVER].exists():
         merge(lake, incoming.withColumn(DELETED, F.lit(False)), customers.VERSION_ORDER)

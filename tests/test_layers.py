@@ -101,6 +101,7 @@ def test_an_interrupted_incremental_refresh_ends_as_a_full_one_does(lake, broken
     with outage(broken), pytest.raises(LayerError):
         refresh_incrementally(lake, newcomers(), retry=NO_RETRY)
     refresh_incrementally(lake, newcomers())
+    assert_rows(lake[VIOLATIONS].read().select("count"), [(2,), (1,), (1,)])
     incremental = [bag(lake[name].read()) for name in (BAD_RECORDS, SILVER, GOLD)]
     refresh(lake, newcomers())
     assert incremental == [bag(lake[name].read()) for name in (BAD_RECORDS, SILVER, GOLD)]
