@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery import customers
 from smeltery.jobs.quality import quarantine
@@ -38,7 +39,9 @@ def rebuild_silver(lake: Lake, rules: Sequence[Rule] = customers.EMAIL_REQUIRED)
 
 
 def rebuild_cleansed_silver(
-    lake: Lake, rules: Sequence[Rule] = customers.ID_AND_EMAIL_REQUIRED
+    lake: Lake,
+    rules: Sequence[Rule] = customers.ID_AND_EMAIL_REQUIRED,
+    schema: StructType = customers.CUSTOMER_SCHEMA,
 ) -> SilverReport:
     """The strict rebuild: enforce the schema, normalize text and leave out failing rows.
 
@@ -46,7 +49,7 @@ def rebuild_cleansed_silver(
     while the quarantine gets the rows as they came.
     """
     version, bronze = lake[BRONZE].version(), lake[BRONZE].read()
-    require_schema(bronze.schema, customers.CUSTOMER_SCHEMA)
+    require_schema(bronze.schema, schema)
     rows = customers.normalized(bronze.withColumn("_raw", F.struct("*")))
     violations = quarantine(lake, rows, rules, stored="_raw.*")
     return _replace_silver(lake, rows.where(~fails_any(rules)).drop("_raw"), version, violations)

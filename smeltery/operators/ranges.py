@@ -6,7 +6,7 @@ Keys may have gaps of any size, so nothing here enumerates a range or joins on a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.timeline import Timeline, last_before, max_before, next_after, sum_before
+from smeltery.operators.timeline import Timeline, max_before, next_after, sum_before
 
 
 def rows_above(rows: DataFrame, key: str, offset: int | Column) -> DataFrame:
@@ -80,23 +80,20 @@ def coverage_faults(ranges: DataFrame, start: int, end: int) -> DataFrame:
         F.explode(F.lit([start, end]).cast("array<long>")).alias("at"), F.lit(0).alias("sign")
     )
     ends = clipped.select(_ends(1)).unionByName(bounds)
-    depth = F.col("depth_before") + F.col("step")
-    finding = (
-        F.when(F.col("at") == end, "end")
-        .when(depth == 0, "gap")
-        .when(depth > 1, "overlap")
-        .otherwise("covered")
-    )
+
+    def verdict(depth: Column) -> Column:
+        return F.when(depth == 0, "gap").when(depth > 1, "overlap").otherwise("covered")
+
+    before, after = verdict(F.col("depth")), verdict(F.col("depth") + F.col("step"))
     return (
         Timeline.of(ends, [], ["at"])
         .aggregate_ties(F.sum("sign").alias("step"))
-        .scan(depth_before=sum_before(F.col("step")))
-        .scan(previous=last_before(finding))
-        .where(~F.col("previous").eqNullSafe(finding))
+        .scan(depth=sum_before(F.col("step")))
+        .where((before != after) | F.col("at").isin(start, end))
         .scan(end_offset=next_after(F.col("at")))
         .rows()
-        .select(F.col("at").alias("start_offset"), "end_offset", finding.alias("finding"))
-        .where(F.col("finding").isin("gap", "overlap"))
+        .where((F.col("at") < end) & (after != "covered"))
+        .select(F.col("at").alias("start_offset"), "end_offset", after.alias("finding"))
     )
 
 

@@ -107,6 +107,17 @@ def test_an_interrupted_incremental_refresh_ends_as_a_full_one_does(lake, broken
     assert incremental == [bag(lake[name].read()) for name in (BAD_RECORDS, SILVER, GOLD)]
 
 
+def test_a_source_with_narrow_keys_and_further_columns_keeps_its_schema(spark, tmp_path):
+    lake = tables.Lake(spark, str(tmp_path / "other"), "orc")
+    schema = "id int, name string, email string, country string, updated_at timestamp, tier int"
+    rows = frame([(n, "n", "n@x.example", "DE", None, n) for n in (1, 2, 3)], schema)
+    for newest in (2, 3):
+        refresh_incrementally(lake, SourceTable(rows.where(rows.id <= newest)), retry=NO_RETRY)
+    assert_rows(lake[GOLD].read(), [("DE", 3)])
+    silver.rebuild_cleansed_silver(lake, schema=rows.schema)
+    assert lake[SILVER].read().dtypes == rows.dtypes
+
+
 def test_a_compacted_bronze_is_not_taken_for_new_rows(lake):
     catch_up(lake)
     compact_bronze(lake)
