@@ -117,7 +117,7 @@ def _compact(table: Table, arrange: Callable[[DataFrame, int], DataFrame]) -> Co
     files_before = len(rows.inputFiles())
     full_files = math.ceil(table.stored_bytes() / TARGET_FILE_BYTES)
     # A small table is still written by several tasks, as long as that halves its files.
-    file_count = max(full_files, min(task_count(table.spark), files_before // 2), 1)
+    file_count = max(full_files, min(task_count(table.spark, rows_before), files_before // 2), 1)
     written = table.rewrite(arrange(rows, file_count))
     return CompactionReport(files_before, len(table.read().inputFiles()), rows_before, written.rows)
 

@@ -37,8 +37,10 @@ def near_pairs(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     ``texts`` has the columns ``text`` and ``id``, both unique. The result has ``text_a`` less
     than ``text_b``, their ``id_a`` and ``id_b``, and the number of ``edits``.
     """
-    tasks = task_count(texts.sparkSession)
-    texts, text_count = materialize_counted(texts.repartition(tasks, "id"))
+    texts, text_count = materialize_counted(texts)
+    tasks = task_count(texts.sparkSession, text_count)
+    if len(texts.inputFiles()) < tasks:
+        texts = materialize(texts.repartition(tasks, "id"))
     # A text takes part once for each number of code points by which a partner can be shorter.
     entries = texts.select(
         "id",

@@ -28,9 +28,10 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 def planning_sample(rows: DataFrame) -> DataFrame:
     """A sorted sample of bounded size, in which ``SAMPLES_PER_SLICE`` rows stand for a slice."""
-    size = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-    fraction = size / max(rows.count(), size)
-    return rows.sample(fraction, seed=0).orderBy(*rows.columns).limit(2 * size)
+    count = rows.count()
+    slices = min(SLICES_PER_TASK * task_count(rows.sparkSession, count), MAX_SLICES)
+    size = SAMPLES_PER_SLICE * slices
+    return rows.sample(size / max(count, size), seed=0).orderBy(*rows.columns).limit(2 * size)
 
 
 def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:

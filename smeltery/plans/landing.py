@@ -116,6 +116,6 @@ def _unpack(lines: DataFrame) -> str:
     folder = scratch_folder(spark, "exports")
     # A reader would drop a byte order mark that happened to end up at the start of a file.
     guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
-    spread = lines.repartition(task_count(spark), "file_name", "line_no")
+    spread = lines.repartition(task_count(spark, lines.count()), "file_name", "line_no")
     spread.select(guarded).write.mode("append").text(folder)
     return folder

@@ -19,6 +19,7 @@ STORAGE_VARIABLES = {
     "S3_SECRET_KEY": "spark.hadoop.fs.s3a.secret.key",
 }
 MAX_CONCURRENT_JOBS = 8
+_MIN_ROWS_PER_TASK = 100_000
 
 
 def storage_settings(environment: Mapping[str, str]) -> dict[str, str]:
@@ -58,10 +59,15 @@ def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Ite
                 spark.conf.set(name, value)
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that a wide stage of this session is spread over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, rows: int | None = None) -> int:
+    """The number of tasks for a wide stage: one per shuffle partition, and at least one per core.
+
+    If the stage's number of ``rows`` is known, a small one is not spread beyond the cores.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if rows is not None:
+        partitions = min(partitions, rows // _MIN_ROWS_PER_TASK)
+    return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 def run_concurrently(
