@@ -93,6 +93,15 @@ def test_an_export_with_any_line_ends_is_loaded_once(lake, tmp_path):
     assert_rows(lake[BAD_LINES].read(), [("malformed", "2,b"), ("bad_value", "x,,,,")])
 
 
+def test_exports_can_have_another_schema(lake, tmp_path):
+    lines = ['{"n": 1, "price": "2.5", "paid": true}', '{"paid": "yes"}', '{"n": 2147483648}', "{}"]
+    (tmp_path / "orders.jsonl").write_text("\n".join(lines))
+    schema = frame([], "n int, price double, paid boolean").schema
+    loading.load_exports(lake, str(tmp_path / "orders.jsonl"), "jsonl", schema=schema, required=[])
+    assert_rows(lake[LANDED].read(), [(1, 2.5, True), (None, None, None)])
+    assert_rows(lake[BAD_LINES].read(), [("bad_value", line) for line in lines[1:3]])
+
+
 def test_invented_signups_are_well_formed_and_varied(spark, sample_tables):
     rows = generate_customers(spark, sample_tables).collect()
     count = read_dataset(spark, sample_tables, "signup_requests").count()
