@@ -66,10 +66,15 @@ def stored_bytes(spark: SparkSession, uri: str) -> int:
 
 def read_text(spark: SparkSession, uri: str) -> str:
     """The content of a small text file."""
+    return read_bytes(spark, uri).decode()
+
+
+def read_bytes(spark: SparkSession, uri: str) -> bytes:
+    """The content of a small file."""
     file_system, path = _locate(spark, uri)
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -95,13 +100,19 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"cannot move {source} to {destination}")
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a new, random name, which is removed when the application ends."""
-    uri = child(parent, f"{prefix}-{uuid4().hex}")
-    file_system, path = _locate(spark, uri)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return uri
+class TemporaryFolder:
+    """A folder with a new, random name, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.uri = child(parent, f"{prefix}-{uuid4().hex}")
+        self._file_system, self._path = _locate(spark, self.uri)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def _glob(spark: SparkSession, pattern: str) -> Sequence:

@@ -1,16 +1,21 @@
 """Working space on shared storage, so that intermediate results outlive lost executors."""
 
 import tempfile
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.errors import PermanentError
+from smeltery.session import overridden_settings
 from smeltery.sources import files
 
+# A stored result is never computed again, so the shuffle files behind it can go at once.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.create_temporary_folder(spark, _shared_folder(spark), f"smeltery-{purpose}")
+    return _new_folder(spark, purpose).uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,16 +25,46 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, together with the number of rows."""
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Steps:
+    """Scratch space for the intermediate results of one ``with`` block, freed at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = _new_folder(spark, "steps")
+        self._numbers = count()
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but readable only until the block ends."""
+        return self.store_counted(rows)[0]
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``store``, together with the number of rows."""
+        return _store(rows, files.child(self._folder.uri, str(next(self._numbers))))
+
+
+def _store(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    count = files.write_counted(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder), count
+    with overridden_settings(spark, _DROP_SHUFFLE_FILES):
+        written = files.write_counted(rows, folder)
+    return spark.read.schema(rows.schema).parquet(folder), written
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> files.TemporaryFolder:
+    return files.TemporaryFolder(spark, _shared_folder(spark), f"smeltery-{purpose}")
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if context.master.startswith("local"):
+    if context.master == "local" or context.master.startswith("local["):
         return tempfile.gettempdir()
     raise PermanentError("set spark.checkpoint.dir to a folder that every executor can reach")
