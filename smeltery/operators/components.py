@@ -9,14 +9,16 @@ within a partition, which saves most of the steps and spreads a hub over many le
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import join_skewed
-from smeltery.sources.scratch import materialize, materialize_counted
+from smeltery.sources.scratch import Steps, materialize
 
 # The most links that a task holds in memory at once.
 LINKS_PER_PIECE = 2_000_000
+# Once the links left are at most this part of a piece, one task finishes them.
+_LAST_STEP_SHARE = 10
 
 
 def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIECE) -> DataFrame:
@@ -25,22 +27,23 @@ def connected_components(links: DataFrame, links_per_piece: int = LINKS_PER_PIEC
     Returns one row per ``node`` that is linked to another: ``component`` is the smallest node
     that it can reach and ``size`` the number of such nodes.
     """
-    links, remaining = materialize_counted(_distinct_links(links, "a", "b"))
-    labels = links.select(F.col("a").alias("node"), F.col("b").alias("leader")).limit(0)
-    steps = []
-    while remaining:
-        memberships = materialize(_elect_leaders(links, len(steps), links_per_piece))
-        leaders = memberships.where("is_first").select("node", "leader")
-        steps.append(leaders)
-        crossings = memberships.select("piece", "leader").distinct()
-        contracted = crossings.join(leaders.toDF("piece", "other"), "piece")
-        links, remaining = materialize_counted(_distinct_links(contracted, "leader", "other"))
-
-    if steps:
-        labels = steps.pop()
-    for earlier in reversed(steps):
-        followed = join_skewed(earlier, labels.toDF("leader", "final"), ["leader"])
-        labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+    with Steps(links.sparkSession) as scratch:
+        links, remaining = scratch.store_counted(_distinct_links(links, "a", "b"))
+        steps = []
+        while remaining > links_per_piece // _LAST_STEP_SHARE:
+            memberships = scratch.store(_elect_leaders(links, len(steps), links_per_piece))
+            leaders = memberships.where("is_first").select("node", "leader")
+            steps.append(leaders)
+            crossings = memberships.select("piece", "leader").distinct()
+            contracted = crossings.join(leaders.toDF("piece", "other"), "piece")
+            links, remaining = scratch.store_counted(_distinct_links(contracted, "leader", "other"))
+
+        labels = _pieces(links.coalesce(1), len(steps), links_per_piece).toDF("node", "leader")
+        while steps:
+            followed = join_skewed(steps.pop(), labels.toDF("leader", "final"), ["leader"])
+            labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+            labels = scratch.store(labels) if steps else labels
+        labels = materialize(labels)
 
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
@@ -54,16 +57,20 @@ def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
     return proper.select(*ends).toDF("a", "b").distinct()
 
 
-def _elect_leaders(links: DataFrame, step: int, links_per_piece: int) -> DataFrame:
-    """One row per node and piece it occurs in, with the node's leader among those pieces."""
+def _rank(node: str, step: int) -> Column:
+    return F.xxhash64(node, F.lit(step))
+
 
-    def rank(node: str):
-        return F.xxhash64(node, F.lit(step))
+def _pieces(links: DataFrame, step: int, links_per_piece: int) -> DataFrame:
+    ranked = links.select("a", "b", _rank("a", step), _rank("b", step))
+    return ranked.mapInArrow(_piece_finder(links_per_piece), "node long, piece long")
 
-    ranked = links.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
-    pieces = ranked.mapInArrow(_piece_finder(links_per_piece), "node long, piece long")
+
+def _elect_leaders(links: DataFrame, step: int, links_per_piece: int) -> DataFrame:
+    """One row per node and piece it occurs in, with the node's leader among those pieces."""
+    pieces = _pieces(links, step, links_per_piece)
     # A node occurs once per piece, whatever its degree.
-    best_first = Window.partitionBy("node").orderBy(rank("piece"), "piece")
+    best_first = Window.partitionBy("node").orderBy(_rank("piece", step), "piece")
     return pieces.withColumns(
         {
             "leader": F.first("piece").over(best_first),
