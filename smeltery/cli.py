@@ -5,10 +5,14 @@ environment variables JDBC_URL, JDBC_DRIVER, JDBC_USER and JDBC_PASSWORD name.
 """
 
 import inspect
+import json
 import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +20,31 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery import customers, plans
 from smeltery.functions.time import utc_now
 from smeltery.jobs import bronze, gold, history, loading, maintenance, quality, refresh, silver
+from smeltery.jobs.migration import migrate
+from smeltery.jobs.retention import purge_usage
 from smeltery.operators.quality import Rule
+from smeltery.refinement import Refinement
 from smeltery.session import build_session
+from smeltery.sources.files import read_text
 from smeltery.sources.jdbc import configured_database
 from smeltery.sources.lake import BRONZE, Lake
 from smeltery.sources.landing import LINE_PARSERS
 from smeltery.sources.operational import SourceTable
+from smeltery.sources.table import RunTable
 from smeltery.streaming import layers, usage
 from smeltery.streaming.inbox import Inbox
 
 STREAMS = {
     "ingest": layers.ingest_files,
     "silver": layers.keep_silver_current,
+    "history": layers.keep_history_current,
     "layers": layers.keep_layers_current,
     "feed-quality": layers.monitor_feed_quality,
     "events": usage.store_distinct_events,
     "rolling-usage": usage.keep_rolling_usage,
     "daily-usage": usage.keep_daily_usage,
     "sessions": usage.keep_sessions,
+    "usage": usage.keep_all_usage,
 }
 _COMMANDS: dict[Callable, list[str]] = {}
 
@@ -44,7 +55,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"smeltery-{args.command}")
-    result = args.run(Lake(spark, args.lake, args.lake_format) if "lake" in args else spark, args)
+    if "lake" in args:
+        result = args.run(Lake(spark, args.lake, args.lake_format, dict(args.lake_option)), args)
+    else:
+        result = args.run(spark, args)
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)
     elif isinstance(result, DataFrame):
@@ -75,22 +89,34 @@ def _command(arguments: str) -> Callable[[Callable], Callable]:
     return register
 
 
-@_command("lake source --incremental --format --initial-mark")
+@_command("lake source --refinement --incremental --format --initial-mark")
 def _refresh(lake: Lake, args: Namespace):
     """Carry new source rows through bronze and silver to gold."""
     job = refresh.refresh_incrementally if args.incremental else refresh.refresh
-    return job(lake, _source(lake, args, args.source))
+    table = _refinement(lake, args)
+    source = _source(lake, args, args.source, table.keys[0], table.name)
+    return job(lake, source, table if args.refinement else None)
 
 
-@_command("lake source --key --name --until --changed-by --format --initial-mark")
+@_command("lake --run --refinement")
+def _withdraw(lake: Lake, args: Namespace):
+    """Take an ingest run back out of every layer, and rewind the mark."""
+    table = _refinement(lake, args)
+    run = lake[table.bronze].last_run() if args.run is None else args.run
+    refresh.withdraw_run(lake, run, table)
+
+
+@_command("lake source --key --name --until --changed-by --new-columns --format --initial-mark")
 def _ingest(lake: Lake, args: Namespace):
     """Append a source's new rows to bronze."""
     source = _source(lake, args, args.source, args.key, args.name)
     if args.changed_by and args.until is not None:
         raise SystemExit("--until cannot be combined with --changed-by")
     if args.changed_by:
-        return f"{bronze.ingest_changes(lake, source, args.changed_by).rows} rows ingested"
-    return f"{bronze.ingest(lake, source, until=args.until).rows} rows ingested"
+        job = partial(bronze.ingest_changes, time=args.changed_by)
+    else:
+        job = partial(bronze.ingest, until=args.until)
+    return f"{job(lake, source, allow_new_columns=args.new_columns).rows} rows ingested"
 
 
 @_command("lake --table --format --initial-mark")
@@ -107,16 +133,12 @@ def _backfill(lake: Lake, args: Namespace):
     return f"{bronze.backfill(lake, source).rows} rows backfilled"
 
 
-@_command("lake table files")
-def _adopt(lake: Lake, args: Namespace):
-    """Start a lake table from existing files, without copying them."""
-    lake[args.table].adopt(args.files)
-
-
 @_command("lake table files --format")
 def _import(lake: Lake, args: Namespace):
     """Append files of any format that Spark can read to a lake table."""
-    return f"{lake[args.table].append(_read(lake, args, args.files)).rows} rows imported"
+    if not isinstance(table := lake[args.table], RunTable):
+        raise SystemExit(f"{args.table} is derived by a job, and cannot be appended to")
+    return f"{table.append(_read(lake, args, args.files)).rows} rows imported"
 
 
 @_command("lake files line_format --delivery")
@@ -125,11 +147,15 @@ def _load_exports(lake: Lake, args: Namespace):
     return loading.load_exports(lake, args.files, args.line_format, args.delivery)
 
 
-@_command("lake --cleansed --rule")
+@_command("lake --cleansed --rule --refinement")
 def _silver(lake: Lake, args: Namespace):
     """Check bronze and rebuild silver."""
-    job = silver.rebuild_cleansed_silver if args.cleansed else silver.rebuild_silver
-    return job(lake, [Rule(*rule) for rule in args.rule]) if args.rule else job(lake)
+    rules = {"rules": [Rule(*rule) for rule in args.rule]} if args.rule else {}
+    if args.cleansed and not args.refinement:
+        return silver.rebuild_cleansed_silver(lake, **rules)
+    table = _refinement(lake, args)
+    table = replace(table, cleansed=table.cleansed or args.cleansed, **rules)
+    return silver.rebuild_silver(lake, table=table)
 
 
 @_command("lake --rule")
@@ -146,11 +172,10 @@ def _repair(lake: Lake, args: Namespace):
     return f"{quality.repair_missing_emails(lake, source)} rows repaired"
 
 
-@_command("lake feed --format")
+@_command("lake feed --format --refinement")
 def _apply_changes(lake: Lake, args: Namespace):
     """Apply a change feed to silver, and let gold follow."""
-    silver.apply_changes(lake, _read(lake, args, args.feed))
-    gold.follow_silver(lake)
+    refresh.merge_feed(lake, _read(lake, args, args.feed), _refinement(lake, args))
 
 
 @_command("lake feed --format --output")
@@ -163,14 +188,16 @@ def _publish_loads(lake: Lake, args: Namespace):
 def _history(lake: Lake, args: Namespace):
     """Rebuild the customer history, or merge a change feed into it."""
     if args.feed:
-        return f"{history.merge_feed_into_history(lake, _read(lake, args, args.feed))} changes"
+        return f"{history.merge_feed_into_history(lake, _read(lake, args, args.feed))} customers"
     return f"{history.rebuild_history(lake)} intervals"
 
 
-@_command("lake --marts")
+@_command("lake --marts --refinement")
 def _gold(lake: Lake, args: Namespace):
-    """Rebuild the country summary, or the named marts."""
-    return gold.publish_marts(lake, args.marts) if args.marts else gold.rebuild_gold(lake)
+    """Rebuild the summary, or the named marts."""
+    if args.marts:
+        return gold.publish_marts(lake, args.marts)
+    return gold.rebuild_gold(lake, _refinement(lake, args))
 
 
 @_command("lake --name --key")
@@ -181,7 +208,7 @@ def _compact(lake: Lake, args: Namespace):
 
 @_command("lake table")
 def _compact_files(lake: Lake, args: Namespace):
-    """Rewrite a silver, gold or log table into few files."""
+    """Rewrite any table into few files, with all its rows."""
     return maintenance.compact_files(lake, args.table)
 
 
@@ -191,6 +218,19 @@ def _erase(lake: Lake, args: Namespace):
     return maintenance.erase_deleted_customers(lake, _read(lake, args, args.feed))
 
 
+@_command("lake --days --date")
+def _purge_usage(lake: Lake, args: Namespace):
+    """Drop old usage events, and keep their daily totals."""
+    purged = purge_usage(lake, timedelta(days=args.days), args.date or utc_now().date())
+    return f"{purged} events purged"
+
+
+@_command("lake destination --format --option")
+def _migrate(lake: Lake, args: Namespace):
+    """Copy the whole lake to another place and format, and verify the copy."""
+    return migrate(lake, Lake(lake.spark, args.destination, args.format, dict(args.option)))
+
+
 @_command("lake job inbox --format --files-per-batch --interval")
 def _stream(lake: Lake, args: Namespace):
     """Run a streaming job over a folder of arriving files."""
@@ -226,12 +266,21 @@ def _source(
     return SourceTable(lambda _: _read(lake, args, address), key, name, args.initial_mark)
 
 
+def _refinement(lake: Lake, args: Namespace) -> Refinement:
+    if not args.refinement:
+        return customers.CUSTOMERS
+    fields = json.loads(read_text(lake.spark, args.refinement))
+    rules = [Rule(*rule) for rule in fields.pop("rules", {}).items()]
+    return Refinement(**fields, rules=rules)
+
+
 def _read(lake: Lake, args: Namespace, uri: str) -> DataFrame:
     return lake.spark.read.format(args.format).load(uri)
 
 
 _ARGUMENTS = {
     "lake": {"help": "root of the lake"},
+    "destination": {"help": "root of the new lake"},
     "source": {"help": "address of files, or jdbc:<table>"},
     "files": {"help": "address of the files"},
     "feed": {"help": "address of the change feed's files"},
@@ -242,7 +291,7 @@ _ARGUMENTS = {
     "job": {"choices": STREAMS},
     "line_format": {"choices": LINE_PARSERS},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
-    "--format": {"default": "parquet", "help": "format of the input files"},
+    "--format": {"default": "parquet", "help": "format of the files"},
     "--key": {"default": "id", "help": "integer column that grows with new rows"},
     "--name": {"default": "customers", "help": "name of the bronze table"},
     "--initial-mark": {"type": int, "default": 0, "help": "a first ingest starts above it"},
@@ -255,6 +304,18 @@ _ARGUMENTS = {
         "metavar": ("NAME", "SOURCE", "KEY"),
     },
     "--rule": {"nargs": 2, "action": "append", "metavar": ("NAME", "VIOLATION")},
+    "--refinement": {"help": "JSON file with the name, keys, order and rules of another table"},
+    "--new-columns": {"action": "store_true", "help": "let bronze gain the source's new columns"},
+    "--run": {"type": int, "help": "number of the bronze run; by default the latest"},
+    "--days": {"type": int, "default": 90, "help": "how long events are kept"},
+    "--date": {"type": date.fromisoformat, "help": "day of the purge; by default today"},
+    "--option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "an option of the format",
+    },
     "--incremental": {"action": "store_true", "help": "process only the new bronze rows"},
     "--cleansed": {"action": "store_true", "help": "normalize text and drop failing rows"},
     "--delivery": {"help": "name under which these files are loaded only once"},
@@ -278,5 +339,6 @@ def _parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
         if "lake" in arguments:
-            command.add_argument("--lake-format", default="parquet", choices=["parquet", "orc"])
+            command.add_argument("--lake-format", default="parquet", help="format of the tables")
+            command.add_argument("--lake-option", **_ARGUMENTS["--option"])
     return parser

@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.functions.text import ascii_lower, ascii_upper, single_spaced, trimmed
-from smeltery.operators.changes import DELETED
 from smeltery.operators.quality import max_length, not_null
 from smeltery.operators.versions import latest_per_key
+from smeltery.refinement import Refinement
+from smeltery.sources.jdbc import TableRules
+
+
+def change_schema(row: StructType) -> StructType:
+    """The columns of a feed of changes to rows with the given schema."""
+    marks = StructType().add("change_id", "long").add("op", "string")
+    return StructType([*marks, *row]).add("arrived_at", "timestamp_ntz")
+
 
 CUSTOMER_SCHEMA = (
     StructType()
@@ -17,9 +25,7 @@ CUSTOMER_SCHEMA = (
     .add("country", "string")
     .add("updated_at", "timestamp_ntz")
 )
-CHANGE_SCHEMA = StructType(
-    [*StructType().add("change_id", "long").add("op", "string"), *CUSTOMER_SCHEMA]
-).add("arrived_at", "timestamp_ntz")
+CHANGE_SCHEMA = change_schema(CUSTOMER_SCHEMA)
 EVENT_SCHEMA = (
     StructType()
     .add("event_id", "long")
@@ -38,6 +44,9 @@ VERSION_ORDER = ("updated_at", *TIE_BREAK)
 
 # The longest values, in code points, that the operational table accepts.
 TEXT_LIMITS = {"name": 100, "email": 100, "country": 10}
+OPERATIONAL_RULES = TableRules(
+    "id", is_serial=True, required=DETAILS, unique="email", insert_time="updated_at"
+)
 
 EMAIL_REQUIRED = (not_null("email"),)
 ID_AND_EMAIL_REQUIRED = (not_null("id"), not_null("email"))
@@ -63,17 +72,16 @@ def normalized(rows: DataFrame) -> DataFrame:
     )
 
 
+CUSTOMERS = Refinement(
+    "customers", KEYS, VERSION_ORDER, EMAIL_REQUIRED, ["country"], "customers", normalize=normalized
+)
+
+
 def is_deletion() -> Column:
     """Whether a row of the change feed deletes its customer."""
     return F.col("op").eqNullSafe("D")
 
 
-def winning_changes(feed: DataFrame) -> DataFrame:
-    """The change that counts for each id: the latest, and among those the last published."""
-    changes = feed.select(*CUSTOMER_SCHEMA.names, "change_id", is_deletion().alias(DELETED))
-    return latest_per_key(changes, KEYS, ["updated_at", "change_id"]).drop("change_id")
-
-
 def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each usage event once, however often it was delivered."""
     return events.select("event_id", *columns).distinct().drop("event_id")

@@ -1,32 +1,35 @@
 """Copying operational tables into bronze, each row once, from a stored high-water mark.
 
-A load is three writes under one name: the rows, their audit entries, and last the new mark. The
-source is read once, in parallel; the audit entries and the mark are derived from the copy. A run
-that finds rows without their mark finishes that load instead of copying them again.
+A load is three appends with one run number: the rows, their audit entries, and last the new mark.
+The source is read once, in parallel. The count and the mark are observed during that copy, and the
+audit entries are derived from it. A run that finds rows without their mark finishes that load
+instead of copying them again.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.errors import TableError
 from smeltery.functions.time import iso_text, time_literal, utc_now
 from smeltery.operators.aggregates import greatest_value
 from smeltery.operators.ranges import chunk_ranges
 from smeltery.retry import IO_RETRY, RetryPolicy
 from smeltery.session import run_concurrently
+from smeltery.sources.files import literal_rows
 from smeltery.sources.lake import Lake, audit_log_of, bronze_of, control_of, time_control_of
 from smeltery.sources.operational import SourceTable
-from smeltery.sources.table import Batch
+from smeltery.sources.table import RUN, Run
 
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 1000
+CONTROL_SCHEMA = StructType().add("last_offset", "long")
 AUDIT_SCHEMA = (
     StructType()
     .add("ts", "string")
@@ -35,22 +38,28 @@ AUDIT_SCHEMA = (
     .add("row_count", "long")
 )
 
+# How the names of bronze runs begin that move the key mark, or both marks.
+_BY_KEY, _BY_KEY_AND_TIME = "load-", "load-changes-"
+
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The batches that a run completed in the bronze table of one source."""
+    """The runs that a job completed in the bronze table of one source."""
 
     source_name: str
-    batches: tuple[Batch, ...]
+    runs: tuple[Run, ...]
 
     @property
     def rows(self) -> int:
-        """The number of rows in those batches."""
-        return sum(batch.rows for batch in self.batches)
+        """The number of rows in those runs."""
+        return sum(run.rows for run in self.runs)
 
     def read(self, lake: Lake) -> DataFrame:
         """Those rows, from bronze."""
-        return lake[bronze_of(self.source_name)].read_batches(self.batches)
+        numbers = [run.number for run in self.runs]
+        span = min(numbers, default=1) - 1, max(numbers, default=0)
+        rows = lake[bronze_of(self.source_name)].read_runs(*span, with_run=True)
+        return rows.where(F.col(RUN).isin(numbers)).drop(RUN)
 
 
 def high_water_mark(control: DataFrame, initial_mark: int = 0) -> int:
@@ -76,10 +85,15 @@ def next_mark(rows: DataFrame, key: str, mark: int) -> DataFrame:
 
 
 def audit_rows(
-    rows: DataFrame, key: str, mark: int, clock: datetime, chunk_rows: int = CHUNK_ROWS
+    rows: DataFrame,
+    key: str,
+    mark: int,
+    clock: datetime,
+    chunk_rows: int = CHUNK_ROWS,
+    row_count: int | None = None,
 ) -> DataFrame:
     """One entry per chunk of the rows above ``mark``: the run's time, key range and row count."""
-    chunks = chunk_ranges(rows, key, mark, chunk_rows)
+    chunks = chunk_ranges(rows, key, mark, chunk_rows, row_count)
     return chunks.select(iso_text(time_literal(clock)).alias("ts"), "*")
 
 
@@ -88,6 +102,7 @@ def ingest(
     source: SourceTable,
     *,
     until: int | None = None,
+    allow_new_columns: bool = False,
     clock: datetime | None = None,
     chunk_rows: int = CHUNK_ROWS,
     retry: RetryPolicy = IO_RETRY,
@@ -95,11 +110,12 @@ def ingest(
     """Append the source rows above the stored mark to bronze, unchanged, and advance the mark.
 
     Updates, deletes and late commits at or below the mark are not seen; ``ingest_changes`` and
-    ``backfill`` fetch those. A source whose schema differs from bronze is refused. Stopping at the
-    key ``until`` lets a very large backlog be copied in instalments that each store their mark.
+    ``backfill`` fetch those. A source whose schema differs from bronze is refused, unless it only
+    has new columns and those are allowed. Stopping at the key ``until`` lets a very large backlog
+    be copied in instalments that each store their mark.
     """
-    run = _IngestRun(lake, source, clock or utc_now(), chunk_rows)
-    return run.execute(lambda: run.copy_new_rows(until), retry)
+    job = _Ingest(lake, source, clock or utc_now(), chunk_rows, allow_new_columns)
+    return job.execute(lambda: job.copy_new_rows(until), retry)
 
 
 def ingest_changes(
@@ -107,6 +123,7 @@ def ingest_changes(
     source: SourceTable,
     time: str = "updated_at",
     *,
+    allow_new_columns: bool = False,
     clock: datetime | None = None,
     chunk_rows: int = CHUNK_ROWS,
     retry: RetryPolicy = IO_RETRY,
@@ -115,8 +132,8 @@ def ingest_changes(
 
     The first time mark is the greatest time in bronze. Audit entries cover the new keys only.
     """
-    run = _IngestRun(lake, source, clock or utc_now(), chunk_rows)
-    return run.execute(lambda: run.copy_changed_rows(time), retry)
+    job = _Ingest(lake, source, clock or utc_now(), chunk_rows, allow_new_columns)
+    return job.execute(lambda: job.copy_changed_rows(time), retry)
 
 
 def ingest_all(lake: Lake, sources: Sequence[SourceTable], **options) -> list[IngestReport]:
@@ -136,48 +153,69 @@ def backfill(lake: Lake, source: SourceTable) -> IngestReport:
     is_passed = F.col(source.key) <= mark
     held = bronze.read().where(is_passed).select(source.key).distinct()
     missed = source.read(source.initial_mark).where(is_passed).join(held, source.key, "left_anti")
-    return IngestReport(source.name, (bronze.append(missed, notes={"start_mark": mark}),))
+    return IngestReport(source.name, (bronze.append(missed),))
 
 
-def read_as_of(lake: Lake, mark: int, source_name: str = "customers", key: str = "id") -> DataFrame:
-    """Bronze as it stood when the ingest reached ``mark``, which may be any logged chunk's end.
+def read_as_of(lake: Lake, run: int, source_name: str = "customers") -> DataFrame:
+    """Bronze as it stood after the run of that number; the table's ``last_run`` gives all of it.
 
-    Batches written later are not opened. Within adopted or compacted rows only the key tells
-    what came first.
+    Rows keep their run through compaction, so later jobs change no earlier state, except that
+    compaction drops exact copies and that erased or withdrawn rows are gone from every state.
     """
-    bronze = lake[bronze_of(source_name)]
+    return lake[bronze_of(source_name)].read_runs(-1, run)
 
-    def came_before(batch: Batch) -> bool:
-        return "start_mark" not in batch.notes or batch.notes["start_mark"] < mark
 
-    earlier = bronze.read_batches(list(takewhile(came_before, bronze.batches())))
-    return earlier.where(F.col(key).isNull() | (F.col(key) <= mark))
+def run_at_mark(lake: Lake, mark: int, source_name: str = "customers") -> int:
+    """The run that first stored the greatest mark not above ``mark``; 0 if there is none.
+
+    A mark alone does not name a state, because a backfill adds rows without moving it.
+    """
+    control = lake[control_of(source_name)]
+    if not control.exists():
+        return 0
+    reached = control.read_stored().where(F.col("last_offset") <= mark)
+    first = reached.orderBy(F.desc("last_offset"), RUN).first()
+    return first[RUN] if first else 0
 
 
-def unfinished_load(lake: Lake, source_name: str) -> Batch | None:
-    """The rows of a load that was interrupted before it stored its mark, if there are any."""
-    return lake[bronze_of(source_name)].find_batch(_next_load_name(lake, source_name))
+def unfinished_load(lake: Lake, source_name: str) -> Run | None:
+    """The run of a load that was interrupted before it stored its mark, if there is one."""
+    loads = [run for run in lake[bronze_of(source_name)].runs() if run.name.startswith(_BY_KEY)]
+    if loads and loads[-1].number > lake[control_of(source_name)].last_run():
+        return loads[-1]
+    return None
 
 
-def _next_load_name(lake: Lake, source_name: str) -> str:
-    return f"load-{lake[control_of(source_name)].version() + 1}"
+def require_finished_ingest(lake: Lake, *table_names: str) -> None:
+    """Refuse to go on while one of these tables holds a load whose mark is still to be stored."""
+    for layer, _, name in (table_name.partition("/") for table_name in table_names):
+        if layer == "bronze" and unfinished_load(lake, name):
+            raise TableError(f"the last ingest of {name} was interrupted; run it again first")
 
 
-class _IngestRun:
-    """One run over one source. Its steps start from stored state, so any can be repeated."""
+class _Ingest:
+    """One job over one source. Its steps start from stored state, so any can be repeated."""
 
-    def __init__(self, lake: Lake, source: SourceTable, clock: datetime, chunk_rows: int):
+    def __init__(
+        self, lake: Lake, source: SourceTable, clock: datetime, chunk_rows: int, may_widen: bool
+    ):
         self.lake = lake
         self.source = source
         self.clock = clock
         self.chunk_rows = chunk_rows
+        self.may_widen = may_widen
         self.bronze = lake[bronze_of(source.name)]
+        self.audit_log = lake[audit_log_of(source.name)]
+        self.control = lake[control_of(source.name)]
         self.time_control = lake[time_control_of(source.name)]
-        self.finished: list[Batch] = []
+        self.finished: list[Run] = []
 
     def execute(self, copy: Callable[[], None], retry: RetryPolicy) -> IngestReport:
-        for step in (self._finish_load, copy, self._finish_load):
-            retry.run(step, f"ingest of {self.source.name}")
+        def attempt() -> None:
+            self._resume()
+            copy()
+
+        retry.run(attempt, f"ingest of {self.source.name}")
         report = IngestReport(self.source.name, tuple(self.finished))
         log.info("ingested %d rows of %s", report.rows, self.source.name)
         return report
@@ -187,36 +225,57 @@ class _IngestRun:
         rows = self.source.read(mark)
         if until is not None:
             rows = rows.where(F.col(self.source.key) <= until)
-        self._copy(rows, {"start_mark": mark})
+        self._copy(rows, mark, _BY_KEY)
 
     def copy_changed_rows(self, time: str) -> None:
         rows = self.source.read()
-        self.bronze.declare(rows.schema)
         mark = stored_mark(self.lake, self.source)
-        times = self.time_control if self.time_control.exists() else self.bronze
-        time_mark = times.read().agg(F.max(time).cast("string")).collect()[0][0]
+        times = rows.select(time).schema
+        self.time_control.declare(times)
+        time_mark = self._time_mark(times).select(F.col(time).cast("string")).collect()[0][0]
         is_newer = F.col(time).isNotNull()
         if time_mark is not None:
-            is_newer = F.col(time) > F.lit(time_mark).cast(rows.schema[time].dataType)
-        notes = {"start_mark": mark, "time": time, "start_time": time_mark}
-        self._copy(rows.where((F.col(self.source.key) > mark) | is_newer), notes)
-
-    def _copy(self, rows: DataFrame, notes: dict) -> None:
-        self.bronze.declare(rows.schema)
-        if not rows.isEmpty():
-            self.bronze.append(rows, _next_load_name(self.lake, self.source.name), notes=notes)
-
-    def _finish_load(self) -> None:
-        name, key = self.source.name, self.source.key
-        load = unfinished_load(self.lake, name)
-        if load is None:
+            is_newer = F.col(time) > F.lit(time_mark).cast(times[time].dataType)
+        self._copy(rows.where((F.col(self.source.key) > mark) | is_newer), mark, _BY_KEY_AND_TIME)
+
+    def _copy(self, rows: DataFrame, mark: int, kind: str) -> None:
+        if rows.isEmpty():
+            if not (self.may_widen and self.bronze.exists()):
+                self.bronze.declare(rows.schema)
             return
-        rows, mark = self.bronze.read_batches([load]), load.notes["start_mark"]
-        entries = audit_rows(rows, key, mark, self.clock, self.chunk_rows)
-        self.lake[audit_log_of(name)].append(entries, load.name)
-        if time := load.notes.get("time"):
-            start = F.lit(load.notes["start_time"]).cast(rows.schema[time].dataType)
-            reached = rows.agg(F.greatest(F.max(time), start).alias(time))
-            self.time_control.append(reached, load.name)
-        self.lake[control_of(name)].append(next_mark(rows, key, mark), load.name)
+        tables = self.bronze, self.audit_log, self.control, self.time_control
+        number = 1 + max(table.last_run() for table in tables)
+        seen = Observation()
+        rows = rows.observe(seen, F.max(self.source.key).alias("key"))
+        load = self.bronze.append(
+            rows, f"{kind}{number}", number=number, allow_new_columns=self.may_widen
+        )
+        self._finish(load, mark, seen.get["key"])
+
+    def _resume(self) -> None:
+        if load := unfinished_load(self.lake, self.source.name):
+            figures = self.bronze.read_run(load.number).agg(F.count("*"), F.max(self.source.key))
+            count, greatest_key = figures.collect()[0]
+            mark = stored_mark(self.lake, self.source)
+            self._finish(load._replace(rows=count), mark, greatest_key)
+
+    def _finish(self, load: Run, mark: int, greatest_key: int | None) -> None:
+        rows = self.bronze.read_run(load.number)
+        entries = audit_rows(rows, self.source.key, mark, self.clock, self.chunk_rows, load.rows)
+        self.audit_log.append(entries, number=load.number)
+        if load.name.startswith(_BY_KEY_AND_TIME):
+            reached = self._time_mark(self.time_control.schema(), rows)
+            self.time_control.append(reached, number=load.number)
+        new_mark = mark if greatest_key is None else max(mark, greatest_key)
+        control_row = literal_rows(self.lake.spark, [(new_mark,)], CONTROL_SCHEMA)
+        self.control.append(control_row, number=load.number)
         self.finished.append(load)
+
+    def _time_mark(self, times: StructType, loaded: DataFrame | None = None) -> DataFrame:
+        (time,) = times.names
+        known = self.time_control.read_or_empty(times)
+        if known.isEmpty():
+            known = self.bronze.read_or_empty(times).select(time)
+        if loaded is not None:
+            known = known.union(loaded.select(time))
+        return known.agg(F.max(time).alias(time))

@@ -1,29 +1,22 @@
-"""Publishing gold: the customers per country, and the marts that are built on request."""
+"""Publishing gold: the summary of each silver table, and the marts that are built on request."""
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from smeltery.customers import CUSTOMERS
 from smeltery.errors import TableError
-from smeltery.jobs.silver import change_batches_since, finish_merge
+from smeltery.jobs.silver import SilverProgress, finish_merge
 from smeltery.operators.aggregates import add_totals
 from smeltery.operators.changes import gains_and_losses
+from smeltery.operators.conform import with_defaults
+from smeltery.refinement import Refinement
 from smeltery.reports import countries, estimates, usage
 from smeltery.session import run_concurrently
-from smeltery.sources.lake import (
-    ACTIVITY_SKETCHES,
-    BRONZE,
-    COUNTRIES,
-    GOLD,
-    MOVEMENTS,
-    NET_CHANGES,
-    SILVER,
-    USAGE,
-    Lake,
-)
+from smeltery.sources.lake import ACTIVITY_SKETCHES, BRONZE, COUNTRIES, SILVER, USAGE, Lake
 
 log = logging.getLogger(__name__)
 
@@ -50,52 +43,47 @@ class GoldReport:
     rows_written: int
 
 
-def rebuild_gold(lake: Lake) -> GoldReport:
-    """Replace the summary with the number of silver rows in each country."""
-    silver = lake[SILVER]
-    notes = {"silver_version": silver.version()}
-    written = lake[GOLD].replace(countries.customers_by_country(silver.read()), notes=notes)
-    report = GoldReport(silver.count(), written.rows)
-    log.info("rebuilt gold: %s", report)
+@dataclass(frozen=True)
+class _GoldProgress:
+    """The build of silver and the change run that the summary shows, and its last update."""
+
+    silver_builds: int = -1
+    change_run: int = 0
+    update: int = 0
+
+
+def rebuild_gold(lake: Lake, table: Refinement = CUSTOMERS) -> GoldReport:
+    """Replace the summary with the number of silver rows, and their sums, in each group."""
+    silver = finish_merge(lake, table)
+    sums = [F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in _sums(table).items()]
+    groups = lake[table.silver].read().groupBy(*table.groups)
+    summary, counted = groups.agg(F.count("*").alias(table.count_name), *sums), Observation()
+    summary = summary.observe(counted, F.sum(table.count_name).alias("rows"))
+    written = lake[table.gold].replace(summary)
+    _record_progress(lake, table, silver)
+    report = GoldReport(counted.get["rows"] or 0, written)
+    log.info("rebuilt %s: %s", table.gold, report)
     return report
 
 
-def can_update_gold(lake: Lake) -> bool:
-    """Whether the change table holds all that has happened to silver since gold was written."""
-    counted = lake[GOLD].note("silver_version")
-    if counted is None or not lake[NET_CHANGES].exists():
-        return False
-    return lake[SILVER].note("rebuilt_after", -1) < counted
-
-
-def update_gold(lake: Lake) -> DataFrame:
+def update_gold(lake: Lake, table: Refinement = CUSTOMERS) -> DataFrame:
     """Bring the summary up to date with the merges into silver, without reading silver.
 
-    Returns each country's customers before and after, and how many it gained and lost.
+    Returns each group's count before and after, and how many rows it gained and lost.
     """
-    if not can_update_gold(lake):
+    silver = finish_merge(lake, table)
+    if (shown := _shown_change_run(lake, table, silver)) is None:
         raise TableError("gold cannot be derived from the change table; rebuild it")
-    finish_merge(lake)
-    gold, movements = lake[GOLD], lake[MOVEMENTS]
-    unseen = change_batches_since(lake, gold.note("silver_version"))
-    moves = gains_and_losses(lake[NET_CHANGES].read_batches(unseen), "country")
-    before = gold.read().withColumnRenamed("customers", "customers_before")
-    after = F.col("customers_before") + F.col("gained") - F.col("lost")
-    movements.replace(add_totals(before, moves, ["country"]).withColumn("customers_after", after))
-
-    summary = movements.read().select("country", F.col("customers_after").alias("customers"))
-    gold.replace(summary.where("customers > 0"), notes={"silver_version": lake[SILVER].version()})
-    return movements.read()
+    return _update(lake, table, silver, shown)
 
 
-def follow_silver(lake: Lake) -> None:
+def follow_silver(lake: Lake, table: Refinement = CUSTOMERS) -> None:
     """Make the summary match silver in the cheapest way: not at all, by update or by rebuild."""
-    if lake[GOLD].note("silver_version") == lake[SILVER].version():
-        return
-    if can_update_gold(lake):
-        update_gold(lake)
-    else:
-        rebuild_gold(lake)
+    silver = finish_merge(lake, table)
+    if (shown := _shown_change_run(lake, table, silver)) is None:
+        rebuild_gold(lake, table)
+    elif shown < silver.change_run:
+        _update(lake, table, silver, shown)
 
 
 def publish_marts(lake: Lake, names: Sequence[str] = tuple(MARTS)) -> dict[str, int]:
@@ -103,7 +91,7 @@ def publish_marts(lake: Lake, names: Sequence[str] = tuple(MARTS)) -> dict[str,
 
     def publish(name: str) -> int:
         report, inputs = MARTS[name]
-        return lake[f"gold/{name}"].replace(report(*(lake[table].read() for table in inputs))).rows
+        return lake[f"gold/{name}"].replace(report(*(lake[table].read() for table in inputs)))
 
     return dict(zip(names, run_concurrently(lake.spark, publish, names)))
 
@@ -120,3 +108,42 @@ def add_activity_sketches(lake: Lake, events: DataFrame) -> DataFrame:
         sketches = both.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
     table.replace(sketches)
     return table.read()
+
+
+def _shown_change_run(lake: Lake, table: Refinement, silver: SilverProgress) -> int | None:
+    """The last merge in the summary; None after a rebuild of silver or an interrupted update."""
+    gold = lake.read_record(table.progress("gold"), _GoldProgress)
+    is_same_build = gold.silver_builds == silver.builds and not silver.is_stale
+    is_whole = gold.update == lake[table.movements].last_run()
+    return gold.change_run if is_same_build and is_whole else None
+
+
+def _update(lake: Lake, table: Refinement, silver: SilverProgress, shown: int) -> DataFrame:
+    gold, movements, count = lake[table.gold].read(), lake[table.movements], table.count_name
+    before, after = f"{count}_before", f"{count}_after"
+    totals = gold.withColumnRenamed(count, before).withColumns({"gained": _zero(), "lost": _zero()})
+    if shown < silver.change_run:
+        unseen = lake[table.changes].read_runs(shown, silver.change_run)
+        moves = gains_and_losses(unseen, table.keys, table.groups, _sums(table))
+        totals = add_totals(totals, moves, table.groups)
+    totals = totals.withColumn(after, F.col(before) + F.col("gained") - F.col("lost"))
+    movements.replace(totals, movements.last_run() + 1)
+
+    stored = movements.read_or_empty(totals.schema)
+    summary = with_defaults(stored.where(F.col(after) > 0), gold.schema, {count: F.col(after)})
+    lake[table.gold].replace(summary)
+    _record_progress(lake, table, silver)
+    return stored
+
+
+def _record_progress(lake: Lake, table: Refinement, silver: SilverProgress) -> None:
+    progress = _GoldProgress(silver.builds, silver.change_run, lake[table.movements].last_run())
+    lake.write_record(table.progress("gold"), progress)
+
+
+def _sums(table: Refinement) -> dict[str, Column]:
+    return {name: F.expr(value) for name, value in table.sums.items()}
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("long")

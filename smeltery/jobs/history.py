@@ -1,45 +1,71 @@
-"""The customer history: which name, email and country each customer had, from when to when."""
+"""The customer history: which name, email and country each customer had, from when to when.
+
+Intervals alone cannot absorb a late change, which may split one at a version that repeated its
+values. So the one state of each customer and time is stored too, in the same key ranges.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.customers import CUSTOMER_SCHEMA, DETAILS, KEYS, TIE_BREAK, is_deletion
-from smeltery.operators.changes import DELETED, as_patch, differences
-from smeltery.operators.history import validity_intervals
-from smeltery.operators.joins import join_dimension
-from smeltery.sources.lake import BRONZE, HISTORY, HISTORY_FEED, Lake
-from smeltery.sources.scratch import materialize
+from smeltery.operators.changes import DELETED
+from smeltery.operators.conform import with_defaults
+from smeltery.operators.history import intervals_of_states
+from smeltery.operators.joins import join_counted
+from smeltery.operators.versions import latest_per_key
+from smeltery.sources.lake import BRONZE, HISTORY, HISTORY_STATES, Lake
+from smeltery.sources.scratch import Steps
+
+_STATE_SCHEMA = StructType(list(CUSTOMER_SCHEMA)).add("change_id", "long").add(DELETED, "boolean")
 
 
 def rebuild_history(lake: Lake) -> int:
     """Replace the history with that of bronze and all merged feeds. Returns its row count."""
-    return lake[HISTORY].replace(_intervals(_states(lake))).rows
+    states = lake[HISTORY_STATES]
+    versions = with_defaults(lake[BRONZE].read(), _STATE_SCHEMA, {DELETED: F.lit(False)})
+    merged = states.read_or_empty(_STATE_SCHEMA).where(F.col("change_id").isNotNull())
+    count = states.replace(_one_per_time(versions.unionByName(merged)))
+    return lake[HISTORY].replace(_intervals(states.read_or_empty(_STATE_SCHEMA), count))
 
 
 def merge_feed_into_history(lake: Lake, feed: DataFrame) -> int:
     """Work a feed, with its late rows and deletes, into the history of the ids that it names.
 
-    Intervals alone are not enough for that: a late change can split one at a version that
-    repeated its values. So the feed is kept, those ids' intervals are derived again from all
-    their states, and the ones that differ are stored. Returns their number.
+    Only their key ranges are read, and each id is derived again only from its earliest change on.
+    Merging a feed again, also after a failure, is harmless. Returns the number of those ids.
     """
-    history, merged_feed = lake[HISTORY], lake[HISTORY_FEED]
-    changes = feed.select(*CUSTOMER_SCHEMA.names, "change_id", is_deletion().alias(DELETED))
-    batch = merged_feed.append(changes)
-    ids = materialize(merged_feed.read_batches([batch]).select(*KEYS).distinct())
+    history, states = lake[HISTORY], lake[HISTORY_STATES]
+    changes = with_defaults(feed, _STATE_SCHEMA, {DELETED: is_deletion()})
+    changes = changes.dropna(subset=[*KEYS, "updated_at"])
+    with Steps(lake.spark) as steps:
+        earliest = changes.groupBy(*KEYS).agg(F.min("updated_at").alias("since"))
+        touched = steps.store_counted(earliest)
+        parts = states.parts_of(touched[0])
+        intervals = history.read_parts(parts, history.schema())
+        stored = states.read_parts(parts, _STATE_SCHEMA)
+        states.overwrite(_one_per_time(changes.unionByName(stored)), parts)
 
-    old = join_dimension(history.read(), ids, KEYS, "left_semi")
-    new = _intervals(join_dimension(_states(lake), ids, KEYS, "left_semi"))
-    return history.patch(as_patch(differences(old, new, history.keys))).rows
+        since = F.col("since")
+        intervals = join_counted(intervals, touched, KEYS, "left")
+        is_settled = since.isNull() | (F.col("valid_to") < since).eqNullSafe(True)
+        # The interval that is open at the first change stands for all the states before it.
+        opening = intervals.where(~is_settled & (F.col("valid_from") < since))
+        opening = with_defaults(
+            opening, _STATE_SCHEMA, {"updated_at": F.col("valid_from"), DELETED: F.lit(False)}
+        )
+        later = join_counted(states.read_parts(parts, _STATE_SCHEMA), touched, KEYS)
+        later = later.where(F.col("updated_at") >= since).drop("since")
+        derived = _intervals(*steps.store_counted(opening.unionByName(later)))
+        history.overwrite(derived.unionByName(intervals.where(is_settled).drop("since")), parts)
+    return touched[1]
 
 
-def _states(lake: Lake) -> DataFrame:
-    """Bronze versions and feed changes. A null ``change_id`` makes bronze lose their ties."""
-    marks = {"change_id": F.lit(None).cast("long"), DELETED: F.lit(False)}
-    states = lake[BRONZE].read().select(*CUSTOMER_SCHEMA.names).withColumns(marks)
-    merged_feed = lake[HISTORY_FEED]
-    return states.unionByName(merged_feed.read()) if merged_feed.exists() else states
+def _one_per_time(states: DataFrame) -> DataFrame:
+    """A null ``change_id`` makes bronze lose its ties with the feed."""
+    moment = [*KEYS, "updated_at"]
+    return latest_per_key(states.dropna(subset=moment), moment, ["change_id", *TIE_BREAK])
 
 
-def _intervals(states: DataFrame) -> DataFrame:
-    return validity_intervals(states, KEYS, "updated_at", ["change_id", *TIE_BREAK], DETAILS)
+def _intervals(states: DataFrame, count: int) -> DataFrame:
+    return intervals_of_states(states, KEYS, "updated_at", DETAILS, count)

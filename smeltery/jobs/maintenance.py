@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.customers import is_deletion
-from smeltery.errors import TableError
-from smeltery.jobs.bronze import unfinished_load
-from smeltery.jobs.gold import follow_silver, rebuild_gold
+from smeltery.jobs.bronze import require_finished_ingest
+from smeltery.jobs.gold import rebuild_gold
 from smeltery.jobs.silver import finish_merge
-from smeltery.operators.joins import join_dimension
+from smeltery.operators.changes import DELETED
+from smeltery.operators.joins import join_counted
 from smeltery.session import run_concurrently, task_count
 from smeltery.sources import lake as tables
 from smeltery.sources.lake import Lake
-from smeltery.sources.scratch import materialize
-from smeltery.sources.table import Table
+from smeltery.sources.scratch import Steps
+from smeltery.sources.table import RUN, Table
 
 log = logging.getLogger(__name__)
 
@@ -34,9 +34,10 @@ CUSTOMER_COLUMNS = {
     tables.BAD_RECORDS: "id",
     tables.CONSTRAINT_FAILURES: "id",
     tables.REPAIRED: "id",
+    tables.FEED_WINNERS: "id",
     tables.NET_CHANGES: "id",
     tables.HISTORY: "id",
-    tables.HISTORY_FEED: "id",
+    tables.HISTORY_STATES: "id",
     tables.PUBLISHED_LOADS: "id",
     tables.HELD_LOADS: "id",
     tables.EVENTS: "customer_id",
@@ -70,70 +71,67 @@ class Erasure:
 def compact_bronze(lake: Lake, source_name: str = "customers", key: str = "id") -> CompactionReport:
     """Rewrite a bronze table into few files, sorted by key, with each distinct row once.
 
-    The old files stay readable until the new ones are complete.
+    A row keeps the run that first brought it, so earlier states and the progress of silver are not
+    disturbed. The old files stay readable until the new ones are complete.
     """
-    _require_finished_ingest(lake, source_name)
-    bronze = lake[tables.bronze_of(source_name)]
-    return _compact(bronze, lambda rows, n: rows.distinct().coalesce(n).sortWithinPartitions(key))
+    require_finished_ingest(lake, tables.bronze_of(source_name))
+
+    def arrange(stored: DataFrame, file_count: int) -> DataFrame:
+        distinct = stored.groupBy(*stored.drop(RUN).columns).agg(F.min(RUN).alias(RUN))
+        return distinct.coalesce(file_count).sortWithinPartitions(key)
+
+    return _compact(lake[tables.bronze_of(source_name)], arrange)
 
 
 def compact_files(lake: Lake, name: str) -> CompactionReport:
-    """Rewrite a table outside bronze and control into few files, keeping every row."""
-    if name.startswith(("bronze/", "control/")):
-        raise TableError(f"{name} records the ingest's progress; see compact_bronze")
-    if name == tables.NET_CHANGES:
-        # Afterwards the changes that silver and gold have yet to see cannot be told apart.
-        finish_merge(lake)
-        follow_silver(lake)
-    return _compact(lake[name], lambda rows, n: rows.coalesce(n))
+    """Rewrite any table into few files, keeping every row."""
+    require_finished_ingest(lake, name)
+    return _compact(lake[name], lambda rows, file_count: rows.coalesce(file_count))
 
 
 def erase_deleted_customers(lake: Lake, feed: DataFrame) -> dict[str, Erasure]:
     """Remove every row of the ids whose last published change is a delete, and rebuild gold.
 
-    All ``CUSTOMER_COLUMNS`` tables are rewritten and their previous copies emptied. Adopted files,
-    the checkpoints of streams and quarantined export lines, which have no id, are not touched.
+    All ``CUSTOMER_COLUMNS`` tables are rewritten and their previous copies emptied. A merged delete
+    stays as a bare id and time, so that a late change cannot bring the customer back. Inherited
+    files, and quarantined export lines, which have no id, are not touched.
     """
-    _require_finished_ingest(lake, "customers")
+    names = [name for name in CUSTOMER_COLUMNS if lake[name].exists()]
+    require_finished_ingest(lake, *names)
     finish_merge(lake)
     last_change = feed.groupBy("id").agg(F.max_by(is_deletion(), "change_id").alias("deleted"))
-    ids = materialize(last_change.where("deleted").select("id"))
-
-    names = [name for name in CUSTOMER_COLUMNS if lake[name].exists()]
     others = [name for name in names if name != tables.CHANGE_FEED]
-    results = run_concurrently(lake.spark, lambda name: _erase(lake, name, ids), others)
-    erasures = dict(zip(others, results))
-    if tables.SILVER in names:
-        rebuild_gold(lake)
-    # The stored feed goes last: a rerun may need it to know whom to erase.
-    if tables.CHANGE_FEED in names:
-        erasures[tables.CHANGE_FEED] = _erase(lake, tables.CHANGE_FEED, ids)
+
+    with Steps(lake.spark) as steps:
+        ids = steps.store_counted(last_change.where("deleted").select("id"))
+        results = run_concurrently(lake.spark, lambda name: _erase(lake, name, ids), others)
+        erasures = dict(zip(others, results))
+        if tables.SILVER in names:
+            rebuild_gold(lake)
+        # The stored feed goes last: a rerun may need it to know whom to erase.
+        if tables.CHANGE_FEED in names:
+            erasures[tables.CHANGE_FEED] = _erase(lake, tables.CHANGE_FEED, ids)
     return erasures
 
 
 def _compact(table: Table, arrange: Callable[[DataFrame, int], DataFrame]) -> CompactionReport:
-    """Rewrite a table as ``arrange(rows, file_count)``."""
-    rows, rows_before = table.read(), table.count()
+    """Rewrite a table as ``arrange(stored rows, file_count)``."""
+    rows, rows_before = table.read_stored(), table.count()
     files_before = len(rows.inputFiles())
     full_files = math.ceil(table.stored_bytes() / TARGET_FILE_BYTES)
     # A small table is still written by several tasks, as long as that halves its files.
     file_count = max(full_files, min(task_count(table.spark, rows_before), files_before // 2), 1)
     written = table.rewrite(arrange(rows, file_count))
-    return CompactionReport(files_before, len(table.read().inputFiles()), rows_before, written.rows)
+    return CompactionReport(files_before, len(table.read().inputFiles()), rows_before, written)
 
 
-def _erase(lake: Lake, name: str, ids: DataFrame) -> Erasure:
+def _erase(lake: Lake, name: str, ids: tuple[DataFrame, int]) -> Erasure:
     table, column = lake[name], CUSTOMER_COLUMNS[name]
-    for batch in table.batches():
-        if batch.adopted:
-            log.warning("%s no longer reads %s; its owner has to purge it", name, batch.location)
-    rows, rows_before = table.read(), table.count()
-    kept = join_dimension(rows, ids.toDF(column), [column], "left_anti").select(*rows.columns)
-    rows_erased = rows_before - table.rewrite(kept).rows
+    if name in lake.inherited:
+        log.warning("%s no longer reads %s; its owner has to purge it", name, lake.inherited[name])
+    rows, rows_before = table.read_stored(), table.count()
+    is_bare = F.col(DELETED) if name == tables.FEED_WINNERS else F.lit(False)
+    kept = join_counted(rows.where(~is_bare), (ids[0].toDF(column), ids[1]), [column], "left_anti")
+    rows_erased = rows_before - table.rewrite(rows.where(is_bare).unionByName(kept))
     table.clear_previous()
-    return Erasure(rows_before, rows_erased, table.read().count())
-
-
-def _require_finished_ingest(lake: Lake, source_name: str) -> None:
-    if unfinished_load(lake, source_name):
-        raise TableError(f"the last ingest of {source_name} was interrupted; run it again first")
+    return Erasure(rows_before, rows_erased, table.count())

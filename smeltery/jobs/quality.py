@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.customers import KEYS, is_deletion
+from smeltery.customers import CUSTOMERS, KEYS, is_deletion
 from smeltery.operators.joins import join_dimension, join_null_safe
 from smeltery.operators.quality import Rule, fails_any, failure_counts, failures_with_reasons
 from smeltery.operators.versions import as_of_join
+from smeltery.refinement import Refinement
 from smeltery.sources.files import literal_rows
 from smeltery.sources.lake import (
     BAD_RECORDS,
@@ -23,45 +24,58 @@ from smeltery.sources.lake import (
     VIOLATIONS,
     Lake,
 )
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import Steps
 
 VIOLATION_SCHEMA = StructType().add("check", "string").add("count", "long")
 
 
 def log_violations(
-    lake: Lake, rows: DataFrame, rules: Sequence[Rule], name: str | None = None
+    lake: Lake,
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    name: str | None = None,
+    log: str = VIOLATIONS,
 ) -> dict[str, int]:
     """Count the rows that fail each rule, in one pass, and log the rules that have failures.
 
     A check that is given a ``name`` is logged only once.
     """
-    return _append_to_log(lake, rows.agg(*failure_counts(rules)).collect()[0].asDict(), name)
+    return _append_to_log(lake, log, rows.agg(*failure_counts(rules)).collect()[0].asDict(), name)
 
 
 def quarantine(
-    lake: Lake, rows: DataFrame, rules: Sequence[Rule], stored: str = "*"
+    lake: Lake,
+    rows: DataFrame,
+    table: Refinement = CUSTOMERS,
+    run: int = 0,
+    name: str | None = None,
 ) -> dict[str, int]:
-    """Make the failing rows the bad-records table, and log their number for each failed rule.
+    """Make the failing ones of the ``rows`` up to a bronze ``run`` the whole bad-records table.
 
-    The table is replaced, so checking the same rows again does not double it. ``stored`` selects
-    what to keep of a row. The failures are counted while they are written.
+    Checking the same rows again therefore does not double it. The failures of each rule are
+    counted during the write, and logged once for each ``name``.
     """
     counts = Observation()
-    failing = rows.where(fails_any(rules)).observe(counts, F.count("*"), *failure_counts(rules))
-    lake[BAD_RECORDS].replace(failing.select(stored))
-    return _append_to_log(lake, {rule.name: counts.get[rule.name] for rule in rules})
+    failing = _failing(rows, table).observe(counts, F.count("*"), *failure_counts(table.rules))
+    lake[table.bad_records].replace(failing.select("_raw.*"), run)
+    failures = {rule.name: counts.get[rule.name] for rule in table.rules}
+    return _append_to_log(lake, table.violations, failures, name)
 
 
-def extend_quarantine(lake: Lake, rows: DataFrame, rules: Sequence[Rule], name: str) -> None:
-    """Add the failing ones among new rows to the bad-records table and the log, once per name."""
-    added = lake[BAD_RECORDS].append(rows.where(fails_any(rules)), name)
-    if added.rows:
-        log_violations(lake, lake[BAD_RECORDS].read_batches([added]), rules, name)
+def extend_quarantine(lake: Lake, table: Refinement, after: int, through: int) -> None:
+    """Add the failing rows of some bronze runs to the bad-records table and the log, each once."""
+    bad_records = lake[table.bad_records]
+    unchecked = lake[table.bronze].read_runs(max(after, bad_records.last_run()), through)
+    bad_records.append(_failing(unchecked, table).select("_raw.*"), number=through)
+    for run in bad_records.runs() if table.rules else []:
+        if run.number > after:
+            added = table.as_checked(bad_records.read_run(run.number))
+            log_violations(lake, added, table.rules, f"bronze-{run.number}", table.violations)
 
 
 def quarantine_with_reasons(lake: Lake, rows: DataFrame, rules: Sequence[Rule]) -> int:
     """Store the failing rows with the rules that each one fails, and return their number."""
-    return lake[CONSTRAINT_FAILURES].replace(failures_with_reasons(rows, rules)).rows
+    return lake[CONSTRAINT_FAILURES].replace(failures_with_reasons(rows, rules))
 
 
 def repair_missing_emails(lake: Lake, source: DataFrame) -> int:
@@ -81,17 +95,18 @@ def repair_missing_emails(lake: Lake, source: DataFrame) -> int:
     if repaired.exists():
         # A rebuild of silver quarantines rows again that an earlier run has repaired.
         lacking = join_null_safe(lacking.distinct(), repaired.read(), lacking.columns, "left_anti")
-    known = join_dimension(known, materialize(lacking.select(*KEYS).distinct()), KEYS, "left_semi")
-    found = as_of_join(
-        lacking, known, KEYS, "updated_at", "updated_at", ["email"], ["email", "repaired_from"]
-    )
-    recovered = found.dropna(subset="email").select(*quarantined.columns, "repaired_from")
-    batch = repaired.append(recovered, f"quarantine-{bad_records.version()}")
+    with Steps(lake.spark) as steps:
+        ids = steps.store(lacking.select(*KEYS).distinct())
+        known = join_dimension(known, ids, KEYS, "left_semi")
+        found = as_of_join(
+            lacking, known, KEYS, "updated_at", "updated_at", ["email"], ["email", "repaired_from"]
+        )
+        repaired.append(found.dropna(subset="email").select(*quarantined.columns, "repaired_from"))
 
     settled = repaired.read().withColumn("email", F.lit(None).cast("string"))
-    remaining = join_null_safe(quarantined.distinct(), settled, quarantined.columns, "left_anti")
-    bad_records.rewrite(remaining)
-    return batch.rows
+    distinct = quarantined.distinct()
+    remaining = join_null_safe(distinct, settled, distinct.columns, "left_anti")
+    return distinct.count() - bad_records.replace(remaining)
 
 
 def publish_gated(
@@ -99,42 +114,48 @@ def publish_gated(
 ) -> DataFrame:
     """Publish each day's inserts and updates whole, or hold them back for missing emails.
 
-    A day's verdict is stored before its rows and is final: rows that are offered later follow
-    it, and rows that are stored already are skipped. Returns all verdicts.
+    A day that gains rows is judged again on all of them, and moves whole if its verdict turns. So
+    the result does not depend on how a day was divided into offers. Returns all verdicts.
     """
+    published, held, verdicts = lake[PUBLISHED_LOADS], lake[HELD_LOADS], lake[LOAD_VERDICTS]
     offered = feed.where(~is_deletion()).withColumn("load_date", F.col("arrived_at").cast("date"))
+    days = published.parts_of(offered)
+    for table in (published, held):
+        offered = offered.unionByName(table.read_parts(days, offered.schema))
     allowed = F.col("row_count") * max_null_share.numerator
-    audited = (
-        offered.select("change_id", "load_date", F.col("email").isNull().alias("lacks_email"))
-        .distinct()
-        .groupBy("load_date")
-        .agg(F.count("*").alias("row_count"), F.count_if("lacks_email").alias("null_emails"))
-        .withColumn("passed", F.col("null_emails") * max_null_share.denominator <= allowed)
-    )
-    verdicts = lake[LOAD_VERDICTS]
-    if verdicts.exists():
-        audited = audited.join(verdicts.read(), "load_date", "left_anti")
-    verdicts.append(audited)
-
-    judged = join_dimension(offered, verdicts.read().select("load_date", "passed"), ["load_date"])
-    for table, passed in ((lake[PUBLISHED_LOADS], True), (lake[HELD_LOADS], False)):
-        rows = judged.where(F.col("passed") == passed).select(*offered.columns).distinct()
-        if table.exists():
-            oldest = offered.agg(F.min("change_id")).collect()[0][0]
-            stored = table.read().where(F.col("change_id") >= F.lit(oldest))
-            rows = rows.join(stored, "change_id", "left_anti")
-        table.append(rows)
+
+    with Steps(lake.spark) as steps:
+        loads = steps.store(offered.dropDuplicates(["change_id"]))
+        audited = steps.store(
+            loads.groupBy("load_date")
+            .agg(F.count("*"), F.count_if(F.isnull("email")))
+            .toDF("load_date", "row_count", "null_emails")
+            .withColumn("passed", F.col("null_emails") * max_null_share.denominator <= allowed)
+        )
+        passing = published.parts_of(audited.where("passed"))
+        passes = published.partition.isin(passing)
+        # A day enters its new table before it leaves the old one, so a failure loses no row.
+        held.overwrite(loads.where(~passes), days - passing)
+        published.overwrite(loads.where(passes), days)
+        held.overwrite(loads.limit(0), passing)
+        others = verdicts.read_or_empty(audited.schema).where(~published.partition.isin(days))
+        verdicts.replace(audited.unionByName(others))
     return verdicts.read()
 
 
+def _failing(rows: DataFrame, table: Refinement) -> DataFrame:
+    """The failing rows as the rules see them, with the values that they came with in ``_raw``."""
+    return table.as_checked(rows.withColumn("_raw", F.struct("*"))).where(fails_any(table.rules))
+
+
 def _known_emails(rows: DataFrame, origin: str, *columns: str) -> DataFrame:
     with_email = rows.where(F.col("email").isNotNull())
     return with_email.select(*KEYS, "email", F.lit(origin).alias("repaired_from"), *columns)
 
 
-def _append_to_log(lake: Lake, counts: dict[str, int], name: str | None = None) -> dict[str, int]:
+def _append_to_log(lake: Lake, log: str, counts: dict, name: str | None) -> dict[str, int]:
     failed = {check: count for check, count in counts.items() if count}
     if failed:
         entries = literal_rows(lake.spark, list(failed.items()), VIOLATION_SCHEMA)
-        lake[VIOLATIONS].append(entries, name)
+        lake[log].append(entries, name)
     return failed

@@ -1,132 +1,145 @@
-"""One ordered run from the source through bronze and silver to gold."""
+"""Ordered runs from a source through bronze and silver to gold, and the way back."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery import customers
+from smeltery.customers import CUSTOMERS
 from smeltery.errors import LayerError
-from smeltery.jobs.bronze import IngestReport, ingest
+from smeltery.jobs import silver
+from smeltery.jobs.bronze import IngestReport, ingest, require_finished_ingest
 from smeltery.jobs.gold import GoldReport, follow_silver, rebuild_gold
-from smeltery.jobs.quality import extend_quarantine
-from smeltery.jobs.silver import SilverReport, merge, rebuild_silver
-from smeltery.operators.aggregates import greatest_value
-from smeltery.operators.changes import DELETED
-from smeltery.operators.quality import Rule
+from smeltery.jobs.history import rebuild_history
+from smeltery.refinement import Refinement
 from smeltery.retry import LAYER_RETRY, Result, RetryPolicy
-from smeltery.sources.files import literal_rows
-from smeltery.sources.lake import (
-    BAD_RECORDS,
-    BRONZE,
-    GOLD,
-    SILVER,
-    SILVER_PROGRESS,
-    Lake,
-    audit_log_of,
-)
+from smeltery.session import run_concurrently
+from smeltery.sources.lake import BRONZE, HISTORY, Lake, audit_log_of, control_of, time_control_of
 from smeltery.sources.operational import SourceTable
 
-_PROGRESS_SCHEMA = StructType().add("bronze_version", "long")
-
 
 @dataclass(frozen=True)
 class RefreshReport:
     """What each layer of a refresh did."""
 
     bronze: IngestReport
-    silver: SilverReport
+    silver: silver.SilverReport
     gold: GoldReport
 
 
 def refresh(
     lake: Lake,
     source: SourceTable,
+    table: Refinement | None = None,
     *,
     clock: datetime | None = None,
     retry: RetryPolicy = LAYER_RETRY,
 ) -> RefreshReport:
-    """Ingest the new customers, then rebuild silver, then gold.
+    """Ingest a source's new rows, then rebuild its silver, then its gold.
 
-    Layers share nothing but stored tables. A layer that fails is tried again as ``retry`` says;
-    after that ``LayerError`` is raised and the later layers keep their last good content.
+    Without a ``table``, the source is refined like the customers, under its own name and with the
+    rules of its last build. Layers share nothing but stored tables. A layer that fails is tried
+    again as ``retry`` says; after that ``LayerError`` is raised and the later layers keep their
+    last good content.
     """
+    table, check = _refinement_of(lake, source, table), uuid4().hex
     return RefreshReport(
         _run_layer("bronze", lambda: ingest(lake, source, clock=clock), retry),
-        _run_layer("silver", lambda: rebuild_silver(lake), retry),
-        _run_layer("gold", lambda: rebuild_gold(lake), retry),
+        _run_layer("silver", lambda: silver.rebuild_silver(lake, None, table, check), retry),
+        _run_layer("gold", lambda: rebuild_gold(lake, table), retry),
     )
 
 
+def refresh_all(
+    lake: Lake, tables: Sequence[tuple[SourceTable, Refinement]], **options
+) -> list[RefreshReport]:
+    """Run ``refresh`` for several sources at once. They share no table."""
+    if len({source.name for source, _ in tables}) < len(tables):
+        raise ValueError("every source needs a name of its own")
+    return run_concurrently(lake.spark, lambda pair: refresh(lake, *pair, **options), tables)
+
+
 def refresh_incrementally(
     lake: Lake,
     source: SourceTable,
+    table: Refinement | None = None,
     *,
     clock: datetime | None = None,
     retry: RetryPolicy = LAYER_RETRY,
 ) -> IngestReport:
     """Give the same silver, gold and quarantine as ``refresh``, from the new bronze rows alone."""
+    table = _refinement_of(lake, source, table)
     ingested = _run_layer("bronze", lambda: ingest(lake, source, clock=clock), retry)
-    _run_layer("silver", lambda: catch_up(lake), retry)
+    _run_layer("silver", lambda: silver.absorb_bronze(lake, table), retry)
+    _run_layer("gold", lambda: follow_silver(lake, table), retry)
     return ingested
 
 
-def catch_up(lake: Lake) -> None:
-    """Propagate the bronze batches that silver has not seen.
+def catch_up(lake: Lake, table: Refinement = CUSTOMERS) -> None:
+    """Carry the bronze runs that silver has not seen into the quarantine, silver and gold."""
+    silver.absorb_bronze(lake, table)
+    follow_silver(lake, table)
 
-    If that is all of bronze, as on a first run or after a compaction, the layers are rebuilt.
-    """
-    bronze, progress = lake[BRONZE], lake[SILVER_PROGRESS]
-    propagated = greatest_value(progress.read_or_empty(_PROGRESS_SCHEMA), "bronze_version", 0)
-    seen = max(lake[SILVER].note("bronze_version", 0), propagated)
-    unseen = [batch for batch in bronze.batches() if batch.version > seen]
-    if len(unseen) == len(bronze.batches()):
-        rebuild_silver(lake)
-        unseen = []
-    for batch in unseen:
-        propagate(lake, bronze.read_batches([batch]), f"bronze-{batch.version}")
-        progress.replace(literal_rows(lake.spark, [(batch.version,)], _PROGRESS_SCHEMA))
-    follow_silver(lake)
-
-
-def propagate(
-    lake: Lake, versions: DataFrame, name: str, rules: Sequence[Rule] = customers.EMAIL_REQUIRED
-) -> None:
-    """Carry new bronze rows into the quarantine, silver and gold without rebuilding them.
-
-    The result equals a rebuild from all rows so far. Repeating a ``name`` changes nothing.
-    """
-    extend_quarantine(lake, versions, rules, name)
-    incoming = customers.current_customers(versions)
-    if lake[SILVER].exists():
-        merge(lake, incoming.withColumn(DELETED, F.lit(False)), customers.VERSION_ORDER)
-    else:
-        lake[SILVER].replace(incoming)
-    follow_silver(lake)
 
+def merge_feed(lake: Lake, feed: DataFrame, table: Refinement = CUSTOMERS) -> None:
+    """Apply a change feed to silver, and let gold follow."""
+    silver.apply_changes(lake, feed, table)
+    follow_silver(lake, table)
 
-def row_counts(lake: Lake) -> DataFrame:
+
+def withdraw_run(lake: Lake, run: int, table: Refinement = CUSTOMERS) -> None:
+    """Take a faulty run out of bronze, the audit log and the marks, and rebuild what follows.
+
+    If it was the latest, the next ingest loads its rows again; otherwise a backfill does. Run 0 is
+    what the lake started with, and stays. The marks go first, so a failure loses no row.
+    """
+    require_finished_ingest(lake, table.bronze)
+    names = [place(table.name) for place in (control_of, time_control_of, audit_log_of)]
+    written = [lake[name] for name in (*names, table.bronze) if run > 0 and lake[name].exists()]
+    written = [stored for stored in written if not stored.read_run(run).isEmpty()]
+    progress = silver.mark_stale(lake, table) if written else silver.silver_progress(lake, table)
+    for stored in written:
+        stored.remove_run(run)
+    if written or progress.is_stale:
+        if table.bronze == BRONZE and lake[HISTORY].exists():
+            rebuild_history(lake)
+        silver.rebuild_silver(lake, None, silver.as_built(table, progress), f"without-{run}")
+    if lake[table.silver].exists():
+        follow_silver(lake, table)
+
+
+def row_counts(lake: Lake, table: Refinement = CUSTOMERS) -> DataFrame:
     """The ``row_count`` of each table that a refresh writes; 0 for one that does not exist."""
-    tables = {
-        "bronze": BRONZE,
-        "ingest_logs": audit_log_of("customers"),
-        "bad_records": BAD_RECORDS,
-        "silver": SILVER,
-        "gold": GOLD,
+    names = {
+        "bronze": table.bronze,
+        "ingest_logs": audit_log_of(table.name),
+        "bad_records": table.bad_records,
+        "silver": table.silver,
+        "gold": table.gold,
     }
     counts = [
         lake[name]
         .read_or_empty(StructType())
         .agg(F.lit(label).alias("table_name"), F.count("*").alias("row_count"))
-        for label, name in tables.items()
+        for label, name in names.items()
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
+def _refinement_of(lake: Lake, source: SourceTable, table: Refinement | None) -> Refinement:
+    if table is None:
+        table = replace(CUSTOMERS, name=source.name, keys=(source.key,))
+        return silver.as_built(table, silver.silver_progress(lake, table))
+    if table.name != source.name:
+        raise ValueError(f"the source {source.name} cannot fill the tables of {table.name}")
+    return table
+
+
 def _run_layer(layer: str, job: Callable[[], Result], retry: RetryPolicy) -> Result:
     try:
         return retry.run(job, f"the {layer} layer")

@@ -1,23 +1,37 @@
-"""Keeping silver, the one current row of each customer: by rebuild or by merging changes."""
+"""Keeping silver, the one current row of each key: by rebuild, or by merging new rows and changes.
 
+A key's row is the greatest among its bronze versions and its merged changes, whichever job finds
+it. The winning change of each key is stored, deletes included, so neither a rebuild nor a late row
+undoes a merge, and the order of the jobs does not matter. A merge reads only the key ranges that it
+names, and rewrites only those in which a row changes.
+"""
+
+import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery import customers
-from smeltery.jobs.quality import quarantine
-from smeltery.operators.changes import as_patch, net_changes
-from smeltery.operators.conform import require_schema
+from smeltery.customers import CUSTOMERS
+from smeltery.jobs.quality import extend_quarantine, quarantine
+from smeltery.operators.changes import DELETED, apply_net_changes, net_changes
+from smeltery.operators.conform import require_schema, with_defaults
 from smeltery.operators.quality import Rule, fails_any
-from smeltery.sources.lake import BRONZE, NET_CHANGES, SILVER, Lake
-from smeltery.sources.table import Batch
+from smeltery.operators.versions import latest_per_key
+from smeltery.refinement import Refinement
+from smeltery.sources.lake import Lake
+from smeltery.sources.table import PartitionedTable
 
 log = logging.getLogger(__name__)
 
+# A change's place in its feed. Bronze rows have none, so they lose a tie in time.
+CHANGE_NO = "_change_no"
+_NOT_BUILT = -1
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -28,83 +42,204 @@ class SilverReport:
     violations: dict[str, int]
 
 
-def rebuild_silver(lake: Lake, rules: Sequence[Rule] = customers.EMAIL_REQUIRED) -> SilverReport:
-    """Check all of bronze, and replace silver with the latest row of each customer.
+@dataclass(frozen=True)
+class SilverProgress:
+    """The rebuilds so far, how the last was made, and the bronze and change runs that are in."""
+
+    builds: int = 0
+    cleansed: bool = False
+    rules: str = "[]"
+    bronze_run: int = _NOT_BUILT
+    change_run: int = 0
+
+    @property
+    def is_stale(self) -> bool:
+        """Whether a rebuild was begun or called for, and has not finished."""
+        return self.builds > 0 and self.bronze_run == _NOT_BUILT
+
+
+def silver_progress(lake: Lake, table: Refinement = CUSTOMERS) -> SilverProgress:
+    """How far silver has come."""
+    return lake.read_record(table.progress("silver"), SilverProgress)
+
+
+def as_built(table: Refinement, progress: SilverProgress) -> Refinement:
+    """``table`` with the rules and the strictness of the last rebuild, if there was one."""
+    if not progress.builds:
+        return table
+    rules = [Rule(*rule) for rule in json.loads(progress.rules)]
+    return replace(table, rules=rules, cleansed=progress.cleansed)
+
+
+def mark_stale(lake: Lake, table: Refinement = CUSTOMERS) -> SilverProgress:
+    """Record that silver must be rebuilt before anything can follow from it incrementally."""
+    progress = silver_progress(lake, table)
+    if progress.bronze_run != _NOT_BUILT:
+        lake.write_record(table.progress("silver"), replace(progress, bronze_run=_NOT_BUILT))
+    return progress
+
+
+def rebuild_silver(
+    lake: Lake,
+    rules: Sequence[Rule] | None = None,
+    table: Refinement = CUSTOMERS,
+    check_name: str | None = None,
+) -> SilverReport:
+    """Check all of bronze, and replace silver with the latest row of each key.
 
-    Failing rows are copied to the quarantine but still compete, so no customer goes missing
-    because of a bad field. Values are not changed.
+    Failing rows are copied to the quarantine but still compete, so no key goes missing because of a
+    bad field. Values are not changed. Attempts with one ``check_name`` log their violations once.
     """
-    version, bronze = lake[BRONZE].version(), lake[BRONZE].read()
-    return _replace_silver(lake, bronze, version, quarantine(lake, bronze, rules))
+    table = table if rules is None else replace(table, rules=rules)
+    run = lake[table.bronze].last_run()
+    bronze = lake[table.bronze].read_runs(-1, run)
+    finish_merge(lake, table)
+    earlier = mark_stale(lake, table)
+    violations = quarantine(lake, bronze, table, run, check_name)
+
+    current = latest_per_key(_admitted(bronze, table), table.keys, table.order_by)
+    winners = _ranged(lake, table, table.feed_winners)
+    if winners.exists():
+        schema = _winner_schema(bronze.schema)
+        if winners.schema().names != schema.names:
+            winners.replace(winners.read_or_empty(schema))
+        contest = _contest(table, _as_versions(current), winners.read())
+        current = contest.where(~F.col(DELETED)).drop(CHANGE_NO, DELETED)
+    written = _ranged(lake, table, table.silver).replace(current)
+
+    build = earlier.builds + 1, table.cleansed, json.dumps([astuple(rule) for rule in table.rules])
+    built = SilverProgress(*build, bronze_run=run, change_run=earlier.change_run)
+    lake.write_record(table.progress("silver"), built)
+    report = SilverReport(bronze.count(), written, violations)
+    log.info("rebuilt %s: %s", table.silver, report)
+    return report
 
 
 def rebuild_cleansed_silver(
     lake: Lake,
     rules: Sequence[Rule] = customers.ID_AND_EMAIL_REQUIRED,
     schema: StructType = customers.CUSTOMER_SCHEMA,
+    table: Refinement = CUSTOMERS,
 ) -> SilverReport:
     """The strict rebuild: enforce the schema, normalize text and leave out failing rows.
 
     An older valid version therefore beats a newer invalid one. Rules see the normalized values,
-    while the quarantine gets the rows as they came.
+    while the quarantine gets the rows as they came. Later merges are just as strict.
     """
-    version, bronze = lake[BRONZE].version(), lake[BRONZE].read()
-    require_schema(bronze.schema, schema)
-    rows = customers.normalized(bronze.withColumn("_raw", F.struct("*")))
-    violations = quarantine(lake, rows, rules, stored="_raw.*")
-    return _replace_silver(lake, rows.where(~fails_any(rules)).drop("_raw"), version, violations)
+    require_schema(lake[table.bronze].schema(), schema)
+    return rebuild_silver(lake, rules, replace(table, cleansed=True))
+
 
+def absorb_bronze(lake: Lake, table: Refinement = CUSTOMERS) -> None:
+    """Carry the bronze runs that silver has not seen into the quarantine and silver.
 
-def apply_changes(lake: Lake, feed: DataFrame) -> DataFrame:
+    The result is that of a rebuild, which is made instead if none has finished yet or if bronze has
+    gained a column.
+    """
+    progress = finish_merge(lake, table)
+    table = as_built(table, progress)
+    bronze, silver = lake[table.bronze], _ranged(lake, table, table.silver)
+    run = bronze.last_run()
+    if run == progress.bronze_run:
+        return
+    new = bronze.read_runs(progress.bronze_run, run)
+    if progress.bronze_run == _NOT_BUILT or silver.schema().names != new.columns:
+        rebuild_silver(lake, table=table, check_name=f"build-{progress.builds + 1}-{run}")
+        return
+    extend_quarantine(lake, table, progress.bronze_run, run)
+    parts = silver.parts_of(new)
+    winners = _ranged(lake, table, table.feed_winners).read_parts(parts, _winner_schema(new.schema))
+    incoming = _contest(table, _as_versions(new), winners)
+    _merge(lake, table, incoming, parts, replace(progress, bronze_run=run))
+
+
+def apply_changes(lake: Lake, feed: DataFrame, table: Refinement = CUSTOMERS) -> DataFrame:
     """Apply a batch of inserts, updates and deletes to silver, and return the net changes.
 
-    The latest ``updated_at`` wins, and on a tie the feed does. Deleted ids are not remembered
-    beyond the batch; the streaming ``keep_silver_current`` does remember them.
+    The feed has silver's columns, of which missing ones are null, with ``op`` and ``change_id``.
+    The latest time wins, then the feed over bronze, then the greater ``change_id``.
     """
-    return merge(lake, customers.winning_changes(feed), ["updated_at"])
+    progress = finish_merge(lake, table)
+    table = as_built(table, progress)
+    winners = _ranged(lake, table, table.feed_winners)
+    schema = _winner_schema(_ranged(lake, table, table.silver).schema())
+    marked = feed.withColumns({CHANGE_NO: F.col("change_id"), DELETED: customers.is_deletion()})
+    changes = with_defaults(marked, schema, {})
+    # Of a delete, only what ranks it is remembered.
+    values = set(schema.names) - {*table.keys, table.order_by[0], CHANGE_NO, DELETED}
+    changes = changes.withColumns({name: F.when(~F.col(DELETED), F.col(name)) for name in values})
+
+    parts = winners.parts_of(changes)
+    winners.overwrite(_contest(table, changes, winners.read_parts(parts, schema)), parts)
+    return _merge(lake, table, winners.read_parts(parts, schema), parts, progress)
+
+
+def upsert(lake: Lake, feed: DataFrame, table: Refinement = CUSTOMERS) -> DataFrame:
+    """Like ``apply_changes``, but ignoring the feed's deletes."""
+    return apply_changes(lake, feed.where(~customers.is_deletion()), table)
 
 
-def upsert(lake: Lake, feed: DataFrame) -> DataFrame:
-    """Like ``apply_changes``, but ignoring the feed's deletes."""
-    return apply_changes(lake, feed.where(~customers.is_deletion()))
+def finish_merge(lake: Lake, table: Refinement = CUSTOMERS) -> SilverProgress:
+    """Apply the changes that an interrupted merge has logged, if any, and return the progress."""
+    progress, run = silver_progress(lake, table), lake[table.changes].last_run()
+    if run > progress.change_run:
+        progress, changes = replace(progress, change_run=run), lake[table.changes].read_run(run)
+        _apply(lake, table, changes, _ranged(lake, table, table.silver).parts_of(changes), progress)
+    return progress
 
 
-def merge(lake: Lake, incoming: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Merge one row per id into silver, unless the stored row is greater by ``order_by``.
+def _merge(
+    lake: Lake, table: Refinement, incoming: DataFrame, parts: set[str], progress: SilverProgress
+) -> DataFrame:
+    """Merge one row per key into the ``parts`` of silver, unless the stored row is greater.
 
-    Only the rows that change are written. They go to the change table first, with their old and
-    new values, which lets gold follow without a rebuild and an interrupted merge be finished.
+    The changes are logged first, with their old and new values, which lets gold follow without a
+    rebuild and an interrupted merge be finished.
     """
-    finish_merge(lake)
-    silver, change_table = lake[SILVER], lake[NET_CHANGES]
-    # Newly ingested ids lie above all others, so this lets their merge skip silver's row groups.
-    lowest, highest = incoming.agg(F.min("id"), F.max("id")).collect()[0]
-    nearby = silver.read().where(F.col("id").between(lowest, highest) | F.col("id").isNull())
-    changes = net_changes(nearby, incoming, customers.KEYS, order_by)
-    batch = change_table.append(changes, notes={"silver_version": silver.version()})
-    finish_merge(lake)
-    return change_table.read_batches([batch])
+    silver, changed = _ranged(lake, table, table.silver), Observation()
+    stored = silver.read_parts(parts, incoming.drop(CHANGE_NO, DELETED).schema)
+    changes = net_changes(stored, incoming, table.keys, _ranking(table))
+    changes = changes.observe(changed, F.collect_set(silver.partition).alias("parts"))
+    run = lake[table.changes].append(changes).number
+    logged = lake[table.changes].read_run(run)
+    _apply(lake, table, logged, set(changed.get["parts"]), replace(progress, change_run=run))
+    return logged
 
 
-def finish_merge(lake: Lake) -> None:
-    """Apply the changes that are in the change table but not yet in silver, if there are any."""
-    silver = lake[SILVER]
-    if pending := change_batches_since(lake, silver.version()):
-        silver.patch(as_patch(lake[NET_CHANGES].read_batches(pending)))
+def _apply(
+    lake: Lake, table: Refinement, changes: DataFrame, parts: set[str], progress: SilverProgress
+) -> None:
+    silver = _ranged(lake, table, table.silver)
+    stored = silver.read_parts(parts, silver.schema())
+    silver.overwrite(apply_net_changes(stored, changes, table.keys), parts)
+    lake.write_record(table.progress("silver"), progress)
 
 
-def change_batches_since(lake: Lake, silver_version: int) -> list[Batch]:
-    """The batches of the change table that start from that version of silver or a later one."""
-    batches = lake[NET_CHANGES].batches()
-    return [batch for batch in batches if batch.notes.get("silver_version", -1) >= silver_version]
+def _contest(table: Refinement, some: DataFrame, others: DataFrame) -> DataFrame:
+    contenders = _admitted(some.unionByName(others), table)
+    return latest_per_key(contenders, table.keys, _ranking(table))
 
 
-def _replace_silver(
-    lake: Lake, rows: DataFrame, bronze_version: int, violations: dict[str, int]
-) -> SilverReport:
-    silver = lake[SILVER]
-    notes = {"rebuilt_after": silver.version(), "bronze_version": bronze_version}
-    written = silver.replace(customers.current_customers(rows), notes=notes)
-    report = SilverReport(lake[BRONZE].count(), written.rows, violations)
-    log.info("rebuilt silver: %s", report)
-    return report
+def _ranking(table: Refinement) -> list[str]:
+    time, *tie_break = table.order_by
+    return [time, CHANGE_NO, *tie_break]
+
+
+def _admitted(rows: DataFrame, table: Refinement) -> DataFrame:
+    """The rows that may compete for silver, in the form in which they would enter it."""
+    if not table.cleansed:
+        return rows
+    is_delete = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+    return table.as_checked(rows).where(is_delete | ~fails_any(table.rules))
+
+
+def _as_versions(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({CHANGE_NO: F.lit(None).cast("long"), DELETED: F.lit(False)})
+
+
+def _winner_schema(silver: StructType) -> StructType:
+    return StructType(list(silver)).add(CHANGE_NO, "long").add(DELETED, "boolean")
+
+
+def _ranged(lake: Lake, table: Refinement, name: str) -> PartitionedTable:
+    return lake.ranged(name, table.keys[0])

@@ -29,10 +29,20 @@ def validity_intervals(
     """
     if DELETED not in rows.columns:
         rows = rows.withColumn(DELETED, F.lit(False))
-    state = F.struct(DELETED, *tracked)
+    return _intervals(_version_timeline(rows, keys, time, tie_break), tracked)
+
+
+def intervals_of_states(
+    states: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str], count: int
+) -> DataFrame:
+    """The ``validity_intervals`` of ``count`` rows with ``DELETED``, one per key and time."""
+    return _intervals(Timeline.of(states, keys, [time], count), tracked)
+
+
+def _intervals(timeline: Timeline, tracked: Sequence[str]) -> DataFrame:
+    keys, (time,), state = timeline.keys, timeline.order, F.struct(DELETED, *tracked)
     return (
-        _version_timeline(rows, keys, time, tie_break)
-        .scan(_previous=last_before(state))
+        timeline.scan(_previous=last_before(state))
         .where(~F.col("_previous").eqNullSafe(state))
         .scan(valid_to=next_after(F.col(time)))
         .rows()

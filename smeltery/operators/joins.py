@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from smeltery.operators.skew import hot_key_filter
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# With a few numbers in each row, a broadcast of this many stays below about 64 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -17,15 +19,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def rows_touched_by(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large ``table`` whose key occurs in ``changes``, null included.
-
-    An outer join from the changes cannot broadcast them, so it would shuffle the whole table.
-    This semi-join can, whenever Spark finds them small enough, and leaves little to shuffle.
-    """
-    return join_null_safe(table, changes.select(*keys).distinct(), keys, "left_semi")
-
-
 def join_skewed(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -60,3 +53,16 @@ def join_dimension(
     if (size or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(dimension), list(keys), how)
     return join_skewed(rows, dimension, keys, how)
+
+
+def join_counted(
+    rows: DataFrame, lookup: tuple[DataFrame, int], keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a stored table of a few numbers per unique key, given with its number of rows.
+
+    It is broadcast if it is small enough. Otherwise this is ``join_skewed``.
+    """
+    table, size = lookup
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return join_skewed(rows, table, keys, how)

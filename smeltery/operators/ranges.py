@@ -19,15 +19,18 @@ def next_chunk(rows: DataFrame, key: str, offset: int, chunk_rows: int) -> DataF
     return rows_above(rows, key, offset).orderBy(key).limit(chunk_rows)
 
 
-def chunk_ranges(rows: DataFrame, key: str, offset: int, chunk_rows: int) -> DataFrame:
+def chunk_ranges(
+    rows: DataFrame, key: str, offset: int, chunk_rows: int, count: int | None = None
+) -> DataFrame:
     """Cut the rows above ``offset`` into consecutive ranges of ``chunk_rows`` rows.
 
     These are the chunks that repeated calls of ``next_chunk`` would return, found in one
     parallel job. Rows that share a key stay together, so a ``row_count`` can then be larger.
+    Giving the ``count`` of the rows saves a pass over them.
     """
     keys = rows_above(rows, key, offset).select(F.col(key).cast("long").alias("key"))
     return (
-        Timeline.of(keys, [], ["key"])
+        Timeline.of(keys, [], ["key"], count)
         .aggregate_ties(F.count("*").alias("count"))
         .scan(earlier=sum_before(F.col("count")), previous=max_before(F.col("key")))
         .rows()

@@ -1,17 +1,20 @@
 """Sessions that can be extended by events arriving in any order."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.time import period_start
-from smeltery.operators.changes import DELETED
 
 
 def bursts(
-    events: DataFrame, key: str, time: str, gap: timedelta, measures: Mapping[str, Column]
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: timedelta,
+    measures: Mapping[str, Column],
 ) -> DataFrame:
     """Sum the events of each key within fixed periods as long as ``gap``.
 
@@ -19,8 +22,8 @@ def bursts(
     per period, spanning ``first_at`` to ``last_at``.
     """
     return (
-        events.dropna(subset=[key, time])
-        .groupBy(key, period_start(F.col(time), gap).alias("_period"))
+        events.dropna(subset=[*keys, time])
+        .groupBy(*keys, period_start(F.col(time), gap).alias("_period"))
         .agg(
             F.min(time).alias("first_at"),
             F.max(time).alias("last_at"),
@@ -30,33 +33,19 @@ def bursts(
     )
 
 
-def session_changes(sessions: DataFrame, new: DataFrame, key: str, gap: timedelta) -> DataFrame:
-    """The rows to change in ``sessions``, keyed by key and ``first_at``, to add ``new`` bursts.
+def merge_sessions(
+    pieces: DataFrame, key: str, gap: timedelta, totals: Sequence[Column]
+) -> DataFrame:
+    """Join the sessions and bursts of a key that lie at most ``gap`` apart, with their ``totals``.
 
-    Activity at most ``gap`` apart is one session. A stored session that is absorbed by one that
-    starts earlier is returned with ``DELETED`` set.
+    Both are at most one per period of that length, so the calendar bounds a key's window.
     """
-    measures = [name for name in new.columns if name not in (key, "first_at", "last_at")]
-    stored = sessions.join(new.select(key).distinct(), key, "left_semi")
-    pieces = new.unionByName(stored.withColumn("_stored_at", F.col("first_at")), True)
-
     in_order = Window.partitionBy(key).orderBy("first_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    merged = (
+    return (
         pieces.withColumn("_opens", F.col("first_at") > reach + F.lit(gap))
         .withColumn("_session", F.count_if("_opens").over(in_order))
         .groupBy(key, "_session")
-        .agg(
-            F.min("first_at").alias("_start"),
-            F.max("last_at").alias("last_at"),
-            *(F.sum(name).alias(name) for name in measures),
-            # Stored sessions lie more than a gap apart, so the calendar bounds this list.
-            F.collect_list("_stored_at").alias("_absorbed"),
-            F.bool_or(F.col("_stored_at").isNull()).alias("_changed"),
-        )
-        .where("_changed")
-    )
-    starts = F.explode(F.array_union(F.array("_start"), "_absorbed"))
-    return merged.withColumn("first_at", starts).select(
-        *new.columns, (F.col("first_at") != F.col("_start")).alias(DELETED)
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *totals)
+        .drop("_session")
     )

@@ -6,7 +6,6 @@ Samples only steer how work is divided. Results never depend on them.
 from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +25,12 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def planning_sample(rows: DataFrame) -> DataFrame:
-    """A sorted sample of bounded size, in which ``SAMPLES_PER_SLICE`` rows stand for a slice."""
-    count = rows.count()
+def planning_sample(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """A sorted sample of bounded size, in which ``SAMPLES_PER_SLICE`` rows stand for a slice.
+
+    The rows are counted first, unless their ``count`` is known at least roughly.
+    """
+    count = rows.count() if count is None else count
     slices = min(SLICES_PER_TASK * task_count(rows.sparkSession, count), MAX_SLICES)
     size = SAMPLES_PER_SLICE * slices
     return rows.sample(size / max(count, size), seed=0).orderBy(*rows.columns).limit(2 * size)
@@ -40,17 +42,3 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     counts = Counter(row.key for row in sample.collect())
     hot = [key for key, count in counts.items() if count >= HOT_SAMPLES]
     return key_hash(keys).isin(hot) if hot else None
-
-
-def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` within each Arrow batch, without a shuffle or any state.
-
-    A stream's ``dropDuplicates`` shuffles every copy to its key's task. This goes before it, so
-    that a row which is repeated endlessly arrives there once per thousands of copies.
-    """
-
-    def first_of_each(batches):
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return rows.mapInArrow(first_of_each, rows.schema)

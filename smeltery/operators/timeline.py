@@ -108,11 +108,16 @@ class Timeline:
     has_heavy_ties: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Order ``rows`` within ``keys``. They are sampled now, so they should be cheap to read."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+    ) -> "Timeline":
+        """Order ``rows`` within ``keys``.
+
+        They are sampled now, so they should be cheap to read. A known ``count`` saves a pass.
+        """
         position = {"_key": key_hash(keys), **{name: F.col(name) for name in order}}
         positions = rows.select(*(value.alias(name) for name, value in position.items()))
-        hot_keys, cuts = _choose_cuts(positions)
+        hot_keys, cuts = _choose_cuts(positions, count)
         if not cuts:
             return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order)
         is_hot = key_hash(keys).isin(hot_keys)
@@ -169,10 +174,10 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _choose_cuts(positions: DataFrame) -> tuple[list[int], list[str]]:
+def _choose_cuts(positions: DataFrame, count: int | None) -> tuple[list[int], list[str]]:
     """The hashes of the hot keys, and ascending positions within them as JSON."""
     text = F.to_json(F.struct("*"), _EXACT_TIMES)
-    sample = planning_sample(positions).select(F.col("_key").alias("key"), text.alias("text"))
+    sample = planning_sample(positions, count).select("_key", text).toDF("key", "text")
     hot_keys, cuts = [], []
     for key, group in groupby(sample.collect(), key=lambda row: row.key):
         texts = [row.text for row in group]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.nested import row_hash
 from smeltery.operators.timeline import Timeline, last_before, sum_after
 from smeltery.session import task_count
 
@@ -32,7 +33,7 @@ def rank_versions(
 
     Null times come last, and rows with equal times are numbered in no particular order.
     """
-    timeline = Timeline.of(rows.withColumn("_spread", F.xxhash64("*")), keys, [time, "_spread"])
+    timeline = Timeline.of(rows.withColumn("_spread", row_hash(rows)), keys, [time, "_spread"])
     if not timeline.has_heavy_ties:
         counted = timeline.scan(_newer=sum_after(F.lit(1))).rows()
         return counted.select(*rows.columns, (F.col("_newer") + 1).alias(name))
@@ -69,7 +70,7 @@ def as_of_join(
     is a fallback that holds for every row of its key. Null keys match nothing. Rows and versions
     are merged into one timeline, so the work does not grow with rows times versions.
     """
-    asking = rows.withColumns({"_time": F.col(row_time), "_spread": F.xxhash64("*")})
+    asking = rows.withColumns({"_time": F.col(row_time), "_spread": row_hash(rows)})
     # Versions get a null _spread, which sorts them before the rows of the same time.
     answering = versions.dropna(subset=list(keys)).select(
         *keys,

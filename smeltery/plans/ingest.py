@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.jobs import bronze
-from smeltery.jobs.refresh import catch_up, refresh, refresh_incrementally, row_counts
+from smeltery.jobs.refresh import catch_up, refresh, refresh_all, refresh_incrementally, row_counts
+from smeltery.operators.aggregates import add_totals, count_by
+from smeltery.operators.quality import not_null
 from smeltery.operators.ranges import next_chunk
 from smeltery.plans import inputs
 from smeltery.plans.inputs import LATEST_PER_ID, MARK_SQL
 from smeltery.plans.steps import BRONZE_SQL, PENDING_ROWS_SQL, SOURCE_SQL
+from smeltery.refinement import Refinement
 from smeltery.sources.files import read_dataset
 from smeltery.sources.lake import BRONZE, GOLD, audit_log_of, bronze_of
 from smeltery.sources.operational import SourceTable
@@ -24,6 +27,18 @@ OTHER_SOURCES = {
     "events": "event_id",
     "embeddings": "vec_id",
 }
+# Tables that are refined too, each with its keys, time, required column, group and amount.
+REFINED_SOURCES = {
+    "orders": (["o_orderkey"], "o_orderdate", "o_custkey", "o_orderstatus", "o_totalprice"),
+    "lineitem": (
+        ["l_orderkey", "l_linenumber"],
+        "l_shipdate",
+        "l_partkey",
+        "l_returnflag",
+        "l_extendedprice",
+    ),
+    "usage_events": (["event_id"], "occurred_at", "customer_id", "event_type", "amount_cents"),
+}
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,3 +187,47 @@ REFRESHED_ROW_COUNTS_SQL = f"""
     UNION ALL SELECT 'bad_records', count(*) FROM bronze WHERE email IS NULL
     UNION ALL SELECT 'silver', count(*) FROM silver
     UNION ALL SELECT 'gold', count(*) FROM gold"""
+
+
+def multi_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, bad and current rows and their amount per group of each of the ``REFINED_SOURCES``."""
+    lake = inputs.empty_lake(spark)
+    tables = [
+        Refinement(
+            name,
+            keys,
+            order_by=[time, amount, group],
+            rules=[not_null(required)],
+            groups=[group],
+            count_name="silver_rows",
+            sums={"total_amount": f"CAST({amount} AS DOUBLE)"},
+        )
+        for name, (keys, time, required, group, amount) in REFINED_SOURCES.items()
+    ]
+
+    def source(table: Refinement) -> SourceTable:
+        return SourceTable(read_dataset(spark, data_dir, table.name), table.keys[0], table.name, -1)
+
+    def figures(table: Refinement) -> DataFrame:
+        raw = count_by(lake[table.bronze].read(), table.groups, "bronze_rows")
+        bad = count_by(lake[table.bad_records].read(), table.groups, "bad_rows")
+        totals = add_totals(raw.unionByName(bad, True), lake[table.gold].read(), table.groups)
+        named = totals.withColumnRenamed(table.groups[0], "group_value")
+        return named.select(F.lit(table.name).alias("table_name"), "*")
+
+    refresh_all(lake, [(source(table), table) for table in tables])
+    return reduce(DataFrame.unionByName, map(figures, tables))
+
+
+REFINED_SOURCES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, {group} AS group_value, count(*) AS bronze_rows,
+        count(*) - count({required}) AS bad_rows, count(*) FILTER (wins) AS silver_rows,
+        coalesce(sum({amount}) FILTER (wins), 0)::DOUBLE AS total_amount
+    FROM (SELECT *, 1 = row_number() OVER (
+              PARTITION BY {", ".join(keys)}
+              ORDER BY {time} DESC NULLS LAST, {amount} DESC NULLS LAST, {group} DESC NULLS LAST
+          ) AS wins FROM {name} WHERE {keys[0]} > -1)
+    GROUP BY {group}"""
+    for name, (keys, time, required, group, amount) in REFINED_SOURCES.items()
+)

@@ -1,5 +1,6 @@
 """The starting points that the queries share, and the same in SQL."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,13 @@ from smeltery.sources.scratch import scratch_folder
 # The time at which the queries take place, so that their results are repeatable.
 CLOCK = datetime(2025, 7, 1)
 
+SOURCE = "source/customers"
+
 # The exported tables that an earlier lake left behind, and the lake tables that they continue as.
 _LAKE_TABLES = {
     "bronze_customers": BRONZE,
     "usage_events": USAGE,
+    "source_customers": SOURCE,
     "ingest_control": control_of("customers"),
     "ingest_logs": audit_log_of("customers"),
 }
@@ -35,17 +39,15 @@ VERSIONS_SQL = f"""
 DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM usage_events"
 
 
-def empty_lake(spark: SparkSession) -> Lake:
+def empty_lake(spark: SparkSession, file_format: str = "parquet") -> Lake:
     """A lake without tables, in scratch space."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+    return Lake(spark, scratch_folder(spark, "lake"), file_format)
 
 
 def lake_with(spark: SparkSession, data_dir: str, *datasets: str) -> Lake:
-    """A scratch lake that has adopted exported tables. They are neither copied nor changed."""
-    lake = empty_lake(spark)
-    for name in datasets:
-        lake[_LAKE_TABLES[name]].adopt(dataset_uri(data_dir, name))
-    return lake
+    """A scratch lake that inherits exported tables. They are neither copied nor changed."""
+    inherited = {_LAKE_TABLES[name]: dataset_uri(data_dir, name) for name in datasets}
+    return replace(empty_lake(spark), inherited=inherited)
 
 
 def ingested_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -1,23 +1,17 @@
-"""Queries that fill the operational side: sign-ups, and tables of a relational database.
-
-Each run of a database query makes a table with a new name in the ``trial_database``.
-"""
-
-from uuid import uuid4
+"""Queries that fill the operational customer table with sign-ups."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.customers import CUSTOMER_SCHEMA, TEXT_LIMITS
+from smeltery.customers import CUSTOMER_SCHEMA
 from smeltery.functions.time import time_literal
-from smeltery.jobs.loading import load_into_database, load_signups
+from smeltery.jobs.loading import load_signups
 from smeltery.operators.conform import with_defaults
 from smeltery.operators.inserts import insert_outcomes
 from smeltery.plans import inputs
 from smeltery.plans.steps import NUMBERED_REQUESTS_SQL, SOURCE_SQL
-from smeltery.sources.files import dataset_uri, read_dataset
+from smeltery.sources.files import read_dataset
 from smeltery.sources.generator import generate_signups
-from smeltery.sources.jdbc import trial_database
 
 
 def generate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +36,7 @@ INSERT_OUTCOMES_SQL = """
 
 def source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after the waiting sign-ups were loaded into it."""
-    target = inputs.empty_lake(spark)["source/customers"]
-    target.adopt(dataset_uri(data_dir, "source_customers"))
+    target = inputs.lake_with(spark, data_dir, "source_customers")[inputs.SOURCE]
     load_signups(_requests(spark, data_dir), target, inputs.CLOCK)
     return target.read()
 
@@ -71,24 +64,5 @@ CONFORMED_CUSTOMERS_SQL = """
     UNION ALL SELECT 'source', * FROM source_customers"""
 
 
-def jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new database table after the sign-ups that fit its column limits were loaded into it."""
-    database, table = trial_database(spark), f"signups_{uuid4().hex}"
-    load_into_database(_requests(spark, data_dir), database, table, "request_no", TEXT_LIMITS)
-    return database.read(f"SELECT * FROM {table}", "request_no")
-
-
-FITTING_SIGNUPS_SQL = """
-    SELECT * FROM signup_requests
-    WHERE (length(name) > 100 OR length(email) > 100 OR length(country) > 10) IS NOT TRUE"""
-
-
-def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers above the stored mark, read in parallel from a database copy of the source."""
-    database, table = trial_database(spark), f"customers_{uuid4().hex}"
-    load_into_database(inputs.source_rows(spark, data_dir), database, table, "id")
-    return database.source(table, "id", "customers").read(inputs.exported_mark(spark, data_dir))
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "signup_requests")

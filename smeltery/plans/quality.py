@@ -18,7 +18,7 @@ from smeltery.sources.files import read_dataset
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad-records table after bronze was checked for missing emails."""
     lake = inputs.empty_lake(spark)
-    jobs.quarantine(lake, inputs.bronze_rows(spark, data_dir), customers.EMAIL_REQUIRED)
+    jobs.quarantine(lake, inputs.bronze_rows(spark, data_dir))
     return lake[tables.BAD_RECORDS].read()
 
 
@@ -135,7 +135,7 @@ NORMALIZED_BRONZE_SQL = """
 def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct quarantined row after a repair, with where its email came from, or 'none'."""
     lake = inputs.lake_with(spark, data_dir, "bronze_customers")
-    jobs.quarantine(lake, lake[tables.BRONZE].read(), customers.EMAIL_REQUIRED)
+    jobs.quarantine(lake, lake[tables.BRONZE].read())
     jobs.repair_missing_emails(lake, inputs.source_rows(spark, data_dir))
     unrepaired = lake[tables.BAD_RECORDS].read().withColumn("repaired_from", F.lit("none"))
     return lake[tables.REPAIRED].read().unionByName(unrepaired)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.customers import CUSTOMER_SCHEMA, EMAIL_REQUIRED
 from smeltery.functions.time import iso_text, parse_time
-from smeltery.jobs.bronze import CHUNK_ROWS, next_mark
+from smeltery.jobs.bronze import CHUNK_ROWS, CONTROL_SCHEMA, next_mark, stored_mark
 from smeltery.operators.aggregates import greatest_value
 from smeltery.operators.inserts import with_serial_ids
 from smeltery.operators.quality import fails_any, failure_counts, not_null
@@ -17,11 +17,12 @@ from smeltery.reports import countries
 from smeltery.sources import files
 from smeltery.sources.files import read_dataset
 from smeltery.sources.lake import BRONZE, control_of
+from smeltery.sources.table import Table
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a lake table by its address."""
-    return inputs.lake_with(spark, data_dir, "bronze_customers")[BRONZE].read()
+    return Table(spark, files.dataset_uri(data_dir, "bronze_customers")).read()
 
 
 BRONZE_SQL = f"SELECT {COLUMNS} FROM bronze_customers"
@@ -69,7 +70,7 @@ PENDING_ROWS_SQL = f"{SOURCE_SQL} WHERE id > {MARK_SQL}"
 
 def is_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the source is drained, which is when it has no row above the mark."""
-    return filter_above_offset(spark, data_dir).agg((F.count("*") == 0).alias("drained"))
+    return filter_above_offset(spark, data_dir).limit(1).agg((F.count("*") == 0).alias("drained"))
 
 
 DRAINED_SQL = f"SELECT NOT EXISTS ({PENDING_ROWS_SQL}) AS drained"
@@ -181,17 +182,22 @@ UNIFORM_LOG_TIMES_SQL = f"""
 
 
 def cast_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mark for a source with a 32-bit key, which is stored in 64 bits like any other."""
-    return next_mark(read_dataset(spark, data_dir, "customer"), "c_nationkey", 0)
+    """Each order's last line number, a 32-bit key, and its lines, as 64-bit log figures."""
+    orders = read_dataset(spark, data_dir, "lineitem").groupBy("l_orderkey")
+    last_line = F.max("l_linenumber").cast("long")
+    return orders.agg(last_line.alias("end_offset"), F.count("*").alias("row_count"))
 
 
-WIDENED_MARK_SQL = "SELECT greatest(max(c_nationkey), 0)::BIGINT AS last_offset FROM customer"
+LINE_OFFSETS_SQL = """
+    SELECT l_orderkey, max(l_linenumber)::BIGINT AS end_offset, count(*) AS row_count
+    FROM lineitem GROUP BY l_orderkey"""
 
 
 def read_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest stored offset, or 0 before the first ingest."""
-    control = read_dataset(spark, data_dir, "ingest_control")
-    return control.agg(F.coalesce(F.max("last_offset"), F.lit(0)).alias("last_offset"))
+    lake = inputs.lake_with(spark, data_dir, "ingest_control")
+    mark = stored_mark(lake, inputs.customer_source(spark, data_dir))
+    return files.literal_rows(spark, [(mark,)], CONTROL_SCHEMA)
 
 
 STORED_MARK_SQL = f"SELECT {MARK_SQL} AS last_offset"

@@ -38,7 +38,12 @@ def storage_settings(environment: Mapping[str, str]) -> dict[str, str]:
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session that can reach the store named by the environment. ``settings`` come last."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line behind each column expression doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     merged = {**defaults, **storage_settings(os.environ), **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 

@@ -23,11 +23,12 @@ def child(folder: str, name: str) -> str:
     return folder + name if folder.endswith("/") else f"{folder}/{name}"
 
 
-def write_counted(rows: DataFrame, uri: str, file_format: str = "parquet") -> int:
+def write_counted(rows: DataFrame, uri: str, file_format: str = "parquet", **options: str) -> int:
     """Make ``rows`` the content of the folder ``uri`` and count them on their way out."""
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.format(file_format).mode("overwrite").save(uri)
+    options = {"partitionOverwriteMode": "static", **options}
+    counted.write.save(uri, file_format, "overwrite", **options)
     return written.get["rows"]
 
 
@@ -41,21 +42,22 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructTy
     return spark.range(1 if rows else 0, numPartitions=1).select(F.inline(F.array(*typed)))
 
 
-def qualified(spark: SparkSession, uri: str) -> str:
-    """``uri`` with its scheme and full path, so that it means the same to a later application."""
-    file_system, path = _locate(spark, uri)
-    return file_system.makeQualified(path).toString()
-
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark's readers do not skip, in order; none if it is missing."""
+    file_system, path = _locate(spark, folder)
+    if not (file_system.exists(path) and (entries := file_system.listStatus(path))):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # Fetched as one text of the form {a,b}, because one by one they are a round trip each.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    names = f",{listing[1:-1]}".split(f",{child(paths[0].getParent().toString(), '')}")[1:]
+    return sorted(name for name in names if name[0] not in "_.")
 
-def matching_uris(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in name order."""
-    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
-
-def last_matching_uri(spark: SparkSession, pattern: str) -> str | None:
-    """The last of ``matching_uris``, without fetching the others."""
-    found = _glob(spark, pattern)
-    return found[len(found) - 1].getPath().toString() if found else None
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def stored_bytes(spark: SparkSession, uri: str) -> int:
@@ -100,8 +102,25 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"cannot move {source} to {destination}")
 
 
+def exchange(spark: SparkSession, spare: str, live: str) -> None:
+    """Make the folder ``spare`` the live one, and keep the live one, if any, as the spare."""
+    if _exists(spark, live):
+        move(spark, live, _in_transit(spare))
+        finish_exchange(spark, spare, live)
+    else:
+        move(spark, spare, live)
+
+
+def finish_exchange(spark: SparkSession, spare: str, live: str) -> None:
+    """Complete an ``exchange`` that has begun, if there is one."""
+    if _exists(spark, _in_transit(spare)):
+        if not _exists(spark, live):
+            move(spark, spare, live)
+        move(spark, _in_transit(spare), spare)
+
+
 class TemporaryFolder:
-    """A folder with a new, random name, which is removed at the latest when the application ends."""
+    """A new folder with a random name. It goes when its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.uri = child(parent, f"{prefix}-{uuid4().hex}")
@@ -109,17 +128,31 @@ class TemporaryFolder:
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
 
 
-def _glob(spark: SparkSession, pattern: str) -> Sequence:
-    file_system, path = _locate(spark, pattern)
-    return file_system.globStatus(path) or []
+def _in_transit(spare: str) -> str:
+    return f"{spare}.outgoing"
+
+
+def _exists(spark: SparkSession, uri: str) -> bool:
+    file_system, path = _locate(spark, uri)
+    return file_system.exists(path)
 
 
 def _locate(spark: SparkSession, uri: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -1,11 +1,17 @@
-"""The layout of a lake: which table lives where."""
+"""The layout of a lake: which table lives where, and how it is partitioned."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import astuple, dataclass, field, fields
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from smeltery.sources import files
-from smeltery.sources.table import KeyedTable, Table
+from smeltery.sources.table import PART, PartitionedTable, RunTable, Table, key_range
+
+Record = TypeVar("Record")
 
 LAYERS = ("bronze", "silver", "gold", "logs", "control")
 
@@ -20,34 +26,46 @@ SILVER = "silver/customers"
 BAD_RECORDS = "silver/bad_records"
 CONSTRAINT_FAILURES = "silver/constraint_failures"
 REPAIRED = "silver/repaired_records"
-NET_CHANGES = "silver/customer_changes"
+FEED_WINNERS = "silver/customers_feed_winners"
+NET_CHANGES = "silver/customers_changes"
 HISTORY = "silver/customer_history"
-HISTORY_FEED = "silver/history_feed"
+HISTORY_STATES = "silver/customer_states"
 PUBLISHED_LOADS = "silver/published_loads"
 HELD_LOADS = "silver/held_loads"
-EVENTS = "silver/usage_events"
+EVENTS = "silver/distinct_events"
 LATE_EVENTS = "silver/late_events"
 SESSIONS = "silver/usage_sessions"
 
 GOLD = "gold/customers_summary"
-MOVEMENTS = "gold/customer_movements"
+MOVEMENTS = "logs/customers_movements"
 ACTIVITY_SKETCHES = "gold/activity_sketches"
 DAILY_USAGE = "gold/daily_usage"
 ROLLING_USAGE = "gold/rolling_usage"
+PURGED_USAGE = "gold/purged_usage"
 
 VIOLATIONS = "logs/dq_violations"
 LOAD_VERDICTS = "logs/load_verdicts"
 FEED_QUALITY = "logs/feed_quality"
 
-SILVER_PROGRESS = "control/silver_progress"
-
-# The tables that are changed row by row, with the columns that identify a row.
-TABLE_KEYS = {
-    SILVER: ["id"],
-    HISTORY: ["id", "valid_from"],
-    SESSIONS: ["customer_id", "first_at"],
-    FEED_QUALITY: ["window_start"],
+SILVER_PROGRESS = "control/customers_silver_progress"
+SESSION_PROGRESS = "control/session_progress"
+PURGED_EVENT_IDS = "control/purged_event_ids"
+CHECKPOINTS = "control/checkpoints"
+
+# The tables that are changed row by row, with the key by whose ranges they are partitioned.
+_RANGED = {
+    SILVER: "id",
+    FEED_WINNERS: "id",
+    HISTORY: "id",
+    HISTORY_STATES: "id",
+    SESSIONS: "customer_id",
 }
+_DAILY = (PUBLISHED_LOADS, HELD_LOADS)
+# Totals that are stored together with the number of the last run that they include.
+_RUNNING_TOTALS = (DAILY_USAGE, ROLLING_USAGE, PURGED_USAGE)
+_REPLACED_WHOLE = (CONSTRAINT_FAILURES, LOAD_VERDICTS, FEED_QUALITY)
+
+_RECORD_TYPES = {int: LongType(), bool: BooleanType(), str: StringType()}
 
 
 def bronze_of(source_name: str) -> str:
@@ -74,38 +92,87 @@ def audit_log_of(source_name: str) -> str:
 class Lake:
     """The tables below one root, named ``<layer>/<table>``.
 
-    The root is any URI that Spark can write to. A bare ``s3a://`` gives each layer a bucket.
+    The root is any URI that Spark can write to. A bare ``s3a://`` gives each layer a bucket. The
+    format and its ``options`` are handed to Spark. ``inherited`` names tables whose first rows are
+    read-only files elsewhere, so that jobs can be tried on exported tables without copying them.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    inherited: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> Table:
-        uri = files.child(self.root, name)
-        if name in TABLE_KEYS:
-            return KeyedTable(self.spark, uri, TABLE_KEYS[name], self.file_format)
-        return Table(self.spark, uri, self.file_format)
+        place = self._place(name)
+        if name in _RANGED:
+            return self.ranged(name, _RANGED[name])
+        if name in _DAILY:
+            day = F.coalesce(F.col("load_date").cast("string"), F.lit("0"))
+            return PartitionedTable(*place, day)
+        if _is_replaced_whole(name):
+            return Table(*place)
+        if name.startswith("silver/") and files.any_match(self.spark, f"{place[1]}/{PART}=*"):
+            return PartitionedTable(*place)
+        folded_names = Table(*self._place(f"control/{name.replace('/', '_')}_folded_runs"))
+        return RunTable(*place, folded_names, self.inherited.get(name))
+
+    def ranged(self, name: str, key: str) -> PartitionedTable:
+        """A table that is partitioned by ranges of the integer column ``key``."""
+        return PartitionedTable(*self._place(name), key_range(key))
 
     def table_names(self) -> list[str]:
         """The tables that exist, layer by layer."""
         folders = [
-            f"{layer}/{uri.rpartition('/')[2]}"
+            f"{layer}/{name}"
             for layer in LAYERS
-            for uri in files.matching_uris(self.spark, files.child(self.root, f"{layer}/*"))
+            for name in files.visible_names(self.spark, files.child(self.root, layer))
         ]
-        return [name for name in folders if self[name].exists()]
+        names = dict.fromkeys([*self.inherited, *folders])
+        return [name for name in names if name != CHECKPOINTS and self[name].exists()]
+
+    def read_record(self, name: str, kind: type[Record]) -> Record:
+        """The one row of a control table as a dataclass, with its defaults if there is none."""
+        if not self[name].exists():
+            return kind()
+        return kind(*self[name].read_or_empty(_schema_of(kind)).collect()[0])
+
+    def write_record(self, name: str, record: object) -> None:
+        """Make a dataclass the one row of a control table."""
+        self[name].replace(files.literal_rows(self.spark, [astuple(record)], _schema_of(record)))
 
     def checkpoint_uri(self, stream_name: str) -> str:
         """Where a stream that writes to this lake keeps its progress and state."""
-        return files.child(self.root, f"control/checkpoints/{stream_name}")
+        return files.child(self.root, f"{CHECKPOINTS}/{stream_name}")
 
     def register_views(self) -> None:
         """Offer each table to SQL, as it is now, under a name such as ``silver_customers``."""
         for name in self.table_names():
-            self[name].read().createOrReplaceTempView(f"`{name.replace('/', '_')}`")
+            self._register_view(name)
 
     def sql(self, text: str) -> DataFrame:
-        """Run a statement over the views of ``register_views``."""
-        self.register_views()
+        """Run a statement over the views of ``register_views``; only those it names are opened."""
+        for name in self.table_names():
+            if _view_name(name).lower() in text.lower():
+                self._register_view(name)
         return self.spark.sql(text)
+
+    def _register_view(self, name: str) -> None:
+        self[name].read().createOrReplaceTempView(f"`{_view_name(name)}`")
+
+    def _place(self, name: str) -> tuple:
+        return self.spark, files.child(self.root, name), self.file_format, self.options
+
+
+def _is_replaced_whole(name: str) -> bool:
+    if name.startswith("control/"):
+        return name.endswith(("_progress", "_folded_runs"))
+    return name in _REPLACED_WHOLE or (name.startswith("gold/") and name not in _RUNNING_TOTALS)
+
+
+def _schema_of(record: object) -> StructType:
+    return StructType([StructField(f.name, _RECORD_TYPES[f.type]) for f in fields(record)])
+
+
+def _view_name(table_name: str) -> str:
+    return table_name.replace("/", "_")

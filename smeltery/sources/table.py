@@ -1,303 +1,355 @@
-"""Lake tables: folders of ordinary Spark output, with a manifest naming the finished ones.
+"""Lake tables: plain folders of Spark output, which any job can read by their path.
 
-Spark's file writer neither replaces a folder atomically nor checks the schema of an append. So
-every write goes to a folder of its own, and counts only once a new manifest lists it::
-
-    <table>/a/part-*.parquet             the result of a replace
-    <table>/a/batch-00000002/part-*      a later append
-    <table>/a/_manifest-00000002.json    the schema and the finished folders
-    <table>/b/...                        where the next replace goes
-
-A write that fails is therefore never seen, and a running reader survives one replace. A table
-takes one writer at a time.
+There is no log or manifest. A folder holds exactly the table's current rows, because nothing is
+written in place: an append is renamed in as one new partition, a replacement is written beside the
+table and swapped in, and single partitions are changed by Spark's dynamic partition overwrite. So a
+write that fails is never seen. A table takes one writer at a time.
 """
 
-import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+import math
+import re
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from hashlib import sha256
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.errors import TableError
-from smeltery.operators.changes import DELETED
 from smeltery.operators.conform import require_schema, widened_schema
-from smeltery.operators.joins import join_null_safe
-from smeltery.operators.versions import latest_per_key
 from smeltery.sources import files
 
-_OTHER_SIDE = {"a": "b", "b": "a"}
-_PATCH_NO = "_patch_no"
-
+# The columns that a reader by path sees beside the table's own.
+PART = "lake_part"
+BATCH = "lake_batch"
+RUN = "lake_run"
 
-@dataclass(frozen=True)
-class Batch:
-    """One finished write.
+KEYS_PER_RANGE = 2**20
 
-    ``location`` is relative to the table unless the batch was adopted. ``notes`` are the writing
-    job's own, such as how far it had read, and are published together with the rows.
-    """
-
-    version: int
-    name: str
-    location: str
-    rows: int | None = None
-    adopted: bool = False
-    notes: dict = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
-    side: str = "a"
-    schema: StructType = field(default_factory=StructType)
-    batches: tuple[Batch, ...] = ()
-
-    def find(self, name: str | None) -> Batch | None:
-        return next((batch for batch in self.batches if name and batch.name == name), None)
+_UNNAMED, _FOLDED = "run", "all"
 
 
+@dataclass(eq=False)
 class Table:
-    """A table that is appended to or replaced whole.
+    """A table that is only ever replaced whole. Format and options go to Spark as they are."""
 
-    Writes can be given a ``name``. A write whose name the table already lists does nothing,
-    which is what lets a restarted job or a replayed micro-batch repeat its steps safely.
-    """
-
-    def __init__(self, spark: SparkSession, uri: str, file_format: str = "parquet"):
-        self.spark = spark
-        self.uri = uri
-        self.file_format = file_format
-
-    def version(self) -> int:
-        """The number of finished writes so far; 0 while the table does not exist."""
-        return self._manifest().version
+    spark: SparkSession
+    uri: str
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self.version() > 0
-
-    def batches(self) -> tuple[Batch, ...]:
-        """The writes that make up the table, oldest first."""
-        return self._manifest().batches
-
-    def find_batch(self, name: str) -> Batch | None:
-        """The finished write of that name, if there is one."""
-        return self._manifest().find(name)
-
-    def note(self, name: str, default=None):
-        """A note of the table's oldest batch, which after a replace is that replace."""
-        batches = self.batches()
-        return batches[0].notes.get(name, default) if batches else default
+        return bool(self._entries())
 
     def read(self) -> DataFrame:
         """All rows, as of this call."""
-        manifest = self._existing_manifest()
-        return self._load(manifest.batches, manifest.schema)
+        return self.read_stored().drop(PART, RUN)
 
-    def read_or_empty(self, schema: StructType) -> DataFrame:
-        """All rows, or no rows of ``schema`` if the table does not exist yet."""
-        return self.read() if self.exists() else self._load((), schema)
+    def read_stored(self) -> DataFrame:
+        """All rows, with whatever column ``rewrite`` needs to put them back in their place."""
+        self._require_existing()
+        return self._scan([self.uri])
 
-    def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
-        """Only the rows that the given writes added."""
-        return self._load(batches, self._existing_manifest().schema)
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The columns of ``schema``; without rows if the table does not exist yet."""
+        return self._scan([self.uri] if self.exists() else [], schema).drop(PART)
 
     def count(self) -> int:
         """The number of stored rows; 0 while the table does not exist."""
-        counts = [batch.rows for batch in self.batches()]
-        return self.read().count() if None in counts else sum(counts)
+        return self.read_or_empty(StructType()).count()
 
     def stored_bytes(self) -> int:
-        """The size of the files that the table currently consists of."""
-        manifest = self._existing_manifest()
-        adopted = [batch.location for batch in manifest.batches if batch.adopted]
-        folders = [files.child(self.uri, manifest.side), *adopted]
-        return sum(files.stored_bytes(self.spark, folder) for folder in folders)
+        """The size of the table's files."""
+        return files.stored_bytes(self.spark, self.uri) if self._entries() else 0
 
     def declare(self, schema: StructType) -> None:
         """Create the table without rows, or check that the existing one has this schema."""
-        manifest = self._manifest()
-        if manifest.version:
-            require_schema(schema, manifest.schema)
+        if self.exists():
+            require_schema(schema, self.read().schema)
         else:
-            self._publish(_Manifest(1, manifest.side, schema))
+            self.replace(self._scan([], schema))
 
-    def adopt(self, uri: str) -> None:
-        """Start the table from existing files, which are read in place and never changed."""
-        manifest = self._manifest()
-        if manifest.version:
-            raise TableError(f"{self.uri} exists already and cannot adopt {uri}")
-        schema = self.spark.read.format(self.file_format).load(uri).schema
-        batch = Batch(1, "", files.qualified(self.spark, uri), adopted=True)
-        self._publish(_Manifest(1, manifest.side, schema, (batch,)))
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows``, which may come from the table itself, the whole table, and count them."""
+        return self.rewrite(rows)
 
-    def append(
-        self,
-        rows: DataFrame,
-        name: str | None = None,
-        *,
-        allow_new_columns: bool = False,
-        notes: dict | None = None,
-    ) -> Batch:
-        """Add rows, creating the table on first use.
+    def rewrite(self, stored: DataFrame) -> int:
+        """Like ``replace``, for maintenance: the rows have the columns of ``read_stored``."""
+        written = self._write(stored, self._spare())
+        self._publish()
+        return written
 
-        Columns are matched by name. A missing, retyped or extra column raises
-        ``SchemaDriftError`` before anything is written. With ``allow_new_columns`` an extra
-        column widens the table instead, and reads as null in the earlier rows.
-        """
-        manifest = self._manifest()
-        schema = manifest.schema
-        if allow_new_columns or not manifest.version:
-            schema = widened_schema(schema, rows.schema)
-        require_schema(rows.schema, schema)
-        return manifest.find(name) or self._add(manifest, rows, name, schema, notes or {})
+    def copy_to(self, other: "Table") -> None:
+        """Make another table of the same kind, in any format, equal to this one."""
+        other.rewrite(self.read_stored())
+
+    def clear_previous(self) -> None:
+        """Overwrite the earlier content, which a replacement keeps as a spare, with no rows."""
+        self._write(self.spark.range(0, numPartitions=1), self._spare())
+
+    def _spare(self) -> str:
+        parent, _, name = self.uri.rpartition("/")
+        spare = f"{parent}/_previous/{name}"
+        files.finish_exchange(self.spark, spare, self.uri)
+        return spare
+
+    def _publish(self) -> None:
+        files.exchange(self.spark, self._spare(), self.uri)
+
+    def _entries(self) -> list[str]:
+        if not (names := files.visible_names(self.spark, self.uri)):
+            # A crash in the middle of a swap must not make the table look new.
+            self._spare()
+            names = files.visible_names(self.spark, self.uri)
+        return names
+
+    def _partitions(self, column: str) -> list[str]:
+        names = self._entries()
+        if not all(name.startswith(f"{column}=") for name in names):
+            raise TableError(f"{self.uri} holds files of another writer; import them elsewhere")
+        return [name.removeprefix(f"{column}=") for name in names]
+
+    def _require_existing(self) -> None:
+        if not self.exists():
+            raise TableError(f"there is no table at {self.uri}")
 
-    def replace(
-        self, rows: DataFrame, name: str | None = None, *, notes: dict | None = None
-    ) -> Batch:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        manifest = self._manifest()
-        return manifest.find(name) or self._switch(manifest, rows, name, notes or {})
+    def _scan(self, uris: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        if not uris:
+            return files.literal_rows(self.spark, [], schema)
+        reader = self.spark.read.format(self.file_format).options(**self.options)
+        return reader.load(list(uris), schema=schema)
 
-    def rewrite(self, rows: DataFrame) -> Batch:
-        """Replace the table for maintenance, with one batch that stands in for all earlier ones.
+    def _write(self, rows: DataFrame, uri: str, **options: str) -> int:
+        return files.write_counted(rows, uri, self.file_format, **self.options, **options)
 
-        It has the notes of the first, and the name of the last so that this stays safe to replay.
-        """
-        manifest = self._existing_manifest()
-        earlier = manifest.batches or [Batch(0, "", "")]
-        return self._switch(manifest, rows, earlier[-1].name, earlier[0].notes)
 
-    def clear_previous(self) -> None:
-        """Empty the copy that the last replace left behind for running readers."""
-        manifest = self._existing_manifest()
-        self._write(self._load((), manifest.schema), _OTHER_SIDE[manifest.side])
+@dataclass(eq=False)
+class PartitionedTable(Table):
+    """A table in which single partitions can be read and overwritten.
 
-    def _add(
-        self,
-        manifest: _Manifest,
-        rows: DataFrame,
-        name: str | None,
-        schema: StructType,
-        notes: dict,
-    ) -> Batch:
-        version = manifest.version + 1
-        location = f"{manifest.side}/batch-{version:08d}"
-        batch = Batch(version, name or "", location, self._write(rows, location), notes=notes)
-        self._publish(_Manifest(version, manifest.side, schema, (*manifest.batches, batch)))
-        return batch
-
-    def _switch(self, manifest: _Manifest, rows: DataFrame, name: str | None, notes: dict) -> Batch:
-        side = _OTHER_SIDE[manifest.side] if manifest.version else manifest.side
-        batch = Batch(manifest.version + 1, name or "", side, self._write(rows, side), notes=notes)
-        self._publish(_Manifest(batch.version, side, rows.schema, (batch,)))
-        return batch
-
-    def _write(self, rows: DataFrame, location: str) -> int:
-        return files.write_counted(rows, files.child(self.uri, location), self.file_format)
-
-    def _load(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
-        def scan(uris: list[str]) -> DataFrame:
-            return self.spark.read.schema(schema).format(self.file_format).load(uris)
-
-        own = [files.child(self.uri, batch.location) for batch in batches if not batch.adopted]
-        adopted = [batch.location for batch in batches if batch.adopted]
-        # Adopted files may lie in partition folders, which cannot share a scan with plain ones.
-        return scan(own).unionByName(scan(adopted)) if own and adopted else scan(own + adopted)
-
-    def _publish(self, manifest: _Manifest) -> None:
-        content = {
-            "version": manifest.version,
-            "side": manifest.side,
-            "schema": manifest.schema.jsonValue(),
-            "batches": [asdict(batch) for batch in manifest.batches],
-        }
-        uri = files.child(self.uri, f"{manifest.side}/_manifest-{manifest.version:08d}.json")
-        files.create_text(self.spark, uri, json.dumps(content))
-
-    def _manifest(self) -> _Manifest:
-        patterns = [files.child(self.uri, f"{side}/_manifest-*.json") for side in _OTHER_SIDE]
-        found = [uri for p in patterns if (uri := files.last_matching_uri(self.spark, p))]
-        if not found:
-            if files.last_matching_uri(self.spark, files.child(self.uri, f"*.{self.file_format}")):
-                raise TableError(f"{self.uri} holds files of another writer; adopt them elsewhere")
-            return _Manifest()
-        newest = max(found, key=lambda uri: uri.rpartition("/")[2])
-        content = json.loads(files.read_text(self.spark, newest))
-        batches = tuple(Batch(**batch) for batch in content["batches"])
-        schema = StructType.fromJson(content["schema"])
-        return _Manifest(content["version"], content["side"], schema, batches)
-
-    def _existing_manifest(self) -> _Manifest:
-        manifest = self._manifest()
-        if not manifest.version:
-            raise TableError(f"there is no table at {self.uri}")
-        return manifest
+    ``partition`` gives each row's partition as text of letters, digits and hyphens.
+    """
+
+    partition: Column | None = None
+
+    def read_stored(self) -> DataFrame:
+        return self._scan([self.uri], self.schema().add(PART, "string"))
 
+    def schema(self) -> StructType:
+        """The table's own columns, found without listing all its files."""
+        self._require_existing()
+        return self._scan([self._folder(self._partitions(PART)[0])]).schema
 
-class KeyedTable(Table):
-    """A table with one row per key, in which single rows can be changed cheaply.
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        return {part for (part,) in rows.select(self.partition).distinct().collect()}
 
-    Changes are stored as patches beside the table and joined in by readers, so a small change
-    does not rewrite a large table. Patches are folded in once they outgrow the rows they apply
-    to or become too many.
+    def read_parts(self, parts: Collection[str], schema: StructType) -> DataFrame:
+        """The columns of ``schema`` from some partitions. The others are not even listed."""
+        stored = [self._folder(part) for part in self._partitions(PART) if part in parts]
+        return self._scan(stored, schema)
+
+    def replace(self, rows: DataFrame) -> int:
+        return self.rewrite(rows.withColumn(PART, self.partition))
+
+    def rewrite(self, stored: DataFrame) -> int:
+        spare = self._spare()
+        if not (written := self._write(stored.hint("rebalance", PART), spare, partitionBy=PART)):
+            self._write(self._scan([], stored.drop(PART).schema), files.child(spare, f"{PART}=0"))
+        self._publish()
+        return written
+
+    def overwrite(self, rows: DataFrame, parts: Collection[str]) -> int:
+        """Make ``rows`` the content of these ``parts``, and count them. Others are not touched."""
+        if not (stored := self._partitions(PART)):
+            return self.replace(rows)
+        if not parts:
+            return 0
+        filled = Observation()
+        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART)
+        placed = placed.observe(filled, F.collect_set(PART).alias("parts"))
+        written = self._write(placed, self.uri, partitionBy=PART, partitionOverwriteMode="dynamic")
+        for part in set(stored).intersection(parts).difference(filled.get["parts"]):
+            self._write(self._scan([], rows.schema), self._folder(part))
+        return written
+
+    def _folder(self, part: str) -> str:
+        return files.child(self.uri, f"{PART}={part}")
+
+
+def key_range(key: str) -> Column:
+    """The partition of a serial integer key. Null keys lie with those around zero."""
+    return F.expr(f"coalesce(`{key}` div {KEYS_PER_RANGE}, 0)").cast("string")
+
+
+class Run(NamedTuple):
+    """One append to a table. ``rows`` is known only to the append itself."""
+
+    number: int
+    name: str
+    rows: int | None = None
+
+
+@dataclass(eq=False)
+class RunTable(Table):
+    """A table that grows by numbered runs, each a partition until a rewrite folds them into one.
+
+    Every row keeps the number of its run for good. The names of folded runs are kept in the control
+    table ``folded_names``. Files of another writer can be ``inherited`` as run 0: they are read in
+    place until the first rewrite, and never changed.
     """
 
-    max_patches = 64
+    folded_names: Table | None = None
+    inherited: str | None = None
 
-    def __init__(
-        self, spark: SparkSession, uri: str, keys: Sequence[str], file_format: str = "parquet"
-    ):
-        super().__init__(spark, uri, file_format)
-        self.keys = list(keys)
+    def exists(self) -> bool:
+        return bool(self.runs() or self.inherited)
 
-    def read(self) -> DataFrame:
-        """All rows with their patches applied, as of this call."""
-        manifest = self._existing_manifest()
-        settled, patches = _split_patches(manifest.batches)
-        rows = self._load(settled, manifest.schema)
-        if not patches:
-            return rows
-        schema = StructType(list(manifest.schema)).add(DELETED, "boolean").add(_PATCH_NO, "long")
-        changes = self._load(patches, schema)
-        untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        if len(patches) > 1:
-            changes = latest_per_key(changes, self.keys, [_PATCH_NO])
-        return untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED, _PATCH_NO))
+    def runs(self) -> list[Run]:
+        """The partitions, oldest first. A folded one has the number of its last run."""
+        labels = (label.partition("-") for label in self._partitions(BATCH))
+        return sorted(Run(int(number), name) for number, _, name in labels)
 
-    def count(self) -> int:
-        """The number of rows once patches are applied; 0 while the table does not exist."""
-        _, patches = _split_patches(self.batches())
-        return self.read().count() if patches else super().count()
-
-    def patch(self, changes: DataFrame, name: str | None = None) -> Batch:
-        """Insert or replace one row per key; rows whose ``DELETED`` is true remove theirs."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        manifest = self._manifest()
-        if manifest.version:
-            require_schema(changes.drop(DELETED).schema, manifest.schema)
-        if not manifest.batches:
-            return self.replace(changes.where(~F.col(DELETED)).drop(DELETED), name)
-        if finished := manifest.find(name):
-            return finished
-        numbered = changes.withColumn(_PATCH_NO, F.lit(manifest.version).cast("long"))
-        batch = self._add(manifest, numbered, name, manifest.schema, {"patch": True})
-        if self._is_due_to_fold((*manifest.batches, batch)):
-            self.rewrite(self.read())
-        return batch
-
-    def _is_due_to_fold(self, batches: Sequence[Batch]) -> bool:
-        settled, patches = _split_patches(batches)
-        if len(patches) >= self.max_patches:
-            return True
-        if len(patches) == 1 or any(batch.adopted for batch in settled):
-            return False
-        return sum(batch.rows for batch in patches) > sum(batch.rows for batch in settled)
-
-
-def _split_patches(batches: Sequence[Batch]) -> tuple[list[Batch], list[Batch]]:
-    settled = [batch for batch in batches if not batch.notes.get("patch")]
-    return settled, [batch for batch in batches if batch.notes.get("patch")]
+    def last_run(self) -> int:
+        """The number of the latest run; 0 before the first."""
+        return max((run.number for run in self.runs()), default=0)
+
+    def has_run(self, name: str) -> bool:
+        """Whether an append of that name has ever finished."""
+        return self._number_of(_as_label(name)) is not None
+
+    def schema(self) -> StructType:
+        """The table's own columns. They are only ever added to, so the latest run has them all."""
+        self._require_existing()
+        latest = [self._folder(run) for run in self.runs()[-1:]]
+        return self._scan(latest or [self.inherited]).drop(RUN).schema
+
+    def read_stored(self) -> DataFrame:
+        return self._read_after(-1, self.schema())
+
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        return self._read_after(-1, schema).drop(RUN)
+
+    def read_runs(self, after: int, through: int, with_run: bool = False) -> DataFrame:
+        """The rows that the runs above ``after`` and up to ``through`` added."""
+        rows = self._read_after(after, self.schema(), through)
+        rows = rows.where(F.col(RUN).between(after + 1, through))
+        return rows if with_run else rows.drop(RUN)
+
+    def read_run(self, number: int) -> DataFrame:
+        """The rows that one run added."""
+        return self.read_runs(number - 1, number)
+
+    def stored_bytes(self) -> int:
+        inherited = (files.stored_bytes(self.spark, uri) for uri in self._inherited(self.runs()))
+        return super().stored_bytes() + sum(inherited)
+
+    def append(
+        self,
+        rows: DataFrame,
+        name: str | None = None,
+        *,
+        number: int | None = None,
+        allow_new_columns: bool = False,
+    ) -> Run:
+        """Add rows as the next run, creating the table on first use.
+
+        An append does nothing if the table has had its ``name`` or has reached its ``number``,
+        which lets a restarted job or a replayed micro-batch repeat its steps safely.
+
+        Columns are matched by name. A missing, retyped or extra column raises
+        ``SchemaDriftError`` before anything is written. With ``allow_new_columns`` an extra
+        column widens the table instead, and reads as null in the earlier rows.
+        """
+        schema = self.schema() if self.exists() else rows.schema
+        if allow_new_columns:
+            schema = widened_schema(schema, rows.schema)
+        require_schema(rows.schema, schema)
+        last = self.last_run()
+        run = Run(last + 1 if number is None else number, _as_label(name))
+        done = run.number if run.number <= last and self.exists() else self._number_of(run.name)
+        if done is not None:
+            return Run(done, run.name, self.read_run(done).count())
+
+        with files.TemporaryFolder(self.spark, self.uri, "_incoming") as staging:
+            draft = files.child(staging.uri, "rows")
+            ordered = rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
+            written = self._write(ordered.withColumn(RUN, F.lit(run.number).cast("long")), draft)
+            if self.last_run() != last:
+                raise TableError(f"another writer has appended to {self.uri} meanwhile")
+            files.move(self.spark, draft, self._folder(run))
+        return run._replace(rows=written)
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> int:
+        """Make ``rows`` the whole table, as the state at the run ``number``, and count them."""
+        number = self.last_run() if number is None else number
+        return self._fold(rows.withColumn(RUN, F.lit(number).cast("long")), number, self.runs())
+
+    def rewrite(self, stored: DataFrame) -> int:
+        return self._fold(stored, self.last_run(), self.runs())
+
+    def copy_to(self, other: "RunTable") -> None:
+        other._fold(self.read_stored(), self.last_run(), self.runs())
+
+    def remove_run(self, number: int) -> None:
+        """Take out the rows of one run. Its number and name stay used."""
+        if holder := next((run for run in self.runs() if run.number >= number), None):
+            if holder.name == _FOLDED:
+                self.rewrite(self.read_stored().where(F.col(RUN) != number))
+            elif holder.number == number:
+                self._write(self._scan([], self.schema().add(RUN, "long")), self._folder(holder))
+
+    def _read_after(self, after: int, schema: StructType, through: float = math.inf) -> DataFrame:
+        runs = self.runs()
+        folders = [
+            self._folder(run)
+            for run in runs
+            if run.number > after and (run.number <= through or run.name == _FOLDED)
+        ]
+        rows = self._scan(folders, StructType(list(schema)).add(RUN, "long"))
+        if after < 0 and (inherited := self._inherited(runs)):
+            return self._scan(inherited, schema).withColumn(RUN, F.lit(0)).unionByName(rows)
+        return rows
+
+    def _inherited(self, runs: Sequence[Run]) -> list[str]:
+        is_folded = any(run.name == _FOLDED for run in runs)
+        return [self.inherited] if self.inherited and not is_folded else []
+
+    def _number_of(self, name: str) -> int | None:
+        if name == _UNNAMED:
+            return None
+        numbers = [run.number for run in self.runs() if run.name == name]
+        if not numbers and self.folded_names.exists():
+            found = self.folded_names.read().where(F.col("name") == name)
+            numbers = [row.number for row in found.collect()]
+        return min(numbers, default=None)
+
+    def _fold(self, stored: DataFrame, number: int, runs: Sequence[Run]) -> int:
+        if named := [run[:2] for run in runs if run.name not in (_UNNAMED, _FOLDED)]:
+            names = self.spark.createDataFrame(named, "number long, name string").coalesce(1)
+            known = self.folded_names.read_or_empty(names.schema)
+            self.folded_names.replace(known.union(names).distinct())
+        spare, label = self._spare(), _label(Run(number, _FOLDED))
+        written = self._write(stored.withColumn(BATCH, F.lit(label)), spare, partitionBy=BATCH)
+        if not written:
+            self._write(self._scan([], stored.schema), files.child(spare, f"{BATCH}={label}"))
+        self._publish()
+        return written
+
+    def _folder(self, run: Run) -> str:
+        return files.child(self.uri, f"{BATCH}={_label(run)}")
+
+
+def _label(run: Run) -> str:
+    return f"{run.number:08d}-{run.name}"
+
+
+def _as_label(name: str | None) -> str:
+    """A run's name in a form that is safe in a folder name."""
+    if not name:
+        return _UNNAMED
+    is_safe = re.fullmatch(r"[a-z0-9_-]{1,80}", name) and name not in (_UNNAMED, _FOLDED)
+    return name if is_safe else sha256(name.encode()).hexdigest()

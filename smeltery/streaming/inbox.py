@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 
 from smeltery.session import overridden_settings
 from smeltery.sources import files
-from smeltery.sources.scratch import scratch_folder
-from smeltery.sources.table import Table
 
 # Takes a micro-batch and a name that is the same whenever that micro-batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
@@ -33,6 +31,10 @@ class Inbox:
 
     Without an ``interval``, such as '1 minute', a job drains the folder and stops. The number of
     ``state_partitions`` is fixed by a job's first run; the default is the session's for shuffles.
+
+    A job remembers the name of each file that it has taken for ``max_file_age``, counted back from
+    the newest file, and ignores files older than that. The default loses none, however old. For an
+    inbox that is never emptied, give the longest time that a file may take to arrive, like '30d'.
     """
 
     uri: str
@@ -40,14 +42,14 @@ class Inbox:
     files_per_batch: int | None = None
     interval: str | None = None
     state_partitions: int | None = None
+    max_file_age: str = "36500d"
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of the files in and below the folder, as a stream with a declared schema."""
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # By default a file that is moved in is ignored if it was written over a week ago.
-        return reader.option("maxFileAge", "36500d").format(self.file_format).load(self.uri)
+        return reader.load(self.uri, self.file_format, maxFileAge=self.max_file_age)
 
     def start(
         self, stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append"
@@ -68,37 +70,9 @@ class Inbox:
             return writer.trigger(**trigger).foreachBatch(handle_named).start()
 
 
-def written_once(table: Table, write: BatchHandler) -> BatchHandler:
-    """A handler for one named write per micro-batch, such as ``table.append``."""
-
-    def write_unless_replayed(batch: DataFrame, name: str) -> None:
-        if table.find_batch(name):
-            # A replayed batch must still be consumed, or the stream's state would not advance.
-            batch.count()
-        else:
-            write(batch, name)
-
-    return write_unless_replayed
-
-
-def staged(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
-    """Give ``handle`` a stored copy of each micro-batch of a stateful stream.
-
-    Every use of the batch itself would run the stateful operators again, and without adaptive
-    execution. The copy is an ordinary frame of ``spark``, with a size that the planner knows.
-    """
-    folder = scratch_folder(spark, "batch")
-
-    def handle_copy(batch: DataFrame, name: str) -> None:
-        batch.write.mode("overwrite").parquet(folder)
-        handle(spark.read.schema(batch.schema).parquet(folder), name)
-
-    return handle_copy
-
-
 def _stream_identity(spark: SparkSession, checkpoint: str) -> str:
     """A name that lives and dies with a checkpoint, because a new one numbers its batches anew."""
     uri = files.child(checkpoint, "identity")
-    if not files.last_matching_uri(spark, uri):
+    if not files.any_match(spark, uri):
         files.create_text(spark, uri, uuid4().hex)
     return files.read_text(spark, uri)

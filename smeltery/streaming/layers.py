@@ -1,6 +1,8 @@
-"""The customer layers, kept current from streams. No row is dropped for being late."""
+"""The customer layers, kept current from streams. No row is dropped for being late.
 
-from collections.abc import Sequence
+What these jobs remember about customers is in lake tables and not in checkpoints, so an erasure
+reaches it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from smeltery import customers
-from smeltery.jobs import silver
-from smeltery.jobs.refresh import propagate
-from smeltery.operators.quality import Rule
+from smeltery.jobs.history import merge_feed_into_history
+from smeltery.jobs.refresh import catch_up
+from smeltery.jobs.silver import apply_changes
+from smeltery.refinement import Refinement
 from smeltery.sources.lake import CHANGE_FEED, FEED_QUALITY, SILVER, Lake
-from smeltery.streaming.inbox import Inbox, staged, written_once
+from smeltery.streaming.inbox import Inbox
 
 _NULL_COUNTS = {"null_names": "name", "null_emails": "email", "null_countries": "country"}
 
@@ -23,44 +26,57 @@ def ingest_files(
     table: str = CHANGE_FEED,
     schema: StructType = customers.CHANGE_SCHEMA,
 ) -> StreamingQuery:
-    """Append every row of every arriving file to a bronze table, unchanged and exactly once."""
-    bronze, rows = lake[table], inbox.read(lake.spark, schema)
-    bronze.declare(schema)
+    """Append every row of every arriving file to a bronze table, unchanged and exactly once.
+
+    Each micro-batch is one run of the table. Spark's file sink would do as much, but its log would
+    keep the table from ever being compacted or purged.
+    """
     checkpoint = lake.checkpoint_uri(f"ingest_{table.replace('/', '_')}")
-    return inbox.start(rows, checkpoint, written_once(bronze, bronze.append))
+    return inbox.start(inbox.read(lake.spark, schema), checkpoint, lake[table].append)
 
 
 def keep_silver_current(lake: Lake, inbox: Inbox) -> StreamingQuery:
-    """Apply a stream of inserts, updates and deletes that come late, twice or out of order.
+    """Apply a stream of inserts, updates and deletes that come late, twice or out of order."""
+    if not lake[SILVER].exists():
+        lake[SILVER].declare(customers.CUSTOMER_SCHEMA)
+    feed = inbox.read(lake.spark, customers.change_schema(lake[SILVER].schema()))
+
+    def merge(batch: DataFrame, _name: str) -> None:
+        apply_changes(lake, batch)
+
+    return inbox.start(feed, lake.checkpoint_uri("silver"), merge)
 
-    The stream's state holds the winning change of each id, deletes included, so an old change
-    cannot bring a deleted customer back. Each batch writes only the rows that it changes.
-    """
-    lake[SILVER].declare(customers.CUSTOMER_SCHEMA)
-    winners = customers.winning_changes(inbox.read(lake.spark, customers.CHANGE_SCHEMA))
+
+def keep_history_current(lake: Lake, inbox: Inbox) -> StreamingQuery:
+    """Work such a stream into the stored history, whose intervals it may split, join or remove."""
 
     def merge(batch: DataFrame, _name: str) -> None:
-        silver.merge(lake, batch, ["updated_at"])
+        merge_feed_into_history(lake, batch)
 
-    return inbox.start(winners, lake.checkpoint_uri("silver"), staged(lake.spark, merge), "update")
+    feed = inbox.read(lake.spark, customers.CHANGE_SCHEMA)
+    return inbox.start(feed, lake.checkpoint_uri("history"), merge)
 
 
 def keep_layers_current(
-    lake: Lake, inbox: Inbox, rules: Sequence[Rule] = customers.EMAIL_REQUIRED
+    lake: Lake,
+    inbox: Inbox,
+    table: Refinement = customers.CUSTOMERS,
+    schema: StructType = customers.CUSTOMER_SCHEMA,
 ) -> StreamingQuery:
-    """Carry a stream of bronze rows into the quarantine, silver and gold, batch by batch."""
+    """Append arriving rows to bronze, and carry each batch into the quarantine, silver and gold."""
 
     def carry(batch: DataFrame, name: str) -> None:
-        propagate(lake, batch, name, rules)
+        lake[table.bronze].append(batch, name)
+        catch_up(lake, table)
 
-    versions = inbox.read(lake.spark, customers.CUSTOMER_SCHEMA)
-    return inbox.start(versions, lake.checkpoint_uri("layers"), carry)
+    checkpoint = lake.checkpoint_uri(f"layers_{table.name}")
+    return inbox.start(inbox.read(lake.spark, schema), checkpoint, carry)
 
 
 def monitor_feed_quality(lake: Lake, inbox: Inbox, window: str = "1 hour") -> StreamingQuery:
     """Count the delivered inserts and updates, and their missing values, per window of arrival.
 
-    The state is one row per window, and each batch stores only the windows that it touches.
+    State and table have one row per window, so the calendar bounds them.
     """
     counts = (
         inbox.read(lake.spark, customers.CHANGE_SCHEMA)
@@ -71,5 +87,8 @@ def monitor_feed_quality(lake: Lake, inbox: Inbox, window: str = "1 hour") -> St
             *(F.count_if(F.isnull(column)).alias(name) for name, column in _NULL_COUNTS.items()),
         )
     )
-    store = written_once(lake[FEED_QUALITY], lake[FEED_QUALITY].patch)
-    return inbox.start(counts, lake.checkpoint_uri("feed_quality"), store, "update")
+
+    def store(all_windows: DataFrame, _name: str) -> None:
+        lake[FEED_QUALITY].replace(all_windows)
+
+    return inbox.start(counts, lake.checkpoint_uri("feed_quality"), store, "complete")

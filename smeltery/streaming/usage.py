@@ -1,128 +1,60 @@
-"""Usage figures from a stream in which events come at least once, and arbitrarily late.
+"""The stream of usage events, which come at least once and arbitrarily late.
 
-A watermark would drop late events, so there is none. The stream's state is the set of event ids
-seen; totals and sessions live in tables, where a late event can still correct them.
+A watermark would drop late events, so there is none, and the stream's state is the set of event ids
+seen. There is one such stream for a lake. Totals and sessions follow its table of distinct events.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.customers import EVENT_SCHEMA, billed_cents
-from smeltery.functions.time import period_start
-from smeltery.operators.aggregates import add_totals
-from smeltery.operators.sessions import bursts, session_changes
-from smeltery.operators.skew import thin_out_copies
-from smeltery.sources.lake import (
-    DAILY_USAGE,
-    EVENTS,
-    LATE_EVENTS,
-    ROLLING_USAGE,
-    SESSIONS,
-    SILVER,
-    Lake,
-)
-from smeltery.sources.table import Table
-from smeltery.streaming.inbox import BatchHandler, Inbox, staged, written_once
-
-
-def store_distinct_events(lake: Lake, inbox: Inbox) -> StreamingQuery:
-    """Append each event to the silver events table once, whenever its copies arrive."""
-    events = lake[EVENTS]
-    events.declare(EVENT_SCHEMA)
-    return _for_new_events(lake, inbox, "events", written_once(events, events.append))
+from smeltery.customers import EVENT_SCHEMA
+from smeltery.jobs.usage import update_daily_usage, update_rolling_usage, update_sessions
+from smeltery.sources.lake import EVENTS, Lake
+from smeltery.streaming.inbox import Inbox
 
 
-def keep_rolling_usage(
-    lake: Lake, inbox: Inbox, slide: timedelta = timedelta(hours=6), slides_per_window: int = 4
-) -> StreamingQuery:
-    """Keep the events and billed cents per country in overlapping windows, by default of a day.
-
-    Events are summed per customer and slide before they meet silver, and per country before
-    they are copied into their windows.
-    """
-    sums = [F.sum(name).alias(name) for name in ("events", "total_cents")]
-    slides_back = F.explode(F.sequence(F.lit(0), F.lit(slides_per_window - 1)))
-
-    def add(events: DataFrame, name: str) -> None:
-        timed = events.dropna(subset=["occurred_at"]).withColumnRenamed("customer_id", "id")
-        active = timed.select("id").distinct()
-        homes = lake[SILVER].read().select("id", "country").join(active, "id", "left_semi")
-        increments = (
-            timed.groupBy("id", period_start(F.col("occurred_at"), slide).alias("slide"))
-            .agg(*_usage_totals("events", "total_cents"))
-            .join(homes, "id", "left")
-            .groupBy("slide", "country")
-            .agg(*sums)
-            .withColumn("back", slides_back)
-            .select((F.col("slide") - F.col("back") * F.lit(slide)).alias("window_start"), "*")
-            .drop("slide", "back")
-        )
-        _accumulate(lake[ROLLING_USAGE], increments, ["window_start", "country"], name)
-
-    return _for_new_events(lake, inbox, "rolling_usage", staged(lake.spark, add))
-
-
-def keep_daily_usage(
-    lake: Lake, inbox: Inbox, grace: timedelta = timedelta(hours=2)
+def store_distinct_events(
+    lake: Lake, inbox: Inbox, followers: Sequence[Callable[[Lake], None]] = ()
 ) -> StreamingQuery:
-    """Keep daily totals that close ``grace`` after midnight, and divert later events.
-
-    Lateness is judged by an event's own ``arrived_at``, so it does not depend on when the job
-    runs. Late events, and those without a time, go to the late-events table.
-    """
-    closes_at = F.date_add(_usage_date(), 1).cast("timestamp_ntz") + F.lit(grace)
-    is_on_time = (F.col("arrived_at") < closes_at).eqNullSafe(True)
-
-    def route(events: DataFrame, name: str) -> None:
-        lake[LATE_EVENTS].append(events.where(~is_on_time), name)
-        days = events.where(is_on_time).groupBy(_usage_date().alias("usage_date"))
-        increments = days.agg(*_usage_totals("events", "total_cents"))
-        _accumulate(lake[DAILY_USAGE], increments, ["usage_date"], name)
-
-    return _for_new_events(lake, inbox, "daily_usage", staged(lake.spark, route))
-
-
-def daily_usage_with_diverted(lake: Lake) -> DataFrame:
-    """The totals of ``keep_daily_usage``, beside those of the events that each day diverted."""
-    days = lake[LATE_EVENTS].read().groupBy(_usage_date().alias("usage_date"))
-    diverted = days.agg(*_usage_totals("diverted_events", "diverted_cents"))
-    return add_totals(lake[DAILY_USAGE].read(), diverted, ["usage_date"])
-
-
-def keep_sessions(
-    lake: Lake, inbox: Inbox, gap: timedelta = timedelta(minutes=30)
-) -> StreamingQuery:
-    """Keep each customer's sessions, which end after more than ``gap`` without an event.
+    """Append each event to the events table once, and run the ``followers`` after each batch."""
+    events = lake[EVENTS]
 
-    A late event extends the session that it falls in, or joins two into one.
-    """
-    measures = {"events": F.lit(1), "total_cents": billed_cents()}
+    def follow() -> None:
+        for follower in followers:
+            follower(lake)
 
-    def extend(events: DataFrame, name: str) -> None:
-        sessions = lake[SESSIONS]
-        new = bursts(events, "customer_id", "occurred_at", gap, measures)
-        stored = sessions.read_or_empty(new.schema)
-        sessions.patch(session_changes(stored, new, "customer_id", gap), name)
+    def store(batch: DataFrame, name: str) -> None:
+        if events.has_run(name):
+            # A replayed batch must still be consumed, or the stream's state would not advance.
+            batch.count()
+        else:
+            events.append(batch, name)
+        follow()
 
-    return _for_new_events(lake, inbox, "sessions", staged(lake.spark, extend))
+    if events.exists():
+        follow()
+    distinct = inbox.read(lake.spark, EVENT_SCHEMA).dropDuplicates(["event_id"])
+    return inbox.start(distinct, lake.checkpoint_uri("events"), store)
 
 
-def _for_new_events(lake: Lake, inbox: Inbox, job: str, handle: BatchHandler) -> StreamingQuery:
-    deliveries = thin_out_copies(inbox.read(lake.spark, EVENT_SCHEMA), "event_id")
-    return inbox.start(deliveries.dropDuplicates(["event_id"]), lake.checkpoint_uri(job), handle)
+def keep_rolling_usage(lake: Lake, inbox: Inbox) -> StreamingQuery:
+    """The event stream, followed by the usage per country in overlapping windows."""
+    return store_distinct_events(lake, inbox, [update_rolling_usage])
 
 
-def _usage_date() -> Column:
-    return F.col("occurred_at").cast("date")
+def keep_daily_usage(lake: Lake, inbox: Inbox) -> StreamingQuery:
+    """The event stream, followed by the daily totals and the table of late events."""
+    return store_distinct_events(lake, inbox, [update_daily_usage])
 
 
-def _usage_totals(count_name: str, cents_name: str) -> list[Column]:
-    return [F.count("*").alias(count_name), F.sum(billed_cents()).alias(cents_name)]
+def keep_sessions(lake: Lake, inbox: Inbox) -> StreamingQuery:
+    """The event stream, followed by the sessions."""
+    return store_distinct_events(lake, inbox, [update_sessions])
 
 
-def _accumulate(totals: Table, increments: DataFrame, keys: Sequence[str], name: str) -> None:
-    totals.replace(add_totals(totals.read_or_empty(increments.schema), increments, keys), name)
+def keep_all_usage(lake: Lake, inbox: Inbox) -> StreamingQuery:
+    """The event stream, followed by all three."""
+    followers = [update_rolling_usage, update_daily_usage, update_sessions]
+    return store_distinct_events(lake, inbox, followers)

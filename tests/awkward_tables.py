@@ -26,8 +26,10 @@ SCHEMAS = {
     "match_reviews": "pair_id long, id_a long, id_b long, same_person boolean",
     "countries": "country string, country_name string, region_name string",
     "customer": "c_custkey long, c_nationkey int",
-    "orders": "o_orderkey long, o_totalprice double",
-    "lineitem": "l_orderkey long, l_quantity double",
+    "orders": """o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice double,
+        o_orderdate timestamp_ntz""",
+    "lineitem": """l_orderkey long, l_linenumber int, l_partkey long, l_returnflag string,
+        l_extendedprice double, l_shipdate timestamp_ntz""",
     "events": "event_id long, props string",
     "embeddings": "vec_id long, embedding array<float>",
 }
@@ -160,8 +162,14 @@ def build(seed: int) -> dict[str, list[tuple]]:
         ],
         "countries": [("DE", "D-land", "West"), ("NA", "N-land", None), ("FR", "F-land", "West")],
         "customer": [(-1, 1), (0, None), (5, 3)],
-        "orders": [(-7, 1.5)],
-        "lineitem": [(0, 1.0), (3, None), (3, None), (3, 2.0)],
+        "orders": [(-7, 1, "O", 1.5, at(1))],
+        "lineitem": [
+            (0, 1, 1, "A", 1.0, at(1)),
+            (3, None, None, None, None, None),
+            (3, None, None, None, None, None),
+            (3, 2, 1, "R", 2.0, at(1)),
+            (3, 2, None, "N", 2.5, at(1)),
+        ],
         "events": [(1, "{}"), (1, "{}"), (2**40, None)],
         "embeddings": [(0, [0.5, None]), (1, None), (2, [])],
     }

@@ -20,6 +20,23 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tables are tiny, so the time goes into compiling code and into Hadoop's local file system,
+# which starts a process for every file and folder that it makes. These settings cut both.
+_LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
@@ -33,6 +50,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
+            **_LOW_OVERHEAD,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -46,12 +64,12 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +85,9 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
 def any_tables(request):
     return request.getfixturevalue(request.param)
+
+
+def _data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -9,11 +9,13 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltery.sources import files
+from smeltery.sources.jdbc import Database
+from smeltery.sources.table import Table
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
@@ -37,7 +39,12 @@ def frame(rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floats rounded."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
+    return Counter(tuple(_rounded(v) if isinstance(v, float) else v for v in row) for row in rows)
+
+
+def _rounded(value: float) -> float:
+    """To nine decimals, or to cents for large sums, which a double cannot hold more finely."""
+    return round(value, 9 if abs(value) < 1e6 else 2)
 
 
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
@@ -73,19 +80,37 @@ class Outage(OSError):
 
 @contextmanager
 def outage(uri_ending: str, times: int = 1) -> Iterator[None]:
-    """Fail the next writes to a table after their files are written and before they count."""
-    create_text = files.create_text
-    failures = iter(range(times))
+    """Fail the next writes to a table, as late as possible before they would count."""
+    write, failures = Table._write, iter(range(times))
 
-    def create_or_fail(spark, uri, text):
-        is_write = f"{uri_ending}/" in uri and '"rows"' in text
-        if is_write and next(failures, None) is not None:
-            raise Outage(uri)
-        create_text(spark, uri, text)
+    def write_or_fail(table, rows, uri, **options):
+        if not table.uri.endswith(uri_ending) or next(failures, None) is None:
+            return write(table, rows, uri, **options)
+        if "/_incoming" in uri or "/_previous/" in uri:
+            write(table, rows, uri, **options)
+        raise Outage(uri)
 
-    with mock.patch.object(files, "create_text", create_or_fail):
+    with mock.patch.object(Table, "_write", write_or_fail):
         yield
 
 
+def in_memory_database(spark: SparkSession) -> Database:
+    """The Derby that ships with Spark, inside this process and without a log file."""
+    quiet = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty(*quiet)
+    url, driver = "jdbc:derby:memory:tests;create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    return Database(spark, url, driver)
+
+
+def files_holding(text: str, root: str) -> list[Path]:
+    """The files of any kind below ``root`` that have ``text`` in their bytes or in their rows."""
+
+    def holds(path: Path) -> bool:
+        rows = pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else []
+        return text in str(rows) or text.encode() in path.read_bytes()
+
+    return [path for path in file_listing(root) if path.is_file() and holds(path)]
+
+
 def file_listing(root: str) -> list[Path]:
     return sorted(Path(root).rglob("*"))

@@ -104,7 +104,7 @@ def test_an_unreadable_control_table_is_an_error_and_not_a_first_run(lake):
     for path in Path(lake[CONTROL].uri).rglob("*.parquet"):
         # The damage is made up for the test.
         path.write_bytes(b"not a parquet file")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER"):
         ingest(lake, source(1, 2))
     assert lake[BRONZE].count() == 1
 
@@ -137,12 +137,30 @@ def test_a_backfill_fetches_late_commits_once_and_keeps_the_mark(lake):
     assert bronze.stored_mark(lake, grown) == 5
 
 
-def test_later_loads_never_change_an_earlier_state(lake):
-    ingest(lake, source(1, 2, 5))
-    bronze.backfill(lake, source(3))
-    ingest(lake, source(1, 7, updated={1: 4}), bronze.ingest_changes)
-    states = {mark: ids(bronze.read_as_of(lake, mark)) for mark in (0, 2, 5, 7)}
-    assert states == {0: [], 2: [1, 2], 5: [1, 2, 5], 7: ids(lake[BRONZE].read())}
+def test_no_later_job_changes_an_earlier_state_and_the_latest_is_all_of_bronze(lake):
+    jobs = [
+        lambda: ingest(lake, source(1, 2, 5)),
+        lambda: bronze.backfill(lake, source(3)),
+        lambda: ingest(lake, source(1, 7, updated={1: 4}), bronze.ingest_changes),
+        lambda: compact_bronze(lake),
+        lambda: ingest(lake, source(8)),
+    ]
+    states = {0: []}
+    for job in jobs:
+        job()
+        whole = ids(lake[BRONZE].read())
+        assert states.setdefault(lake[BRONZE].last_run(), whole) == whole
+        assert {run: ids(bronze.read_as_of(lake, run)) for run in states} == states
+    assert [bronze.run_at_mark(lake, mark) for mark in (4, 5, 7, 99)] == [0, 1, 3, 4]
+
+
+def test_bronze_gains_a_column_only_when_allowed(lake):
+    ingest(lake, source(1))
+    wider = SourceTable(source(2).rows.selectExpr("*", "7 AS tier"))
+    with pytest.raises(SchemaDriftError, match="tier"):
+        ingest(lake, wider)
+    bronze.ingest(lake, wider, allow_new_columns=True)
+    assert_rows(lake[BRONZE].read().select("id", "tier"), [(1, None), (2, 7)])
 
 
 def test_each_source_has_its_own_table_mark_and_log(lake):

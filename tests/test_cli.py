@@ -1,5 +1,6 @@
 """The command line and the session around it."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -11,14 +12,13 @@ from smeltery.errors import PermanentError
 from smeltery.plans.ingest import REFRESHED_GOLD_SQL
 from smeltery.plans.steps import CUSTOMERS_BY_COUNTRY_SQL
 from smeltery.session import storage_settings
-from smeltery.sources.jdbc import trial_database
-from smeltery.sources.lake import BRONZE, CHANGE_FEED, GOLD, SILVER, control_of
+from smeltery.sources.lake import BRONZE, CHANGE_FEED, GOLD, SILVER, USAGE, control_of
 from smeltery.sources.scratch import scratch_folder
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, in_memory_database
 
 
-def test_an_existing_lake_is_adopted_and_refreshed(lake, small_tables, capsys):
-    main(["adopt", lake.root, BRONZE, f"{small_tables}/bronze_customers.parquet"])
+def test_an_existing_lake_is_imported_and_refreshed(lake, small_tables, capsys):
+    main(["import", lake.root, BRONZE, f"{small_tables}/bronze_customers.parquet"])
     main(["import", lake.root, control_of("customers"), f"{small_tables}/ingest_control.parquet"])
     main(["refresh", lake.root, f"{small_tables}/source_customers.parquet"])
     assert_matches_sql(lake[GOLD].read(), REFRESHED_GOLD_SQL, small_tables)
@@ -49,16 +49,36 @@ def test_every_lake_command_runs(lake, small_tables, tmp_path):
         ["stream", "ingest", str(tmp_path / "inbox")],
         ["compact"],
         ["compact-files", SILVER],
+        ["import", USAGE, f"{small_tables}/usage_events.parquet"],
+        ["purge-usage", "--date", "2025-07-01"],
         ["erase", feed],
+        ["migrate", str(tmp_path / "moved"), "--format", "orc"],
     ]:
         main([command, lake.root, *arguments])
     assert lake[CHANGE_FEED].count() > 0
     assert lake[GOLD].read().groupBy().sum().first()[0] == lake[SILVER].count()
 
 
+def test_another_table_is_refined_as_a_file_says_and_can_be_withdrawn(lake, small_tables, tmp_path):
+    orders = {
+        "name": "orders",
+        "keys": ["o_orderkey"],
+        "order_by": ["o_orderdate"],
+        "rules": {"free": "o_totalprice <= 0"},
+        "groups": ["o_orderstatus"],
+    }
+    (tmp_path / "orders.json").write_text(json.dumps(orders))
+    refinement = ["--refinement", str(tmp_path / "orders.json")]
+    main(["refresh", lake.root, f"{small_tables}/orders.parquet", *refinement])
+    sql = "SELECT o_orderstatus, count(*) AS row_count FROM orders WHERE o_orderkey > 0 GROUP BY 1"
+    assert_matches_sql(lake["gold/orders_summary"].read(), sql, small_tables)
+    main(["withdraw", lake.root, *refinement])
+    assert lake["gold/orders_summary"].count() == 0 and not lake[SILVER].exists()
+
+
 def test_a_database_is_named_by_the_environment(spark, lake, monkeypatch):
     monkeypatch.delenv("JDBC_URL", raising=False)
-    database, table = trial_database(spark), f"t{uuid4().hex}"
+    database, table = in_memory_database(spark), f"t{uuid4().hex}"
     with pytest.raises(PermanentError, match="JDBC_URL"):
         main(["seed", table])
     monkeypatch.setenv("JDBC_URL", database.url)

@@ -92,6 +92,8 @@ def test_a_failed_layer_is_tried_once_more_and_then_stops_the_refresh(lake):
         refresh(lake, newcomers(), retry=patient)
     counts = {"bronze": 9, "ingest_logs": 1, "bad_records": 3, "silver": 5, "gold": 4}
     assert_rows(row_counts(lake), counts.items())
+    # One entry for each refresh, however many attempts it took.
+    assert_rows(lake[VIOLATIONS].read(), [("null_email", 3)] * 2)
 
 
 @pytest.mark.parametrize("broken", [BAD_RECORDS, NET_CHANGES, SILVER, GOLD, tables.SILVER_PROGRESS])
@@ -101,7 +103,7 @@ def test_an_interrupted_incremental_refresh_ends_as_a_full_one_does(lake, broken
     with outage(broken), pytest.raises(LayerError):
         refresh_incrementally(lake, newcomers(), retry=NO_RETRY)
     refresh_incrementally(lake, newcomers())
-    assert_rows(lake[VIOLATIONS].read().select("count"), [(2,), (1,), (1,)])
+    assert_rows(lake[VIOLATIONS].read().select("count"), [(2,), (2,)])
     incremental = [bag(lake[name].read()) for name in (BAD_RECORDS, SILVER, GOLD)]
     refresh(lake, newcomers())
     assert incremental == [bag(lake[name].read()) for name in (BAD_RECORDS, SILVER, GOLD)]
@@ -174,7 +176,8 @@ def test_a_late_change_splits_an_interval_at_a_version_that_repeated_its_values(
     expected = [("DE", at(1), at(3)), ("FR", at(3), at(5)), ("DE", at(5), at(8))]
     intervals = ["country", "valid_from", "valid_to"]
     assert_rows(lake[tables.HISTORY].read().select(intervals), expected)
-    assert history.merge_feed_into_history(lake, feed(("U", 1, "FR", 3))) == 0
+    history.merge_feed_into_history(lake, feed(("U", 1, "FR", 3)))
+    assert_rows(lake[tables.HISTORY].read().select(intervals), expected)
     history.rebuild_history(lake)
     assert_rows(lake[tables.HISTORY].read().select(intervals), expected)
 
@@ -225,7 +228,7 @@ def test_erasure_leaves_no_copy_in_any_file_of_the_lake(lake):
     deletes = feed(("D", 1, None, 9), ("I", 1, "DE", 1), ("U", 2, "US", 9), ("D", 2, None, 1))
     assert erase_deleted_customers(lake, deletes)[BRONZE] == Erasure(8, 2, 6)
     for path in Path(lake.root).rglob("*.parquet"):
-        content = pq.read_table(path).to_pydict()
+        content = pq.ParquetFile(path).read().to_pydict()
         assert 2 not in content.get("id", []) + content.get("customer_id", []), path
     assert_rows(lake[GOLD].read(), [("DE", 2), (None, 1)])
     assert not any(e.rows_erased for e in erase_deleted_customers(lake, deletes).values())

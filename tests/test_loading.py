@@ -7,24 +7,22 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.customers import CUSTOMER_SCHEMA, TEXT_LIMITS
+from smeltery.customers import CUSTOMER_SCHEMA, OPERATIONAL_RULES, TEXT_LIMITS
 from smeltery.jobs import loading
 from smeltery.jobs.loading import LoadReport
 from smeltery.jobs.refresh import refresh
 from smeltery.plans.loading import generate_customers
 from smeltery.sources.files import read_dataset
 from smeltery.sources.generator import generate_signups
-from smeltery.sources.jdbc import trial_database
 from smeltery.sources.lake import BAD_LINES, BRONZE, LANDED
-from tests.support import assert_rows, at, frame, physical_plan
+from tests.support import assert_rows, at, frame, in_memory_database, physical_plan
 
 REQUESTS = "request_no long, name string, email string, country string"
 
 
 @pytest.fixture
-def database(spark, monkeypatch):
-    monkeypatch.delenv("JDBC_URL", raising=False)
-    return trial_database(spark)
+def database(spark):
+    return in_memory_database(spark)
 
 
 @pytest.fixture
@@ -63,6 +61,23 @@ def test_a_load_skips_long_values_and_completes_a_partial_one(database, table):
     assert_rows(database.read(f"SELECT * FROM {table}", "request_no"), fitting)
 
 
+def test_the_database_enforces_its_rules_and_loads_skip_what_would_break_them(database, table):
+    def load(*rows):
+        requests = frame(rows, REQUESTS)
+        return loading.load_under_rules(requests, "request_no", database, table, OPERATIONAL_RULES)
+
+    first = [(1, None, "x", "DE"), (2, "b", "x", "DE"), (3, "c", "x", "DE"), (4, "d", "x ", "")]
+    assert load(*first) == LoadReport(4, 2)
+    assert load(*first, (0, "e", "", "FR")) == LoadReport(5, 1)
+    for email in ("'x'", "NULL"):
+        with pytest.raises(Exception, match="IntegrityConstraint"):
+            columns = '"name", "email", "country"'
+            database.execute(f"INSERT INTO {table} ({columns}) VALUES ('f', {email}, 'DE')")
+    stored = database.read(f"SELECT * FROM {table}", "id").orderBy("id").collect()
+    assert {row.name for row in stored} == {"b", "d", "e"} and stored[-1].name == "e"
+    assert all(row.id > 0 and row.updated_at for row in stored)
+
+
 def test_a_password_does_not_show_in_logs(database):
     assert "made-up" not in repr(replace(database, password="made-up"))
 

@@ -15,7 +15,7 @@ from smeltery.plans import (
     quality,
     silver,
     steps,
-    streams,
+    upkeep,
 )
 from tests.support import assert_matches_sql
 
@@ -31,11 +31,14 @@ STATEMENTS = {
     ingest.layer_refresh: ingest.REFRESHED_GOLD_SQL,
     ingest.layer_refresh_incremental: ingest.REFRESHED_GOLD_SQL,
     ingest.layer_row_counts: ingest.REFRESHED_ROW_COUNTS_SQL,
+    ingest.multi_table_refresh: ingest.REFINED_SOURCES_SQL,
+    upkeep.lake_publish_cycle: upkeep.PUBLISHED_SILVER_SQL,
+    upkeep.lake_format_migrate: upkeep.ALL_LAKE_ROWS_SQL,
+    upkeep.ingest_rollback: upkeep.ROLLBACK_STAGES_SQL,
+    upkeep.usage_retention_purge: upkeep.PURGED_AND_KEPT_USAGE_SQL,
     loading.insert_if_absent: loading.INSERT_OUTCOMES_SQL,
     loading.source_load: loading.LOADED_SOURCE_SQL,
     loading.column_defaults: loading.CONFORMED_CUSTOMERS_SQL,
-    loading.jdbc_sink: loading.FITTING_SIGNUPS_SQL,
-    loading.jdbc_scan: steps.PENDING_ROWS_SQL,
     landing.enforce_schema_csv: landing.TYPED_CSV_LINES_SQL,
     landing.enforce_schema_json: landing.TYPED_JSON_LINES_SQL,
     landing.enforce_schema: landing.TYPED_LINES_SQL,
@@ -76,14 +79,6 @@ STATEMENTS = {
     gold.gold_usage_point_in_time: gold.ATTRIBUTED_EVENTS_SQL,
     gold.gold_active_customers: gold.ACTIVE_CUSTOMERS_SQL,
     gold.gold_cohort_retention: gold.COHORT_RETENTION_SQL,
-    streams.stream_ingest: streams.CHANGE_FEED_SQL,
-    streams.stream_silver_upsert: silver.CHANGED_SILVER_SQL,
-    streams.stream_layer_refresh: steps.CUSTOMERS_BY_COUNTRY_SQL,
-    streams.stream_quality_monitor: streams.HOURLY_FEED_QUALITY_SQL,
-    streams.stream_dedup_events: inputs.DISTINCT_EVENTS_SQL,
-    streams.stream_usage_stats: streams.ROLLING_USAGE_SQL,
-    streams.stream_usage_sessions: streams.SESSIONS_SQL,
-    streams.stream_late_quarantine: streams.DAILY_USAGE_SQL,
     identity.identity_clusters: identity.EMAIL_CLUSTERS_SQL,
     identity.merge_confirmed_duplicates: identity.CONFIRMED_DUPLICATES_SQL,
     steps.table_scan: steps.BRONZE_SQL,
@@ -103,7 +98,7 @@ STATEMENTS = {
     steps.top_one_desc: steps.NEWEST_CONTROL_ROW_SQL,
     steps.first_n_by_key: steps.FIRST_CHUNK_SQL,
     steps.iso_timestamp: steps.UNIFORM_LOG_TIMES_SQL,
-    steps.cast_offsets: steps.WIDENED_MARK_SQL,
+    steps.cast_offsets: steps.LINE_OFFSETS_SQL,
     steps.read_high_water_mark: steps.STORED_MARK_SQL,
     steps.advance_high_water_mark: steps.ADVANCED_CONTROL_SQL,
 }

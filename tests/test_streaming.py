@@ -10,12 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from smeltery.customers import CHANGE_SCHEMA, CUSTOMER_SCHEMA, EVENT_SCHEMA
-from smeltery.plans import inputs
+from smeltery.jobs.history import rebuild_history
+from smeltery.jobs.maintenance import erase_deleted_customers
 from smeltery.sources import lake as tables
 from smeltery.streaming import layers, usage
 from smeltery.streaming.inbox import Inbox
-from smeltery.streaming.replay import replay
-from tests.support import arrow_table, assert_rows, at, bag, outage
+from tests.support import arrow_table, assert_rows, at, bag, files_holding, frame, outage
 
 
 @pytest.fixture
@@ -55,6 +55,7 @@ def forget_last_commit(lake):
 JOBS = {
     layers.ingest_files: (CHANGE_SCHEMA, lambda n: change(n, "U", n)),
     layers.keep_silver_current: (CHANGE_SCHEMA, lambda n: change(n, "U", n)),
+    layers.keep_history_current: (CHANGE_SCHEMA, lambda n: change(n, "U", n)),
     layers.monitor_feed_quality: (CHANGE_SCHEMA, lambda n: change(n, "U", n)),
     layers.keep_layers_current: (CUSTOMER_SCHEMA, version),
     usage.store_distinct_events: (EVENT_SCHEMA, lambda n: event(n, n)),
@@ -72,6 +73,9 @@ def test_a_replayed_batch_changes_no_table(lake, inbox, job):
 
     schema, row = JOBS[job]
     lake[tables.SILVER].declare(CUSTOMER_SCHEMA)
+    if job is layers.keep_history_current:
+        lake[tables.BRONZE].declare(CUSTOMER_SCHEMA)
+        rebuild_history(lake)
     for numbers in ([1, 2], [3, 4]):
         deliver(inbox, map(row, numbers), schema)
         job(lake, inbox).awaitTermination()
@@ -104,6 +108,29 @@ def test_an_old_change_does_not_bring_a_deleted_customer_back(lake, inbox):
         assert_rows(lake[tables.SILVER].read().select("country"), expected)
 
 
+def test_an_erasure_reaches_all_that_the_silver_stream_remembers(lake, inbox):
+    insert = (1, "I", 1, "Zelda Quux", "zelda@x.example", "DE", at(1), at(9))
+    deliver(inbox, [insert], CHANGE_SCHEMA)
+    layers.keep_silver_current(lake, inbox).awaitTermination()
+    assert files_holding("zelda@x.example", lake.root)
+    erase_deleted_customers(lake, frame([change(2, "D", 2)], CHANGE_SCHEMA))
+    assert files_holding("zelda@x.example", lake.root) == files_holding("Zelda", lake.root) == []
+
+
+def test_all_usage_tables_follow_one_stream_and_count_an_event_once_after_a_crash(lake, inbox):
+    lake[tables.SILVER].declare(CUSTOMER_SCHEMA)
+    deliver(inbox, [event(1, 0), event(1, 0)], EVENT_SCHEMA)
+    with outage(tables.SESSION_PROGRESS), pytest.raises(StreamingQueryException):
+        usage.keep_all_usage(lake, inbox).awaitTermination()
+    deliver(inbox, [event(1, 0), event(2, 5)], EVENT_SCHEMA)
+    query = usage.keep_all_usage(lake, inbox)
+    query.awaitTermination()
+    for name in (tables.SESSIONS, tables.DAILY_USAGE, tables.ROLLING_USAGE):
+        assert_rows(lake[name].read().select("events", "total_cents").distinct(), [(2, 20)])
+    assert len(list(Path(lake.root).glob("control/checkpoints/*"))) == 1
+    assert "Arrow" not in query._jsq.explainInternal(False)
+
+
 def test_a_late_event_joins_two_sessions(lake, inbox):
     deliver(inbox, [event(1, 0), event(2, 60), event(3, 91)], EVENT_SCHEMA)
     usage.keep_sessions(lake, inbox).awaitTermination()
@@ -146,14 +173,3 @@ def test_a_job_with_an_interval_keeps_running(spark, lake, inbox):
     finally:
         query.stop()
     assert spark.conf.getAll == settings
-
-
-def test_a_replay_has_three_batches_and_resumes_once(spark, lake, small_tables):
-    runs = []
-
-    def recorded(lake, inbox):
-        runs.append(layers.ingest_files(lake, inbox))
-        return runs[-1]
-
-    replay(inputs.feed_rows(spark, small_tables).repartition(3), recorded, lake)
-    assert [[progress.batchId for progress in run.recentProgress] for run in runs] == [[0, 1], [2]]

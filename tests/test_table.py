@@ -1,29 +1,41 @@
 """Lake tables: what readers see after writes that succeed, repeat or fail."""
 
+from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from smeltery.errors import SchemaDriftError, TableError
-from smeltery.operators.changes import DELETED
 from smeltery.sources import files
 from smeltery.sources.lake import Lake
-from smeltery.sources.table import KeyedTable, Table
-from tests.support import assert_rows, frame
+from smeltery.sources.table import KEYS_PER_RANGE, Table
+from tests.support import Outage, assert_rows, file_listing, frame
 
 SCHEMA = "id long, name string"
-PATCH_SCHEMA = f"{SCHEMA}, {DELETED} boolean"
+FAR = 5 * KEYS_PER_RANGE
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"))
+def table(lake):
+    return lake["bronze/things"]
 
 
 @pytest.fixture
-def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "keyed"), ["id"])
+def ranged(lake):
+    return lake.ranged("silver/things", "id")
+
+
+@pytest.fixture(params=["by run", "by range", "whole"])
+def any_table(request, lake, table, ranged):
+    return {"by run": table, "by range": ranged, "whole": lake["gold/things"]}[request.param]
+
+
+def assert_stored(table, expected):
+    """Through the table, and for a reader that knows only its path."""
+    assert_rows(table.read(), expected)
+    assert_rows(table.spark.read.parquet(table.uri).select("id", "name"), expected)
 
 
 def failing(rows):
@@ -32,11 +44,12 @@ def failing(rows):
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_appends_match_columns_by_name(spark, tmp_path, file_format):
-    table = Table(spark, str(tmp_path), file_format)
+    table = Lake(spark, str(tmp_path), file_format, {"compression": "zstd"})["bronze/things"]
     table.append(frame([(1, "a")], SCHEMA))
     table.append(frame([(None, 1)], "name string, id long"))
     assert_rows(table.read(), [(1, "a"), (1, None)])
     assert table.count() == 2
+    assert all(name.endswith(f".zstd.{file_format}") for name in table.read().inputFiles())
 
 
 def test_nested_types_and_odd_column_names_survive(spark, table):
@@ -69,51 +82,76 @@ def test_new_columns_can_be_allowed_but_new_types_cannot(table):
         table.append(frame([(3, "c", "9")], f"{SCHEMA}, age string"), allow_new_columns=True)
 
 
-@pytest.mark.parametrize("write", ["append", "replace", "patch"])
-def test_a_failed_write_is_never_seen(keyed, write):
-    keyed.replace(frame([(1, "a")], SCHEMA))
-    with pytest.raises(Exception, match="disk full"):
-        getattr(keyed, write)(failing(frame([(0, "x"), (2, "b")], SCHEMA).repartition(2)))
-    assert_rows(keyed.read(), [(1, "a")])
-    keyed.append(frame([(3, "c")], SCHEMA))
-    assert_rows(keyed.read(), [(1, "a"), (3, "c")])
+def test_a_failed_write_is_never_seen(any_table):
+    any_table.replace(frame([(1, "a")], SCHEMA))
+    rows = failing(frame([(0, "x"), (2, "b")], SCHEMA).repartition(2))
+    for write, *arguments in (["replace"], ["append"], ["overwrite", {"0"}]):
+        if hasattr(any_table, write):
+            with pytest.raises(Exception, match="disk full"):
+                getattr(any_table, write)(rows, *arguments)
+            assert_stored(any_table, [(1, "a")])
+
+
+def test_a_table_can_be_replaced_from_itself_and_by_no_rows(any_table):
+    any_table.replace(frame([(0, "a")], SCHEMA))
+    for step in (1, 2):
+        any_table.replace(any_table.read().withColumn("id", F.col("id") + FAR))
+        assert_stored(any_table, [(step * FAR, "a")])
+    any_table.replace(any_table.read().where("id < 0"))
+    assert_stored(any_table, [])
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_swap_that_is_cut_short_is_completed_by_the_next_job(table, renames):
+    table.replace(frame([(1, "old")], SCHEMA))
+    moves = mock.Mock(wraps=files.move, side_effect=[mock.DEFAULT] * renames + [Outage()])
+    with mock.patch.object(files, "move", moves), pytest.raises(Outage):
+        table.replace(frame([(1, "new")], SCHEMA))
+    assert_stored(table, [(1, "new")])
+    table.replace(frame([(1, "newer")], SCHEMA))
+    assert_stored(table, [(1, "newer")])
 
 
-def test_a_named_write_happens_once_even_across_a_rewrite(table):
+def test_named_appends_happen_once_whatever_was_rewritten_since(table):
+    deliveries = {"monday": [(10, "a"), (11, "b")], "Tuesday, 1/2": [(20, "c")]}
     for _ in range(2):
-        table.append(frame([(1, "a")], SCHEMA), "monday")
-        table.rewrite(table.read())
-    assert_rows(table.read(), [(1, "a")])
+        for name, rows in deliveries.items():
+            table.append(frame(rows, SCHEMA), name)
+        table.rewrite(table.read_stored().where("id <> 10"))
+    table.append(frame(deliveries["monday"], SCHEMA), "monday")
+    assert_stored(table, [(11, "b"), (20, "c")])
+    assert_rows(table.read_run(2), [(20, "c")])
 
 
-def test_a_table_can_be_replaced_from_itself_under_a_running_reader(table):
-    table.replace(frame([(0, "a")], SCHEMA))
-    for step in range(1, 4):
-        earlier = table.read()
-        table.replace(earlier.withColumn("id", F.col("id") + 1))
-        assert_rows(earlier, [(step - 1, "a")])
-        assert_rows(table.read(), [(step, "a")])
+def test_of_two_overlapping_appends_the_refused_one_destroys_nothing(lake, table):
+    def let_rival_in(rows, uri):
+        lake["bronze/things"].append(frame([(1, "winner")], SCHEMA))
+        return Table._write(table, rows, uri)
 
+    with mock.patch.object(table, "_write", let_rival_in), pytest.raises(TableError):
+        table.append(frame([(2, "loser")], SCHEMA))
+    assert_stored(table, [(1, "winner")])
 
-def test_adopted_files_are_read_in_place_and_never_changed(table, tmp_path):
-    outside = tmp_path / "outside"
-    frame([(1, "a")], SCHEMA).write.parquet(str(outside))
-    before = sorted(outside.iterdir())
-    table.adopt(str(outside))
-    table.append(frame([(2, "b")], SCHEMA))
-    assert table.count() == 2
-    table.replace(table.read().where("id = 2"))
-    table.clear_previous()
-    assert sorted(outside.iterdir()) == before
-    with pytest.raises(TableError):
-        table.adopt(str(outside))
 
+def test_an_append_writes_as_much_as_the_first_however_many_came_before(table):
+    sizes = []
+    for _ in range(4):
+        table.append(frame([(1, "a")], SCHEMA).coalesce(1))
+        sizes.append(table.stored_bytes())
+    assert sizes[3] - sizes[2] == pytest.approx(sizes[0], abs=16)
 
-def test_partitioned_files_can_be_adopted_and_appended_to(table, tmp_path):
-    frame([(1, "a"), (2, "b")], SCHEMA).write.partitionBy("name").parquet(str(tmp_path / "outside"))
-    table.adopt(str(tmp_path / "outside"))
+
+def test_inherited_files_are_read_in_place_and_never_changed(lake, tmp_path):
+    outside = str(tmp_path / "outside")
+    frame([(1, "a"), (2, "b")], SCHEMA).write.partitionBy("name").parquet(outside)
+    before = file_listing(outside)
+    table = replace(lake, inherited={"bronze/things": outside})["bronze/things"]
     table.append(frame([(3, "c")], SCHEMA))
     assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
+    table.replace(table.read().where("id > 1"))
+    table.clear_previous()
+    assert_stored(table, [(2, "b"), (3, "c")])
+    assert file_listing(outside) == before
 
 
 def test_a_missing_table_is_an_error_unless_a_schema_is_offered(table):
@@ -125,30 +163,21 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_offered(table):
 
 def test_a_folder_of_foreign_files_is_not_mistaken_for_a_missing_table(table):
     frame([(1, "a")], SCHEMA).write.parquet(table.uri)
-    with pytest.raises(TableError, match="adopt"):
+    with pytest.raises(TableError, match="import"):
         table.exists()
 
 
-def test_patches_insert_update_and_delete_null_keys_too(keyed):
-    untouched = [(n, "same") for n in range(10, 30)]
-    keyed.replace(frame([(None, "a"), (1, "b"), (2, "c"), *untouched], SCHEMA))
-    keyed.patch(frame([(None, "A", False), (1, None, True), (3, "d", False)], PATCH_SCHEMA))
-    keyed.patch(frame([(1, "B", False), (3, None, True), (9, None, True)], PATCH_SCHEMA))
-    assert len(keyed.batches()) == 3
-    assert_rows(keyed.read(), [(None, "A"), (1, "B"), (2, "c"), *untouched])
-    assert keyed.count() == 23
-
-
-def test_patches_are_folded_in_once_they_outgrow_the_table(keyed):
-    for step in (1, 2, 3):
-        keyed.patch(frame([(1, f"v{step}")], SCHEMA), f"step-{step}")
-    assert len(keyed.batches()) == 1
-    keyed.patch(frame([(1, "replayed")], SCHEMA), "step-3")
-    assert_rows(keyed.read(), [(1, "v3")])
+def test_an_overwrite_fills_and_empties_its_partitions_and_touches_no_other(ranged):
+    rows = frame([(None, "a"), (1, "b"), (FAR, "c"), (-FAR, "d")], SCHEMA)
+    ranged.replace(rows)
+    untouched = ranged.read_parts({"-5"}, rows.schema).inputFiles()
+    assert ranged.overwrite(frame([(None, "A"), (2 * FAR, "e")], SCHEMA), {"0", "5", "10"}) == 2
+    assert_stored(ranged, [(None, "A"), (-FAR, "d"), (2 * FAR, "e")])
+    assert len(untouched) == 1 and untouched[0] in ranged.read().inputFiles()
 
 
 def test_a_lake_can_be_moved(spark, lake):
-    lake["gold/things"].append(frame([(1, "a")], SCHEMA))
+    lake["gold/things"].replace(frame([(1, "a")], SCHEMA))
     moved = Path(lake.root).rename(lake.root + "-moved")
     assert_rows(Lake(spark, moved.as_uri()).sql("SELECT name FROM gold_things"), [("a",)])
 
