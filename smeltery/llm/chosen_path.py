@@ -21,21 +21,21 @@ from smeltery.llm.text import Texts, ngram_hashes
 SIGNATURE_TOKENS = 128
 
 _BRANCHED_AT_ONCE = 2_000
-_MATRIX_COLUMNS = 2**14
+_ELEMENTS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
 class Forest:
     """Enough trees to find a pair at the ``threshold`` with probability ``recall``.
 
-    Nodes are sized at the ``depths``, and those of at most ``leaf_size`` sets are leaves. The recall
+    Nodes are sized at the ``depths``; those of at most ``leaf_size`` sets are leaves. The recall
     holds even for a pair that has to go down all the way; most stop at the first depth.
     """
 
     threshold: float = 0.8
     recall: float = 0.995
     depths: tuple[int, ...] = (5, 8, 11)
-    leaf_size: int = 64
+    leaf_size: int = 250
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -52,8 +52,8 @@ class Forest:
         return int(np.searchsorted(self._agreement_chances().cumsum(), (1 - self.recall) / 100))
 
     def _agreement_chances(self) -> np.ndarray:
-        total, p = SIGNATURE_TOKENS, self.threshold
-        return np.array([math.comb(total, k) * p**k * (1 - p) ** (total - k) for k in range(total + 1)])
+        n, p = SIGNATURE_TOKENS, self.threshold
+        return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)], float)
 
     def _parting_chances(self) -> np.ndarray:
         """For each number of equal tokens, the chance to share no node at the last depth."""
@@ -66,7 +66,7 @@ class Forest:
         return parted
 
     def descend(self, levels: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Take sets from the ``nodes`` that hold them to all their nodes ``levels`` further down."""
+        """Take sets from the ``nodes`` that hold them to all their nodes ``levels`` below."""
         for batch in batches:
             for first in range(0, batch.num_rows, _BRANCHED_AT_ONCE):
                 sets = batch.slice(first, _BRANCHED_AT_ONCE)
@@ -93,8 +93,7 @@ class Forest:
             tokens, groups = _tokens(batch), []
             for first, end in pairwise(bounds):
                 leaf = slice(first, end)
-                agreement = (tokens[leaf, None] == tokens[leaf]).sum(axis=2, dtype=np.int16)
-                candidates = (agreement >= least) & (components[leaf, None] != components[leaf])
+                candidates = _candidate_pairs(tokens[leaf], components[leaf], least)
                 if candidates.any():
                     labels = _connect(candidates)
                     linked = set(labels[candidates.any(axis=0)])
@@ -110,7 +109,7 @@ class Forest:
             for first, end in pairwise(bounds):
                 group = sets[first:end]
                 sizes = np.diff(group.bounds) // 8
-                shared = _intersection_sizes(group.data.view(np.uint64), sizes)
+                shared = _intersection_sizes(group.data.view(np.uint64), group.bounds // 8)
                 linked = out_of * shared >= needed * (sizes[:, None] + sizes - shared)
                 partners[first:end] = components[first + _connect(linked)]
             yield pa.record_batch({"a": components, "b": partners})
@@ -153,17 +152,28 @@ def _tokens(sets: pa.RecordBatch) -> np.ndarray:
     return Texts.of(sets["signature"]).data.view(np.uint16).reshape(-1, SIGNATURE_TOKENS)
 
 
-def _intersection_sizes(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For two different ones of some sets, laid end to end, the number of common elements."""
-    order = np.argsort(elements, kind="stable")
-    holders = np.diff(arrays.run_bounds(elements[order]))
-    rows = np.repeat(np.arange(len(sizes)), sizes)[order[np.repeat(holders > 1, holders)]]
-    bounds = arrays.bounds_of(holders[holders > 1])
-    shared = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first in range(0, len(bounds) - 1, _MATRIX_COLUMNS):
-        columns = bounds[first : first + _MATRIX_COLUMNS + 1]
-        holds = np.zeros((len(sizes), len(columns)), np.float32)
-        holds[rows[columns[0] : columns[-1]], arrays.owners_of(columns)] = 1
+def _candidate_pairs(tokens: np.ndarray, components: np.ndarray, least: int) -> np.ndarray:
+    """Which sets of different components agree in enough tokens."""
+    others = np.flatnonzero(components > components.min())
+    pairs = np.zeros((len(tokens), len(tokens)), bool)
+    pairs[others] = (tokens[others, None] == tokens).sum(axis=2, dtype=np.uint8) >= least
+    return (pairs | pairs.T) & (components[:, None] != components)
+
+
+def _intersection_sizes(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The common elements of any two different sorted sets of hashes, range by range of those."""
+    count, parts = len(bounds) - 1, len(elements) // _ELEMENTS_AT_ONCE + 1
+    floors = np.array([2**64 * part // parts for part in range(parts)], np.uint64)
+    cuts = [first + elements[first:end].searchsorted(floors) for first, end in pairwise(bounds)]
+    shared = np.zeros((count, count), np.int64)
+    for starts, ends in pairwise([*np.transpose(cuts), bounds[1:]]):
+        part = elements[arrays.ranges(starts, ends - starts)]
+        order = np.argsort(part)
+        holders = np.diff(arrays.run_bounds(part[order]))
+        rows = np.repeat(np.arange(count), ends - starts)[order[np.repeat(holders > 1, holders)]]
+        columns = arrays.bounds_of(holders[holders > 1])
+        holds = np.zeros((count, len(columns)), np.float32)
+        holds[rows, arrays.owners_of(columns)] = 1
         shared += (holds @ holds.T).astype(np.int64)
     return shared
 

@@ -8,14 +8,16 @@ that could join two groups. Only the texts that have a candidate are shingled ag
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm import chosen_path
 from smeltery.llm.chosen_path import Forest
-from smeltery.llm.frames import Carried, bucket_of, each_below, join_counted, per_text
+from smeltery.llm.frames import Carried, bucket_of, each_below, per_text
 from smeltery.operators.components import connected_components
+from smeltery.operators.joins import join_counted
 from smeltery.session import task_count
 from smeltery.sources.scratch import Steps, materialize
 
@@ -59,6 +61,11 @@ def _fingerprint() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def _heaviest_first(name: str, weight: str) -> Column:
+    """A component's name with its weight in the top byte, so that a heavier one is the smaller."""
+    return F.pmod(name, F.lit(2**56)) - F.shiftleft(F.floor(2 * F.log2(weight)), 56)
+
+
 def _label(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", _fingerprint().alias("fingerprint"))
     with Steps(docs.sparkSession) as steps:
@@ -76,7 +83,7 @@ def _label(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
                 F.first("signature").alias("signature"),
             )
             .withColumn("set_id", F.monotonically_increasing_id())
-        ).withColumn("component", F.col("set_id"))
+        ).withColumn("component", _heaviest_first("set_id", "weight"))
 
         join = _Join(docs, shingle_words, forest, steps)
         sets = join.connect(sets, range(-SCOUTING_TREES, 0), is_thorough=False)
@@ -123,61 +130,48 @@ class _Join:
         merged = self.steps.store_counted(merged.toDF("component", "merged", "size"))
         return (
             join_counted(sets, merged, ["component"], "left")
-            .withColumn("component", F.coalesce("merged", "component"))
+            .withColumn("component", F.coalesce(_heaviest_first("merged", "size"), "component"))
             .withColumn("weight", F.greatest("size", "weight"))
             .drop("merged", "size")
         )
 
     def _leaves(self, sets: DataFrame, trees: range, is_thorough: bool) -> DataFrame:
-        """The members of the small nodes that hold more than one component."""
+        """The members of the small nodes that hold more than one component.
+
+        In a large node, all members are compared with its *guests*: at first just the set with the
+        most copies, the likeliest original, and later all sets outside the heaviest component. The
+        node branches further only if it has more guests than a leaf can hold.
+        """
         frontier = sets.withColumn("nodes", F.lit(list(trees)).cast("array<long>"))
-        leaves, reached = [], 0
-        for depth in self.forest.depths if is_thorough else self.forest.depths[:1]:
+        is_guest = (F.col("component") != F.col("heaviest")) == is_thorough
+        leaves, leaf_size = [], self.forest.leaf_size
+        for reached, depth in pairwise((0, *self.forest.depths)):
             members = frontier.select("set_id", "component", "signature", "nodes").mapInArrow(
                 partial(self.forest.descend, depth - reached), _MEMBER
             )
             nodes = members.groupBy("node").agg(
-                F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("mixed")
+                F.count("*").alias("size"),
+                F.min("component").alias("heaviest"),
+                F.max("component").alias("lightest"),
             )
-            mixed = self.steps.store_counted(nodes.where("mixed").drop("mixed"))
+            mixed = self.steps.store_counted(nodes.where("heaviest < lightest").drop("lightest"))
             members = self.steps.store(join_counted(members, mixed, ["node"]))
-            is_small = F.col("size") <= self.forest.leaf_size
-            leaves.append(members.where(is_small).drop("size"))
-            crowded, reached = members.where(~is_small), depth
+            leaves.append(members.where(F.col("size") <= leaf_size))
+            crowded = members.where(F.col("size") > leaf_size)
+            if crowded.isEmpty():
+                break
+
+            guests = crowded.where(is_guest).groupBy("node").agg(F.count("*").alias("guests"))
+            crowded = join_counted(crowded, self.steps.store_counted(guests), ["node"])
+            branches = (F.col("guests") > leaf_size) & (depth < self.forest.depths[-1])
+            leaves.append(_tiles(crowded.where(~branches), is_guest, leaf_size))
+            crowded = crowded.where(branches)
             if crowded.isEmpty():
                 break
             frontier = crowded.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
             frontier = frontier.join(sets, "set_id")
-        else:
-            leaves.append(self._tiles(crowded, sets, is_thorough))
-        return reduce(DataFrame.unionByName, leaves)
-
-    def _tiles(self, crowded: DataFrame, sets: DataFrame, is_thorough: bool) -> DataFrame:
-        """Cut nodes that stay large into leaves: each block of members with each block of guests.
-
-        At first the only guest is the set with the most copies, the likeliest original. In the
-        thorough search all sets outside the heaviest component are, so no open pair is left out.
-        """
-        block = self.forest.leaf_size
-        weighed = crowded.join(sets.select("set_id", "weight", "first_id"), "set_id")
-        heaviest = F.min_by("component", F.struct(-F.col("weight"), "first_id", "component"))
-        pivots = self.steps.store_counted(weighed.groupBy("node").agg(heaviest.alias("pivot")))
-        is_guest = (F.col("component") != F.col("pivot")) == is_thorough
-        members = join_counted(crowded, pivots, ["node"])
-        grids = members.groupBy("node").agg(
-            F.ceil(F.count("*") / block).alias("blocks"),
-            F.ceil(F.count_if(is_guest) / block).alias("guest_blocks"),
-        )
-        members = join_counted(members, self.steps.store_counted(grids), ["node"])
-        blocks, guest_blocks = F.col("blocks"), F.col("guest_blocks")
-        hosts = members.withColumns(
-            {"row": bucket_of(blocks, "set_id"), "column": each_below(guest_blocks)}
-        )
-        guests = members.where(is_guest).withColumns(
-            {"row": each_below(blocks), "column": bucket_of(guest_blocks, "set_id")}
-        )
-        tile = F.xxhash64("node", "row", "column").alias("node")
-        return hosts.unionByName(guests).select(tile, "set_id", "component")
+        leaves = [members.select("node", "set_id", "component") for members in leaves]
+        return reduce(DataFrame.union, leaves)
 
     def _full_sets(self, sets: DataFrame, members: DataFrame) -> DataFrame:
         """The ``shingles`` of the sets among ``members``, each from one of its texts."""
@@ -188,5 +182,15 @@ class _Join:
         return texts.select("set_id", "component", shingles.alias("shingles"))
 
 
+def _tiles(members: DataFrame, is_guest: Column, block: int) -> DataFrame:
+    """Cut large nodes into leaves: each block of their members with each block of their guests."""
+    rows, columns = F.ceil(F.col("size") / block), F.ceil(F.col("guests") / block)
+    hosts = members.withColumns({"row": bucket_of(rows, "set_id"), "column": each_below(columns)})
+    guests = members.where(is_guest).withColumns(
+        {"row": each_below(rows), "column": bucket_of(columns, "set_id")}
+    )
+    return hosts.unionByName(guests).withColumn("node", F.xxhash64("node", "row", "column"))
+
+
 def _grouped(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key)
