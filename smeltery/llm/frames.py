@@ -1,16 +1,12 @@
 """The DataFrame plumbing that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm.text import BLOCK_BYTES, Texts
-from smeltery.operators.joins import join_skewed
-
-# With a few numbers in each row, a broadcast of this many stays below about 64 MB.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 class Carried:
@@ -52,19 +48,6 @@ def per_text(
     return F.arrow_udf(measure_texts, result_type)(F.col("text").cast("string"))
 
 
-def join_counted(
-    rows: DataFrame, lookup: tuple[DataFrame, int], keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join to a stored table of a few numbers per unique key, given with its number of rows.
-
-    It is broadcast if it is small enough. Otherwise only the rows of hot keys are.
-    """
-    table, size = lookup
-    if size <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return join_skewed(rows, table, keys, how)
-
-
 def bucket_of(buckets: Column | int, *keys: Column | str) -> Column:
     """A number below ``buckets`` that depends only on the keys, so a retried task agrees."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -20,7 +20,7 @@ STOP_WORDS = """
 MIN_EVIDENCE_WORDS = 20
 
 _NEVER = (2.0, 2.0)
-# For each labeller, the range of its measure in which it votes junk and that in which it votes good.
+# For each labeller, the range of its measure in which it votes junk, and that for good.
 LABELLERS = {
     "symbols_per_word": ((0.1, np.inf), (0.0, 0.02)),
     "letter_share": ((0.0, 0.85), (0.92, 1.0)),

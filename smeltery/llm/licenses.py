@@ -1,6 +1,6 @@
 """Finds license notices anywhere in a text, by MinHash bands over overlapping windows.
 
-Templates are indexed by size class. A class's windows are two strides wide, and its stride is longer
+Templates are indexed by size class. A class's windows are two strides wide, and a stride is longer
 than its templates, so every notice lies wholly inside a window. That bounds the Jaccard similarity
 of a notice's window and its template from below, and the class gets as many bands as that worst
 case needs. Each template that a window collides with is then checked on its exact shingles.
@@ -37,7 +37,7 @@ _NOTICES = "array<struct<license: string, containment: double, start: long, end:
 
 
 class Notice(NamedTuple):
-    """A verified match: the share of the template's shingles found, and the bytes that hold them."""
+    """A verified match: the share of the template's shingles found, and the bytes they lie in."""
 
     license: str
     containment: float
@@ -84,9 +84,7 @@ class TemplateIndex:
                 raise ValueError(f"a template of {name} has fewer than {SHINGLE_WORDS} words")
             stride = 2 ** math.ceil(math.log2(_STRETCH * len(shingles)))
             by_stride[stride].append((name, np.unique(shingles)))
-        self.classes = [
-            _SizeClass(stride, members, containment, chance) for stride, members in by_stride.items()
-        ]
+        self.classes = [_SizeClass(*members, containment, chance) for members in by_stride.items()]
         self.known = np.unique(np.concatenate([s for group in self.classes for s in group.sets]))
 
     def scan(self, texts: Texts) -> pa.Array:

@@ -88,7 +88,7 @@ def mixed_documents(docs: DataFrame, target: MixTarget = MixTarget(), seed: int
 
 
 def temperature_weights(sources: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
-    """Add ``exponent``, ``source_weight`` and a token ``quota`` to sources with positive ``tokens``.
+    """Add ``exponent``, ``source_weight`` and a ``quota`` to sources with positive ``tokens``.
 
     The exponent is the least at which neither the entropy nor any source's repetition exceeds the
     target, to within a millionth. With a single source it is 1.

@@ -126,12 +126,13 @@ class _Routes:
     ) -> pa.RecordBatch:
         part = texts.data[first : first + SORTED_SUFFIXES + self.length - 1]
         minimizers = _minimizers(part, self.length)
-        text_starts = texts.bounds[slice(*texts.bounds.searchsorted([first, first + len(minimizers)]))]
-        edges = np.sort(np.concatenate([first + arrays.run_bounds(minimizers), text_starts]))
+        low, high = texts.bounds.searchsorted([first, first + len(minimizers)])
+        edges = np.sort(np.append(first + arrays.run_bounds(minimizers), texts.bounds[low:high]))
         minimizer = minimizers[edges[:-1] - first]
         chosen = np.flatnonzero(minimizer % self.sweeps == sweep)
         row = texts.bounds.searchsorted(edges[chosen], "right") - 1
-        sizes = np.minimum(edges[chosen + 1] + self.length - 1, texts.bounds[row + 1]) - edges[chosen]
+        ends = np.minimum(edges[chosen + 1] + self.length - 1, texts.bounds[row + 1])
+        sizes = ends - edges[chosen]
         has_window = sizes >= self.length
         chosen, row, sizes = chosen[has_window], row[has_window], sizes[has_window]
 
@@ -295,7 +296,8 @@ def _judge_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     if held := list(batches):
         rows = pa.concat_batches(held)
         windows, doc_ids = Texts.of(rows["window"]), rows["doc_id"].to_numpy()
-        factors = longest_previous_factors(windows.data, windows.bounds[:-1], doc_ids, length, length)
+        starts = windows.bounds[:-1]
+        factors = longest_previous_factors(windows.data, starts, doc_ids, length, floor=length)
         rows = rows.filter(factors >= length)
         offsets, bounds = arrays.flat_lists(rows["offsets"])
         row = arrays.owners_of(bounds)

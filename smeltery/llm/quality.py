@@ -124,7 +124,8 @@ def _is_drawn(texts: DataFrame, max_docs: int) -> Column:
     most_features = F.least(F.octet_length("text") / 2, F.lit(FEATURES)).alias("features")
     draws = texts.where(F.col("text").isNotNull()).select("draw", most_features).distinct()
     lowest = draws.orderBy("draw").limit(max_docs).toArrow()
-    fitting = lowest["draw"].to_numpy()[lowest["features"].to_numpy().cumsum() <= MAX_TRAINING_FEATURES]
+    fits = lowest["features"].to_numpy().cumsum() <= MAX_TRAINING_FEATURES
+    fitting = lowest["draw"].to_numpy()[fits]
     return F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
 
 

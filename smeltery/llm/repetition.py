@@ -33,8 +33,9 @@ COVERAGE_LIMITS = {
 _LONGEST_TOP_NGRAM = 4
 _LONGEST_NGRAM = 10
 
+_COVERAGE = ", ".join(f"{name}: double" for name in COVERAGE_LIMITS)
 _MEASURES = f"""n_words long, word_chars long, n_symbols long, n_dup_lines long,
-    n_repeat_words long, coverage struct<{", ".join(f"{name}: double" for name in COVERAGE_LIMITS)}>"""
+    n_repeat_words long, coverage struct<{_COVERAGE}>"""
 
 
 def measure_repetition(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from smeltery.llm.frames import MAX_BROADCAST_ROWS, Carried, bucket_of, join_counted
+from smeltery.llm.frames import Carried, bucket_of
+from smeltery.operators.joins import MAX_BROADCAST_ROWS, join_counted
 from smeltery.session import task_count
 from smeltery.sources.scratch import Steps, materialize, materialize_counted
 
@@ -40,7 +41,7 @@ def assign_shards(
 
     Give either the number of ``shards`` or the ``target_bytes`` of one, measured by ``size``.
     Numeric ``dimensions`` are scaled to their range; of others, equal values lie together. Rows
-    with the same ``group`` share a shard, unless the group exceeds ``MAX_WHOLE_GROUP_SHARE`` of one.
+    with the same ``group`` share a shard, unless it exceeds ``MAX_WHOLE_GROUP_SHARE`` of one.
     Each cut misses its quantile by at most half a row or whole group.
 
     Nulls and non-finite numbers lie below all other values, and a null size is 0. Rows that tie on

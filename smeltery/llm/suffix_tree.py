@@ -151,7 +151,8 @@ def _grow(
     differs = evidence - (counts - expected) >= penalty
 
     # The context's count times the divergence of its successors from those of its suffix.
-    rest, inherited_rest = seen - per_context(counts * differs), 1 - per_context(inherited * differs)
+    rest = seen - per_context(counts * differs)
+    inherited_rest = 1 - per_context(inherited * differs)
     rest_evidence = rest * np.log(np.maximum(rest, 1) / (seen * inherited_rest))
     divergence = per_context(evidence * differs) + rest_evidence
     is_state = divergence >= penalty * (1 + per_context(differs))
