@@ -121,9 +121,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_EMBEDDINGS_SQL = f"""
     WITH vectors AS (
-        SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS weights
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS weights
         FROM embeddings
-        WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)),
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
     scores AS (
         SELECT q.vec_id AS query_id, c.vec_id,
                list_inner_product(q.weights, c.weights)::BIGINT AS score
