@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from smeltery.customers import CUSTOMER_SCHEMA, DETAILS, KEYS, TIE_BREAK, is_deletion
 from smeltery.operators.changes import DELETED
 from smeltery.operators.conform import with_defaults
-from smeltery.operators.history import intervals_of_states
+from smeltery.operators.history import validity_intervals
 from smeltery.operators.joins import join_counted
 from smeltery.operators.versions import latest_per_key
 from smeltery.sources.lake import BRONZE, HISTORY, HISTORY_STATES, Lake
@@ -68,4 +68,4 @@ def _one_per_time(states: DataFrame) -> DataFrame:
 
 
 def _intervals(states: DataFrame, count: int) -> DataFrame:
-    return intervals_of_states(states, KEYS, "updated_at", DETAILS, count)
+    return validity_intervals(states, KEYS, "updated_at", DETAILS, count)

@@ -1,6 +1,6 @@
 """From timestamped versions to intervals, transitions and month-end snapshots.
 
-All of these ignore rows with a null key or time, and keep one version per key and time: the
+The last two ignore rows with a null key or time, and keep one version per key and time: the
 greatest by ``tie_break``, with nulls lowest.
 """
 
@@ -16,33 +16,22 @@ from smeltery.operators.versions import latest_per_key
 
 
 def validity_intervals(
-    rows: DataFrame,
+    states: DataFrame,
     keys: Sequence[str],
     time: str,
-    tie_break: Sequence[str],
     tracked: Sequence[str],
+    count: int | None = None,
 ) -> DataFrame:
     """A type 2 history: one row per stretch of time in which the ``tracked`` values held.
 
-    ``valid_from`` is inclusive, ``valid_to`` exclusive and null while the interval is open. If
-    the rows have a ``DELETED`` column, a deletion closes an interval without opening another.
+    ``states`` already has one row per key and time, and giving their ``count`` saves a pass.
+    ``valid_from`` is inclusive, ``valid_to`` exclusive and null while the interval is open. A state
+    whose ``DELETED`` is true closes an interval without opening another.
     """
-    if DELETED not in rows.columns:
-        rows = rows.withColumn(DELETED, F.lit(False))
-    return _intervals(_version_timeline(rows, keys, time, tie_break), tracked)
-
-
-def intervals_of_states(
-    states: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str], count: int
-) -> DataFrame:
-    """The ``validity_intervals`` of ``count`` rows with ``DELETED``, one per key and time."""
-    return _intervals(Timeline.of(states, keys, [time], count), tracked)
-
-
-def _intervals(timeline: Timeline, tracked: Sequence[str]) -> DataFrame:
-    keys, (time,), state = timeline.keys, timeline.order, F.struct(DELETED, *tracked)
+    state = F.struct(DELETED, *tracked)
     return (
-        timeline.scan(_previous=last_before(state))
+        Timeline.of(states, keys, [time], count)
+        .scan(_previous=last_before(state))
         .where(~F.col("_previous").eqNullSafe(state))
         .scan(valid_to=next_after(F.col(time)))
         .rows()

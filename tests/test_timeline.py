@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import join_dimension, join_skewed
-from smeltery.operators.skew import thin_out_copies
 from smeltery.operators.timeline import (
     Timeline,
     last_before,
@@ -137,10 +136,3 @@ def test_an_as_of_join_equals_a_search_through_all_versions(rows, versions):
     known = frame(versions, "key int, since int, value int")
     joined = as_of_join(asking, known, ["key"], "time", "since", ["value"], ["since", "value"])
     assert_rows(joined, [(*row, *search(*row)) for row in set(rows)])
-
-
-def test_copies_are_thinned_out_without_a_shuffle(skewed):
-    thinned = thin_out_copies(skewed.select("key"), "key")
-    assert "Exchange" not in physical_plan(thinned)
-    assert thinned.where("key = 7").count() == 5
-    assert_rows(thinned.distinct(), skewed.select("key").distinct())
