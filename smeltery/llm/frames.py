@@ -1,13 +1,8 @@
 """The DataFrame plumbing that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.text import BLOCK_BYTES, Texts
-
 
 class Carried:
     """Takes a caller's columns through an operator under neutral names, so that none can clash.
@@ -36,18 +31,6 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return carried.restore(carried.rows.select("*", "record.*"), *fields)
 
 
-def per_text(
-    measure: Callable[[Texts], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
-) -> Column:
-    """The column that ``measure`` makes of the column ``text``, one block of texts at a time."""
-
-    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(measure, Texts.of(batch).blocks(block_bytes))
-
-    return F.arrow_udf(measure_texts, result_type)(F.col("text").cast("string"))
-
-
 def bucket_of(buckets: Column | int, *keys: Column | str) -> Column:
     """A number below ``buckets`` that depends only on the keys, so a retried task agrees."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
-from smeltery.llm.frames import per_text
 from smeltery.llm.license_templates import LICENSE_TEMPLATES
-from smeltery.llm.text import Spans, Texts, ngram_hashes
+from smeltery.llm.text import Spans, Texts, ngram_hashes, per_text
 
 SHINGLE_WORDS = 2
 MIN_CONTAINMENT = 0.8

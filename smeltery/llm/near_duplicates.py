@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import chosen_path
 from smeltery.llm.chosen_path import Forest
-from smeltery.llm.frames import Carried, bucket_of, each_below, per_text
+from smeltery.llm.frames import Carried, bucket_of, each_below
+from smeltery.llm.text import per_text
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import join_counted
 from smeltery.session import task_count

@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
-from smeltery.llm.frames import per_text
 from smeltery.llm.labellers import GOOD, JUNK, LABELLERS, cast_votes
 from smeltery.llm.repetition import share
-from smeltery.llm.text import Texts, roll
+from smeltery.llm.text import Texts, per_text, roll
 
 FEATURES = 2**16
 # The scorer is fitted on at most this many documents, with at most this many features in all.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
-from smeltery.llm.frames import per_text, with_fields
-from smeltery.llm.text import Spans, Texts, roll
+from smeltery.llm.frames import with_fields
+from smeltery.llm.text import Spans, Texts, per_text, roll
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50

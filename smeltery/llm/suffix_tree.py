@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
-from smeltery.llm.frames import per_text
-from smeltery.llm.text import Texts
+from smeltery.llm.text import Texts, per_text
 from smeltery.sources.scratch import materialize
 
 MAX_CONTEXT = 3

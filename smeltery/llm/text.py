@@ -1,16 +1,15 @@
 """Blocks of texts as flat byte arrays, with their words, lines and n-gram hashes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import GOLDEN, bounds_of, mix, owners_of, portions, ranges, sums
 
-# A word is a run of anything but ASCII white space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 # Small enough for the arrays derived from a block to stay in the processor's cache.
 BLOCK_BYTES = 2**19
 
@@ -104,13 +103,9 @@ class Texts:
         """With A to Z in lower case."""
         return Texts(self.data + self.between("A", "Z") * np.uint8(32), self.bounds)
 
-    def in_word(self) -> np.ndarray:
-        """Flags the bytes that belong to words."""
-        return ~(self.between("\t", "\r") | self.among(" "))
-
     def words(self) -> Spans:
-        """The matches of ``WORD_PATTERN``."""
-        return self.runs(self.in_word())
+        """The runs of anything but ASCII white space."""
+        return self.runs(~(self.between("\t", "\r") | self.among(" ")))
 
     def lines(self) -> Spans:
         """The non-empty parts between line feeds."""
@@ -126,6 +121,16 @@ class Texts:
         return Spans(self.data, starts, ends, np.searchsorted(starts, self.bounds))
 
 
+def per_text(measure: Callable[[Texts], pa.Array], result_type: str) -> Column:
+    """The column that ``measure`` makes of the column ``text``, one block of texts at a time."""
+
+    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(measure, Texts.of(batch).blocks())
+
+    return F.arrow_udf(measure_texts, result_type)(F.col("text").cast("string"))
+
+
 def octets(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one integer, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

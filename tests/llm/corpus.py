@@ -6,7 +6,6 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.text import WORD_PATTERN
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string"
@@ -56,4 +55,4 @@ def has_extras(row) -> bool:
 
 
 def words_of(text: str | None, lower: bool = False) -> list[str]:
-    return re.findall(WORD_PATTERN, (text or "").translate(_ASCII_LOWER if lower else {}))
+    return re.findall(r"[^ \t-\r]+", (text or "").translate(_ASCII_LOWER if lower else {}))
