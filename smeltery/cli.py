@@ -56,9 +56,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("smeltery").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"smeltery-{args.command}")
     if "lake" in args:
-        result = args.run(Lake(spark, args.lake, args.lake_format, dict(args.lake_option)), args)
+        result = args.handler(Lake(spark, args.lake, args.lake_format, dict(args.lake_option)), args)
     else:
-        result = args.run(spark, args)
+        result = args.handler(spark, args)
     if isinstance(result, DataFrame) and args.output:
         result.write.parquet(args.output)
     elif isinstance(result, DataFrame):
@@ -335,7 +335,7 @@ def _parser() -> ArgumentParser:
     for run, arguments in _COMMANDS.items():
         name = run.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(handler=run)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
         if "lake" in arguments:

@@ -13,12 +13,12 @@ from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from smeltery import customers
 from smeltery.customers import CUSTOMERS
 from smeltery.jobs.quality import extend_quarantine, quarantine
-from smeltery.operators.changes import DELETED, apply_net_changes, net_changes
+from smeltery.operators.changes import DELETED, SIDES, apply_net_changes, net_changes
 from smeltery.operators.conform import require_schema, with_defaults
 from smeltery.operators.quality import Rule, fails_any
 from smeltery.operators.versions import latest_per_key
@@ -99,10 +99,8 @@ def rebuild_silver(
 
     current = latest_per_key(_admitted(bronze, table), table.keys, table.order_by)
     winners = _ranged(lake, table, table.feed_winners)
+    _add_new_columns(lake, table, bronze.schema)
     if winners.exists():
-        schema = _winner_schema(bronze.schema)
-        if winners.schema().names != schema.names:
-            winners.replace(winners.read_or_empty(schema))
         contest = _contest(table, _as_versions(current), winners.read())
         current = contest.where(~F.col(DELETED)).drop(CHANGE_NO, DELETED)
     written = _ranged(lake, table, table.silver).replace(current)
@@ -215,6 +213,18 @@ def _apply(
     lake.write_record(table.progress("silver"), progress)
 
 
+def _add_new_columns(lake: Lake, table: Refinement, bronze: StructType) -> None:
+    """Give the tables of earlier merges the columns that bronze has gained since, as nulls."""
+    winners, changes = _ranged(lake, table, table.feed_winners), lake[table.changes]
+    if winners.exists() and set(bronze.names) - set(winners.schema().names):
+        winners.replace(winners.read_or_empty(_winner_schema(bronze)))
+    values = StructType([column for column in bronze if column.name not in table.keys])
+    if changes.exists() and changes.schema()["after"].dataType.names != values.names:
+        stored = changes.read_stored()
+        widened = [StructField(c.name, values) if c.name in SIDES else c for c in stored.schema]
+        changes.rewrite(stored.to(StructType(widened)))
+
+
 def _contest(table: Refinement, some: DataFrame, others: DataFrame) -> DataFrame:
     contenders = _admitted(some.unionByName(others), table)
     return latest_per_key(contenders, table.keys, _ranking(table))

@@ -10,6 +10,8 @@ from smeltery.operators.joins import join_null_safe
 
 # The boolean column that marks a change as the removal of its key.
 DELETED = "_deleted"
+# The struct columns of a net change.
+SIDES = ("before", "after")
 
 
 def net_changes(
@@ -54,7 +56,7 @@ def as_change_rows(changes: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     shown = changes.select(kind.alias("change_type"), "*", F.coalesce(after, before).alias("_row"))
-    return shown.select("*", "_row.*").drop("before", "after", "_row")
+    return shown.select("*", "_row.*").drop(*SIDES, "_row")
 
 
 def gains_and_losses(

@@ -9,7 +9,7 @@ write that fails is never seen. A table takes one writer at a time.
 import math
 import re
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -83,8 +83,9 @@ class Table:
         return written
 
     def copy_to(self, other: "Table") -> None:
-        """Make another table of the same kind, in any format, equal to this one."""
-        other.rewrite(self.read_stored())
+        """Give another table, in any format, the rows and the layout of this one."""
+        place = {"uri": other.uri, "file_format": other.file_format, "options": other.options}
+        replace(self, **place).rewrite(self.read_stored())
 
     def clear_previous(self) -> None:
         """Overwrite the earlier content, which a replacement keeps as a spare, with no rows."""

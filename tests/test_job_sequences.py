@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from smeltery.customers import CHANGE_SCHEMA, CUSTOMER_SCHEMA, EVENT_SCHEMA
+from smeltery.customers import CHANGE_SCHEMA, CUSTOMER_SCHEMA, CUSTOMERS, EVENT_SCHEMA
 from smeltery.errors import TableError
 from smeltery.jobs import bronze, history, quality, refresh, silver, usage
 from smeltery.jobs.maintenance import compact_bronze
@@ -97,6 +97,17 @@ def test_further_columns_of_any_type_survive_ranks_and_merges(lake):
     assert_rows(lake[SILVER].read().selectExpr("id", "tags.k[0][1]"), [(1, 1), (2, None), (3, 3)])
 
 
+def test_a_new_source_column_reaches_silver_and_later_merges(lake):
+    lake[BRONZE].append(customers(1))
+    silver.rebuild_silver(lake)
+    silver.upsert(lake, feed(("U", 1, "FR", 5)))
+    lake[BRONZE].append(customers(2).selectExpr("*", "7 AS tier"), allow_new_columns=True)
+    silver.absorb_bronze(lake)
+    silver.upsert(lake, feed(("I", 3, "SE", 5)).selectExpr("*", "8 AS tier"))
+    expected = [(1, "FR", None), (2, "DE", 7), (3, "SE", 8)]
+    assert_rows(by_path(lake, SILVER, "id", "country", "tier"), expected)
+
+
 def test_another_table_has_its_own_keys_rules_and_sums(lake):
     schema = "order_no long, line int, day int, state string, price long"
     keys, rules = ["order_no", "line"], [not_null("price")]
@@ -109,8 +120,6 @@ def test_another_table_has_its_own_keys_rules_and_sums(lake):
     refresh.merge_feed(lake, frame(changes, f"{schema}, op string, change_id long"), lines)
     assert_rows(lake[lines.gold].read(), [("sent", 2, 10)])
     assert_rows(lake[lines.violations].read(), [("null_price", 1)])
-    refresh.refresh(lake, SourceTable(customers(1), name="vendors"), retry=NO_RETRY)
-    assert lake["silver/vendors"].count() == 1 and not lake[SILVER].exists()
 
 
 def test_a_day_offered_in_parts_is_judged_as_a_whole(lake):
@@ -143,12 +152,15 @@ def test_a_withdrawn_run_leaves_every_layer_even_after_a_compaction_and_a_crash(
 
 
 def test_the_jobs_carry_on_in_a_migrated_lake_and_a_lossy_format_is_refused(spark, lake, tmp_path):
-    refresh.refresh(lake, SourceTable(customers(1, 2)), retry=NO_RETRY)
-    refresh.merge_feed(lake, feed(("D", 1, None, 5)))
+    vendors = replace(CUSTOMERS, name="vendors")
+    early, late = (SourceTable(customers(*ids), name="vendors") for ids in ([1, 2], [1, 2, 3]))
+    refresh.refresh(lake, early, retry=NO_RETRY)
+    refresh.merge_feed(lake, feed(("D", 1, None, 5)), vendors)
+    assert not lake[SILVER].exists()
     before, moved = file_listing(lake.root), Lake(spark, str(tmp_path / "moved"), "orc")
-    assert migrate(lake, moved)[BRONZE] == 2
-    assert refresh.refresh_incrementally(moved, SourceTable(customers(1, 2, 3))).rows == 1
-    assert_rows(by_path(moved, SILVER, "id"), [(2,), (3,)])
+    assert migrate(lake, moved)[vendors.bronze] == 2
+    assert refresh.refresh_incrementally(moved, late, retry=NO_RETRY).rows == 1
+    assert_rows(by_path(moved, vendors.silver, "id"), [(2,), (3,)])
     assert file_listing(lake.root) == before
 
     plain = replace(lake, root=str(tmp_path / "plain"))

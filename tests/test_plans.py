@@ -113,7 +113,7 @@ def comparisons(spark, any_tables, request):
 
     own_tests = [test for test in request.session.items if test.module is request.module]
     selected = dict.fromkeys(test.callspec.params["query"] for test in own_tests)
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {query: pool.submit(compare, query) for query in selected}
 
 
