@@ -56,7 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("smeltery").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"smeltery-{args.command}")
     if "lake" in args:
-        result = args.handler(Lake(spark, args.lake, args.lake_format, dict(args.lake_option)), args)
+        lake = Lake(spark, args.lake, args.lake_format, dict(args.lake_option))
+        result = args.handler(lake, args)
     else:
         result = args.handler(spark, args)
     if isinstance(result, DataFrame) and args.output:
