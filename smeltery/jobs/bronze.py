@@ -250,17 +250,16 @@ class _Ingest:
         load = self.bronze.append(
             rows, f"{kind}{number}", number=number, allow_new_columns=self.may_widen
         )
-        self._finish(load, mark, seen.get["key"])
+        self._finish(load, self.bronze.read_run(number, rows.schema), mark, seen.get["key"])
 
     def _resume(self) -> None:
         if load := unfinished_load(self.lake, self.source.name):
-            figures = self.bronze.read_run(load.number).agg(F.count("*"), F.max(self.source.key))
-            count, greatest_key = figures.collect()[0]
+            rows = self.bronze.read_run(load.number)
+            count, greatest_key = rows.agg(F.count("*"), F.max(self.source.key)).collect()[0]
             mark = stored_mark(self.lake, self.source)
-            self._finish(load._replace(rows=count), mark, greatest_key)
+            self._finish(load._replace(rows=count), rows, mark, greatest_key)
 
-    def _finish(self, load: Run, mark: int, greatest_key: int | None) -> None:
-        rows = self.bronze.read_run(load.number)
+    def _finish(self, load: Run, rows: DataFrame, mark: int, greatest_key: int | None) -> None:
         entries = audit_rows(rows, self.source.key, mark, self.clock, self.chunk_rows, load.rows)
         self.audit_log.append(entries, number=load.number)
         if load.name.startswith(_BY_KEY_AND_TIME):

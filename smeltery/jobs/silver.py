@@ -73,7 +73,7 @@ def as_built(table: Refinement, progress: SilverProgress) -> Refinement:
 
 def mark_stale(lake: Lake, table: Refinement = CUSTOMERS) -> SilverProgress:
     """Record that silver must be rebuilt before anything can follow from it incrementally."""
-    progress = silver_progress(lake, table)
+    progress = finish_merge(lake, table)
     if progress.bronze_run != _NOT_BUILT:
         lake.write_record(table.progress("silver"), replace(progress, bronze_run=_NOT_BUILT))
     return progress
@@ -93,7 +93,6 @@ def rebuild_silver(
     table = table if rules is None else replace(table, rules=rules)
     run = lake[table.bronze].last_run()
     bronze = lake[table.bronze].read_runs(-1, run)
-    finish_merge(lake, table)
     earlier = mark_stale(lake, table)
     violations = quarantine(lake, bronze, table, run, check_name)
 
@@ -181,8 +180,10 @@ def finish_merge(lake: Lake, table: Refinement = CUSTOMERS) -> SilverProgress:
     """Apply the changes that an interrupted merge has logged, if any, and return the progress."""
     progress, run = silver_progress(lake, table), lake[table.changes].last_run()
     if run > progress.change_run:
-        progress, changes = replace(progress, change_run=run), lake[table.changes].read_run(run)
-        _apply(lake, table, changes, _ranged(lake, table, table.silver).parts_of(changes), progress)
+        silver, changes = _ranged(lake, table, table.silver), lake[table.changes].read_run(run)
+        _apply(silver, silver.schema(), changes, table.keys, silver.parts_of(changes))
+        progress = replace(progress, change_run=run)
+        lake.write_record(table.progress("silver"), progress)
     return progress
 
 
@@ -195,22 +196,24 @@ def _merge(
     rebuild and an interrupted merge be finished.
     """
     silver, changed = _ranged(lake, table, table.silver), Observation()
-    stored = silver.read_parts(parts, incoming.drop(CHANGE_NO, DELETED).schema)
-    changes = net_changes(stored, incoming, table.keys, _ranking(table))
+    schema = incoming.drop(CHANGE_NO, DELETED).schema
+    changes = net_changes(silver.read_parts(parts, schema), incoming, table.keys, _ranking(table))
     changes = changes.observe(changed, F.collect_set(silver.partition).alias("parts"))
-    run = lake[table.changes].append(changes).number
-    logged = lake[table.changes].read_run(run)
-    _apply(lake, table, logged, set(changed.get["parts"]), replace(progress, change_run=run))
+    run, _, count = lake[table.changes].append(changes, skip_empty=True)
+    logged = lake[table.changes].read_run(run, changes.schema).where(F.lit(count > 0))
+    _apply(silver, schema, logged, table.keys, set(changed.get["parts"]))
+    lake.write_record(table.progress("silver"), replace(progress, change_run=run))
     return logged
 
 
 def _apply(
-    lake: Lake, table: Refinement, changes: DataFrame, parts: set[str], progress: SilverProgress
+    silver: PartitionedTable,
+    schema: StructType,
+    changes: DataFrame,
+    keys: Sequence[str],
+    parts: set[str],
 ) -> None:
-    silver = _ranged(lake, table, table.silver)
-    stored = silver.read_parts(parts, silver.schema())
-    silver.overwrite(apply_net_changes(stored, changes, table.keys), parts)
-    lake.write_record(table.progress("silver"), progress)
+    silver.overwrite(apply_net_changes(silver.read_parts(parts, schema), changes, keys), parts)
 
 
 def _add_new_columns(lake: Lake, table: Refinement, bronze: StructType) -> None:

@@ -240,9 +240,10 @@ class RunTable(Table):
         rows = rows.where(F.col(RUN).between(after + 1, through))
         return rows if with_run else rows.drop(RUN)
 
-    def read_run(self, number: int) -> DataFrame:
-        """The rows that one run added."""
-        return self.read_runs(number - 1, number)
+    def read_run(self, number: int, schema: StructType | None = None) -> DataFrame:
+        """The rows that one run added. Giving their ``schema`` saves looking it up."""
+        rows = self._read_after(number - 1, schema or self.schema(), number)
+        return rows.where(F.col(RUN) == number).drop(RUN)
 
     def stored_bytes(self) -> int:
         inherited = (files.stored_bytes(self.spark, uri) for uri in self._inherited(self.runs()))
@@ -255,23 +256,25 @@ class RunTable(Table):
         *,
         number: int | None = None,
         allow_new_columns: bool = False,
+        skip_empty: bool = False,
     ) -> Run:
         """Add rows as the next run, creating the table on first use.
 
         An append does nothing if the table has had its ``name`` or has reached its ``number``,
-        which lets a restarted job or a replayed micro-batch repeat its steps safely.
+        which lets a restarted job or a replayed micro-batch repeat its steps safely. With
+        ``skip_empty``, neither does an append of no rows to an existing table.
 
         Columns are matched by name. A missing, retyped or extra column raises
         ``SchemaDriftError`` before anything is written. With ``allow_new_columns`` an extra
         column widens the table instead, and reads as null in the earlier rows.
         """
-        schema = self.schema() if self.exists() else rows.schema
+        exists, last = self.exists(), self.last_run()
+        schema = self.schema() if exists else rows.schema
         if allow_new_columns:
             schema = widened_schema(schema, rows.schema)
         require_schema(rows.schema, schema)
-        last = self.last_run()
         run = Run(last + 1 if number is None else number, _as_label(name))
-        done = run.number if run.number <= last and self.exists() else self._number_of(run.name)
+        done = run.number if run.number <= last and exists else self._number_of(run.name)
         if done is not None:
             return Run(done, run.name, self.read_run(done).count())
 
@@ -279,6 +282,8 @@ class RunTable(Table):
             draft = files.child(staging.uri, "rows")
             ordered = rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
             written = self._write(ordered.withColumn(RUN, F.lit(run.number).cast("long")), draft)
+            if skip_empty and exists and not written:
+                return Run(last, run.name, 0)
             if self.last_run() != last:
                 raise TableError(f"another writer has appended to {self.uri} meanwhile")
             files.move(self.spark, draft, self._folder(run))
