@@ -83,27 +83,29 @@ class Forest:
                 yield members.append_column("node", pa.array(nodes.view(np.int64)))
 
     def screen(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare all signatures within each leaf; yields the groups that candidate pairs connect.
+        """Compare all signatures within each leaf, and pass on the sets that have a candidate.
 
-        Sets that are already known to be in one component are not candidates for each other.
+        Those that candidate pairs connect form a ``node`` of their own, whose least component is
+        given as ``heaviest``. Sets of one component are not candidates for each other.
         """
         least = self.least_agreement()
         for batch, bounds in arrays.whole_groups(batches, "node"):
-            ids, components = batch["set_id"].to_numpy(), batch["component"].to_numpy()
-            tokens, groups = _tokens(batch), []
+            tokens, components = _tokens(batch), batch["component"].to_numpy()
+            labels = np.arange(batch.num_rows)
             for first, end in pairwise(bounds):
-                leaf = slice(first, end)
-                candidates = _candidate_pairs(tokens[leaf], components[leaf], least)
-                if candidates.any():
-                    labels = _connect(candidates)
-                    linked = set(labels[candidates.any(axis=0)])
-                    groups += [np.unique(ids[leaf][labels == label]) for label in linked]
-            yield pa.record_batch({"set_ids": pa.array(groups, pa.list_(pa.int64()))})
+                pairs = _candidate_pairs(tokens[first:end], components[first:end], least)
+                labels[first:end] = first + _connect(pairs)
+            heaviest = components.copy()
+            np.minimum.at(heaviest, labels, components)
+            nodes = arrays.mix(batch["node"].to_numpy() + heaviest[labels])
+            members = {name: batch[name] for name in ("set_id", "component")}
+            members |= {"node": nodes.view(np.int64), "heaviest": heaviest[labels]}
+            yield pa.record_batch(members).filter(np.bincount(labels)[labels] > 1)
 
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the full sets within each group; yields just enough links to connect them."""
+        """Compare the full sets within each node; yields just enough links to connect them."""
         needed, out_of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-        for batch, bounds in arrays.whole_groups(batches, "group"):
+        for batch, bounds in arrays.whole_groups(batches, "node"):
             sets, components = Texts.of(batch["shingles"]), batch["component"].to_numpy()
             partners = components.copy()
             for first, end in pairwise(bounds):

@@ -114,19 +114,25 @@ class _Join:
     steps: Steps
 
     def connect(self, sets: DataFrame, trees: range, is_thorough: bool) -> DataFrame:
-        """``sets`` with their ``component`` and its ``weight`` after these trees were searched."""
-        signatures = sets.select("set_id", "signature")
-        leaves = self._leaves(sets, trees, is_thorough).join(signatures, "set_id")
-        screened = _grouped(leaves, "node").mapInArrow(self.forest.screen, "set_ids array<long>")
-        members, count = self.steps.store_counted(
-            screened.distinct().select(
-                F.xxhash64("set_ids").alias("group"), F.explode("set_ids").alias("set_id")
-            )
+        """``sets`` with their ``component`` and its ``weight`` after these trees were searched.
+
+        In a large node, all members are compared with its *guests*. At first that is just the set
+        with the most copies, the likeliest original. In the thorough search it is all the sets
+        outside the heaviest component, so that no open pair is left out.
+        """
+        is_guest = (F.col("component") != F.col("heaviest")) == is_thorough
+        leaves = self._leaves(sets, trees, is_guest)
+        leaves = _by_node(leaves.join(sets.select("set_id", "signature"), "set_id"))
+        candidates, count = self.steps.store_counted(
+            leaves.mapInArrow(self.forest.screen, f"{_MEMBER}, heaviest long")
+            .groupBy("heaviest", "set_id", "component")
+            .agg(F.collect_set("node").alias("nodes"))
         )
         if not count:
             return sets
-        full_sets = members.join(self._full_sets(sets, members), "set_id")
-        links = _grouped(full_sets, "group").mapInArrow(self.forest.confirm, "a long, b long")
+        full_sets = self._full_sets(sets, candidates)
+        groups = _by_node(self._pooled(candidates, is_guest).join(full_sets, "set_id"))
+        links = groups.mapInArrow(self.forest.confirm, "a long, b long")
         merged = connected_components(links).select("node", "component", "size")
         merged = self.steps.store_counted(merged.toDF("component", "merged", "size"))
         return (
@@ -136,15 +142,12 @@ class _Join:
             .drop("merged", "size")
         )
 
-    def _leaves(self, sets: DataFrame, trees: range, is_thorough: bool) -> DataFrame:
+    def _leaves(self, sets: DataFrame, trees: range, is_guest: Column) -> DataFrame:
         """The members of the small nodes that hold more than one component.
 
-        In a large node, all members are compared with its *guests*: at first just the set with the
-        most copies, the likeliest original, and later all sets outside the heaviest component. The
-        node branches further only if it has more guests than a leaf can hold.
+        A large node branches further if it has more guests than a leaf holds, and is tiled if not.
         """
         frontier = sets.withColumn("nodes", F.lit(list(trees)).cast("array<long>"))
-        is_guest = (F.col("component") != F.col("heaviest")) == is_thorough
         leaves, leaf_size = [], self.forest.leaf_size
         for reached, depth in pairwise((0, *self.forest.depths)):
             members = frontier.select("set_id", "component", "signature", "nodes").mapInArrow(
@@ -171,27 +174,46 @@ class _Join:
                 break
             frontier = crowded.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
             frontier = frontier.join(sets, "set_id")
-        leaves = [members.select("node", "set_id", "component") for members in leaves]
-        return reduce(DataFrame.union, leaves)
+        return _union(leaves)
+
+    def _pooled(self, candidates: DataFrame, is_guest: Column) -> DataFrame:
+        """The groups to confirm. What many trees found around one component becomes one group.
+
+        Its sets then travel once, and not once per tree. That is skipped if the pool would have
+        more guests than a leaf holds, since those need have nothing to do with each other.
+        """
+        leaf_size = self.forest.leaf_size
+        pools = candidates.groupBy("heaviest").agg(
+            F.count("*").alias("size"), F.count_if(is_guest).alias("guests")
+        )
+        pools = self.steps.store_counted(pools.where(F.col("guests") <= leaf_size))
+        members = join_counted(candidates, pools, ["heaviest"], "left")
+        pooled = members.where(F.col("size").isNotNull()).withColumn("node", F.col("heaviest"))
+        apart = members.where(F.col("size").isNull()).withColumn("node", F.explode("nodes"))
+        return _union([_tiles(pooled, is_guest, leaf_size), apart])
 
     def _full_sets(self, sets: DataFrame, members: DataFrame) -> DataFrame:
         """The ``shingles`` of the sets among ``members``, each from one of its texts."""
         wanted = sets.join(members.select("set_id").distinct(), "set_id")
-        wanted = self.steps.store_counted(wanted.select("fingerprint", "set_id", "component"))
+        wanted = self.steps.store_counted(wanted.select("fingerprint", "set_id"))
         shingles = per_text(partial(chosen_path.packed_sets, self.shingle_words), "binary")
         texts = join_counted(self.docs, wanted, ["fingerprint"]).dropDuplicates(["set_id"])
-        return texts.select("set_id", "component", shingles.alias("shingles"))
+        return texts.select("set_id", shingles.alias("shingles"))
 
 
 def _tiles(members: DataFrame, is_guest: Column, block: int) -> DataFrame:
     """Cut large nodes into leaves: each block of their members with each block of their guests."""
     rows, columns = F.ceil(F.col("size") / block), F.ceil(F.col("guests") / block)
-    hosts = members.withColumns({"row": bucket_of(rows, "set_id"), "column": each_below(columns)})
-    guests = members.where(is_guest).withColumns(
-        {"row": each_below(rows), "column": bucket_of(columns, "set_id")}
-    )
-    return hosts.unionByName(guests).withColumn("node", F.xxhash64("node", "row", "column"))
+    own_row, own_column = bucket_of(rows, "set_id"), bucket_of(columns, "set_id")
+    hosts = members.withColumns({"row": own_row, "column": each_below(columns)})
+    guests = members.where(is_guest).withColumns({"row": each_below(rows), "column": own_column})
+    placed = hosts.unionByName(guests.where(F.col("row") != own_row))
+    return placed.withColumn("node", F.xxhash64("node", "row", "column"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (part.select("node", "set_id", "component") for part in parts))
 
 
-def _grouped(rows: DataFrame, key: str) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), key).sortWithinPartitions(key)
+def _by_node(rows: DataFrame) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), "node").sortWithinPartitions("node")
