@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Timer
 from unittest import mock
 
 import duckdb
@@ -94,6 +95,21 @@ def outage(uri_ending: str, times: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, *seconds: float) -> Iterator[None]:
+    """Drop all shuffle output at these times into the block, as the loss of executors would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    lose = environment.mapOutputTracker().removeOutputsOnExecutor
+    losses = [Timer(delay, lose, [environment.executorId()]) for delay in seconds]
+    for loss in losses:
+        loss.start()
+    try:
+        yield
+    finally:
+        for loss in losses:
+            loss.cancel()
+
+
 def in_memory_database(spark: SparkSession) -> Database:
     """The Derby that ships with Spark, inside this process and without a log file."""
     quiet = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

@@ -1,12 +1,11 @@
 """Properties that matter on a cluster: lean plans, and results that survive lost executors."""
 
 import re
-from threading import Timer
 
 import pytest
 
 from smeltery.plans import gold, identity, ingest, monitoring, quality, silver, steps
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, losing_shuffle_output, physical_plan
 from tests.test_plans import STATEMENTS
 
 
@@ -55,13 +54,9 @@ def test_no_join_compares_all_pairs_and_no_row_leaves_the_jvm(spark, sample_tabl
     ids=lambda query: query.__name__,
 )
 def test_results_survive_the_loss_of_shuffle_output(spark, sample_tables, query):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    lose = environment.mapOutputTracker().removeOutputsOnExecutor
-    losses = [Timer(seconds, lose, [environment.executorId()]) for seconds in (0.5, 1.0, 1.6)]
-    for loss in losses:
-        loss.start()
-    try:
+    with losing_shuffle_output(spark, 0.5, 1.0, 1.6):
         assert_matches_sql(query(spark, sample_tables), STATEMENTS[query], sample_tables)
-    finally:
-        for loss in losses:
-            loss.cancel()
+
+
+def test_the_test_for_a_drained_source_stops_at_one_row(spark, small_tables):
+    assert "LocalLimit 1" in physical_plan(steps.is_empty(spark, small_tables))
