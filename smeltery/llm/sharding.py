@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from smeltery.llm.frames import Carried, bucket_of
 from smeltery.operators.joins import MAX_BROADCAST_ROWS, join_counted
@@ -40,7 +40,7 @@ def assign_shards(
     """Add a ``shard`` from 0 and a ``slot``, gapless from 0 in each shard.
 
     Give either the number of ``shards`` or the ``target_bytes`` of one, measured by ``size``.
-    Numeric ``dimensions`` are scaled to their range; of others, equal values lie together. Rows
+    Numbers and times are ordered along their ``dimensions``; other equal values lie together. Rows
     with the same ``group`` share a shard, unless it exceeds ``MAX_WHOLE_GROUP_SHARE`` of one.
     Each cut misses its quantile by at most half a row or whole group.
 
@@ -87,7 +87,10 @@ def write_shards(sharded: DataFrame, uri: str) -> None:
 
 def _coordinate(rows: DataFrame, name: str) -> Column:
     value = F.col(name)
-    if isinstance(rows.select(value).schema[0].dataType, NumericType):
+    kind = rows.select(value).schema[0].dataType
+    if isinstance(kind, DateType | TimestampType | TimestampNTZType):
+        return (value - F.lit("1970-01-01").cast(kind)).cast("long").cast("double")
+    if isinstance(kind, NumericType):
         return F.when(F.abs(value.cast("double")) < math.inf, value.cast("double"))
     return F.when(value.isNotNull(), F.xxhash64(value).cast("double"))
 

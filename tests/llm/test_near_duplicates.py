@@ -12,7 +12,7 @@ from smeltery.llm.near_duplicates import near_duplicate_groups, without_near_dup
 from smeltery.llm.text import Texts
 from smeltery.sources.files import read_dataset
 from tests.llm.corpus import documents, edited, has_extras, odd_rows, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, losing_shuffle_output
 
 
 def brute_force(rows, size):
@@ -45,6 +45,7 @@ def test_links_at_the_threshold_chains_and_odd_rows():
 
 def test_groups_far_larger_than_a_leaf_lose_no_link():
     base = prose(1, 150)
+    # Up to eight edits keep a text linked to the base; more make it a near miss.
     texts = [base] * 30 + [edited(base, 1 + n % 12, n) for n in range(150)]
     rows = list(enumerate([*map(prose, range(2, 20)), *reversed(texts)]))
     found = near_duplicate_groups(documents(rows), 2, Forest(depths=(3, 5), leaf_size=8))
@@ -83,6 +84,7 @@ def test_no_documents_give_no_rows_and_an_impossible_recall_is_refused():
         Forest(recall=1)
 
 
-def test_the_query_matches_brute_force(spark, small_tables):
+def test_the_query_matches_brute_force_despite_lost_shuffles(spark, small_tables):
     rows = read_dataset(spark, small_tables, "documents").select("doc_id", "text").collect()
-    assert_rows(queries.near_duplicates(spark, small_tables), brute_force(rows, 2))
+    with losing_shuffle_output(spark, *np.arange(0.5, 6, 0.7)):
+        assert_rows(queries.near_duplicates(spark, small_tables), brute_force(rows, 2))

@@ -13,7 +13,7 @@ from smeltery.llm import passages, queries
 from smeltery.llm.suffix_array import longest_previous_factors
 from smeltery.sources.files import read_dataset
 from tests.llm.corpus import documents, has_extras, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, losing_shuffle_output
 
 
 def brute_force(rows, length=50):
@@ -93,10 +93,11 @@ def test_no_documents_give_no_rows_and_a_short_length_is_refused():
         passages.cut_repeated_passages(documents([]), 5)
 
 
-def test_the_query_gives_the_digests_of_brute_force(spark, small_tables):
+def test_the_query_gives_the_digests_of_brute_force_despite_lost_shuffles(spark, small_tables):
     rows = read_dataset(spark, small_tables, "documents").select("doc_id", "text").collect()
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows)
     ]
-    assert_rows(queries.repeated_passages(spark, small_tables), expected)
+    with losing_shuffle_output(spark, *np.arange(0.5, 4, 0.7)):
+        assert_rows(queries.repeated_passages(spark, small_tables), expected)

@@ -1,6 +1,7 @@
 """The balance, locality and numbering of shards."""
 
 from collections import defaultdict
+from datetime import date
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -25,10 +26,10 @@ def by_shard(rows):
 
 
 def test_a_grid_is_split_along_its_widest_side_into_equal_squares():
-    rows = [(8 * x + y, 1, x, y) for x in range(8) for y in range(8)]
-    grid = documents(rows, "doc_id long, size long, x long, y long")
+    rows = [(8 * x + y, 1, x, date(2025, 1, 1 + y)) for x in range(8) for y in range(8)]
+    grid = documents(rows, "doc_id long, size long, x long, y date")
     shards = by_shard(assign_shards(grid, F.col("size"), ["x", "y"], target_bytes=16).collect())
-    corners = [{(row.x // 4, row.y // 4) for row in own} for own in shards]
+    corners = [{(row.x // 4, (row.y.day - 1) // 4) for row in own} for own in shards]
     assert corners == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}]
 
 
