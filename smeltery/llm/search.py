@@ -5,6 +5,7 @@ size, so neither side is broadcast. A group inverts its candidates into one post
 dimension, accumulates the scores and passes on only its own best few, which are then merged.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -47,9 +48,8 @@ def top_k_inner_products(
         raise ValueError("k must be positive")
     queries, candidates = _usable(queries), _usable(candidates)
     tasks = task_count(queries.sparkSession)
-    query_blocks = _components(queries) // block_components + 1
-    candidate_blocks = max(
-        _components(candidates) // block_components + 1, _GROUPS_PER_TASK * tasks // query_blocks
+    query_blocks, candidate_blocks = _grid(
+        _components(queries), _components(candidates), k, block_components, tasks
     )
     # No ranking has room for more than k copies of a row, so the others need not crowd its block.
     copies = candidates.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("n"))
@@ -91,6 +91,18 @@ def _components(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
 
 
+def _grid(asked: int, offered: int, k: int, block_components: int, tasks: int) -> tuple[int, int]:
+    """The number of query and of candidate blocks: small enough, and enough to fill the tasks.
+
+    Each further query block copies the candidates, and each candidate block copies the queries and
+    adds ``k`` hits for each, so the two are kept in that proportion.
+    """
+    groups = _GROUPS_PER_TASK * tasks
+    balanced = min(math.isqrt(groups * k * asked // max(offered, 1)), groups)
+    query_blocks = max(asked // block_components + 1, balanced)
+    return query_blocks, max(offered // block_components + 1, groups // query_blocks)
+
+
 class _SparseRows:
     """The non-zero integer weights of some vectors, each with its row and its term."""
 
