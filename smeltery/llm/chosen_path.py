@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from smeltery.llm import arrays
+from smeltery.llm.memory import frees_memory
 from smeltery.llm.text import Texts, ngram_hashes
 
 SIGNATURE_TOKENS = 128
@@ -82,6 +83,7 @@ class Forest:
                 members = sets.select(["set_id", "component"]).take(rows)
                 yield members.append_column("node", pa.array(nodes.view(np.int64)))
 
+    @frees_memory
     def screen(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare all signatures within each leaf, and pass on the sets that have a candidate.
 
@@ -102,6 +104,7 @@ class Forest:
             members |= {"node": nodes.view(np.int64), "heaviest": heaviest[labels]}
             yield pa.record_batch(members).filter(np.bincount(labels)[labels] > 1)
 
+    @frees_memory
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare the full sets within each node; yields just enough links to connect them."""
         needed, out_of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()

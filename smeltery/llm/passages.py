@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
 from smeltery.llm.frames import Carried
+from smeltery.llm.memory import frees_memory
 from smeltery.llm.suffix_array import longest_previous_factors
 from smeltery.llm.text import Texts, octets
 from smeltery.session import task_count
@@ -76,6 +77,7 @@ def cut_repeated_passages(
     corpus = carried.rows.select(*_ROW, "bytes").where(F.col("doc_id").isNotNull())
     located = carried.rows.join(_repeated_spans(corpus, min_length, sweeps), _ROW, "left")
 
+    @frees_memory
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for column, spans in batches:
             texts = Texts.of(column)
@@ -107,6 +109,7 @@ class _Routes:
     buckets: int
     salts: pd.Series
 
+    @frees_memory
     def parcels(self, sweep: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The segments of one sweep, gathered into one row per bucket."""
         held, size = [], 0
@@ -230,6 +233,7 @@ def _gather(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"bucket": segments["bucket"].take(bounds[:-1]), **lists})
 
 
+@frees_memory
 def _judge_bucket(length: int, parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first round: a suffix array for each tray, or for each portion of an overfull one."""
     trays: dict[int, list[pa.RecordBatch]] = {}

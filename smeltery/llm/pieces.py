@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
 from smeltery.llm.frames import with_fields
+from smeltery.llm.memory import frees_memory
 from smeltery.llm.piece_model import (
     CONTROL,
     NORMAL,
@@ -59,6 +60,7 @@ def encode(
     if None in before + after:
         raise ValueError("the model has no such begin or end piece")
 
+    @frees_memory
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = _Encoder(model, before, after), _Decoder(model)
         for batch in batches:

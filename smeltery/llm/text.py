@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import GOLDEN, bounds_of, mix, owners_of, portions, ranges, sums
+from smeltery.llm.memory import frees_memory
 
 # Small enough for the arrays derived from a block to stay in the processor's cache.
 BLOCK_BYTES = 2**19
@@ -124,6 +125,7 @@ class Texts:
 def per_text(measure: Callable[[Texts], pa.Array], result_type: str) -> Column:
     """The column that ``measure`` makes of the column ``text``, one block of texts at a time."""
 
+    @frees_memory
     def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(measure, Texts.of(batch).blocks())
