@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.llm.copies import spread_copies
 from smeltery.llm.frames import Carried, bucket_of, each_below
 from smeltery.sources.scratch import materialize
 
@@ -54,18 +55,20 @@ def mix_sources(
     of its quota, and the result depends on the seed but not on the partitioning.
 
     A null source is a source of its own. Documents without tokens, null texts among them, are never
-    drawn. Repeated rows and rows without an id are documents like any other.
+    drawn. Repeated rows, however many, and rows without an id are documents like any other.
     """
     words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN))
     carried = Carried(
         docs,
+        id=F.xxhash64("doc_id"),
         # Wrapped, so that a null source equals itself in joins.
         source=F.to_json(F.struct("source")),
         n_tokens=F.greatest((words if tokens is None else tokens).cast("long"), F.lit(0)),
         shuffle=F.xxhash64(F.lit(seed), "doc_id", "text"),
     )
     block = ["source", "block"]
-    rows = carried.rows.withColumn("block", bucket_of(math.isqrt(docs.count()) + 1, "shuffle"))
+    rows = spread_copies(carried.rows, "id", "shuffle")
+    rows = rows.withColumn("block", bucket_of(math.isqrt(docs.count()) + 1, "shuffle"))
     totals = rows.groupBy(*block).agg(F.sum("n_tokens").alias("block_tokens"))
     blocks = materialize(totals.where(F.col("block_tokens") > 0))
     sources = materialize(blocks.groupBy("source").agg(F.sum("block_tokens").alias("tokens")))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from smeltery.llm.copies import spread_copies
 from smeltery.llm.frames import Carried, bucket_of
 from smeltery.operators.joins import MAX_BROADCAST_ROWS, join_counted
 from smeltery.session import task_count
@@ -46,7 +47,8 @@ def assign_shards(
 
     Nulls and non-finite numbers lie below all other values, and a null size is 0. Rows that tie on
     an axis are divided by a hash of their group or ``doc_id``, so one value may fill many shards.
-    Repeated rows get a slot each. With fewer rows than shards, some shards stay empty.
+    Repeated rows get a slot each, and share a shard unless they exceed ``copies.MAX_ROWS_PER_ID``.
+    With fewer rows than shards, some shards stay empty.
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("give dimensions, and either shards or target_bytes")
@@ -54,6 +56,7 @@ def assign_shards(
     identity = F.xxhash64("doc_id", size, *dimensions, *([] if group is None else [group]))
     carried = Carried(
         rows,
+        id=F.xxhash64("doc_id"),
         weight=F.greatest(size.cast("long"), F.lit(0)),
         identity=identity,
         group=identity if group is None else F.xxhash64(group),
@@ -66,7 +69,8 @@ def assign_shards(
         raise ValueError(f"there must be between 1 and {MAX_SHARDS} shards")
 
     cells = [_cell(axis, low, high) for axis, low, high in zip(axes, ranges[::2], ranges[1::2])]
-    points = carried.rows.withColumns({"cells": F.array(*cells), "tie": F.col("identity")})
+    points = spread_copies(carried.rows, "id", "identity")
+    points = points.withColumns({"cells": F.array(*cells), "tie": F.col("identity")})
     if group is not None:
         points = _gather_groups(points, MAX_WHOLE_GROUP_SHARE * total / shards)
     points = points.withColumns({"shard": F.lit(0), "span": F.lit(shards)})

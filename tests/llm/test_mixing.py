@@ -65,6 +65,14 @@ def test_a_single_source_gives_each_row_with_words_once(rows):
     assert_rows(mixed_documents(docs), [row for row in docs.collect() if words_of(row.text)])
 
 
+def test_the_copies_of_a_very_frequent_row_are_spread_over_the_whole_mix():
+    rows = [(n, "w", "web") for n in range(600)] + [(None, "w", "web")] * 300
+    draws = mix_sources(documents(rows, SOURCED)).collect()
+    assert len({draw.position for draw in draws}) == len(rows)
+    per_third = Counter(int(3 * draw.position) for draw in draws if draw.doc_id is None)
+    assert [per_third[third] for third in range(3)] == pytest.approx([100] * 3, abs=25)
+
+
 def test_the_query_stays_in_the_jvm_and_repeats_small_sources(spark, sample_tables):
     mix = queries.temperature_mix(spark, sample_tables)
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|SinglePartition", physical_plan(mix))

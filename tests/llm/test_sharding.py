@@ -53,6 +53,12 @@ def test_hot_values_and_heavy_groups_are_split_but_light_groups_are_not(tmp_path
         assert pq.ParquetFile(path).read()["slot"].to_pylist() == list(range(len(own)))
 
 
+def test_the_copies_of_a_very_frequent_row_do_not_upset_the_balance():
+    rows = [(n, 1, float(n), "a") for n in range(400)] + [(7, 1, 7.0, "a")] * 400
+    sharded = assign_shards(documents(rows, POINTS), F.col("size"), ["x"], shards=4)
+    assert list(map(len, by_shard(sharded.collect()))) == [200] * 4
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_rows_than_shards(count):
     points = documents([(n, 10**n, 1.0, "a") for n in range(count)], POINTS)
