@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
+from smeltery.llm.copies import collapse_copies
 from smeltery.llm.frames import Carried
 from smeltery.llm.memory import frees_memory
 from smeltery.llm.suffix_array import longest_previous_factors
@@ -46,10 +47,10 @@ _SEND_BYTES = 2**24
 
 # Rows with one id are told apart by the checksum of their text.
 _ROW = ["doc_id", "checksum"]
-_PARCEL = """bucket int, tray array<short>, doc_id array<long>, checksum array<int>,
+_PARCEL = """bucket int, tray array<short>, doc_id array<long>, checksum array<long>,
     offset array<int>, bytes array<binary>"""
 # Either a repeated span, as start * 2^32 + end, or a window that is left for the second round.
-_VERDICT = "doc_id long, checksum int, span long, window binary, offsets array<int>"
+_VERDICT = "doc_id long, checksum long, span long, window binary, offsets array<int>"
 _CUT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -71,10 +72,10 @@ def cut_repeated_passages(
     if min_length < _ANCHOR_BYTES:
         raise ValueError(f"min_length must be at least {_ANCHOR_BYTES}")
     text = F.col("text").cast("string")
-    carried = Carried(
-        docs, doc_id=F.col("doc_id").cast("long"), checksum=F.hash(text), bytes=text.cast("binary")
-    )
+    doc_id = F.col("doc_id").cast("long")
+    carried = Carried(docs, doc_id=doc_id, checksum=F.xxhash64(text), bytes=text.cast("binary"))
     corpus = carried.rows.select(*_ROW, "bytes").where(F.col("doc_id").isNotNull())
+    corpus = collapse_copies(corpus, "doc_id", ["checksum"])
     located = carried.rows.join(_repeated_spans(corpus, min_length, sweeps), _ROW, "left")
 
     @frees_memory
@@ -102,7 +103,11 @@ def without_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) ->
 
 @dataclass(frozen=True)
 class _Routes:
-    """Where the windows of each minimizer go: a sweep, a bucket of it, and a tray of that."""
+    """Where the windows of each minimizer go: a sweep, a bucket of it, and a tray of that.
+
+    A route depends only on the window and its row, and not on where a batch cuts the segments, so a
+    task that is run again agrees with its first attempt even if its rows come in another order.
+    """
 
     length: int
     sweeps: int
@@ -140,9 +145,9 @@ class _Routes:
         chosen, row, sizes = chosen[has_window], row[has_window], sizes[has_window]
 
         starts, address = edges[chosen], arrays.mix(minimizer[chosen])
-        doc_id, offset = rows["doc_id"].to_numpy()[row], starts - texts.bounds[row]
+        doc_id, checksum = (rows[name].to_numpy()[row] for name in _ROW)
         salts = self.salts.reindex(minimizer[chosen], fill_value=1).to_numpy(np.uint64)
-        salt = arrays.mix(arrays.mix(doc_id) + offset.astype(np.uint64)) % salts
+        salt = arrays.mix(arrays.mix(doc_id) + checksum.astype(np.uint64)) % salts
         tray = (address >> 57).astype(np.int16)
         return pa.record_batch(
             {
@@ -150,8 +155,8 @@ class _Routes:
                 # A negative tray holds only some of the copies of its windows.
                 "tray": np.where(salts > 1, ~tray, tray),
                 "doc_id": doc_id,
-                "checksum": rows["checksum"].to_numpy()[row],
-                "offset": offset.astype(np.int32),
+                "checksum": checksum,
+                "offset": (starts - texts.bounds[row]).astype(np.int32),
                 "bytes": _slices(texts.data, starts, sizes),
             }
         )

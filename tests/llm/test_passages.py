@@ -5,12 +5,15 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from smeltery.llm import passages, queries
 from smeltery.llm.suffix_array import longest_previous_factors
+from smeltery.llm.text import Texts
 from smeltery.sources.files import read_dataset
 from tests.llm.corpus import documents, has_extras, odd_rows, prose
 from tests.support import assert_rows, losing_shuffle_output
@@ -79,6 +82,33 @@ def test_a_tray_that_is_too_large_to_sort_at_once_is_still_exact(monkeypatch):
     assert_exact([(n, f"{prose(n, 3)} {prose(n % 2, 9)}") for n in range(400)], 20, sweeps=1)
 
 
+def test_a_window_takes_the_same_route_in_any_order_of_the_rows(monkeypatch):
+    monkeypatch.setattr(passages, "SORTED_SUFFIXES", 100)
+    texts = [prose(0, 20 + n) for n in range(10)]
+    rows = pa.record_batch({"doc_id": np.arange(10), "checksum": np.arange(10), "bytes": texts})
+    frequent = np.unique(passages._minimizers(Texts.of(texts).data, 50))
+    routes = passages._Routes(50, sweeps=1, buckets=64, salts=pd.Series(16, frequent))
+
+    def buckets(batch):
+        return {
+            (doc_id, offset + window): parcel["bucket"]
+            for parcels in routes.parcels(0, [batch])
+            for parcel in parcels.to_pylist()
+            for doc_id, offset, data in zip(parcel["doc_id"], parcel["offset"], parcel["bytes"])
+            for window in range(len(data) - 49)
+        }
+
+    assert buckets(rows) == buckets(rows.take(np.arange(9, -1, -1)))
+
+
+def test_rows_of_one_id_are_judged_apart_however_many_there_are(spark):
+    # So many texts hold some that a 32-bit checksum would take for each other.
+    texts = spark.range(300_000).selectExpr("sha2(string(id), 256) AS text")
+    alike = texts.selectExpr("text", "hash(text) AS h").groupBy("h").agg({"text": "collect_list"})
+    one, other = alike.toDF("h", "texts").where("size(texts) = 2").first().texts
+    assert_exact([(1, one), (2, one), (2, other), *[(3, other)] * 500, (4, other)], sweeps=1)
+
+
 def test_cleaned_texts_keep_whole_characters_and_all_columns():
     shared = "0123456789" * 6
     rows = [(1, f"é{shared}é"), (2, f"a©{shared}èb"), (3, shared), (4, None), (5, "")]
