@@ -130,10 +130,12 @@ def whole_groups(
     for batch in batches:
         if not batch.num_rows:
             continue
-        batch = pa.concat_batches([*unfinished, batch])
-        bounds = run_bounds(batch[key].to_numpy())[:-1]
-        unfinished = [batch.slice(bounds[-1])]
-        if bounds[-1]:
-            yield batch.slice(0, bounds[-1]), bounds
-    for batch in unfinished:
-        yield batch, np.array([0, batch.num_rows])
+        unfinished.append(batch)
+        if unfinished[0][key][0] != batch[key][-1]:
+            rows = pa.concat_batches(unfinished)
+            bounds = run_bounds(rows[key].to_numpy())[:-1]
+            unfinished = [rows.slice(bounds[-1])]
+            yield rows.slice(0, bounds[-1]), bounds
+    if unfinished:
+        rows = pa.concat_batches(unfinished)
+        yield rows, np.array([0, rows.num_rows])

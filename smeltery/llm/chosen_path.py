@@ -97,27 +97,30 @@ class Forest:
             for first, end in pairwise(bounds):
                 pairs = _candidate_pairs(tokens[first:end], components[first:end], least)
                 labels[first:end] = first + _connect(pairs)
-            heaviest = components.copy()
-            np.minimum.at(heaviest, labels, components)
-            nodes = arrays.mix(batch["node"].to_numpy() + heaviest[labels])
+            heaviest = _least_per_label(components, labels)
+            nodes = arrays.mix(batch["node"].to_numpy() + heaviest)
             members = {name: batch[name] for name in ("set_id", "component")}
-            members |= {"node": nodes.view(np.int64), "heaviest": heaviest[labels]}
+            members |= {"node": nodes.view(np.int64), "heaviest": heaviest}
             yield pa.record_batch(members).filter(np.bincount(labels)[labels] > 1)
 
     @frees_memory
     def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare the full sets within each node; yields just enough links to connect them."""
+        """Compare the full sets within each node; yields just enough links to connect them.
+
+        Each set is linked to the least component that it reaches. So the links do not depend on the
+        order of the rows, and those of a lost task and of its repetition can be mixed.
+        """
         needed, out_of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
         for batch, bounds in arrays.whole_groups(batches, "node"):
             sets, components = Texts.of(batch["shingles"]), batch["component"].to_numpy()
-            partners = components.copy()
+            labels = np.arange(batch.num_rows)
             for first, end in pairwise(bounds):
                 group = sets[first:end]
                 sizes = np.diff(group.bounds) // 8
                 shared = _intersection_sizes(group.data.view(np.uint64), group.bounds // 8)
                 linked = out_of * shared >= needed * (sizes[:, None] + sizes - shared)
-                partners[first:end] = components[first + _connect(linked)]
-            yield pa.record_batch({"a": components, "b": partners})
+                labels[first:end] = first + _connect(linked)
+            yield pa.record_batch({"a": components, "b": _least_per_label(components, labels)})
 
 
 def shingle_sets(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,6 +186,13 @@ def _intersection_sizes(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return shared
 
 
+def _least_per_label(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each row, the least value among the rows with its label, which names one of them."""
+    least = values.copy()
+    np.minimum.at(least, labels, values)
+    return least[labels]
+
+
 def _connect(linked: np.ndarray) -> np.ndarray:
     """The first row that each row of a small symmetric adjacency matrix can reach."""
     labels = np.arange(len(linked))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import chosen_path
@@ -20,7 +20,7 @@ from smeltery.llm.text import per_text
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import join_counted
 from smeltery.session import task_count
-from smeltery.sources.scratch import Steps, materialize
+from smeltery.sources.scratch import Steps, materialize, materialize_counted
 
 SHINGLE_WORDS = 5
 SCOUTING_TREES = 3
@@ -49,12 +49,24 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, forest: Forest = Forest()
 ) -> DataFrame:
-    """The documents that ``near_duplicate_groups`` keeps; of rows equal in id and text, one."""
-    kept = _label(docs, shingle_words, forest).where("kept").select("fingerprint")
-    carried = Carried(docs, doc_id="doc_id", fingerprint=_fingerprint())
-    survivors = carried.rows.join(kept, "fingerprint", "left_semi")
-    copies = Window.partitionBy("fingerprint", "doc_id").orderBy("doc_id")
-    return carried.restore(survivors.withColumn("n", F.row_number().over(copies)).where("n = 1"))
+    """The documents that ``near_duplicate_groups`` keeps; of rows equal in id and text, one.
+
+    Only the rows that go or are repeated are looked up, and repeats are reduced within each task,
+    so a row that was delivered very often does not gather in one place.
+    """
+    row, known_id = ["id", "fingerprint"], F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    verdicts = (
+        _label(docs, shingle_words, forest)
+        .groupBy(known_id.alias("id"), "fingerprint")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    )
+    affected, count = materialize_counted(verdicts.where("NOT kept OR rows > 1").drop("rows"))
+    carried = Carried(docs, id=known_id, fingerprint=_fingerprint())
+    single = join_counted(carried.rows, (affected, count), row, "left_anti")
+    repeated = join_counted(
+        carried.rows, materialize_counted(affected.where("kept")), row, "left_semi"
+    )
+    return carried.restore(single.unionByName(repeated.dropDuplicates(row)))
 
 
 def _fingerprint() -> Column:

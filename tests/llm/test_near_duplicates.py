@@ -1,6 +1,6 @@
 """The chosen-path join against a comparison of all pairs."""
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from smeltery.llm.near_duplicates import near_duplicate_groups, without_near_dup
 from smeltery.llm.text import Texts
 from smeltery.sources.files import read_dataset
 from tests.llm.corpus import documents, edited, has_extras, odd_rows, prose, words_of
-from tests.support import assert_rows, losing_shuffle_output
+from tests.support import assert_rows, losing_shuffle_output, physical_plan
 
 
 def brute_force(rows, size):
@@ -78,6 +78,23 @@ def test_one_row_of_each_group_stays_with_all_its_columns():
     assert_rows([row[:2] for row in kept], [rows[0], *rows[3:]])
 
 
+def test_a_row_that_fills_most_of_the_corpus_is_reduced_before_it_is_shuffled():
+    rows = [(1, prose(1)), (None, prose(2)), (0, prose(3))]
+    docs = documents(rows[:2] * 200 + rows).selectExpr("*", "map('k', doc_id) AS tags")
+    kept = without_near_duplicates(docs)
+    assert "partial_first" in physical_plan(kept)
+    assert_rows([(row.tags["k"], row.text) for row in kept.collect()], rows)
+
+
+def test_confirmed_links_do_not_depend_on_the_order_of_the_rows():
+    texts = Texts.of(numbered("c", 8 * step, 8 * step + 100) for step in range(3))
+    shingles = chosen_path.packed_sets(2, texts)
+    sets = pa.record_batch({"node": [0, 0, 0], "component": [5, 3, 4], "shingles": shingles})
+    for order in permutations(range(3)):
+        (links,) = Forest().confirm(sets.slice(row, 1) for row in order)
+        assert set(zip(*links.to_pydict().values())) == {(3, 3), (4, 3), (5, 3)}
+
+
 def test_no_documents_give_no_rows_and_an_impossible_recall_is_refused():
     assert_rows(near_duplicate_groups(documents([])), [])
     with pytest.raises(ValueError):
