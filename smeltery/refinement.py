@@ -14,10 +14,11 @@ class Refinement:
     """How the source ``name`` gets from bronze to gold.
 
     Silver keeps one whole row for each value of ``keys``: the greatest by ``order_by``, whose first
-    column is the row's time. It is partitioned by the first key, a serial integer. Rows that fail
-    ``rules`` are quarantined. They still compete, unless the build is ``cleansed``, which also
-    applies ``normalize`` first. Gold has one row for each value of ``groups``, with the number of
-    silver rows as ``count_name`` and the sum of each SQL expression in ``sums``.
+    column is the row's time. It is partitioned by the first key: by ranges if that is an integer,
+    and by a hash if not. Rows that fail ``rules`` are quarantined. They still compete, unless the
+    build is ``cleansed``, which also applies ``normalize`` first. Gold has one row for each value
+    of ``groups``, with the number of silver rows as ``count_name`` and the sum of each SQL
+    expression in ``sums``.
     """
 
     name: str

@@ -118,7 +118,7 @@ class Lake:
         return RunTable(*place, folded_names, self.inherited.get(name))
 
     def ranged(self, name: str, key: str) -> PartitionedTable:
-        """A table that is partitioned by ranges of the integer column ``key``."""
+        """A table that is partitioned by ranges of ``key``, or by its hash if it is no integer."""
         return PartitionedTable(*self._place(name), key_range(key))
 
     def table_names(self) -> list[str]:

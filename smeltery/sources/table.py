@@ -27,6 +27,9 @@ BATCH = "lake_batch"
 RUN = "lake_run"
 
 KEYS_PER_RANGE = 2**20
+# Ranges this far apart share a partition, which bounds the folders of even the sparsest keys.
+MAX_RANGES = 2**14
+HASHED_PARTS = 64
 
 _UNNAMED, _FOLDED = "run", "all"
 
@@ -182,8 +185,12 @@ class PartitionedTable(Table):
 
 
 def key_range(key: str) -> Column:
-    """The partition of a serial integer key. Null keys lie with those around zero."""
-    return F.expr(f"coalesce(`{key}` div {KEYS_PER_RANGE}, 0)").cast("string")
+    """The partition of a key: its range if it is an integer, else a hash. Null keys lie in 0."""
+    # Both branches start from text, so that each is valid for a key of any type.
+    part = f"""if(typeof(`{key}`) IN ('tinyint', 'smallint', 'int', 'bigint'),
+        bigint(string(`{key}`)) div {KEYS_PER_RANGE} % {MAX_RANGES},
+        crc32(string(`{key}`)) % {HASHED_PARTS})"""
+    return F.expr(f"string(coalesce({part}, 0))")
 
 
 class Run(NamedTuple):

@@ -122,6 +122,17 @@ def test_another_table_has_its_own_keys_rules_and_sums(lake):
     assert_rows(lake[lines.violations].read(), [("null_price", 1)])
 
 
+def test_silver_can_be_keyed_by_text(lake):
+    schema = "entry long, sku string, state string"
+    stock = Refinement("stock", keys=["sku"], order_by=["entry"], rules=[], groups=["state"])
+    rows = [(1, "a-1", "new"), (2, "a-1", "sold"), (3, "b/2", "new"), (4, None, "new")]
+    refresh.refresh(lake, SourceTable(frame(rows, schema), "entry", "stock"), stock, retry=NO_RETRY)
+    changes = [(5, "b/2", None, "D", 1), (6, "c 3", "sold", "I", 2)]
+    refresh.merge_feed(lake, frame(changes, f"{schema}, op string, change_id long"), stock)
+    assert_rows(by_path(lake, stock.silver, "sku", "entry"), [("a-1", 2), (None, 4), ("c 3", 6)])
+    assert_rows(lake[stock.gold].read(), [("new", 1), ("sold", 2)])
+
+
 def test_a_day_offered_in_parts_is_judged_as_a_whole(lake):
     def offer(numbers, email):
         rows = [(n, "U", n, "", email, "", None, at(1)) for n in numbers]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.errors import SchemaDriftError, TableError
 from smeltery.sources import files
 from smeltery.sources.lake import Lake
-from smeltery.sources.table import KEYS_PER_RANGE, Table
+from smeltery.sources.table import HASHED_PARTS, KEYS_PER_RANGE, MAX_RANGES, Table
 from tests.support import Outage, assert_rows, file_listing, frame
 
 SCHEMA = "id long, name string"
@@ -176,6 +176,19 @@ def test_an_overwrite_fills_and_empties_its_partitions_and_touches_no_other(rang
     assert len(untouched) == 1 and untouched[0] in ranged.read().inputFiles()
 
 
+@pytest.mark.parametrize(
+    "key, most_parts",
+    [
+        ("xxhash64(id)", 2 * MAX_RANGES),
+        ("hex(id)", HASHED_PARTS),
+        ("date_from_unix_date(int(id))", HASHED_PARTS),
+    ],
+)
+def test_keys_that_are_not_serial_fill_a_bounded_number_of_parts(spark, ranged, key, most_parts):
+    rows = spark.range(4 * MAX_RANGES).selectExpr(f"{key} AS id")
+    assert most_parts / 2 < len(ranged.parts_of(rows)) <= most_parts
+
+
 def test_a_lake_can_be_moved(spark, lake):
     lake["gold/things"].replace(frame([(1, "a")], SCHEMA))
     moved = Path(lake.root).rename(lake.root + "-moved")
