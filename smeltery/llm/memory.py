@@ -1,4 +1,4 @@
-"""Keeps a reused Python worker from carrying one task's memory into the next."""
+"""Bounds what a Python worker holds during a task, and what it carries into the next."""
 
 import ctypes
 import sys
@@ -6,6 +6,20 @@ from collections.abc import Callable, Iterator
 from functools import wraps
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+# The executor and its worker each hold a batch several times over, so the default is too much.
+BATCH_BYTES = 2**22
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of about ``BATCH_BYTES``, unless the session names a size.
+
+    The setting stays, because Spark reads it only when an operator's result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:

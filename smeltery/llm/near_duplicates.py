@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from smeltery.llm import chosen_path
 from smeltery.llm.chosen_path import Forest
 from smeltery.llm.frames import Carried, bucket_of, each_below
+from smeltery.llm.memory import limit_batches
 from smeltery.llm.text import per_text
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import join_counted
@@ -81,6 +82,7 @@ def _heaviest_first(name: str, weight: str) -> Column:
 
 def _label(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text", _fingerprint().alias("fingerprint"))
+    limit_batches(docs.sparkSession)
     with Steps(docs.sparkSession) as steps:
         sketch = per_text(partial(chosen_path.sketch, shingle_words), _SKETCH)
         sketches = steps.store(

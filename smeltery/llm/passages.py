@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from smeltery.llm import arrays
 from smeltery.llm.copies import collapse_copies
 from smeltery.llm.frames import Carried
-from smeltery.llm.memory import frees_memory
+from smeltery.llm.memory import frees_memory, limit_batches
 from smeltery.llm.suffix_array import longest_previous_factors
 from smeltery.llm.text import Texts, octets
 from smeltery.session import task_count
@@ -71,6 +71,7 @@ def cut_repeated_passages(
     """
     if min_length < _ANCHOR_BYTES:
         raise ValueError(f"min_length must be at least {_ANCHOR_BYTES}")
+    limit_batches(docs.sparkSession)
     text = F.col("text").cast("string")
     doc_id = F.col("doc_id").cast("long")
     carried = Carried(docs, doc_id=doc_id, checksum=F.xxhash64(text), bytes=text.cast("binary"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
 from smeltery.llm.frames import with_fields
-from smeltery.llm.memory import frees_memory
+from smeltery.llm.memory import frees_memory, limit_batches
 from smeltery.llm.piece_model import (
     CONTROL,
     NORMAL,
@@ -59,6 +59,7 @@ def encode(
     before, after = [model.begin_id] * add_begin, [model.end_id] * add_end
     if None in before + after:
         raise ValueError("the model has no such begin or end piece")
+    limit_batches(docs.sparkSession)
 
     @frees_memory
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
 from smeltery.llm.labellers import GOOD, JUNK, LABELLERS, cast_votes
+from smeltery.llm.memory import limit_batches
 from smeltery.llm.repetition import share
 from smeltery.llm.text import Texts, per_text, roll
 
@@ -33,6 +34,7 @@ _TRAINING_STEPS = 80
 _STEP_SIZE = 4.0
 _MOMENTUM = 0.9
 _WEIGHT_DECAY = 1e-5
+_EXAMPLE = "votes array<tinyint>, features array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -101,6 +103,7 @@ def train_quality_classifier(
     the number of labellers. The sample is drawn by a hash, so it does not depend on partitioning.
     Texts without words teach nothing; with no others, the classifier keeps all that have words.
     """
+    limit_batches(docs.sparkSession)
     draw = F.xxhash64("doc_id", "text").alias("draw")
     texts = docs.select(F.col("text").cast("string"), draw)
     votes = per_text(_votes, "array<tinyint>").alias("votes")
@@ -109,10 +112,9 @@ def train_quality_classifier(
     in_order = np.lexsort(voted.T)
     label_model = LabelModel.fit(voted[in_order], (counts * voted.any(axis=1))[in_order])
 
-    features = per_text(_count_features, "features array<int>, values array<float>").alias("row")
     sample = texts.where(_is_drawn(texts, max_training_docs)).dropDuplicates(["draw"])
-    examples = sample.select("draw", votes, features).select("draw", "votes", "row.*")
-    examples = examples.toArrow().sort_by("draw")
+    examples = sample.select("draw", per_text(_as_examples, _EXAMPLE).alias("row"))
+    examples = examples.select("draw", "row.*").toArrow().sort_by("draw")
     labels = label_model.posterior(_vote_matrix(examples))
     return QualityClassifier(label_model, *_fit_scorer(examples, labels))
 
@@ -167,7 +169,8 @@ def _hash_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return (features & (FEATURES - 1)).astype(np.int64), words.bounds
 
 
-def _count_features(texts: Texts) -> pa.StructArray:
+def _as_examples(texts: Texts) -> pa.StructArray:
+    """Votes and feature shares from one function, since each would start a worker of its own."""
     features, bounds = _hash_features(texts)
     keys = arrays.owners_of(bounds)[:, None] * FEATURES + features
     keys, counts = np.unique(keys, return_counts=True)
@@ -175,6 +178,7 @@ def _count_features(texts: Texts) -> pa.StructArray:
     values = counts / np.diff(bounds)[owners]
     bounds = owners.searchsorted(np.arange(len(bounds)))
     return arrays.as_struct(
+        votes=_votes(texts),
         features=arrays.as_lists(features.astype(np.int32), bounds),
         values=arrays.as_lists(values.astype(np.float32), bounds),
     )
