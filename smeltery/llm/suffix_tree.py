@@ -1,17 +1,17 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
 The tree grows level by level (Ron, Singer and Tishby, "The power of amnesia", 1996). Each level
-counts, over the whole training corpus, the n-grams whose two (n-1)-grams were frequent. A context
+counts, over the whole training corpus, the n-grams that occur ``MIN_COUNT`` times. A context
 becomes a state if what follows it diverges from what follows its suffix. A state stores discounted
 probabilities for the successors that differ, and spreads the rest in proportion to its suffix.
 
-The root is an add-one unigram model of the whole vocabulary, which stays a table. The levels above
-hold only n-grams with ``min_share`` of all tokens, so each has at most ``1 / min_share`` entries,
-whatever the size of the corpus, and they are sent to the tasks.
+The root is an add-one unigram model of the whole vocabulary. Every level is counted and tested as a
+table. A text's log probability is a sum of one term for each of its n-grams, so it can be taken in
+two parts: the frequent n-grams are sent to the tasks, and all others are joined to the texts.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,20 +22,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import arrays
-from smeltery.llm.text import Texts, per_text
-from smeltery.sources.scratch import materialize
+from smeltery.llm.key_filter import KeyFilter
+from smeltery.llm.memory import frees_memory, limit_batches
+from smeltery.llm.text import Texts, per_text, roll
+from smeltery.session import task_count
+from smeltery.sources.scratch import Steps, materialize, materialize_counted
 
 MAX_CONTEXT = 3
 MIN_SHARE = 1e-6
 MIN_COUNT = 3
 DISCOUNT = 0.75
 
-# The token that ends a text, and the context in which one begins. Words are 64-bit hashes.
+# The token that ends a text, and the context in which one begins. N-grams are 64-bit hashes.
 BOUNDARY = 0
 
 _COUNTED_AT_ONCE = 2**22
+_SENT_AT_ONCE = 2**17
+_TOKENS_PER_BUCKET = 2**20
+_BUCKETS_PER_TASK = 8
+_TALLIED = ("context", "suffix", "count")
+_PACKED_COUNTS = "bucket long, context binary, suffix binary, count binary"
+_COUNTS = "key long, context long, suffix long, count long"
 _PARTIAL_SCORE = """n_tokens long, n_frequent long, frequent_weight double, gain double,
-    rare_words array<long>"""
+    rare_ngrams array<long>"""
 
 
 @dataclass(frozen=True)
@@ -57,12 +66,18 @@ class Level:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained tree. ``vocabulary`` has the ``count`` of each token ``key``."""
+    """A trained tree. ``vocabulary`` has the ``count`` of each token ``key``.
+
+    ``tail`` has what an occurrence of each n-gram ``key`` that is too rare for ``levels`` adds to a
+    score: its ``weight`` in the root if it is a word, and its ``gain`` as a state and a successor.
+    """
 
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
     levels: tuple[Level, ...]
+    tail: DataFrame
+    in_tail: KeyFilter
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document, with the log10 probability of its whole text as ``score``.
@@ -71,27 +86,30 @@ class SuffixTree:
         root alone) and ``perplexity``. A null or empty text is the end token alone. Each row is
         scored by itself, so ids may be null or repeated.
         """
-        levels = self.levels
-        known = per_text(partial(_score_frequent, levels), _PARTIAL_SCORE).alias("known")
+        measure = partial(_score_frequent, self.levels, self.in_tail)
+        known = per_text(measure, _PARTIAL_SCORE).alias("known")
         rows = materialize(
             docs.select("doc_id", known)
             .select("doc_id", "known.*")
             .withColumn("row", F.monotonically_increasing_id())
         )
-        weight = F.log10(F.col("count") + 1)
-        # Only rare words are joined to the vocabulary, so none of its keys is hot.
+        # Only rare n-grams are joined, so none of the keys is hot.
         rare = (
-            rows.select("row", F.explode("rare_words").alias("key"))
-            .join(self.vocabulary, "key")
+            rows.select("row", F.explode("rare_ngrams").alias("key"))
+            .join(self.tail, "key")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(weight).alias("rare_weight"))
+            .agg(
+                F.count("weight").alias("n_rare"),
+                F.sum("weight").alias("rare_weight"),
+                F.sum("gain").alias("rare_gain"),
+            )
         )
         total = math.log10(self.tokens + self.distinct_tokens + 1)
         base = F.col("frequent_weight") + F.col("rare_weight") - F.col("n_tokens") * total
-        score = base + F.col("gain")
+        score = base + F.col("gain") + F.col("rare_gain")
         return (
             rows.join(rare, "row", "left")
-            .fillna(0, ["n_rare", "rare_weight"])
+            .fillna(0, ["n_rare", "rare_weight", "rare_gain"])
             .select(
                 "doc_id",
                 "n_tokens",
@@ -111,86 +129,216 @@ def train_suffix_tree(
     The tokens of a text are its words, with A to Z in lower case, and then one end. A null text is
     empty and a repeated row counts each time. Without documents, every token is the unknown one,
     with probability 1.
+
+    N-grams with ``min_share`` of all tokens, at most ``1 / min_share`` of each length, are sent to
+    the tasks instead of being joined. That decides what scoring costs, and changes no score.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string"))
-    vocabulary = materialize(_count_ngrams(texts, ()))
-    totals = vocabulary.agg(F.sum("count"), F.count("*")).first()
-    tokens, distinct = totals[0] or 0, totals[1]
-
-    def frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        is_frequent = F.col("count") >= max(MIN_COUNT, math.ceil(min_share * tokens))
-        table = counted.where(is_frequent).toArrow().sort_by("key")
-        return table["key"].to_numpy(), table["count"].to_numpy()
-
-    keys, counts = frequent(vocabulary)
-    levels = [Level(pd.Index(keys), counts, np.zeros(len(keys)), np.zeros(1), np.ones(1, bool))]
-    probabilities = (counts + 1) / (tokens + distinct + 1)
-    while len(levels) <= max_context and len(keys):
-        keys, counts = frequent(_count_ngrams(texts, tuple(level.keys for level in levels)))
-        level, probabilities = _grow(levels[-1], probabilities, keys, counts, math.log(tokens))
-        levels.append(level)
-    return SuffixTree(vocabulary, tokens, distinct, tuple(levels))
-
-
-def _grow(
-    below: Level, probabilities: np.ndarray, keys: np.ndarray, counts: np.ndarray, penalty: float
-) -> tuple[Level, np.ndarray]:
-    """The next level, and the probability that it gives to the last token of each n-gram.
+    vocabulary = materialize(_count_words(texts))
+    count = F.col("count")
+    totals = vocabulary.agg(F.sum(count), F.count("*"), F.count_if(count >= MIN_COUNT)).first()
+    tokens, distinct, size = totals[0] or 0, totals[1], totals[2]
+    frequent = max(MIN_COUNT, math.ceil(min_share * tokens))
+
+    words = vocabulary.where(count >= frequent).toArrow().sort_by("key")
+    hashes, counts = pd.Index(words["key"].to_numpy()), words["count"].to_numpy()
+    levels = [Level(hashes, counts, np.zeros(len(hashes)), np.zeros(1), np.ones(1, bool))]
+    root = {"probability": (count + 1) / (tokens + distinct + 1), "gain": F.lit(0.0)}
+    ngrams = vocabulary.withColumns(root)
+    tail = ngrams.where(count < frequent).select("key", "gain", F.log10(count + 1).alias("weight"))
+    ngrams = ngrams.where(count >= MIN_COUNT)
+
+    with Steps(docs.sparkSession) as steps:
+        while len(levels) <= max_context and size:
+            counted = _count_ngrams(texts, len(levels), KeyFilter.of(ngrams, size), tokens)
+            compared, size = steps.store_counted(_compare(counted, ngrams, math.log(tokens)))
+            states = steps.store(_states(compared, math.log(tokens)))
+            ngrams = steps.store(_grow(compared, states))
+            level, hashes = _gather(
+                ngrams.where(count >= frequent), states.where(F.col("seen") >= frequent), hashes
+            )
+            levels.append(level)
+            rare_states = states.where(F.col("seen") < frequent)
+            rare_successors = ngrams.where(F.col("is_stored") & (count < frequent))
+            tail = tail.union(rare_states.select("context", F.log10("backoff"), F.lit(None)))
+            tail = tail.union(rare_successors.select("key", "lift", F.lit(None)))
+        terms = (F.sum(name).alias(name) for name in ("gain", "weight"))
+        tail, size = materialize_counted(tail.groupBy("key").agg(*terms))
+    return SuffixTree(vocabulary, tokens, distinct, tuple(levels), tail, KeyFilter.of(tail, size))
+
+
+def _compare(counted: DataFrame, below: DataFrame, penalty: float) -> DataFrame:
+    """Add to each n-gram what the level ``below`` expects of it, and whether it ``differs``.
 
     ``penalty`` is the log-likelihood that a stored probability must earn on the training tokens.
     """
-    context, suffix = keys >> 32, keys & 0xFFFFFFFF
-    inherited, seen = probabilities[suffix], below.counts
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context, values, len(seen))
+    suffixes = below.selectExpr("key AS suffix", "probability AS inherited", "gain")
+    contexts = below.selectExpr("key AS context", "count AS seen")
+    count, expected = F.col("count"), F.col("seen") * F.col("inherited")
+    evidence = count * F.log(count / expected)
+    return (
+        counted.join(suffixes, "suffix")
+        .join(contexts, "context")
+        .withColumns({"evidence": evidence, "differs": evidence - (count - expected) >= penalty})
+    )
 
-    expected = seen[context] * inherited
-    evidence = counts * np.log(counts / expected)
-    differs = evidence - (counts - expected) >= penalty
 
+def _states(compared: DataFrame, penalty: float) -> DataFrame:
+    """Each retained ``context``, how often it was ``seen``, and its factor ``backoff``."""
+    seen, stored = F.col("seen"), F.count("*")
+    rest, inherited_rest = seen - F.sum("count"), 1 - F.sum("inherited")
     # The context's count times the divergence of its successors from those of its suffix.
-    rest = seen - per_context(counts * differs)
-    inherited_rest = 1 - per_context(inherited * differs)
-    rest_evidence = rest * np.log(np.maximum(rest, 1) / (seen * inherited_rest))
-    divergence = per_context(evidence * differs) + rest_evidence
-    is_state = divergence >= penalty * (1 + per_context(differs))
+    rest_evidence = rest * F.log(F.greatest(rest, F.lit(1)) / (seen * inherited_rest))
+    is_state = F.sum("evidence") + rest_evidence >= penalty * (1 + stored)
+    backoff = (rest + DISCOUNT * stored) / seen / inherited_rest
+    return (
+        compared.where("differs")
+        .groupBy("context", "seen")
+        .agg(is_state.alias("is_state"), backoff.alias("backoff"))
+        .where("is_state")
+    )
+
+
+def _grow(compared: DataFrame, states: DataFrame) -> DataFrame:
+    """The ``probability`` that the next level gives to the last token of each n-gram.
+
+    In log10, ``gain`` is that over the root's, and ``lift`` over what backing off would give.
+    """
+    is_stored = F.col("differs") & F.col("backoff").isNotNull()
+    backed_off = F.coalesce("backoff", F.lit(1.0)) * F.col("inherited")
+    grown = F.when(is_stored, (F.col("count") - DISCOUNT) / F.col("seen")).otherwise(backed_off)
+    return compared.join(states.select("context", "backoff"), "context", "left").select(
+        "key",
+        "context",
+        "suffix",
+        "count",
+        is_stored.alias("is_stored"),
+        grown.alias("probability"),
+        (F.col("gain") + F.log10(grown / F.col("inherited"))).alias("gain"),
+        F.log10(grown / backed_off).alias("lift"),
+    )
+
 
-    spare = (rest + DISCOUNT * per_context(differs)) / seen
-    backoff = np.where(is_state, spare / inherited_rest, 1)
-    own = (counts - DISCOUNT) / seen[context]
-    grown = np.where(differs & is_state[context], own, backoff[context] * inherited)
-    gains = below.gains[suffix] + np.log10(grown / inherited)
-    return Level(pd.Index(keys), counts, gains, np.log10(backoff), is_state), grown
+def _gather(ngrams: DataFrame, states: DataFrame, below: pd.Index) -> tuple[Level, pd.Index]:
+    """Frequent n-grams and states as a level above the hashes ``below``, and its own hashes."""
+    rows = ngrams.select("key", "context", "suffix", "count", "gain").toArrow().sort_by("key")
+    hashes, contexts, suffixes, counts, gains = (column.to_numpy() for column in rows.columns)
+    keys = below.get_indexer(contexts) << 32 | below.get_indexer(suffixes)
+    retained = states.select("context", "backoff").toArrow()
+    places = below.get_indexer(retained["context"].to_numpy())
+    backoff, is_state = np.zeros(len(below)), np.zeros(len(below), bool)
+    backoff[places], is_state[places] = np.log10(retained["backoff"].to_numpy()), True
+    return Level(pd.Index(keys), counts, gains, backoff, is_state), pd.Index(hashes)
 
 
-def _count_ngrams(texts: DataFrame, known: Sequence[pd.Index]) -> DataFrame:
-    """The ``count`` of each ``key`` that could enter the level above the ``known`` ones."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each token ``key``."""
 
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch({"key": keys, "count": counts})
+    def words(block: Texts) -> np.ndarray:
+        tokens, bounds = _tokens(block)
+        return np.delete(tokens, bounds[:-1])
 
+    @frees_memory
     def count_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for block in Texts.of(batch["text"]).blocks():
-                keys, bounds = _tokens(block)
-                ends = np.arange(len(keys))
-                for index in known:
-                    ends, keys = _extend(_places(index, ends, keys, bounds), bounds)
-                held.append(keys if known else np.delete(keys, bounds[:-1]))
-                size += len(held[-1])
-                if size >= _COUNTED_AT_ONCE:
-                    yield tally(held)
-                    held, size = [], 0
-        if held:
-            yield tally(held)
+        for held in _pooled(words, batches):
+            keys, counts = np.unique(held, return_counts=True)
+            yield pa.record_batch({"key": keys, "count": counts})
 
     partial_counts = texts.mapInArrow(count_in_task, "key long, count long")
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _count_ngrams(texts: DataFrame, depth: int, below: KeyFilter, tokens: int) -> DataFrame:
+    """Every n-gram with ``depth`` tokens of context that occurs ``MIN_COUNT`` times.
+
+    Both its (n-1)-grams occur as often, so they pass ``below``. Most candidates occur only once,
+    so they are shuffled as packed arrays, in buckets whose size does not grow with the corpus.
+    """
+    tasks = task_count(texts.sparkSession, tokens)
+    buckets = max(_BUCKETS_PER_TASK * tasks, tokens // _TOKENS_PER_BUCKET)
+
+    def candidates(block: Texts) -> np.ndarray:
+        *_, (hashes, is_whole) = _ngrams(*_tokens(block), depth)
+        passes = is_whole & below.passes(hashes)
+        # Only a text's first word can follow something that is no whole n-gram: the boundary.
+        is_context = passes | (hashes == BOUNDARY) if depth == 1 else passes
+        starts = np.flatnonzero(is_context[:-1] & passes[1:])
+        return np.stack([hashes[starts], hashes[starts + 1]])
+
+    @frees_memory
+    def count_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for contexts, suffixes in _pooled(candidates, batches):
+            keys, *columns = _tally(contexts, suffixes, np.ones(len(contexts), np.int64))
+            bucket = ((keys >> 32) + 2**31) * buckets >> 32
+            bounds = arrays.run_bounds(bucket)
+            for part in arrays.portions(bounds, _SENT_AT_ONCE):
+                edges = bounds[part.start : part.stop + 1]
+                values = (column[edges[0] : edges[-1]] for column in columns)
+                packed = (arrays.as_binary(column, edges - edges[0]) for column in values)
+                yield pa.record_batch([bucket[edges[:-1]], *packed], ["bucket", *_TALLIED])
+
+    @frees_memory
+    def count_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in arrays.whole_groups(batches, "bucket"):
+            packed = (b"".join(rows[name].to_pylist()) for name in _TALLIED)
+            columns = _tally(*(np.frombuffer(column, np.int64) for column in packed))
+            recurs = columns[-1] >= MIN_COUNT
+            yield pa.record_batch([column[recurs] for column in columns], ["key", *_TALLIED])
+
+    return (
+        texts.mapInArrow(count_in_task, _PACKED_COUNTS)
+        .repartition(tasks, "bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(count_buckets, _COUNTS)
+    )
+
+
+def _pooled(
+    extract: Callable[[Texts], np.ndarray], batches: Iterable[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
+    """What ``extract`` finds in the texts, in arrays of about ``_COUNTED_AT_ONCE`` values."""
+    held, size = [], 0
+    for batch in batches:
+        for block in Texts.of(batch["text"]).blocks():
+            held.append(extract(block))
+            size += held[-1].size
+            if size >= _COUNTED_AT_ONCE:
+                pool, held, size = np.hstack(held), [], 0
+                yield pool
+    if size:
+        yield np.hstack(held)
+
+
+def _tally(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The hash, context, suffix and summed count of each distinct n-gram, in order of hash."""
+    keys = _joined(contexts, suffixes)
+    order = np.argsort(keys)
+    bounds = arrays.run_bounds(keys[order])
+    firsts = order[bounds[:-1]]
+    return [keys[firsts], contexts[firsts], suffixes[firsts], arrays.sums(counts[order], bounds)]
+
+
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, from those of their first and of their last (n-1)-grams."""
+    return arrays.mix(roll(contexts.view(np.uint64), suffixes.view(np.uint64))).view(np.int64)
+
+
+def _ngrams(
+    tokens: np.ndarray, bounds: np.ndarray, longest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1, the hash of the n-gram that ends with each token, and if it is whole.
+
+    It is not if it reaches back into another text, or is a text's first boundary alone.
+    """
+    before = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+    hashes = tokens
+    yield hashes, before > 0
+    for depth in range(1, longest):
+        hashes = _joined(np.roll(hashes, 1), hashes)
+        yield hashes, before >= depth
+
+
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Each text's words between two boundaries, of which the first is only a context."""
     words = texts.lowered().words()
@@ -220,8 +368,8 @@ def _extend(places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     return ends, contexts[ends] << 32 | places[ends]
 
 
-def _score_frequent(levels: Sequence[Level], texts: Texts) -> pa.StructArray:
-    """Everything that a score needs but the counts of rare words."""
+def _score_frequent(levels: Sequence[Level], in_tail: KeyFilter, texts: Texts) -> pa.StructArray:
+    """The frequent n-grams' part of each score, and the rare ones that may add to it."""
     tokens, bounds = _tokens(texts)
     places = levels[0].keys.get_indexer(tokens)
     is_rare = places < 0
@@ -231,19 +379,23 @@ def _score_frequent(levels: Sequence[Level], texts: Texts) -> pa.StructArray:
 
     # Each level overrides the one below, so a token ends up scored by its longest suffix state.
     gains = np.zeros(len(tokens))
-    for level in levels[1:]:
+    hashes, is_joined = map(np.stack, zip(*_ngrams(tokens, bounds, len(levels))))
+    is_joined[0] &= is_rare & in_tail.passes(tokens)
+    for depth, level in enumerate(levels[1:], 1):
         contexts = _contexts(places, bounds)
         reached = np.flatnonzero(contexts >= 0)
         gains[reached] += level.backoff[contexts[reached]]
         places = _places(level.keys, *_extend(places, bounds), bounds)
         stored = np.flatnonzero(places >= 0)
         gains[stored] = level.gains[places[stored]]
+        is_joined[depth] &= (places < 0) & in_tail.passes(hashes[depth])
 
+    joined_counts = arrays.sums(is_joined.sum(axis=0), bounds)
     counts, rare_counts = np.diff(bounds) - 1, arrays.sums(is_rare, bounds)
     return arrays.as_struct(
         n_tokens=counts,
         n_frequent=counts - rare_counts,
         frequent_weight=np.add.reduceat(weights, bounds[:-1]),
         gain=np.add.reduceat(gains, bounds[:-1]),
-        rare_words=arrays.as_lists(tokens[is_rare], arrays.bounds_of(rare_counts)),
+        rare_ngrams=arrays.as_lists(hashes.T[is_joined.T], arrays.bounds_of(joined_counts)),
     )

@@ -1,14 +1,15 @@
 """The suffix tree: exact base scores, proper distributions, and gains on held-out text."""
 
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from itertools import product
 from zlib import crc32
 
 import numpy as np
 import pytest
 
-from smeltery.llm import queries
+from smeltery.llm import key_filter, queries
 from smeltery.llm.suffix_tree import train_suffix_tree
 from smeltery.sources.files import read_dataset
 from tests.llm.corpus import documents, odd_rows, prose, words_of
@@ -32,6 +33,37 @@ def assert_base_scores(scored, rows, training):
     assert found == [pytest.approx(row, rel=1e-9) for row in sorted(base_figures(rows, training))]
 
 
+def brute_force_scores(texts, training):
+    def windows(text):
+        padded = (None, *tokens(text))
+        return [padded[max(end - 3, 0) : end + 1] for end in range(1, len(padded))]
+
+    counts = Counter(w[n:] for text in training for w in windows(text) for n in range(len(w)))
+    words = [count for ngram, count in counts.items() if len(ngram) == 1]
+    penalty, own, backoff = math.log(sum(words)), {}, {}
+
+    def chance(ngram):
+        if len(ngram) == 1:
+            return (counts[ngram] + 1) / (sum(words) + len(words) + 1)
+        return own.get(ngram) or backoff.get(ngram[:-1], 1) * chance(ngram[1:])
+
+    for length in (2, 3, 4):
+        differing = defaultdict(dict)
+        for ngram, count in counts.items():
+            if len(ngram) == length and count >= 3:
+                expected = counts[ngram[:-1]] * chance(ngram[1:])
+                if (evidence := count * math.log(count / expected)) - count + expected >= penalty:
+                    differing[ngram[:-1]][ngram] = evidence
+        for context, stored in differing.items():
+            seen, left = counts[context], 1 - sum(chance(ngram[1:]) for ngram in stored)
+            rest = seen - sum(counts[ngram] for ngram in stored)
+            divergence = sum(stored.values()) + rest * math.log(max(rest, 1) / (seen * left))
+            if divergence >= penalty * (1 + len(stored)):
+                backoff[context] = (rest + 0.75 * len(stored)) / seen / left
+                own |= {ngram: (counts[ngram] - 0.75) / seen for ngram in stored}
+    return [sum(math.log10(chance(window)) for window in windows(text)) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def tree():
     """After 'x', only the word before it tells what comes next."""
@@ -76,6 +108,24 @@ def test_the_next_token_probabilities_sum_to_one_after_every_context(tree):
         below = own
 
 
+@pytest.mark.parametrize(
+    ("min_share", "filter_cells"), [(1e-6, key_filter.MAX_CELLS), (0.03, 1), (1, 2**10)]
+)
+def test_rare_contexts_count_however_little_is_sent_to_tasks(monkeypatch, min_share, filter_cells):
+    monkeypatch.setattr(key_filter, "MAX_CELLS", filter_cells)
+    chance = random.Random(1)
+    phrases = ["a x y b", "c x y d", "e x f", "g y h", *(prose(n, 3) for n in range(40))]
+    weights = [1 / rank for rank in range(1, len(phrases) + 1)]
+    texts = [" ".join(chance.choices(phrases, weights, k=n % 6)) for n in range(500)]
+    texts += ["a x y d", "never seen x y b", None]
+    rows = list(enumerate(texts))
+    trained = train_suffix_tree(documents(rows[:400]), min_share=min_share)
+    scored = sorted(trained.score(documents(rows)).collect())
+    assert_base_scores(scored, rows, rows[:400])
+    expected = brute_force_scores(texts, texts[:400])
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-9)
+
+
 def test_an_empty_corpus_gives_the_unknown_token_all_probability():
     empty = train_suffix_tree(documents([]))
     assert empty.score(documents([])).collect() == []
