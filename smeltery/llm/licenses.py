@@ -3,9 +3,11 @@
 Templates are indexed by size class. A class's windows are two strides wide, and a stride is longer
 than its templates, so every notice lies wholly inside a window. That bounds the Jaccard similarity
 of a notice's window and its template from below, and the class gets as many bands as that worst
-case needs. Each template that a window collides with is then checked on its exact shingles.
+case needs. Each template that a window collides with is then checked on its exact shingles, in
+runs little longer than itself, so that it is not pieced together from neighbouring notices.
 """
 
+import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -44,6 +46,20 @@ class Notice(NamedTuple):
     end: int
 
 
+class _Match(NamedTuple):
+    """A run from a ``first`` to a ``last`` word that holds a template. The better ones sort first.
+
+    ``rank`` is the negated containment, the run's shingles that the template lacks, the negated
+    number of the template's shingles found, and the length of the run.
+    """
+
+    rank: tuple[float, int, int, int]
+    first: int
+    last: int
+    license: str
+    containment: float
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = LICENSE_TEMPLATES,
@@ -53,9 +69,11 @@ def scan_licenses(
     """Add the ``notices`` found in each whole text, in order, and their distinct ``licenses``.
 
     A notice is a passage with ``min_containment`` of a template's word pairs, whatever its case,
-    punctuation and line breaks. Of overlapping notices the most complete counts, then the longest;
-    those that tie in both are all reported. A null or empty text has none. Rows are scanned one by
-    one, without a shuffle, so repeated rows and null ids do not matter.
+    punctuation and line breaks, and at most a quarter more pairs than the template. Of overlapping
+    notices the most complete counts, then the one with the fewest foreign pairs, the most matched
+    ones, and the shortest; licenses that tie in all that are each reported. A null or empty text
+    has none. Rows are scanned one by one, without a shuffle, so repeated rows and null ids do not
+    matter.
     """
     index = TemplateIndex(templates, min_containment, collision_probability)
     scanned = docs.withColumn("notices", per_text(index.scan, _NOTICES))
@@ -82,7 +100,7 @@ class TemplateIndex:
             if not len(shingles):
                 raise ValueError(f"a template of {name} has fewer than {SHINGLE_WORDS} words")
             stride = 2 ** math.ceil(math.log2(_STRETCH * len(shingles)))
-            by_stride[stride].append((name, np.unique(shingles)))
+            by_stride[stride].append((name, np.unique(shingles), int(_STRETCH * len(shingles))))
         self.classes = [_SizeClass(*members, containment, chance) for members in by_stride.items()]
         self.known = np.unique(np.concatenate([s for group in self.classes for s in group.sets]))
 
@@ -90,14 +108,17 @@ class TemplateIndex:
         """The notices of each text."""
         words, shingles = _shingles(texts)
         known = np.flatnonzero(pd.Index(shingles).isin(self.known))
-        found = [set() for _ in range(len(texts))]
-        for size_class in self.classes:
-            for text, name, containment, first, last in size_class.matches(words, shingles, known):
-                start, end = words.starts[first], words.ends[last + SHINGLE_WORDS - 1]
-                origin = texts.bounds[text]
-                found[text].add(Notice(name, containment, start - origin, end - origin))
+        runs = [run for group in self.classes for run in group.runs(words, shingles, known)]
+        found = [[] for _ in range(len(texts))]
+        for match in _best(runs):
+            text = words.bounds.searchsorted(match.first, "right") - 1
+            start, end = words.starts[match.first], words.ends[match.last]
+            origin = texts.bounds[text]
+            found[text].append(
+                Notice(match.license, match.containment, start - origin, end - origin)
+            )
         fields = zip(Notice._fields, (pa.string(), pa.float64(), pa.int64(), pa.int64()))
-        return pa.array([_best(notices) for notices in found], pa.list_(pa.struct(fields)))
+        return pa.array(found, pa.list_(pa.struct(fields)))
 
 
 class _SizeClass:
@@ -105,28 +126,46 @@ class _SizeClass:
 
     def __init__(self, stride: int, members: list[tuple], containment: float, chance: float):
         self.stride = stride
-        self.names, self.sets = zip(*members)
+        self.names, self.sets, self.reaches = zip(*members)
         sizes = np.array([len(shingles) for shingles in self.sets])
         self.needed = np.ceil(np.round(containment * sizes, 9))
         self.bands = bands_needed((self.needed / (2 * stride + sizes - self.needed)).min(), chance)
         self.table = self._band_keys(np.concatenate(self.sets), sizes, "template")
 
-    def matches(self, words: Spans, shingles: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
-        """The text, license, containment, and first and last shingle of each verified collision."""
+    def runs(self, words: Spans, shingles: np.ndarray, known: np.ndarray) -> list[Iterator[_Match]]:
+        """The matches, best first, from each place in a window where a colliding template fits."""
         texts, starts, sizes = self._windows(words.bounds, known)
+        runs = {}
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             content = shingles[arrays.ranges(starts[part], sizes[part])]
             keys = self._band_keys(content, sizes[part], "window")
             collisions = keys[keys["key"].isin(self.table["key"])].merge(self.table, on="key")
             for window, template in set(zip(first + collisions["window"], collisions["template"])):
-                start, wanted = starts[window], self.sets[template]
-                seen = shingles[start : start + sizes[window]]
-                places = np.flatnonzero(wanted.take(wanted.searchsorted(seen), mode="clip") == seen)
-                if (contained := len(set(seen[places]))) >= self.needed[template]:
-                    for low, high in _tight_ranges(seen[places].tolist(), contained):
-                        extent = start + places[low], start + places[high]
-                        yield texts[window], self.names[template], contained / len(wanted), *extent
+                # A run may leave its window, so that it does not depend on where windows are cut.
+                start, end = starts[window], starts[window] + sizes[window]
+                limit = min(end + self.reaches[template], words.bounds[texts[window] + 1])
+                for place, matches in self._verify(template, shingles[start:limit], start, end):
+                    runs[template, place] = matches
+        return list(runs.values())
+
+    def _verify(self, template: int, seen: np.ndarray, start: int, end: int) -> Iterator[tuple]:
+        """Each place before ``end`` with its matches, given the shingles from ``start`` on."""
+        name, wanted, needed = self.names[template], self.sets[template], int(self.needed[template])
+        hits = np.flatnonzero(wanted.take(wanted.searchsorted(seen), mode="clip") == seen)
+        places, previous = start + hits, _previous(seen[hits])
+        limits = places.searchsorted(places + self.reaches[template])
+
+        def matches(low: int) -> Iterator[_Match]:
+            new = low + np.flatnonzero(previous[low : limits[low]] < low)
+            for found in range(len(new), needed - 1, -1):
+                high, containment = int(new[found - 1]), found / len(wanted)
+                first, last = int(places[low]), int(places[high])
+                rank = -containment, (last - first) - (high - low), -found, last - first
+                yield _Match(rank, first, last + SHINGLE_WORDS - 1, name, containment)
+
+        has_room = (places < end) & (limits - np.arange(len(hits)) >= needed)
+        return ((places[low], matches(low)) for low in np.flatnonzero(has_room).tolist())
 
     def _windows(self, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
         """The text, start and size of the windows with enough shingles of any template to match."""
@@ -158,28 +197,35 @@ def _shingles(texts: Texts) -> tuple[Spans, np.ndarray]:
     return words, ngram_hashes(words, SHINGLE_WORDS)
 
 
-def _tight_ranges(items: list[int], distinct: int) -> Iterator[tuple[int, int]]:
-    """The first and last place of successive shortest runs that hold all the distinct items."""
-    latest = {}
-    for place, item in enumerate(items):
-        latest[item] = place
-        if len(latest) == distinct:
-            yield min(latest.values()), place
-            latest = {}
+def _previous(items: np.ndarray) -> np.ndarray:
+    """For each item, the place of the last equal one before it, or -1."""
+    order, previous = np.argsort(items, kind="stable"), np.full(len(items), -1)
+    repeats = items[order[1:]] == items[order[:-1]]
+    previous[order[1:][repeats]] = order[:-1][repeats]
+    return previous
 
 
-def _best(notices: set[Notice]) -> list[Notice]:
-    """In text order, the notices that no better one overlaps."""
-    ordered, beaten = sorted(notices, key=lambda notice: (notice.start, notice)), set()
-    unfinished: list[Notice] = []
-    for notice in ordered:
-        unfinished = [other for other in unfinished if other.end > notice.start]
-        for other in unfinished:
-            if _merit(other) != _merit(notice):
-                beaten.add(min(other, notice, key=_merit))
-        unfinished.append(notice)
-    return [notice for notice in ordered if notice not in beaten]
+def _best(runs: list[Iterator[_Match]]) -> list[_Match]:
+    """In text order, the matches that no better one among those chosen overlaps.
 
-
-def _merit(notice: Notice) -> tuple[float, int]:
-    return notice.containment, notice.end - notice.start
+    A match that loses displaces no other, and is tried again with a shorter run.
+    """
+    chosen, holders, waiting = [], defaultdict(list), []
+
+    def offer(run: int) -> None:
+        if match := next(runs[run], None):
+            heapq.heappush(waiting, (match, run))
+
+    for run in range(len(runs)):
+        offer(run)
+    while waiting:
+        match, run = heapq.heappop(waiting)
+        words = range(match.last, match.first - 1, -1)
+        rivals = (rival for word in words for rival in holders.get(word, ()))
+        if all(rival.rank == match.rank and rival.license != match.license for rival in rivals):
+            chosen.append(match)
+            for word in words:
+                holders[word].append(match)
+        elif match.first not in holders:
+            offer(run)
+    return sorted(chosen, key=lambda match: (match.first, match.license))

@@ -1,5 +1,7 @@
 """The license scan on notices that are planted in made-up prose."""
 
+from itertools import product
+
 import pytest
 
 from smeltery.llm import licenses, queries
@@ -26,6 +28,33 @@ def test_every_template_is_found_at_every_offset_and_only_as_itself():
         assert [(n["license"], n["containment"]) for n in notices] == [(name, 1)], text
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Licensed under CC BY-NC 4.0.\nReleased under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
+        ("Licensed under the Apache License, Version 2.0 or the MIT License.", ["Apache-2.0"]),
+        ("Licensed under the MIT License. " * 3, ["MIT"] * 3),
+        (
+            "Licensed under the CC BY-NC 4.0. Licensed under CC BY 4.0",
+            ["CC-BY-NC-4.0", "CC-BY-4.0"],
+        ),
+        ("All rights are yours, with no rights reserved.", []),
+    ],
+)
+def test_neighbouring_phrases_are_read_alike_at_every_offset(text, expected):
+    for notices in scan(f"{prose(offset, offset)} {text}" for offset in range(64)):
+        assert [notice["license"] for notice in notices] == expected
+
+
+def test_any_two_adjacent_notices_are_both_found():
+    named = [(name, text) for name, texts in LICENSE_TEMPLATES.items() for text in texts]
+    pairs = list(product(named, repeat=2))
+    texts = [f"{prose(n, n % 64)} {a}\n{b}" for n, ((_, a), (_, b)) in enumerate(pairs)]
+    for ((first, _), (second, _)), text, notices in zip(pairs, texts, scan(texts)):
+        found = [(n["license"], n["containment"]) for n in notices]
+        assert found == [(first, 1), (second, 1)], text
+
+
 def test_a_long_notice_is_found_despite_a_few_edits_but_not_many():
     template = prose(1, 300)
     texts = [f"{prose(n, 17 * n)} {edited(template, 25, n)} {prose(-n)}" for n in range(2, 60)]
