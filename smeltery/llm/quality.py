@@ -95,13 +95,19 @@ class QualityClassifier:
 
 
 def train_quality_classifier(
-    docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS
+    docs: DataFrame,
+    max_training_docs: int = MAX_TRAINING_DOCS,
+    max_training_features: int = MAX_TRAINING_FEATURES,
 ) -> QualityClassifier:
     """Fit the label model to the votes on all ``docs``, and the scorer to a bounded sample.
 
     Only vote patterns are gathered from the corpus, of which there are at most 3 to the power of
     the number of labellers. The sample is drawn by a hash, so it does not depend on partitioning.
     Texts without words teach nothing; with no others, the classifier keeps all that have words.
+
+    The sample ends at ``max_training_docs`` or ``max_training_features``, whichever comes first. A
+    text is charged half a feature a byte, up to ``FEATURES``, so the default is about 8 MB of text,
+    or 61 texts of 131 KB or more. The sample is fitted in one process, whose memory it must fit.
     """
     limit_batches(docs.sparkSession)
     draw = F.xxhash64("doc_id", "text").alias("draw")
@@ -112,20 +118,21 @@ def train_quality_classifier(
     in_order = np.lexsort(voted.T)
     label_model = LabelModel.fit(voted[in_order], (counts * voted.any(axis=1))[in_order])
 
-    sample = texts.where(_is_drawn(texts, max_training_docs)).dropDuplicates(["draw"])
+    is_drawn = _is_drawn(texts, max_training_docs, max_training_features)
+    sample = texts.where(is_drawn).dropDuplicates(["draw"])
     examples = sample.select("draw", per_text(_as_examples, _EXAMPLE).alias("row"))
     examples = examples.select("draw", "row.*").toArrow().sort_by("draw")
     labels = label_model.posterior(_vote_matrix(examples))
     return QualityClassifier(label_model, *_fit_scorer(examples, labels))
 
 
-def _is_drawn(texts: DataFrame, max_docs: int) -> Column:
+def _is_drawn(texts: DataFrame, max_docs: int, max_features: int) -> Column:
     """Selects the lowest draws, as far as both bounds of the training sample allow."""
     # A word and its space take two bytes at least, and a text has no feature twice.
     most_features = F.least(F.octet_length("text") / 2, F.lit(FEATURES)).alias("features")
     draws = texts.where(F.col("text").isNotNull()).select("draw", most_features).distinct()
     lowest = draws.orderBy("draw").limit(max_docs).toArrow()
-    fits = lowest["features"].to_numpy().cumsum() <= MAX_TRAINING_FEATURES
+    fits = lowest["features"].to_numpy().cumsum() <= max_features
     fitting = lowest["draw"].to_numpy()[fits]
     return F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
 

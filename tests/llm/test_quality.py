@@ -42,6 +42,16 @@ def test_junk_and_wordless_texts_are_rejected_whatever_the_partitioning():
     assert np.array_equal(again.weights, classifier.weights)
 
 
+def test_the_sample_ends_at_the_tighter_of_its_two_bounds():
+    texts = [junk(n) if n % 5 == 0 else prose(n) for n in range(60)]
+    docs = documents(list(enumerate(text + " " * (2000 - len(text.encode())) for text in texts)))
+    by_docs = train_quality_classifier(docs, max_training_docs=20)
+    by_features = train_quality_classifier(docs, max_training_features=20 * 1000)
+    raised = train_quality_classifier(docs, max_training_features=60 * 1000)
+    assert np.array_equal(by_features.weights, by_docs.weights)
+    assert not np.array_equal(raised.weights, by_docs.weights)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], list(enumerate(map(prose, range(50))))])
 def test_a_corpus_without_junk_teaches_to_keep_prose(rows):
     classifier = train_quality_classifier(documents(rows))
