@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from smeltery.llm import arrays
+from smeltery.llm.key_filter import KeyFilter
 from smeltery.llm.memory import frees_memory
 from smeltery.llm.text import Texts, ngram_hashes
 
@@ -23,6 +24,8 @@ SIGNATURE_TOKENS = 128
 
 _BRANCHED_AT_ONCE = 2_000
 _ELEMENTS_AT_ONCE = 2**15
+# Leaves up to this size are screened all together, since setting up a matrix for each takes longer.
+_TINY_LEAF = 24
 
 
 @dataclass(frozen=True)
@@ -66,8 +69,13 @@ class Forest:
             parted = dead_end**branches * (1 - extra + extra * dead_end)
         return parted
 
-    def descend(self, levels: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Take sets from the ``nodes`` that hold them to all their nodes ``levels`` below."""
+    def descend(
+        self, levels: int, batches: Iterable[pa.RecordBatch], wanted: KeyFilter | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """Take sets from the ``nodes`` that hold them to their nodes ``levels`` below.
+
+        Those are all of them, or the ones that pass the filter ``wanted``.
+        """
         for batch in batches:
             for first in range(0, batch.num_rows, _BRANCHED_AT_ONCE):
                 sets = batch.slice(first, _BRANCHED_AT_ONCE)
@@ -80,8 +88,10 @@ class Forest:
                     rows = np.repeat(rows, branches)
                     choice = arrays.mix(arrays.ranges(dice.view(np.int64), branches))
                     nodes = arrays.mix(choice + tokens[rows, choice % SIGNATURE_TOKENS])
-                members = sets.select(["set_id", "component"]).take(rows)
-                yield members.append_column("node", pa.array(nodes.view(np.int64)))
+                nodes = nodes.view(np.int64)
+                kept = wanted.passes(nodes) if wanted else slice(None)
+                members = sets.select(["set_id", "component"]).take(rows[kept])
+                yield members.append_column("node", pa.array(nodes[kept]))
 
     @frees_memory
     def screen(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +103,10 @@ class Forest:
         least = self.least_agreement()
         for batch, bounds in arrays.whole_groups(batches, "node"):
             tokens, components = _tokens(batch), batch["component"].to_numpy()
-            labels = np.arange(batch.num_rows)
-            for first, end in pairwise(bounds):
+            is_tiny = np.diff(bounds) <= _TINY_LEAF
+            starts, ends = bounds[:-1], bounds[1:]
+            labels = _screen_together(tokens, components, starts[is_tiny], ends[is_tiny], least)
+            for first, end in zip(starts[~is_tiny], ends[~is_tiny]):
                 pairs = _candidate_pairs(tokens[first:end], components[first:end], least)
                 labels[first:end] = first + _connect(pairs)
             heaviest = _least_per_label(components, labels)
@@ -111,14 +123,21 @@ class Forest:
         order of the rows, and those of a lost task and of its repetition can be mixed.
         """
         needed, out_of = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
+        def are_linked(shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+            return out_of * shared >= needed * (both_sizes - shared)
+
         for batch, bounds in arrays.whole_groups(batches, "node"):
             sets, components = Texts.of(batch["shingles"]), batch["component"].to_numpy()
-            labels = np.arange(batch.num_rows)
-            for first, end in pairwise(bounds):
+            labels, sizes = np.arange(batch.num_rows), np.diff(sets.bounds) // 8
+            starts, ends = bounds[:-1], bounds[1:]
+            twins, is_larger = starts[ends - starts == 2], ends - starts > 2
+            shared = np.array([_repeats(sets[row : row + 2].data) for row in twins], np.int64)
+            labels[twins + 1] -= are_linked(shared, sizes[twins] + sizes[twins + 1])
+            for first, end in zip(starts[is_larger], ends[is_larger]):
                 group = sets[first:end]
-                sizes = np.diff(group.bounds) // 8
                 shared = _intersection_sizes(group.data.view(np.uint64), group.bounds // 8)
-                linked = out_of * shared >= needed * (sizes[:, None] + sizes - shared)
+                linked = are_linked(shared, sizes[first:end, None] + sizes[first:end])
                 labels[first:end] = first + _connect(linked)
             yield pa.record_batch({"a": components, "b": _least_per_label(components, labels)})
 
@@ -168,6 +187,33 @@ def _candidate_pairs(tokens: np.ndarray, components: np.ndarray, least: int) ->
     return (pairs | pairs.T) & (components[:, None] != components)
 
 
+def _screen_together(
+    tokens: np.ndarray, components: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int
+) -> np.ndarray:
+    """The first row that each row reaches over the candidate pairs of these leaves."""
+    rows, ends = arrays.ranges(starts, ends - starts), np.repeat(ends, ends - starts)
+    found = []
+    for distance in range(1, _TINY_LEAF):
+        left = rows[rows + distance < ends]
+        left = left[components[left] != components[left + distance]]
+        left = left[(tokens[left] == tokens[left + distance]).sum(axis=1, dtype=np.uint8) >= least]
+        found.append(np.stack([left, left + distance]))
+    labels, pairs = np.arange(len(tokens)), np.hstack(found)
+    while pairs.size:
+        np.minimum.at(labels, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(labels, jumped := labels[labels]):
+            labels = jumped
+        pairs = labels[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    return labels
+
+
+def _repeats(packed: np.ndarray) -> int:
+    """The number of hashes in the bytes of two sets that are in both."""
+    hashes = np.sort(packed.view(np.uint64))
+    return np.count_nonzero(hashes[1:] == hashes[:-1])
+
+
 def _intersection_sizes(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The common elements of any two different sorted sets of hashes, range by range of those."""
     count, parts = len(bounds) - 1, len(elements) // _ELEMENTS_AT_ONCE + 1

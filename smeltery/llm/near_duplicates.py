@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from smeltery.llm import chosen_path
 from smeltery.llm.chosen_path import Forest
 from smeltery.llm.frames import Carried, bucket_of, each_below
+from smeltery.llm.key_filter import KeyFilter
 from smeltery.llm.memory import limit_batches
+from smeltery.llm.node_sizes import mixed_nodes
 from smeltery.llm.text import per_text
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import join_counted
@@ -88,7 +90,7 @@ def _label(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
         sketches = steps.store(
             docs.withColumn("sketch", sketch).select("doc_id", "fingerprint", "sketch.*")
         )
-        sets = steps.store(
+        sets, set_count = steps.store_counted(
             sketches.where(F.col("n_shingles") > 0)
             .groupBy(*_DIGEST)
             .agg(
@@ -98,9 +100,10 @@ def _label(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
                 F.first("signature").alias("signature"),
             )
             .withColumn("set_id", F.monotonically_increasing_id())
-        ).withColumn("component", _heaviest_first("set_id", "weight"))
+        )
+        sets = sets.withColumn("component", _heaviest_first("set_id", "weight"))
 
-        join = _Join(docs, shingle_words, forest, steps)
+        join = _Join(docs, shingle_words, forest, steps, set_count)
         sets = join.connect(sets, range(-SCOUTING_TREES, 0), is_thorough=False)
         sets = join.connect(sets, range(forest.trees()), is_thorough=True)
 
@@ -126,6 +129,7 @@ class _Join:
     shingle_words: int
     forest: Forest
     steps: Steps
+    set_count: int
 
     def connect(self, sets: DataFrame, trees: range, is_thorough: bool) -> DataFrame:
         """``sets`` with their ``component`` and its ``weight`` after these trees were searched.
@@ -160,20 +164,13 @@ class _Join:
         """The members of the small nodes that hold more than one component.
 
         A large node branches further if it has more guests than a leaf holds, and is tiled if not.
+        Large nodes that hold much the same sets are tiled as one instead.
         """
+        sets = sets.select("set_id", "component", "signature")
         frontier = sets.withColumn("nodes", F.lit(list(trees)).cast("array<long>"))
-        leaves, leaf_size = [], self.forest.leaf_size
+        leaves, leaf_size, places = [], self.forest.leaf_size, self.set_count * len(trees)
         for reached, depth in pairwise((0, *self.forest.depths)):
-            members = frontier.select("set_id", "component", "signature", "nodes").mapInArrow(
-                partial(self.forest.descend, depth - reached), _MEMBER
-            )
-            nodes = members.groupBy("node").agg(
-                F.count("*").alias("size"),
-                F.min("component").alias("heaviest"),
-                F.max("component").alias("lightest"),
-            )
-            mixed = self.steps.store_counted(nodes.where("heaviest < lightest").drop("lightest"))
-            members = self.steps.store(join_counted(members, mixed, ["node"]))
+            members = self._mixed_members(frontier, places, depth - reached)
             leaves.append(members.where(F.col("size") <= leaf_size))
             crowded = members.where(F.col("size") > leaf_size)
             if crowded.isEmpty():
@@ -181,15 +178,56 @@ class _Join:
 
             guests = crowded.where(is_guest).groupBy("node").agg(F.count("*").alias("guests"))
             crowded = join_counted(crowded, self.steps.store_counted(guests), ["node"])
+            united, crowded = self._unite(self.steps.store(crowded), len(trees), depth, is_guest)
             branches = (F.col("guests") > leaf_size) & (depth < self.forest.depths[-1])
-            leaves.append(_tiles(crowded.where(~branches), is_guest, leaf_size))
-            crowded = crowded.where(branches)
-            if crowded.isEmpty():
+            tiled = self.steps.store(united.unionByName(crowded.where(~branches)))
+            leaves.append(_tiles(tiled, is_guest, leaf_size))
+            crowded, places = self.steps.store_counted(crowded.where(branches))
+            if not places:
                 break
-            frontier = crowded.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
-            frontier = frontier.join(sets, "set_id")
+            ids = self.steps.store_counted(crowded.select("set_id").distinct())
+            nodes = crowded.groupBy("set_id").agg(F.collect_list("node").alias("nodes"))
+            frontier = self.steps.store(join_counted(sets, ids, ["set_id"]).join(nodes, "set_id"))
         return _union(leaves)
 
+    def _mixed_members(self, frontier: DataFrame, places: int, levels: int) -> DataFrame:
+        """The members of the nodes with several components, ``levels`` below the ``frontier``.
+
+        ``places`` is the total length of the frontier's lists of ``nodes``.
+        """
+        descend = partial(self.forest.descend, levels)
+        expected = round(places / self.forest.threshold**levels)
+        nodes, count = self.steps.store_counted(mixed_nodes(frontier, descend, expected))
+        wanted = KeyFilter.of(nodes.select(F.col("node").alias("key")), count)
+        members = self.steps.store(frontier.mapInArrow(partial(descend, wanted=wanted), _MEMBER))
+        return self.steps.store(join_counted(members, (nodes, count), ["node"]))
+
+    def _unite(
+        self, crowded: DataFrame, trees: int, depth: int, is_guest: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """The members of the united nodes, and those of the ``crowded`` nodes that stay apart.
+
+        Near copies and their near misses meet in many nodes, and branching does not part them.
+        The nodes around a component are united if their pairs meet so often that they would still
+        expect to share a node at the last depth. All those pairs are then compared just once.
+        """
+        last_depth = self.forest.depths[-1]
+        members = crowded.groupBy("heaviest", "set_id", "component").agg(
+            F.sum("guests").alias("meetings")
+        )
+        pools = members.groupBy("heaviest").agg(
+            F.count("*").alias("size"),
+            F.count_if(is_guest).alias("guests"),
+            F.avg("meetings").alias("meetings"),
+        )
+        is_dense = F.col("meetings") >= F.col("guests") * trees ** (1 - depth / last_depth)
+        pools = self.steps.store_counted(pools.where(is_dense).drop("meetings"))
+        united = join_counted(members.drop("meetings"), pools, ["heaviest"])
+        return (
+            united.withColumn("node", F.xxhash64("heaviest", F.lit(depth))),
+            join_counted(crowded, pools, ["heaviest"], "left_anti"),
+        )
+
     def _pooled(self, candidates: DataFrame, is_guest: Column) -> DataFrame:
         """The groups to confirm. What many trees found around one component becomes one group.
 

@@ -6,13 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from smeltery.llm import chosen_path, queries
+from smeltery.llm import chosen_path, node_sizes, queries
 from smeltery.llm.chosen_path import Forest
 from smeltery.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from smeltery.llm.text import Texts
 from smeltery.sources.files import read_dataset
 from tests.llm.corpus import documents, edited, has_extras, odd_rows, prose, words_of
-from tests.support import assert_rows, losing_shuffle_output, physical_plan
+from tests.support import assert_rows, frame, losing_shuffle_output, physical_plan
 
 
 def brute_force(rows, size):
@@ -52,6 +52,46 @@ def test_groups_far_larger_than_a_leaf_lose_no_link():
     assert_rows(found, brute_force(rows, 2))
 
 
+def test_a_large_group_meets_its_near_misses_once_and_not_in_every_tree(spark):
+    screened = spark.sparkContext.accumulator(0)
+
+    class CountingForest(Forest):
+        def screen(self, batches):
+            batches = list(batches)
+            screened.add(sum(batch.num_rows for batch in batches))
+            return Forest.screen(self, batches)
+
+    base = prose(1, 150)
+    rows = list(enumerate([base, base, *(edited(base, 1 if n % 8 else 11, n) for n in range(240))]))
+    found = near_duplicate_groups(documents(rows), 2, CountingForest(leaf_size=32))
+    assert_rows(found, brute_force(rows, 2))
+    assert screened.value < 10 * len(rows)
+
+
+def test_nodes_are_sized_across_tasks_portions_and_buckets(monkeypatch):
+    monkeypatch.setattr(node_sizes, "MEMBERS_AT_ONCE", 4)
+    alone = [(n * 2**57, n) for n in range(-60, 60)]
+    members = [*alone, *[(5, 7)] * 40, *[(-3, 7)] * 40, (-3, 2), (2**57, -9)]
+
+    def one_by_one(batches):
+        return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+    sets = frame(members, "node long, component long").repartition(3)
+    found = node_sizes.mixed_nodes(sets, one_by_one, len(members))
+    assert_rows(found, [(-3, 41, 2), (2**57, 2, -9)])
+
+
+def test_leaves_of_every_size_pass_on_their_chains_of_candidates():
+    texts = [numbered("c", 8 * step, 8 * step + 200) for step in range(40)]
+    signatures = chosen_path.sketch(2, Texts.of([*texts, prose(1)])).field("signature")
+    members = [(size, row) for size in range(1, 41) for row in (40, *reversed(range(size)))]
+    nodes, rows = map(list, zip(*members))
+    leaves = {"node": nodes, "set_id": rows, "component": rows, "signature": signatures.take(rows)}
+    found = pa.Table.from_batches(Forest().screen([pa.record_batch(leaves)]))
+    assert found["set_id"].to_pylist() == [row for size, row in members if size > 1 and row < 40]
+    assert set(found["heaviest"].to_pylist()) == {0}
+
+
 def test_the_forest_reaches_its_recall_at_the_threshold():
     forest, pairs = Forest(), 1500
     texts = [numbered(f"p{pair}_", 0, end) for pair in range(pairs) for end in (100, 80)]
