@@ -12,12 +12,14 @@ from smeltery.customers import CUSTOMER_SCHEMA, DETAILS, KEYS, TIE_BREAK, is_del
 from smeltery.operators.changes import DELETED
 from smeltery.operators.conform import with_defaults
 from smeltery.operators.history import validity_intervals
-from smeltery.operators.joins import join_counted
+from smeltery.operators.sieve import Sieve
+from smeltery.operators.timeline import Timeline
 from smeltery.operators.versions import latest_per_key
 from smeltery.sources.lake import BRONZE, HISTORY, HISTORY_STATES, Lake
 from smeltery.sources.scratch import Steps
 
 _STATE_SCHEMA = StructType(list(CUSTOMER_SCHEMA)).add("change_id", "long").add(DELETED, "boolean")
+_MOMENT = [*KEYS, "updated_at"]
 
 
 def rebuild_history(lake: Lake) -> int:
@@ -25,46 +27,48 @@ def rebuild_history(lake: Lake) -> int:
     states = lake[HISTORY_STATES]
     versions = with_defaults(lake[BRONZE].read(), _STATE_SCHEMA, {DELETED: F.lit(False)})
     merged = states.read_or_empty(_STATE_SCHEMA).where(F.col("change_id").isNotNull())
-    count = states.replace(_one_per_time(versions.unionByName(merged)))
-    return lake[HISTORY].replace(_intervals(states.read_or_empty(_STATE_SCHEMA), count))
+    count = states.replace(_one_per_time(versions.unionByName(merged)), clustered=True)
+    intervals = _intervals(states.read_or_empty(_STATE_SCHEMA), count)
+    return lake[HISTORY].replace(intervals, clustered=True)
 
 
 def merge_feed_into_history(lake: Lake, feed: DataFrame) -> int:
     """Work a feed, with its late rows and deletes, into the history of the ids that it names.
 
-    Only their key ranges are read, and each id is derived again only from its earliest change on.
+    Only their key ranges are read. The rows there that the feed does not concern go straight from
+    the old files to the new ones, apart from the few that a sieve lets through by chance.
     Merging a feed again, also after a failure, is harmless. Returns the number of those ids.
     """
     history, states = lake[HISTORY], lake[HISTORY_STATES]
     changes = with_defaults(feed, _STATE_SCHEMA, {DELETED: is_deletion()})
-    changes = changes.dropna(subset=[*KEYS, "updated_at"])
+    changes = changes.dropna(subset=_MOMENT)
     with Steps(lake.spark) as steps:
-        earliest = changes.groupBy(*KEYS).agg(F.min("updated_at").alias("since"))
-        touched = steps.store_counted(earliest)
-        parts = states.parts_of(touched[0])
+        ids, id_count = steps.store_counted(changes.select(*KEYS).distinct())
+        parts = states.parts_of(ids)
         intervals = history.read_parts(parts, history.schema())
-        stored = states.read_parts(parts, _STATE_SCHEMA)
-        states.overwrite(_one_per_time(changes.unionByName(stored)), parts)
-
-        since = F.col("since")
-        intervals = join_counted(intervals, touched, KEYS, "left")
-        is_settled = since.isNull() | (F.col("valid_to") < since).eqNullSafe(True)
-        # The interval that is open at the first change stands for all the states before it.
-        opening = intervals.where(~is_settled & (F.col("valid_from") < since))
-        opening = with_defaults(
-            opening, _STATE_SCHEMA, {"updated_at": F.col("valid_from"), DELETED: F.lit(False)}
-        )
-        later = join_counted(states.read_parts(parts, _STATE_SCHEMA), touched, KEYS)
-        later = later.where(F.col("updated_at") >= since).drop("since")
-        derived = _intervals(*steps.store_counted(opening.unionByName(later)))
-        history.overwrite(derived.unionByName(intervals.where(is_settled).drop("since")), parts)
-    return touched[1]
+
+        moments = Sieve(changes.select(_MOMENT), changes.count(), steps)
+        contested, settled = moments.split(states.read_parts(parts, _STATE_SCHEMA))
+        winners = _one_per_time(changes.unionByName(contested))
+        states.overwrite(winners.unionByName(settled), parts, clustered=True)
+
+        touched = Sieve(ids, id_count, steps)
+        affected, _ = touched.split(states.read_parts(parts, _STATE_SCHEMA))
+        _, unchanged = touched.split(intervals)
+        derived = _intervals(affected, affected.count())
+        history.overwrite(derived.unionByName(unchanged), parts, clustered=True)
+    return id_count
 
 
 def _one_per_time(states: DataFrame) -> DataFrame:
     """A null ``change_id`` makes bronze lose its ties with the feed."""
-    moment = [*KEYS, "updated_at"]
-    return latest_per_key(states.dropna(subset=moment), moment, ["change_id", *TIE_BREAK])
+
+    def winners(tied: DataFrame, columns: list[str]) -> DataFrame:
+        return latest_per_key(tied, columns, ["change_id", *TIE_BREAK])
+
+    states = states.dropna(subset=_MOMENT)
+    count = states.count()
+    return Timeline.of(states, KEYS, ["updated_at"], count).in_key_order(count, winners).rows()
 
 
 def _intervals(states: DataFrame, count: int) -> DataFrame:

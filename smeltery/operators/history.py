@@ -26,11 +26,14 @@ def validity_intervals(
 
     ``states`` already has one row per key and time, and giving their ``count`` saves a pass.
     ``valid_from`` is inclusive, ``valid_to`` exclusive and null while the interval is open. A state
-    whose ``DELETED`` is true closes an interval without opening another.
+    whose ``DELETED`` is true closes an interval without opening another. The result is in the
+    order of its keys, so it can be stored by key range without another shuffle.
     """
     state = F.struct(DELETED, *tracked)
+    count = states.count() if count is None else count
     return (
         Timeline.of(states, keys, [time], count)
+        .in_key_order(count)
         .scan(_previous=last_before(state))
         .where(~F.col("_previous").eqNullSafe(state))
         .scan(valid_to=next_after(F.col(time)))

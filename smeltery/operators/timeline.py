@@ -23,6 +23,10 @@ from smeltery.operators.skew import (
     key_hash,
     planning_sample,
 )
+from smeltery.session import task_count
+
+# About as many rows as a task can sort without spilling them to disk.
+MAX_ROWS_PER_SORT = 1_000_000
 
 _SLICE = "_slice"
 _EXACT_TIMES = {
@@ -135,6 +139,24 @@ class Timeline:
         rows = self.sliced if self.has_heavy_ties else self.sliced.repartition(*self.keys, _SLICE)
         return replace(self, sliced=reduce(rows, [*self.keys, _SLICE, *self.order]))
 
+    def in_key_order(
+        self, count: int, reduce: Callable[[DataFrame, list[str]], DataFrame] | None = None
+    ) -> "Timeline":
+        """Give each task consecutive keys, in the shuffle that the scans need anyway.
+
+        ``count`` is roughly the number of rows. Ties are reduced on the way as in ``collapse``.
+        """
+        if reduce and self.has_heavy_ties:
+            return self.collapse(reduce).in_key_order(count)
+        # Spark folds a constant slice away, and would then not recognise this partitioning.
+        columns = list(self.keys) if self.keys and self.is_hot is None else [*self.keys, _SLICE]
+        tasks = count // MAX_ROWS_PER_SORT
+        more_tasks = [tasks] if tasks > task_count(self.sliced.sparkSession) else []
+        rows = self.sliced.repartitionByRange(*more_tasks, *columns)
+        if reduce:
+            rows = reduce(rows, [*self.keys, _SLICE, *self.order])
+        return replace(self, sliced=rows)
+
     def aggregate_ties(self, *measures: Column) -> "Timeline":
         """``collapse`` tied rows to their keys, their order and the given aggregates."""
         return self.collapse(lambda rows, columns: rows.groupBy(*columns).agg(*measures))

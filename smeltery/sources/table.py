@@ -8,7 +8,8 @@ write that fails is never seen. A table takes one writer at a time.
 
 import math
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from hashlib import sha256
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from smeltery.errors import TableError
 from smeltery.operators.conform import require_schema, widened_schema
+from smeltery.session import overridden_settings
 from smeltery.sources import files
 
 # The columns that a reader by path sees beside the table's own.
@@ -32,6 +34,8 @@ MAX_RANGES = 2**14
 HASHED_PARTS = 64
 
 _UNNAMED, _FOLDED = "run", "all"
+# Spark sorts a task's rows by partition before it writes them, unless it may keep files open.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 @dataclass(eq=False)
@@ -134,7 +138,9 @@ class Table:
 class PartitionedTable(Table):
     """A table in which single partitions can be read and overwritten.
 
-    ``partition`` gives each row's partition as text of letters, digits and hyphens.
+    ``partition`` gives each row's partition as text of letters, digits and hyphens. Rows are
+    shuffled to their partitions, unless the writer says that they are ``clustered``: each task
+    already holds a moderate number of rows, of only a few partitions.
     """
 
     partition: Column | None = None
@@ -156,26 +162,30 @@ class PartitionedTable(Table):
         stored = [self._folder(part) for part in self._partitions(PART) if part in parts]
         return self._scan(stored, schema)
 
-    def replace(self, rows: DataFrame) -> int:
-        return self.rewrite(rows.withColumn(PART, self.partition))
+    def replace(self, rows: DataFrame, *, clustered: bool = False) -> int:
+        return self.rewrite(rows.withColumn(PART, self.partition), clustered=clustered)
 
-    def rewrite(self, stored: DataFrame) -> int:
+    def rewrite(self, stored: DataFrame, *, clustered: bool = False) -> int:
         spare = self._spare()
-        if not (written := self._write(stored.hint("rebalance", PART), spare, partitionBy=PART)):
+        with _placed(stored, clustered) as placed:
+            written = self._write(placed, spare, partitionBy=PART)
+        if not written:
             self._write(self._scan([], stored.drop(PART).schema), files.child(spare, f"{PART}=0"))
         self._publish()
         return written
 
-    def overwrite(self, rows: DataFrame, parts: Collection[str]) -> int:
+    def overwrite(self, rows: DataFrame, parts: Collection[str], *, clustered: bool = False) -> int:
         """Make ``rows`` the content of these ``parts``, and count them. Others are not touched."""
         if not (stored := self._partitions(PART)):
-            return self.replace(rows)
+            return self.replace(rows, clustered=clustered)
         if not parts:
             return 0
         filled = Observation()
-        placed = rows.withColumn(PART, self.partition).hint("rebalance", PART)
-        placed = placed.observe(filled, F.collect_set(PART).alias("parts"))
-        written = self._write(placed, self.uri, partitionBy=PART, partitionOverwriteMode="dynamic")
+        with _placed(rows.withColumn(PART, self.partition), clustered) as placed:
+            placed = placed.observe(filled, F.collect_set(PART).alias("parts"))
+            written = self._write(
+                placed, self.uri, partitionBy=PART, partitionOverwriteMode="dynamic"
+            )
         for part in set(stored).intersection(parts).difference(filled.get["parts"]):
             self._write(self._scan([], rows.schema), self._folder(part))
         return written
@@ -184,6 +194,13 @@ class PartitionedTable(Table):
         return files.child(self.uri, f"{PART}={part}")
 
 
+@contextmanager
+def _placed(rows: DataFrame, clustered: bool) -> Iterator[DataFrame]:
+    """``rows``, ready to be written to their partitions within the block."""
+    with overridden_settings(rows.sparkSession, _OPEN_FILES if clustered else {}):
+        yield rows if clustered else rows.hint("rebalance", PART)
+
+
 def key_range(key: str) -> Column:
     """The partition of a key: its range if it is an integer, else a hash. Null keys lie in 0."""
     # Both branches start from text, so that each is valid for a key of any type.
