@@ -36,3 +36,12 @@ def test_a_streamed_batch_does_not_shuffle_the_customers_it_leaves_alone(spark,
     keep_history_current(lake, inbox).awaitTermination()
     assert 0 < shuffled_bytes(spark) - before < NAME_BYTES / 10
     assert_rows(lake[HISTORY].read(), MERGED)
+
+
+def test_building_and_merging_shuffle_a_row_once_for_each_of_the_two_tables(spark, lake):
+    lake[BRONZE].replace(frame(CUSTOMERS, CUSTOMER_SCHEMA))
+    before = shuffled_bytes(spark)
+    history.rebuild_history(lake)
+    assert history.merge_feed_into_history(lake, frame(CHANGES, CHANGE_SCHEMA)) == 2
+    assert 0 < shuffled_bytes(spark) - before < 2.5 * NAME_BYTES
+    assert_rows(lake[HISTORY].read(), MERGED)
