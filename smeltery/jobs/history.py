@@ -2,6 +2,7 @@
 
 Intervals alone cannot absorb a late change, which may split one at a version that repeated its
 values. So the one state of each customer and time is stored too, in the same key ranges.
+A state is written with the interval that it opens, so the history is copied out without a shuffle.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,15 @@ from pyspark.sql.types import StructType
 from smeltery.customers import CUSTOMER_SCHEMA, DETAILS, KEYS, TIE_BREAK, is_deletion
 from smeltery.operators.changes import DELETED
 from smeltery.operators.conform import with_defaults
-from smeltery.operators.history import validity_intervals
+from smeltery.operators.history import OPENS, interval_rows, validity_intervals
 from smeltery.operators.sieve import Sieve
-from smeltery.operators.timeline import Timeline
-from smeltery.operators.versions import latest_per_key
 from smeltery.sources.lake import BRONZE, HISTORY, HISTORY_STATES, Lake
 from smeltery.sources.scratch import Steps
 
 _STATE_SCHEMA = StructType(list(CUSTOMER_SCHEMA)).add("change_id", "long").add(DELETED, "boolean")
+_STORED_SCHEMA = (
+    StructType(list(_STATE_SCHEMA)).add(OPENS, "boolean").add("valid_to", "timestamp_ntz")
+)
 _MOMENT = [*KEYS, "updated_at"]
 
 
@@ -27,8 +29,8 @@ def rebuild_history(lake: Lake) -> int:
     states = lake[HISTORY_STATES]
     versions = with_defaults(lake[BRONZE].read(), _STATE_SCHEMA, {DELETED: F.lit(False)})
     merged = states.read_or_empty(_STATE_SCHEMA).where(F.col("change_id").isNotNull())
-    count = states.replace(_one_per_time(versions.unionByName(merged)), clustered=True)
-    intervals = _intervals(states.read_or_empty(_STATE_SCHEMA), count)
+    states.replace(_states(versions.unionByName(merged)), clustered=True)
+    intervals = _intervals(states.read_or_empty(_STORED_SCHEMA))
     return lake[HISTORY].replace(intervals, clustered=True)
 
 
@@ -46,30 +48,23 @@ def merge_feed_into_history(lake: Lake, feed: DataFrame) -> int:
         ids, id_count = steps.store_counted(changes.select(*KEYS).distinct())
         parts = states.parts_of(ids)
         intervals = history.read_parts(parts, history.schema())
+        touched = Sieve(ids, id_count, steps)
 
-        moments = Sieve(changes.select(_MOMENT), changes.count(), steps)
-        contested, settled = moments.split(states.read_parts(parts, _STATE_SCHEMA))
-        winners = _one_per_time(changes.unionByName(contested))
-        states.overwrite(winners.unionByName(settled), parts, clustered=True)
+        affected, settled = touched.split(states.read_parts(parts, _STORED_SCHEMA))
+        revised = _states(changes.unionByName(affected.select(_STATE_SCHEMA.names)))
+        states.overwrite(revised.unionByName(settled), parts, clustered=True)
 
-        touched = Sieve(ids, id_count, steps)
-        affected, _ = touched.split(states.read_parts(parts, _STATE_SCHEMA))
+        stored, _ = touched.split(states.read_parts(parts, _STORED_SCHEMA))
         _, unchanged = touched.split(intervals)
-        derived = _intervals(affected, affected.count())
-        history.overwrite(derived.unionByName(unchanged), parts, clustered=True)
+        history.overwrite(_intervals(stored).unionByName(unchanged), parts, clustered=True)
     return id_count
 
 
-def _one_per_time(states: DataFrame) -> DataFrame:
+def _states(versions: DataFrame) -> DataFrame:
     """A null ``change_id`` makes bronze lose its ties with the feed."""
-
-    def winners(tied: DataFrame, columns: list[str]) -> DataFrame:
-        return latest_per_key(tied, columns, ["change_id", *TIE_BREAK])
-
-    states = states.dropna(subset=_MOMENT)
-    count = states.count()
-    return Timeline.of(states, KEYS, ["updated_at"], count).in_key_order(count, winners).rows()
+    tie_break = ["change_id", *TIE_BREAK, DELETED]
+    return validity_intervals(versions, KEYS, "updated_at", tie_break, DETAILS)
 
 
-def _intervals(states: DataFrame, count: int) -> DataFrame:
-    return validity_intervals(states, KEYS, "updated_at", DETAILS, count)
+def _intervals(states: DataFrame) -> DataFrame:
+    return interval_rows(states, KEYS, "updated_at", DETAILS)

@@ -1,6 +1,6 @@
 """From timestamped versions to intervals, transitions and month-end snapshots.
 
-The last two ignore rows with a null key or time, and keep one version per key and time: the
+All three ignore rows with a null key or time, and keep one version per key and time: the
 greatest by ``tie_break``, with nulls lowest.
 """
 
@@ -11,38 +11,51 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.time import month_start
 from smeltery.operators.changes import DELETED
-from smeltery.operators.timeline import Timeline, last_before, next_after
+from smeltery.operators.timeline import Timeline, first_after, last_before
 from smeltery.operators.versions import latest_per_key
 
+OPENS = "opens_interval"
+
 
 def validity_intervals(
-    states: DataFrame,
+    versions: DataFrame,
     keys: Sequence[str],
     time: str,
+    tie_break: Sequence[str],
     tracked: Sequence[str],
-    count: int | None = None,
 ) -> DataFrame:
-    """A type 2 history: one row per stretch of time in which the ``tracked`` values held.
+    """The state of each key and time, with whether it ``OPENS`` an interval, and its ``valid_to``.
 
-    ``states`` already has one row per key and time, and giving their ``count`` saves a pass.
-    ``valid_from`` is inclusive, ``valid_to`` exclusive and null while the interval is open. A state
-    whose ``DELETED`` is true closes an interval without opening another. The result is in the
-    order of its keys, so it can be stored by key range without another shuffle.
+    An interval is a stretch of time in which the ``tracked`` values held. A state whose ``DELETED``
+    is true closes one without opening another. States and intervals come out of one shuffle and
+    one sort, in the order of their keys, so they can be stored by key range without another.
     """
+    versions = versions.dropna(subset=[*keys, time])
+    count = versions.count()
     state = F.struct(DELETED, *tracked)
-    count = states.count() if count is None else count
+    differs = ~F.col("_previous").eqNullSafe(state)
+    opens = differs & ~F.col(DELETED)
     return (
-        Timeline.of(states, keys, [time], count)
-        .in_key_order(count)
+        Timeline.of(versions, keys, [time], count)
+        .in_key_order(count, lambda tied, columns: latest_per_key(tied, columns, tie_break))
         .scan(_previous=last_before(state))
-        .where(~F.col("_previous").eqNullSafe(state))
-        .scan(valid_to=next_after(F.col(time)))
+        .scan(_until=first_after(F.when(differs, F.col(time))))
         .rows()
-        .where(~F.col(DELETED))
-        .select(*keys, *tracked, F.col(time).alias("valid_from"), "valid_to")
+        .withColumns({OPENS: opens, "valid_to": F.when(opens, F.col("_until"))})
+        .drop("_previous", "_until")
     )
 
 
+def interval_rows(
+    states: DataFrame, keys: Sequence[str], time: str, tracked: Sequence[str]
+) -> DataFrame:
+    """A type 2 history: one row per interval in a result of ``validity_intervals``.
+
+    ``valid_from`` is inclusive, ``valid_to`` exclusive and null while the interval is open.
+    """
+    return states.where(OPENS).select(*keys, *tracked, F.col(time).alias("valid_from"), "valid_to")
+
+
 def transitions(
     rows: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str], column: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ slice needs from its neighbours, such as their sum or their last value, comes fr
 one row per slice. The number of slices is fixed in advance, so that summary is safe to broadcast.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -65,6 +66,19 @@ def next_after(value: Column) -> Scan:
     return Scan(value, lambda v, window: F.lead(v).over(window), F.min_by, F.coalesce)
 
 
+def first_after(value: Column) -> Scan:
+    """The nearest non-null ``value`` among the later rows."""
+
+    def look(v: Column, window: WindowSpec) -> Column:
+        # ``first`` over a frame that only shrinks would be evaluated anew for every row.
+        offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+        return F.call_function("lead", v, offset, default, ignore_nulls).over(window)
+
+    return Scan(
+        value, look, lambda v, position: F.min_by(v, F.when(v.isNotNull(), position)), F.coalesce
+    )
+
+
 def max_before(value: Column) -> Scan:
     """The greatest ``value`` among the earlier rows."""
     return Scan(
@@ -148,14 +162,17 @@ class Timeline:
         """
         if reduce and self.has_heavy_ties:
             return self.collapse(reduce).in_key_order(count)
-        # Spark folds a constant slice away, and would then not recognise this partitioning.
-        columns = list(self.keys) if self.keys and self.is_hot is None else [*self.keys, _SLICE]
-        tasks = count // MAX_ROWS_PER_SORT
-        more_tasks = [tasks] if tasks > task_count(self.sliced.sparkSession) else []
-        rows = self.sliced.repartitionByRange(*more_tasks, *columns)
+        # Spark folds a constant slice away, and would then shuffle and sort again at every step.
+        by_slice = self.is_hot is not None or not self.keys
+        columns = [*self.keys, _SLICE] if by_slice else list(self.keys)
+        # Left to itself, Spark sizes tasks by compressed bytes, which may stand for far more rows
+        # than a sort holds in memory.
+        sorts = math.ceil(count / MAX_ROWS_PER_SORT)
+        tasks = [max(sorts, task_count(self.sliced.sparkSession, count))] if sorts > 1 else []
+        rows = self.sliced.repartitionByRange(*tasks, *columns)
         if reduce:
-            rows = reduce(rows, [*self.keys, _SLICE, *self.order])
-        return replace(self, sliced=rows)
+            rows = reduce(rows, [*columns, *self.order])
+        return replace(self, sliced=rows if by_slice else rows.withColumn(_SLICE, F.lit(0)))
 
     def aggregate_ties(self, *measures: Column) -> "Timeline":
         """``collapse`` tied rows to their keys, their order and the given aggregates."""

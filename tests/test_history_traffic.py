@@ -2,12 +2,17 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from smeltery.customers import CHANGE_SCHEMA, CUSTOMER_SCHEMA
 from smeltery.jobs import history
-from smeltery.sources.lake import BRONZE, HISTORY
+from smeltery.operators import timeline
+from smeltery.operators.changes import DELETED
+from smeltery.operators.history import validity_intervals
+from smeltery.sources.lake import BRONZE, HISTORY, HISTORY_STATES
 from smeltery.streaming.inbox import Inbox
 from smeltery.streaming.layers import keep_history_current
-from tests.support import assert_rows, at, frame
+from tests.support import assert_rows, at, frame, physical_plan
 
 # Random names do not compress, so their size shows how often they travel.
 CUSTOMERS = [(n, random.Random(n).randbytes(500).hex(), "e", "DE", at(1)) for n in range(2000)]
@@ -45,3 +50,58 @@ def test_building_and_merging_shuffle_a_row_once_for_each_of_the_two_tables(spar
     assert history.merge_feed_into_history(lake, frame(CHANGES, CHANGE_SCHEMA)) == 2
     assert 0 < shuffled_bytes(spark) - before < 2.5 * NAME_BYTES
     assert_rows(lake[HISTORY].read(), MERGED)
+
+
+def test_a_version_is_shuffled_once_for_both_tables(spark, lake):
+    lake[BRONZE].replace(frame(CUSTOMERS, CUSTOMER_SCHEMA))
+    before = shuffled_bytes(spark)
+    assert history.rebuild_history(lake) == len(CUSTOMERS)
+    assert 0 < shuffled_bytes(spark) - before < 1.25 * NAME_BYTES
+    assert_rows(lake[HISTORY].read(), [(*row, None) for row in CUSTOMERS])
+
+
+def test_a_change_is_shuffled_once_for_both_tables(spark, lake):
+    earlier = [(row[0], "n", "e", "FR", at(0)) for row in CUSTOMERS]
+    lake[BRONZE].replace(frame(earlier, CUSTOMER_SCHEMA))
+    history.rebuild_history(lake)
+    feed = frame([(row[0], "U", *row, at(2)) for row in CUSTOMERS], CHANGE_SCHEMA)
+    before = shuffled_bytes(spark)
+    history.merge_feed_into_history(lake, feed)
+    assert 0 < shuffled_bytes(spark) - before < 1.25 * NAME_BYTES
+    expected = [(*row, at(1)) for row in earlier] + [(*row, None) for row in CUSTOMERS]
+    assert_rows(lake[HISTORY].read(), expected)
+
+
+def test_rows_that_compress_well_are_not_gathered_into_one_large_sort(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_ROWS_PER_SORT", 2000)
+    rows = spark.range(8000).withColumn("time", F.lit(0))
+    ordered = timeline.Timeline.of(rows, ["id"], ["time"]).in_key_order(8000).rows()
+    sizes = [size for _, size in ordered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000
+    assert max(sizes) <= 2000
+
+
+def test_versions_without_a_hot_customer_are_sorted_once():
+    versions = frame(CUSTOMERS, CUSTOMER_SCHEMA).withColumn(DELETED, F.lit(False))
+    plan = physical_plan(validity_intervals(versions, ["id"], "updated_at", ["name"], ["name"]))
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+
+
+def test_states_stored_without_their_intervals_still_take_a_merge(lake):
+    lake[BRONZE].replace(frame(CUSTOMERS, CUSTOMER_SCHEMA))
+    history.rebuild_history(lake)
+    states = lake[HISTORY_STATES]
+    states.replace(states.read().drop("opens_interval", "valid_to"))
+    history.merge_feed_into_history(lake, frame(CHANGES, CHANGE_SCHEMA))
+    assert_rows(lake[HISTORY].read(), MERGED)
+
+
+def test_an_interval_of_a_hot_customer_ends_beyond_slices_without_a_change(lake):
+    versions = [(1, f"n{n // 1000}", "e", "DE", at(1, seconds=n)) for n in range(3000)]
+    lake[BRONZE].replace(frame(versions, CUSTOMER_SCHEMA))
+    history.rebuild_history(lake)
+    deletion = (1, "D", 1, None, None, None, at(1, seconds=1500), at(2))
+    history.merge_feed_into_history(lake, frame([deletion], CHANGE_SCHEMA))
+    spans = [("n0", 0, 1000), ("n1", 1000, 1500), ("n1", 1501, 2000)]
+    closed = [(1, name, "e", "DE", at(1, seconds=a), at(1, seconds=b)) for name, a, b in spans]
+    assert_rows(lake[HISTORY].read(), [*closed, (*versions[2000], None)])
