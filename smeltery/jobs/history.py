stream_history_merge: stop rescanning the stored states in every batch

Symptom: Each micro-batch scanned the stored states eight times and the old history once, so 1.7 million input rows became 45.8 million rows read.
Evidence: The sieved states were recomputed for a count, a hot-key sample, two range samples and two shuffles; hot-key summaries had a range exchange of their own.
Fix: Store the affected states once with their count, let hot slices share one exchange with their summaries, and copy the history from the states alone; a merge now refuses a lake without the states table.
Effect: at 1 GB of input CPU 1321 -> 1209 s, shuffle 1.70 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 13.89 -> 8.89 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 4572 -> 3981 s, shuffle 10.07 -> 9.52 GB, spill 0.00 -> 0.00 GB, read 82.23 -> 52.70 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 1387 -> 1383 s, shuffle 2.42 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 15.38 -> 10.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 143 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.customers import CUSTOMER_SCHEMA, DETAILS, KEYS, TIE_BREAK, is_deletion
+from smeltery.errors import TableError
 from smeltery.operators.changes import DELETED
 from smeltery.operators.conform import with_defaults
 from smeltery.operators.history import OPENS, interval_rows, validity_intervals
@@ -37,33 +38,37 @@ def rebuild_history(lake: Lake) -> int:
 def merge_feed_into_history(lake: Lake, feed: DataFrame) -> int:
     """Work a feed, with its late rows and deletes, into the history of the ids that it names.
 
-    Only their key ranges are read. The rows there that the feed does not concern go straight from
-    the old files to the new ones, apart from the few that a sieve lets through by chance.
+    Only their key ranges are read. The states there that the feed does not concern go straight from
+    the old files to the new ones, apart from the few that a sieve lets through by chance. The
+    others are set aside with the feed, because ordering them takes several passes.
     Merging a feed again, also after a failure, is harmless. Returns the number of those ids.
     """
     history, states = lake[HISTORY], lake[HISTORY_STATES]
+    for table in (history, states):
+        if not table.exists():
+            raise TableError(f"there is no table at {table.uri}")
     changes = with_defaults(feed, _STATE_SCHEMA, {DELETED: is_deletion()})
     changes = changes.dropna(subset=_MOMENT)
     with Steps(lake.spark) as steps:
         ids, id_count = steps.store_counted(changes.select(*KEYS).distinct())
         parts = states.parts_of(ids)
-        intervals = history.read_parts(parts, history.schema())
         touched = Sieve(ids, id_count, steps)
 
-        affected, settled = touched.split(states.read_parts(parts, _STORED_SCHEMA))
-        revised = _states(changes.unionByName(affected.select(_STATE_SCHEMA.names)))
-        states.overwrite(revised.unionByName(settled), parts, clustered=True)
+        # States that were stored without their intervals get them now.
+        stored = states.read_parts(parts, _STORED_SCHEMA)
+        affected, settled = touched.split(stored, also=F.isnull(OPENS))
+        versions, count = steps.store_counted(changes.unionByName(affected.select(changes.columns)))
+        states.overwrite(_states(versions, count).unionByName(settled), parts, clustered=True)
 
-        stored, _ = touched.split(states.read_parts(parts, _STORED_SCHEMA))
-        _, unchanged = touched.split(intervals)
-        history.overwrite(_intervals(stored).unionByName(unchanged), parts, clustered=True)
+        intervals = _intervals(states.read_parts(parts, _STORED_SCHEMA))
+        history.overwrite(intervals, parts, clustered=True)
     return id_count
 
 
-def _states(versions: DataFrame) -> DataFrame:
+def _states(versions: DataFrame, count: int | None = None) -> DataFrame:
     """A null ``change_id`` makes bronze lose its ties with the feed."""
     tie_break = ["change_id", *TIE_BREAK, DELETED]
-    return validity_intervals(versions, KEYS, "updated_at", tie_break, DETAILS)
+    return validity_intervals(versions, KEYS, "updated_at", tie_break, DETAILS, count)
 
 
 def _intervals(states: DataFrame) -> DataFrame:

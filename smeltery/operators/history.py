@@ -23,27 +23,38 @@ def validity_intervals(
     time: str,
     tie_break: Sequence[str],
     tracked: Sequence[str],
+    count: int | None = None,
 ) -> DataFrame:
     """The state of each key and time, with whether it ``OPENS`` an interval, and its ``valid_to``.
 
     An interval is a stretch of time in which the ``tracked`` values held. A state whose ``DELETED``
     is true closes one without opening another. States and intervals come out of one shuffle and
-    one sort, in the order of their keys, so they can be stored by key range without another.
+    one sort, with neighbouring keys or a few hot ones in each task, so they can be stored by key
+    range without another. A known ``count`` of the versions saves a pass over them.
     """
     versions = versions.dropna(subset=[*keys, time])
-    count = versions.count()
+    count = versions.count() if count is None else count
     state = F.struct(DELETED, *tracked)
     differs = ~F.col("_previous").eqNullSafe(state)
     opens = differs & ~F.col(DELETED)
-    return (
-        Timeline.of(versions, keys, [time], count)
-        .in_key_order(count, lambda tied, columns: latest_per_key(tied, columns, tie_break))
-        .scan(_previous=last_before(state))
-        .scan(_until=first_after(F.when(differs, F.col(time))))
-        .rows()
-        .withColumns({OPENS: opens, "valid_to": F.when(opens, F.col("_until"))})
-        .drop("_previous", "_until")
-    )
+
+    def latest(tied: DataFrame, columns: list[str]) -> DataFrame:
+        return latest_per_key(tied, columns, tie_break)
+
+    def with_intervals(states: Timeline) -> DataFrame:
+        return (
+            states.scan(_previous=last_before(state))
+            .scan(_until=first_after(F.when(differs, F.col(time))))
+            .rows()
+            .withColumns({OPENS: opens, "valid_to": F.when(opens, F.col("_until"))})
+            .drop("_previous", "_until")
+        )
+
+    timeline = Timeline.of(versions, keys, [time], count)
+    ordinary = with_intervals(timeline.without_hot_keys().in_key_order(count, latest))
+    if timeline.is_hot is None:
+        return ordinary
+    return ordinary.unionByName(with_intervals(timeline.hot_slices(count, latest)))
 
 
 def interval_rows(

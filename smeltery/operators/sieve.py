@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import MAX_BROADCAST_ROWS
@@ -29,8 +29,11 @@ class Sieve:
         cells = keys.groupBy(self._cell.alias("_cell")).agg(F.bit_or(self._bits).alias("_bits"))
         self._cells = steps.store(cells)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, and the others. Equal keys stay together."""
+    def split(self, rows: DataFrame, also: Column | bool = False) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the others. Equal keys stay together.
+
+        Rows for which ``also`` holds, which must not be null, pass whatever their key.
+        """
         marked = rows.join(F.broadcast(self._cells), self._cell == F.col("_cell"), "left")
-        passes = F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits)
+        passes = F.col("_bits").bitwiseAND(self._bits).eqNullSafe(self._bits) | also
         return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)

@@ -174,6 +174,27 @@ class Timeline:
             rows = reduce(rows, [*columns, *self.order])
         return replace(self, sliced=rows if by_slice else rows.withColumn(_SLICE, F.lit(0)))
 
+    def without_hot_keys(self) -> "Timeline":
+        """The keys that are not cut into slices, whose scans therefore need no summaries."""
+        if self.is_hot is None:
+            return self
+        rows = self.sliced.where(~self.is_hot).withColumn(_SLICE, F.lit(0))
+        return Timeline(rows, self.keys, self.order)
+
+    def hot_slices(
+        self, count: int, reduce: Callable[[DataFrame, list[str]], DataFrame]
+    ) -> "Timeline":
+        """The hot keys, of which there must be some, with their slices dealt to the tasks in turn.
+
+        That takes no further sample, and the scans share the shuffle with their summaries.
+        ``count`` and ``reduce`` are those of ``in_key_order``.
+        """
+        rows, columns = self.sliced.where(self.is_hot), [*self.keys, _SLICE, *self.order]
+        tasks = max(math.ceil(count / MAX_ROWS_PER_SORT), task_count(rows.sparkSession, count))
+        if self.has_heavy_ties:
+            return replace(self, sliced=reduce(rows, columns).repartitionById(tasks, _SLICE))
+        return replace(self, sliced=reduce(rows.repartitionById(tasks, _SLICE), columns))
+
     def aggregate_ties(self, *measures: Column) -> "Timeline":
         """``collapse`` tied rows to their keys, their order and the given aggregates."""
         return self.collapse(lambda rows, columns: rows.groupBy(*columns).agg(*measures))

@@ -75,6 +75,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that the session's tasks have written to shuffles so far."""
+    return _task_total(spark, "shuffleBytesWritten")
+
+
+def rows_read(spark: SparkSession) -> int:
+    """The rows that the session's tasks have read from files so far."""
+    return _task_total(spark, "recordsRead")
+
+
+def _task_total(spark: SparkSession, counter: str) -> int:
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    executor = metrics.getSourcesByName("executor").head()
+    return executor.metricRegistry().counter(counter).getCount()
+
+
 class Outage(OSError):
     """A failure that a test causes on purpose."""
 

@@ -1,10 +1,12 @@
-"""How much the history jobs shuffle, on customers that are made up for the tests."""
+"""How much the history jobs read and shuffle, on customers that are made up for the tests."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from smeltery.customers import CHANGE_SCHEMA, CUSTOMER_SCHEMA
+from smeltery.errors import TableError
 from smeltery.jobs import history
 from smeltery.operators import timeline
 from smeltery.operators.changes import DELETED
@@ -12,7 +14,7 @@ from smeltery.operators.history import validity_intervals
 from smeltery.sources.lake import BRONZE, HISTORY, HISTORY_STATES
 from smeltery.streaming.inbox import Inbox
 from smeltery.streaming.layers import keep_history_current
-from tests.support import assert_rows, at, frame, physical_plan
+from tests.support import assert_rows, at, frame, physical_plan, rows_read, shuffled_bytes
 
 # Random names do not compress, so their size shows how often they travel.
 CUSTOMERS = [(n, random.Random(n).randbytes(500).hex(), "e", "DE", at(1)) for n in range(2000)]
@@ -26,12 +28,6 @@ MERGED = [
 ]
 
 
-def shuffled_bytes(spark) -> int:
-    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
-    executor = metrics.getSourcesByName("executor").head()
-    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
-
-
 def test_a_streamed_batch_does_not_shuffle_the_customers_it_leaves_alone(spark, lake, tmp_path):
     lake[BRONZE].replace(frame(CUSTOMERS, CUSTOMER_SCHEMA))
     history.rebuild_history(lake)
@@ -105,3 +101,41 @@ def test_an_interval_of_a_hot_customer_ends_beyond_slices_without_a_change(lake)
     spans = [("n0", 0, 1000), ("n1", 1000, 1500), ("n1", 1501, 2000)]
     closed = [(1, name, "e", "DE", at(1, seconds=a), at(1, seconds=b)) for name, a, b in spans]
     assert_rows(lake[HISTORY].read(), [*closed, (*versions[2000], None)])
+
+
+def test_a_merge_reads_the_customers_it_leaves_alone_three_times(spark, lake):
+    lake[BRONZE].replace(frame(CUSTOMERS, CUSTOMER_SCHEMA))
+    history.rebuild_history(lake)
+    before = rows_read(spark)
+    history.merge_feed_into_history(lake, frame(CHANGES, CHANGE_SCHEMA))
+    assert 0 < rows_read(spark) - before < 3.5 * len(CUSTOMERS)
+    assert_rows(lake[HISTORY].read(), MERGED)
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_the_versions_of_a_hot_customer_are_not_sampled_twice(spark, lake, copies):
+    versions = [(1, "n", "e", "DE", at(1, seconds=n // copies)) for n in range(3000)]
+    lake[BRONZE].replace(frame(versions, CUSTOMER_SCHEMA))
+    stored = lake[BRONZE].read().withColumn(DELETED, F.lit(False))
+    states = validity_intervals(stored, ["id"], "updated_at", ["name"], ["name"])
+    before = rows_read(spark)
+    found = states.collect()
+    assert 0 < rows_read(spark) - before <= 3 * len(versions)
+    assert len(found) == len(versions) // copies
+    assert [row.updated_at for row in found if row.opens_interval] == [at(1)]
+
+
+def test_a_merge_ignores_copies_rows_without_id_or_time_and_an_empty_feed(lake):
+    lake[BRONZE].replace(frame(CUSTOMERS, CUSTOMER_SCHEMA))
+    history.rebuild_history(lake)
+    unplaced = [(3, "U", None, "n", "e", "FR", at(3), at(4)), (4, "D", 5, *[None] * 4, at(4))]
+    assert history.merge_feed_into_history(lake, frame(CHANGES * 2 + unplaced, CHANGE_SCHEMA)) == 2
+    assert history.merge_feed_into_history(lake, frame([], CHANGE_SCHEMA)) == 0
+    assert_rows(lake[HISTORY].read(), MERGED)
+
+
+def test_a_history_without_its_states_refuses_a_merge(lake):
+    lake[HISTORY].replace(frame([(7,)], "id long"))
+    with pytest.raises(TableError, match="customer_states"):
+        history.merge_feed_into_history(lake, frame(CHANGES, CHANGE_SCHEMA))
+    assert_rows(lake[HISTORY].read(), [(7,)])
