@@ -6,7 +6,7 @@ untouched. Only DataFrame operations are used.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import join_counted
@@ -16,6 +16,11 @@ from smeltery.sources.scratch import materialize, materialize_counted
 MAX_ROWS_PER_ID = 100
 
 
+def has_repeats(rows: DataFrame, key: Column) -> bool:
+    """Whether any two rows have the same id ``key``. Null counts as an id."""
+    return not rows.groupBy(key.alias("id")).count().where(F.col("count") > 1).isEmpty()
+
+
 def spread_copies(rows: DataFrame, key: str, hashed: str) -> DataFrame:
     """``rows``, where no two with a crowded, non-null id ``key`` share their ``hashed`` any more.
 

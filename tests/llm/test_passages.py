@@ -16,7 +16,7 @@ from smeltery.llm.suffix_array import longest_previous_factors
 from smeltery.llm.text import Texts
 from smeltery.sources.files import read_dataset
 from tests.llm.corpus import documents, has_extras, odd_rows, prose
-from tests.support import assert_rows, losing_shuffle_output
+from tests.support import assert_rows, losing_shuffle_output, physical_plan
 
 
 def brute_force(rows, length=50):
@@ -101,6 +101,26 @@ def test_a_window_takes_the_same_route_in_any_order_of_the_rows(monkeypatch):
     assert buckets(rows) == buckets(rows.take(np.arange(9, -1, -1)))
 
 
+def test_segments_repeat_a_text_little_more_than_three_times():
+    text = prose(1, 50_000).encode()
+    rows = pa.record_batch({"doc_id": [1], "checksum": [0], "bytes": [text]})
+    routes = passages._Routes(50, sweeps=1, buckets=64, salts=pd.Series(dtype=int))
+    parcels = pa.Table.from_batches(routes.parcels(0, [rows]))
+    sizes = [len(segment) for parcel in parcels["bytes"].to_pylist() for segment in parcel]
+    assert sum(size - 49 for size in sizes) == len(text) - 49
+    assert sum(sizes) < 3.25 * len(text)
+
+
+@pytest.mark.parametrize(("last_id", "needs_checksum"), [(9, False), (1, True), (None, True)])
+def test_checksums_travel_only_if_an_id_is_repeated(last_id, needs_checksum):
+    rows = [(1, prose(1)), (2, None), (3, ""), (None, prose(1)), (4, prose(2) + prose(1, 30))]
+    rows.append((last_id, prose(2)))
+    result = passages.cut_repeated_passages(documents(rows), sweeps=1)
+    assert ("xxhash64" in physical_plan(result)) == needs_checksum
+    found = [(row.doc_id, bytes(row.kept)) for row in result.collect()]
+    assert_rows(found, [(doc_id, kept) for doc_id, _, _, kept in brute_force(rows)])
+
+
 def test_rows_of_one_id_are_judged_apart_however_many_there_are(spark):
     # So many texts hold some that a 32-bit checksum would take for each other.
     texts = spark.range(300_000).selectExpr("sha2(string(id), 256) AS text")
