@@ -38,11 +38,13 @@ BOUNDARY = 0
 
 _COUNTED_AT_ONCE = 2**22
 _SENT_AT_ONCE = 2**17
-_TOKENS_PER_BUCKET = 2**20
-_BUCKETS_PER_TASK = 8
+_TOKENS_PER_BUCKET = 2**19
+_BUCKETS_PER_TASK = 16
+# A context that would fill more than one such portion of a bucket is salted over several buckets.
+_PORTIONS_PER_BUCKET = 16
 _TALLIED = ("context", "suffix", "count")
 _PACKED_COUNTS = "bucket long, context binary, suffix binary, count binary"
-_COUNTS = "key long, context long, suffix long, count long"
+_COUNTS = "context long, suffix long, count long"
 _PARTIAL_SCORE = """n_tokens long, n_frequent long, frequent_weight double, gain double,
     rare_ngrams array<long>"""
 
@@ -151,13 +153,17 @@ def train_suffix_tree(
 
     with Steps(docs.sparkSession) as steps:
         while len(levels) <= max_context and size:
-            counted = _count_ngrams(texts, len(levels), KeyFilter.of(ngrams, size), tokens)
-            compared, size = steps.store_counted(_compare(counted, ngrams, math.log(tokens)))
+            below, seen = KeyFilter.of(ngrams, size), pd.Series(levels[-1].counts, hashes)
+            counted = _count_ngrams(texts, len(levels), below, tokens, seen, frequent)
+            compared = _compare(counted, ngrams, math.log(tokens))
+            if len(levels) == max_context:
+                # Nothing inherits from the last level, so a rare n-gram matters only if it differs.
+                compared = compared.where(F.col("differs") | (count >= frequent))
+            compared, size = steps.store_counted(compared)
             states = steps.store(_states(compared, math.log(tokens)))
             ngrams = steps.store(_grow(compared, states))
-            level, hashes = _gather(
-                ngrams.where(count >= frequent), states.where(F.col("seen") >= frequent), hashes
-            )
+            head = ngrams.where(count >= frequent), states.where(F.col("seen") >= frequent)
+            level, hashes = _gather(*head, hashes, levels[-1].gains)
             levels.append(level)
             rare_states = states.where(F.col("seen") < frequent)
             rare_successors = ngrams.where(F.col("is_stored") & (count < frequent))
@@ -173,13 +179,14 @@ def _compare(counted: DataFrame, below: DataFrame, penalty: float) -> DataFrame:
 
     ``penalty`` is the log-likelihood that a stored probability must earn on the training tokens.
     """
-    suffixes = below.selectExpr("key AS suffix", "probability AS inherited", "gain")
+    suffixes = below.selectExpr("key AS suffix", "probability AS inherited")
     contexts = below.selectExpr("key AS context", "count AS seen")
     count, expected = F.col("count"), F.col("seen") * F.col("inherited")
     evidence = count * F.log(count / expected)
+    # A count compresses and a probability does not, so the latter is joined last.
     return (
-        counted.join(suffixes, "suffix")
-        .join(contexts, "context")
+        counted.join(contexts, "context")
+        .join(suffixes, "suffix")
         .withColumns({"evidence": evidence, "differs": evidence - (count - expected) >= penalty})
     )
 
@@ -203,28 +210,37 @@ def _states(compared: DataFrame, penalty: float) -> DataFrame:
 def _grow(compared: DataFrame, states: DataFrame) -> DataFrame:
     """The ``probability`` that the next level gives to the last token of each n-gram.
 
-    In log10, ``gain`` is that over the root's, and ``lift`` over what backing off would give.
+    In log10, ``step`` is that over the suffix's, and ``lift`` over what backing off would give.
+    The ``key`` follows from context and suffix, so it is made here, after their last shuffle.
     """
+
+    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_joined(contexts.to_numpy(), suffixes.to_numpy()))
+
     is_stored = F.col("differs") & F.col("backoff").isNotNull()
     backed_off = F.coalesce("backoff", F.lit(1.0)) * F.col("inherited")
     grown = F.when(is_stored, (F.col("count") - DISCOUNT) / F.col("seen")).otherwise(backed_off)
     return compared.join(states.select("context", "backoff"), "context", "left").select(
-        "key",
+        F.arrow_udf(key, "long")("context", "suffix").alias("key"),
         "context",
         "suffix",
         "count",
         is_stored.alias("is_stored"),
         grown.alias("probability"),
-        (F.col("gain") + F.log10(grown / F.col("inherited"))).alias("gain"),
+        F.log10(grown / F.col("inherited")).alias("step"),
         F.log10(grown / backed_off).alias("lift"),
     )
 
 
-def _gather(ngrams: DataFrame, states: DataFrame, below: pd.Index) -> tuple[Level, pd.Index]:
+def _gather(
+    ngrams: DataFrame, states: DataFrame, below: pd.Index, gains_below: np.ndarray
+) -> tuple[Level, pd.Index]:
     """Frequent n-grams and states as a level above the hashes ``below``, and its own hashes."""
-    rows = ngrams.select("key", "context", "suffix", "count", "gain").toArrow().sort_by("key")
-    hashes, contexts, suffixes, counts, gains = (column.to_numpy() for column in rows.columns)
-    keys = below.get_indexer(contexts) << 32 | below.get_indexer(suffixes)
+    rows = ngrams.select("key", "context", "suffix", "count", "step").toArrow().sort_by("key")
+    hashes, contexts, suffixes, counts, steps = (column.to_numpy() for column in rows.columns)
+    suffix_places = below.get_indexer(suffixes)
+    keys = below.get_indexer(contexts) << 32 | suffix_places
+    gains = gains_below[suffix_places] + steps
     retained = states.select("context", "backoff").toArrow()
     places = below.get_indexer(retained["context"].to_numpy())
     backoff, is_state = np.zeros(len(below)), np.zeros(len(below), bool)
@@ -249,14 +265,20 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _count_ngrams(texts: DataFrame, depth: int, below: KeyFilter, tokens: int) -> DataFrame:
+def _count_ngrams(
+    texts: DataFrame, depth: int, below: KeyFilter, tokens: int, seen: pd.Series, frequent: int
+) -> DataFrame:
     """Every n-gram with ``depth`` tokens of context that occurs ``MIN_COUNT`` times.
 
     Both its (n-1)-grams occur as often, so they pass ``below``. Most candidates occur only once,
     so they are shuffled as packed arrays, in buckets whose size does not grow with the corpus.
+    Those of one context travel side by side, where compression stores the context once. Busy
+    contexts are salted by their count, which ``seen`` has for all that occur ``frequent`` times.
     """
     tasks = task_count(texts.sparkSession, tokens)
     buckets = max(_BUCKETS_PER_TASK * tasks, tokens // _TOKENS_PER_BUCKET)
+    portion = tokens // (buckets * _PORTIONS_PER_BUCKET) + 1
+    busy = seen[seen >= portion]
 
     def candidates(block: Texts) -> np.ndarray:
         *_, (hashes, is_whole) = _ngrams(*_tokens(block), depth)
@@ -266,15 +288,22 @@ def _count_ngrams(texts: DataFrame, depth: int, below: KeyFilter, tokens: int) -
         starts = np.flatnonzero(is_context[:-1] & passes[1:])
         return np.stack([hashes[starts], hashes[starts + 1]])
 
+    def route(contexts: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which to send n-grams, and their buckets in that order."""
+        salts = busy.reindex(contexts, fill_value=frequent).to_numpy() // portion + 1
+        address = arrays.mix(contexts + suffixes % salts).view(np.int64)
+        order = np.argsort(address)
+        return order, ((address[order] >> 32) + 2**31) * buckets >> 32
+
     @frees_memory
     def count_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for contexts, suffixes in _pooled(candidates, batches):
-            keys, *columns = _tally(contexts, suffixes, np.ones(len(contexts), np.int64))
-            bucket = ((keys >> 32) + 2**31) * buckets >> 32
+            columns = _tally(contexts, suffixes, np.ones(len(contexts), np.int64))
+            order, bucket = route(*columns[:2])
             bounds = arrays.run_bounds(bucket)
             for part in arrays.portions(bounds, _SENT_AT_ONCE):
                 edges = bounds[part.start : part.stop + 1]
-                values = (column[edges[0] : edges[-1]] for column in columns)
+                values = (column[order[edges[0] : edges[-1]]] for column in columns)
                 packed = (arrays.as_binary(column, edges - edges[0]) for column in values)
                 yield pa.record_batch([bucket[edges[:-1]], *packed], ["bucket", *_TALLIED])
 
@@ -284,7 +313,7 @@ def _count_ngrams(texts: DataFrame, depth: int, below: KeyFilter, tokens: int) -
             packed = (b"".join(rows[name].to_pylist()) for name in _TALLIED)
             columns = _tally(*(np.frombuffer(column, np.int64) for column in packed))
             recurs = columns[-1] >= MIN_COUNT
-            yield pa.record_batch([column[recurs] for column in columns], ["key", *_TALLIED])
+            yield pa.record_batch([column[recurs] for column in columns], list(_TALLIED))
 
     return (
         texts.mapInArrow(count_in_task, _PACKED_COUNTS)
@@ -311,12 +340,12 @@ def _pooled(
 
 
 def _tally(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The hash, context, suffix and summed count of each distinct n-gram, in order of hash."""
+    """The context, suffix and summed count of each distinct n-gram, in order of hash."""
     keys = _joined(contexts, suffixes)
     order = np.argsort(keys)
     bounds = arrays.run_bounds(keys[order])
     firsts = order[bounds[:-1]]
-    return [keys[firsts], contexts[firsts], suffixes[firsts], arrays.sums(counts[order], bounds)]
+    return [contexts[firsts], suffixes[firsts], arrays.sums(counts[order], bounds)]
 
 
 def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

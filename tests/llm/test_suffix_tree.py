@@ -13,6 +13,7 @@ from smeltery.llm import key_filter, queries
 from smeltery.llm.suffix_tree import train_suffix_tree
 from smeltery.sources.files import read_dataset
 from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.support import shuffled_bytes
 
 
 def tokens(text):
@@ -126,6 +127,23 @@ def test_rare_contexts_count_however_little_is_sent_to_tasks(monkeypatch, min_sh
     assert [row.score for row in scored] == pytest.approx(expected, rel=1e-9)
 
 
+def test_training_shuffles_few_bytes_a_token(spark):
+    rows = [*((n, prose(n % 300, 200)) for n in range(900)), *odd_rows()]
+    docs = documents(rows).localCheckpoint()
+    before = shuffled_bytes(spark)
+    trained = train_suffix_tree(docs)
+    assert 0 < (shuffled_bytes(spark) - before) / trained.tokens < 36
+
+
+def test_null_and_empty_texts_and_repeated_rows_get_the_scores_of_brute_force():
+    texts = ["a x y b", "c x y d", None, "", " "] * 30 + ["e f g h"] * 5 + ["x " * 50]
+    rows = [(n % 3 or None, text) for n, text in enumerate(texts)]
+    scored = train_suffix_tree(documents(rows), min_share=0.03).score(documents(rows)).collect()
+    expected = zip((doc_id or 0 for doc_id, _ in rows), brute_force_scores(texts, texts))
+    found = sorted((row.doc_id or 0, row.score) for row in scored)
+    assert found == [pytest.approx(row, rel=1e-9) for row in sorted(expected)]
+
+
 def test_an_empty_corpus_gives_the_unknown_token_all_probability():
     empty = train_suffix_tree(documents([]))
     assert empty.score(documents([])).collect() == []
